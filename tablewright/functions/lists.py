@@ -6,6 +6,7 @@ For wide tables, wrap the slot columns in ``F.array(...)`` to sum, count or spac
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,9 +54,9 @@ def list_mean_gap(times: ColumnOrName) -> Column:
     return F.try_divide(span, list_count(times) - 1)
 
 
-def at_positions(values: ColumnOrName, positions: Column) -> Column:
-    """The entries whose position, counted from 1, is in the array ``positions``."""
-    return F.filter(values, lambda _, index: F.array_contains(positions, index + 1))
+def at_positions(values: ColumnOrName, positions: Sequence[int]) -> Column:
+    """The entries at the given positions, counted from 1; null for those beyond the end of the list."""
+    return F.array(*(F.get(values, at - 1) for at in sorted(positions))) if positions else F.slice(values, 1, 0)
 
 
 def is_finite_vector(values: ColumnOrName, size: int) -> Column:

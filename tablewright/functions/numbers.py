@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,6 +19,11 @@ def nan_to_null(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def finite_or_null(value: ColumnOrName) -> Column:
+    """Null in place of NaN and the infinities."""
+    return F.when(F.abs(value) < math.inf, as_column(value))
+
+
 def or_else(value: ColumnOrName, default) -> Column:
     """``value``, or a constant where it is null."""
     return F.coalesce(value, F.lit(default))
@@ -28,6 +34,11 @@ def total(value: ColumnOrName) -> Column:
     return or_else(F.sum(value), 0)
 
 
+def varies(value: ColumnOrName) -> Column:
+    """Aggregate: whether there are two different values. A constant's variance need not round to 0."""
+    return F.max(value) > F.min(value)
+
+
 def ratio_or_zero(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient that is 0 where it is undefined."""
     return or_else(F.try_divide(numerator, denominator), 0.0)

@@ -12,17 +12,19 @@ from tablewright.operators.joins import attach
 from tablewright.operators.ordering import top_per_group
 
 
-def most_frequent(df: DataFrame, column: str, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
-    """Each group's most frequent value, the smallest on a tie, with its share as ``<column>_share``.
+def most_frequent(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each group's most frequent non-null value of every column, the smallest on a tie.
 
-    Values are counted before a group is brought together, so no task holds a table of a group's values.
-    ``copies`` names a column of counts if the rows are already aggregated.
+    ``<column>_share`` is its share of the values. They are counted before a group is brought together, so
+    no task holds a table of a group's values.
     """
-    counts = df.groupBy(*by, column).agg((F.sum(copies) if copies else F.count("*")).alias("_rows"))
-    return counts.groupBy(*by).agg(
-        F.min_by(column, F.struct(-F.col("_rows"), column)).alias(column),
-        (F.max("_rows") / F.sum("_rows")).alias(f"{column}_share"),
-    )
+    counts = df.groupingSets([[*by, name] for name in columns], *by, *columns).count()
+    measures = []
+    for name in columns:
+        rows = F.when(F.col(name).isNotNull(), F.col("count"))
+        measures.append(F.min_by(name, F.when(rows > 0, F.struct(-rows, name))).alias(name))
+        measures.append((F.max(rows) / F.sum(rows)).alias(f"{name}_share"))
+    return counts.groupBy(*by).agg(*measures)
 
 
 def pool_rare_values(

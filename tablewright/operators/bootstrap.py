@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName
 from tablewright.functions.chance import random_below
+from tablewright.functions.numbers import total
 from tablewright.operators.joins import attach
 from tablewright.operators.ordering import number_rows
+from tablewright.session import checkpoint, task_count
 
-BLOCK_ROWS = 100_000
+BLOCK_VALUES = 2000
+MAX_BLOCKS = 2**16
 
 
 def central_interval(value: str) -> list[Column]:
@@ -22,6 +25,11 @@ def central_interval(value: str) -> list[Column]:
     return [F.percentile(value, 0.025).alias("low"), F.percentile(value, 0.975).alias("high")]
 
 
+def repeatable_sum(value: str) -> Column:
+    """Aggregate for a fixed number of trials, draws or blocks: their sum, the same to the last bit."""
+    return F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda a, b: a + b)
+
+
 def best_of_draws(
     df: DataFrame,
     by: Sequence[str],
@@ -45,47 +53,46 @@ def best_of_draws(
         F.sequence(F.lit(1), F.lit(draws)),
         lambda draw: random_below(F.col("size"), f"draw {seed}", *by, "trial", draw) + 1,
     )
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    chosen = each_trial.repartition(cores, *by, "trial")
+    chosen = each_trial.repartition(task_count(df.sparkSession), *by, "trial")
     chosen = chosen.withColumn("position", F.explode(F.slice(F.sort_array(ranks), 1, keep)))
     values = chosen.join(ranked.select(*by, "position", value), [*by, "position"])
-    # Adding the few values of a trial in sorted order makes reruns agree to the last bit.
-    in_order = F.aggregate(F.sort_array(F.collect_list(value)), F.lit(0.0), lambda a, b: a + b)
-    return values.groupBy(*by, "size", "trial").agg(in_order.alias("total"))
+    return values.groupBy(*by, "size", "trial").agg(repeatable_sum(value).alias("total"))
 
 
-def resampled_means(
-    df: DataFrame, value: str, trials: int, seed: int, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The ``mean`` of each ``trial`` that draws n of the n non-null values with replacement.
+def resampled_means(counts: DataFrame, value: str, trials: int, seed: int) -> DataFrame:
+    """The ``mean`` of each ``trial`` that draws n of n rows with replacement.
 
-    The values are cut into blocks of equal size. Each block works out, from the seed alone, how many of a
-    trial's draws fall to it, and makes them locally. This is the exact bootstrap, not the Poisson one.
+    ``counts`` has every distinct value with its ``count``. The values are hashed into blocks. Each block
+    works out, from the seed alone, how many of a trial's draws fall to it, and makes them locally. This is
+    the exact bootstrap, not the Poisson one, and its cost does not grow with the copies of a value.
     """
-    numbered = number_rows(df.select(F.col(value).cast("double")).dropna(), [value])
-    n = numbered.agg(F.max("position_total")).first()[0] or 0
-
-    def draw(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        values, generator = np.sort(rows[value].to_numpy()), np.random.default_rng([seed, key[0]])
-        counts = draws_of_block(key[0], n, block_rows, trials, seed)
-        totals = [values[generator.integers(len(values), size=count)].sum() for count in counts]
+    blocks = min(counts.count() // BLOCK_VALUES + 1, MAX_BLOCKS)
+    rows = counts.select(value, "count", random_below(blocks, "block", value).alias("block"))
+    sizes = dict(rows.groupBy("block").sum("count").collect())
+    starts = np.cumsum([0, *(sizes.get(block, 0) for block in range(blocks))])
+
+    def draw(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        block, generator = block.sort_values(value), np.random.default_rng([seed, key[0]])
+        values, chances = block[value].to_numpy(), block["count"].to_numpy() / block["count"].sum()
+        draws = draws_of_block(key[0], starts, trials, seed)
+        totals = [generator.multinomial(size, chances) @ values for size in draws]
         return pd.DataFrame({"trial": np.arange(1, trials + 1), "total": totals})
 
-    blocks = numbered.select(value, F.floor((F.col("position") - 1) / block_rows).alias("block"))
-    totals = blocks.groupBy("block").applyInPandas(draw, "trial int, total double")
-    return totals.groupBy("trial").agg(F.try_divide(F.sum("total"), F.lit(n)).alias("mean"))
+    by_block = rows.repartition(task_count(counts.sparkSession), "block").groupBy("block")
+    totals = by_block.applyInPandas(draw, "trial int, total double")
+    return totals.groupBy("trial").agg((repeatable_sum("total") / int(starts[-1])).alias("mean"))
 
 
-def draws_of_block(block: int, n: int, block_rows: int, trials: int, seed: int) -> np.ndarray:
-    """How many of each trial's ``n`` draws fall in a block. Over all blocks they add up to ``n``.
+def draws_of_block(block: int, starts: np.ndarray, trials: int, seed: int) -> np.ndarray:
+    """How many of each trial's draws fall in a block, given the rows before each block and in all.
 
     The blocks are halved again and again. Every split is binomial and seeded by its range, so all blocks
     arrive at the same splits without talking to each other.
     """
-    counts, first, end = np.full(trials, n), 0, -(-n // block_rows)
+    counts, first, end = np.full(trials, starts[-1]), 0, len(starts) - 1
     while end - first > 1:
         middle = (first + end) // 2
-        share = (middle - first) * block_rows / (min(end * block_rows, n) - first * block_rows)
+        share = (starts[middle] - starts[first]) / (starts[end] - starts[first])
         left = np.random.default_rng([seed, first, end]).binomial(counts, share)
         counts, first, end = (left, first, middle) if block < middle else (counts - left, middle, end)
     return counts
@@ -93,8 +100,10 @@ def draws_of_block(block: int, n: int, block_rows: int, trials: int, seed: int)
 
 def rmse_interval(df: DataFrame, actual: str, predicted: str, trials: int = 500, seed: int = 0) -> DataFrame:
     """One row with the RMSE over all ``n`` rows and its 95% bootstrap interval."""
-    errors = df.select(((F.col(actual) - F.col(predicted)) ** 2).alias("squared"))
-    exact = errors.agg(F.count("squared").alias("n"), F.sqrt(F.avg("squared")).alias("rmse"))
-    resampled = resampled_means(errors, "squared", trials, seed).select(F.sqrt("mean").alias("rmse"))
+    errors = df.select(((F.col(actual) - F.col(predicted)) ** 2).alias("squared")).dropna()
+    counts = checkpoint(errors.groupBy("squared").count())
+    mse = F.sum(F.col("squared") * F.col("count")) / F.sum("count")
+    exact = counts.agg(total("count").alias("n"), F.sqrt(mse).alias("rmse"))
+    resampled = resampled_means(counts, "squared", trials, seed).select(F.sqrt("mean").alias("rmse"))
     interval = attach(exact, resampled.agg(*central_interval("rmse")))
     return interval.withColumn("half_width", (F.col("high") - F.col("low")) / 2)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName
-from tablewright.functions.numbers import clip, nan_to_null, or_else, total
+from tablewright.functions.numbers import clip, nan_to_null, or_else, total, varies
 from tablewright.functions.rules import first_match
-from tablewright.operators.joins import attach
 from tablewright.operators.moments import co_moments
 from tablewright.operators.ordering import report_rank
 from tablewright.operators.reshape import melt
@@ -56,8 +55,10 @@ def target_correlations(
 ) -> DataFrame:
     """Pearson's ``r`` of each feature with the target over the ``n`` rows that have both."""
     r = _pearson(F.regr_sxy(target, "value"), F.regr_sxx(target, "value"), F.regr_syy(target, "value"))
-    cells = melt(df, features, [target], "feature")
-    return cells.groupBy("feature").agg(F.regr_count(target, "value").alias("n"), r.alias("r"))
+    paired = F.col("value").isNotNull() & F.col(target).isNotNull()
+    both_vary = varies(F.when(paired, F.col("value"))) & varies(F.when(paired, F.col(target)))
+    cells = melt(df, features, [target], "feature").groupBy("feature")
+    return cells.agg(F.count_if(paired).alias("n"), F.when(both_vary, r).alias("r"))
 
 
 def regression_f_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
@@ -73,11 +74,13 @@ def class_f_scores(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     cells = melt(df, features, [label], "feature")
     value = F.when(F.col(label).isNotNull(), F.col("value"))
     classes = cells.groupBy("feature", label).agg(
-        F.count(value).alias("size"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
+        F.count(value).alias("size"),
+        F.avg(value).alias("mean"),
+        F.when(varies(value), F.var_pop(value)).alias("variance"),
     )
-    size = F.col("size")
-    overall_mean = F.try_divide(F.sum(size * F.col("mean")), F.sum(size)).alias("overall")
-    classes = attach(classes, classes.groupBy("feature").agg(overall_mean), ["feature"])
+    size, all_classes = F.col("size"), Window.partitionBy("feature")
+    overall = F.try_divide(F.sum(size * F.col("mean")).over(all_classes), F.sum(size).over(all_classes))
+    classes = classes.withColumn("overall", overall)
     n, k = total(size), F.count("mean")
     between = F.try_divide(F.sum(size * (F.col("mean") - F.col("overall")) ** 2), k - 1)
     within = F.try_divide(F.sum(size * F.col("variance")), n - k)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
 from tablewright.functions.rules import cut, histogram_bin
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import as_lookup, attach
 from tablewright.operators.quantiles import Quantile, aggregate
 from tablewright.operators.reshape import melt
 from tablewright.sources.tables import literal_table
@@ -64,7 +64,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int, by: Sequence[st
     ranges = values.groupBy("column_name").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     keys = ["column_name", *by, "_min", "_max"]
     number = histogram_bin("value", "_min", "_max", bins).alias("bin")
-    counts = attach(values, ranges, ["column_name"]).groupBy(*keys, number).count()
+    # There is one range per listed column, whatever the size of the table.
+    counts = values.join(F.broadcast(ranges), "column_name").groupBy(*keys, number).count()
     curves = counts.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("_counts"),
         F.sum("count").alias("_total"),
@@ -114,7 +115,7 @@ def density_curves(df: DataFrame, column: str, by: Sequence[str], points: int =
     )
     cell = F.floor(F.try_divide(F.col(column) - F.col("_min"), F.col("bandwidth") * DENSITY_RESOLUTION))
     cells = (
-        attach(values, shapes.where("_max > _min"), by, "inner")
+        attach(values, as_lookup(shapes.where("_max > _min")), by, "inner")
         .groupBy(*shapes.columns, cell.alias("_cell"))
         .agg(F.count("*").alias("_rows"), F.avg(column).alias("_centre"))
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

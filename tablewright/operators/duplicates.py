@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import ratio_or_zero, total
 from tablewright.operators.joins import attach
 from tablewright.operators.ordering import number_rows
 
 
-def repeated_rows(columns: Sequence[str]) -> Column:
-    """Aggregate: how many rows equal another, counted before them, in all ``columns``. Nulls are equal."""
-    return F.count("*") - F.count_distinct(F.struct(*columns))
+def removed_repeats(distinct: DataFrame, copies: str) -> DataFrame:
+    """One row that says how many rows were repeats, from the distinct rows with their ``copies``."""
+    removed = total(copies) - F.count("*")
+    return distinct.agg(
+        total(copies).alias("n_rows"),
+        removed.alias("removed"),
+        ratio_or_zero(100 * removed, total(copies)).alias("removed_percent"),
+    )
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import as_lookup, attach
 from tablewright.operators.quantiles import Quantile, aggregate
 from tablewright.session import checkpoint, max_group_rows
 
@@ -25,7 +25,7 @@ def fill_with_statistic(
     measures = {f"_{name}_fill": statistic for name, statistic in statistics.items()}
     fills = aggregate(df if donors is None else donors, by, measures)
     filled = {name: F.coalesce(name, f"_{name}_fill") for name in statistics}
-    return attach(df, fills, by).withColumns(filled).drop(*measures)
+    return attach(df, as_lookup(fills) if by else fills, by).withColumns(filled).drop(*measures)
 
 
 def fill_with_median(

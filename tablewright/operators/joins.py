@@ -1,7 +1,7 @@
 """Joins and unions.
 
-No side is broadcast by decree: Spark broadcasts one only if its size is under the session's threshold,
-and otherwise shuffles both and splits the partitions of hot keys.
+A side is broadcast only after its size has been measured. Otherwise both sides are shuffled, and adaptive
+execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,7 +12,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.numbers import total
 from tablewright.operators.columns import common_columns
+from tablewright.session import checkpoint
+
+MAX_BROADCAST_BYTES = "spark.tablewright.maxBroadcastBytes"
+ROW_OVERHEAD_BYTES = 32
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Compute and measure a table, and mark it for broadcast if it is small, by default up to 32 MiB.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side of a join with
+    it before finding out that there was no need.
+    """
+    stored = checkpoint(df)
+    size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0]
+    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
+    return F.broadcast(stored) if size <= limit else stored
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = (), how: str = "left") -> DataFrame:

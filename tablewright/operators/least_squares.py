@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tablewright.functions.numbers import add_up
 from tablewright.operators.moments import co_moments, scatter_matrix
 
-FIT_FIELDS = "n bigint, target_mean double, means array<double>, coefficients array<double>"
+FIT_FIELDS = "n bigint, target_mean double, means array<double>, coefficients array<double>, is_unique boolean"
 # Below this least eigenvalue of their correlation matrix, features count as linearly dependent.
 SINGULAR = 1e-12
 
@@ -22,26 +22,26 @@ def fit_least_squares(df: DataFrame, features: Sequence[str], target: str, by: S
     """Fit the target on a constant and the features over each group's complete rows.
 
     A group's task receives its cross products, never its rows. The result has ``n``, ``target_mean``, the
-    features' ``means`` and their ``coefficients``, which are null if the fit is not unique.
+    features' ``means`` and their ``coefficients``. Unless ``is_unique``, they are the smallest that fit.
     """
     columns = [*features, target]
 
     def solve(key: tuple, pairs: pd.DataFrame) -> pd.DataFrame:
         n, means, scatter = scatter_matrix(pairs, len(columns))
-        return pd.DataFrame([(*key, n, means[-1], means[:-1], _coefficients(scatter))])
+        return pd.DataFrame([(*key, n, means[-1], means[:-1], *_coefficients(scatter))])
 
     schema = StructType([*(df.schema[key] for key in by), *StructType.fromDDL(FIT_FIELDS)])
     return co_moments(df.dropna(subset=columns), columns, by).groupBy(*by).applyInPandas(solve, schema)
 
 
-def _coefficients(scatter: np.ndarray) -> np.ndarray | None:
-    scale = np.sqrt(np.diag(scatter)[:-1])
-    if not scale.all() or not np.isfinite(scatter).all():
-        return None
+def _coefficients(scatter: np.ndarray) -> tuple[np.ndarray, bool]:
+    if not np.isfinite(scatter).all():
+        return np.zeros(len(scatter) - 1), False
+    squares = np.diag(scatter)[:-1]
+    scale = np.sqrt(np.where(squares > 0, squares, 1.0))
     correlations = scatter[:-1, :-1] / np.outer(scale, scale)
-    if np.linalg.eigvalsh(correlations)[0] < SINGULAR:
-        return None
-    return np.linalg.solve(correlations, scatter[:-1, -1] / scale) / scale
+    weights, _, rank, _ = np.linalg.lstsq(correlations, scatter[:-1, -1] / scale, rcond=SINGULAR)
+    return weights / scale, bool(rank == len(scale))
 
 
 def attributions(features: Sequence[str]) -> dict[str, Column]:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import clip, or_else, ratio_or_zero, total
+from tablewright.functions.numbers import clip, or_else, ratio_or_zero, total, varies
 from tablewright.functions.rules import first_match
+from tablewright.operators.joins import attach
 from tablewright.operators.ordering import report_rank, running_totals, top_per_group
 
 COUNTS = ("tp", "fp", "fn", "tn")
@@ -23,19 +24,24 @@ def rmse(actual: str, predicted: str) -> Column:
     return F.sqrt(F.avg((F.col(actual) - F.col(predicted)) ** 2))
 
 
-def regression_scores(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """MAE, MSE, RMSE, largest error, R2 and SMAPE of each group, in one aggregate."""
+def regression_measures(actual: str, predicted: str) -> list[Column]:
+    """Aggregates over rows that have both values: their number, MAE, MSE, RMSE, largest error, R2 and SMAPE."""
     error = F.abs(F.col(actual) - F.col(predicted))
     mse = F.avg(error * error)
-    return df.dropna(subset=[actual, predicted]).groupBy(*by).agg(
+    return [
         F.count("*").alias("n"),
         F.avg(error).alias("mae"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.max(error).alias("max_error"),
-        (1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
+        F.when(varies(actual), 1 - F.try_divide(mse, F.var_pop(actual))).alias("r2"),
         (100 * F.avg(ratio_or_zero(error, (F.abs(actual) + F.abs(predicted)) / 2))).alias("smape"),
-    )
+    ]
+
+
+def regression_scores(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`regression_measures` of each group."""
+    return df.dropna(subset=[actual, predicted]).groupBy(*by).agg(*regression_measures(actual, predicted))
 
 
 def confusion_counts(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
@@ -131,6 +137,11 @@ def ranking_scores(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     )
 
 
+def classifier_scores(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """How well each group is ranked by ``probability`` and decided by ``prediction``."""
+    return attach(class_scores(df, label, "prediction", by), ranking_scores(df, label, "probability", by), by)
+
+
 def precision_at(df: DataFrame, label: str, score: str, k: int, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The share of positives among each group's ``k`` highest scores; ties go to the smaller ``key``."""
     best = top_per_group(df.dropna(subset=[label, score]), [F.desc(score), key], k, by)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import clip, nan_to_null, or_else
+from tablewright.functions.numbers import clip, nan_to_null, or_else, varies
 from tablewright.operators.quantiles import Quantile, aggregate
 from tablewright.operators.reshape import melt
 from tablewright.sources import filesystem
@@ -33,7 +33,7 @@ class Scaler:
         """Take the statistics over the non-null training values."""
         measures = {
             "mean": F.avg("value"),
-            "deviation": F.stddev_pop("value"),
+            "deviation": F.when(varies("value"), F.stddev_pop("value")).otherwise(0.0),
             "low": F.min("value"),
             "high": F.max("value"),
         }
@@ -51,10 +51,17 @@ class Scaler:
         """The rescaled column. A spread of 0 counts as 1; a column without training values gives null."""
         if column not in self.parameters:
             return F.lit(None).cast("double")
-        centre, spread = self.parameters[column][method]
-        value = (F.col(column) - centre) / (spread or 1.0)
+        value = (F.col(column) - self.parameters[column][method][0]) / self.spread(column, method)
         return clip(value) if method == "minmax" else value
 
+    def restored(self, scaled: Column, column: str, method: str) -> Column:
+        """A value on the column's new scale, such as a model's prediction, in the column's own units."""
+        return self.parameters[column][method][0] + scaled * self.spread(column, method)
+
+    def spread(self, column: str, method: str) -> float:
+        """What the column is divided by."""
+        return self.parameters[column][method][1] or 1.0
+
     def varies(self, column: str, method: str) -> bool:
         """Whether the column had any spread in training."""
         return column in self.parameters and self.parameters[column][method][1] != 0
@@ -76,6 +83,6 @@ def logarithms_of_skewed(
 
     The logarithm of a missing value, or of one at or below -1, is 0.
     """
-    skewness = df.agg(*(nan_to_null(F.skewness(name)).alias(name) for name in columns)).first()
-    skewed = [name for name in columns if abs(skewness[name] or 0) > limit]
+    skewness = df.agg(*(F.when(varies(name), nan_to_null(F.skewness(name))) for name in columns)).first()
+    skewed = [name for name, value in zip(columns, skewness, strict=True) if abs(value or 0) > limit]
     return {f"log_{name}": or_else(F.log1p(name), 0.0) for name in skewed}

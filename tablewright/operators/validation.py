@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import as_lookup, attach
 
 
 @dataclass(frozen=True)
@@ -42,4 +42,5 @@ def check_files(df: DataFrame, rules: Mapping[str, Rule], file: str) -> DataFram
     """:func:`check_rows`, plus ``file_accepted``: whether all rows with the same ``file`` are valid."""
     rows = check_rows(df, rules)
     refused = rows.where("NOT row_valid").select(file, F.lit(True).alias("_refused")).distinct()
-    return attach(rows, refused, [file]).withColumn("file_accepted", F.isnull("_refused")).drop("_refused")
+    marked = attach(rows, as_lookup(refused), [file])
+    return marked.withColumn("file_accepted", F.isnull("_refused")).drop("_refused")

@@ -15,19 +15,27 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 MAX_GROUP_ROWS = "spark.tablewright.maxGroupRows"
 CONCURRENT_JOBS = "spark.tablewright.concurrentJobs"
 
+# What the jobs rely on at scale. They are also given to sessions started elsewhere, unless set there.
+SCALE_SETTINGS = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stream state grows with the keys seen, so it is kept on disk and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 SETTINGS = {
+    **SCALE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression makes wide plans eight times slower to build.
+    # Recording a Python call site for every expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -40,9 +48,15 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Read wall-clock times as UTC, so that every day has 24 hours. All sources call this."""
+def prepare_session(spark: SparkSession) -> None:
+    """Read wall-clock times as UTC, so that every day has 24 hours, and fill in the scale settings.
+
+    All sources call this.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in SCALE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -50,6 +64,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a step that is costly per row, which adaptive execution would merge by size alone."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 

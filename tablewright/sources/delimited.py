@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.numbers import parse_decimal
 from tablewright.operators.columns import require_columns, snake_case, warn_about_extra_columns
-from tablewright.session import use_utc
+from tablewright.session import prepare_session
 from tablewright.sources.filesystem import first_existing
 from tablewright.sources.schemas import Schema, ddl
 from tablewright.sources.tables import without_nan
@@ -43,7 +43,7 @@ def read_csv(
     :param decimal_comma: accept ``0,5`` as well as ``0.5`` in double columns.
     :param multiline: allow line breaks in quoted cells. Turn it off to let Spark split huge files.
     """
-    use_utc(spark)
+    prepare_session(spark)
     path = first_existing(spark, [paths] if isinstance(paths, str) else paths)
     options = {**DIALECT, "sep": separator, "nullValue": EMPTY_CELL, "multiLine": multiline}
     first_line = spark.read.options(**options).csv(path).first() or ()

@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.numbers import nan_to_null
-from tablewright.session import use_utc
+from tablewright.session import prepare_session
+from tablewright.sources.filesystem import first_existing
 from tablewright.sources.schemas import TABLES, ddl
 
 
@@ -22,13 +23,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A business table under its declared schema, with null as the only spelling of a missing number."""
-    use_utc(spark)
+    prepare_session(spark)
     return without_nan(spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)))
 
 
+def read_filled_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, but it is an error if the table is absent or has no rows."""
+    first_existing(spark, [table_path(data_dir, name)])
+    table = read_table(spark, data_dir, name)
+    if table.isEmpty():
+        raise ValueError(f"The table {name} has no rows")
+    return table
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with exactly the columns, types and values of its files, for jobs that check or copy them."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
