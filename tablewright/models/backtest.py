@@ -19,19 +19,19 @@ RIDGE_PENALTY = 10.0
 
 
 def ridge_backtest(df: DataFrame, series: Series, features: Sequence[str]) -> DataFrame:
-    """``model_rmse`` of each series and ``fold`` above 0, by a ridge fit on its ``train_rows`` in lower folds."""
+    """The ``model_rmse`` of each series in each ``fold`` above 0, by a ridge fit on its lower folds."""
 
     def test_folds(rows: pd.DataFrame) -> list[tuple]:
-        x, y, fold = rows[list(features)].to_numpy(float), rows[series.value].to_numpy(float), rows["fold"].to_numpy()
-        lines = []
+        x, y = rows[list(features)].to_numpy(float), rows[series.value].to_numpy(float)
+        fold, lines = rows["fold"].to_numpy(), []
         for number in np.unique(fold[fold > 0]):
             past, block = fold < number, fold == number
             errors = _ridge_forecast(x[past], y[past], x[block]) - y[block]
-            lines.append((number, past.sum(), np.sqrt(np.mean(errors**2))))
+            lines.append((number, np.sqrt(np.mean(errors**2))))
         return lines
 
     columns = df.select(*series.keys, series.time, series.value, "fold", *features)
-    return series.apply(columns, test_folds, "fold int, train_rows bigint, model_rmse double")
+    return series.apply(columns, test_folds, "fold int, model_rmse double")
 
 
 def _ridge_forecast(x: np.ndarray, y: np.ndarray, later: np.ndarray) -> np.ndarray:

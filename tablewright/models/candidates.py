@@ -9,14 +9,15 @@ from dataclasses import dataclass, field
 from itertools import product
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.chance import Seed
-from tablewright.models.features import FEATURES, MAX_CATEGORIES, TREE_FEATURES, WEIGHT
+from tablewright.models.features import FEATURES, LABEL, MAX_CATEGORIES, TREE_FEATURES, WEIGHT
 
 LEARNER_SEED = 1
+BALLAST = 1e5
 
 
 @dataclass(frozen=True)
@@ -31,17 +32,39 @@ class Candidate:
 
     def fit(self, rows: DataFrame) -> Model:
         """Learn ``label`` from the rows, by their ``weight`` if they have one."""
+        if self.settings.get("standardization") is False:
+            rows = _with_ballast(rows)
         estimator = self.learner()
         grows_trees = estimator.hasParam("maxBins")
         usual_inputs = TREE_FEATURES if grows_trees and TREE_FEATURES in rows.columns else FEATURES
-        common = {
-            "featuresCol": self.inputs or usual_inputs,
-            "weightCol": WEIGHT if WEIGHT in rows.columns else None,
-            "seed": LEARNER_SEED,
-            "maxBins": MAX_CATEGORIES + 1,
-        }
-        applicable = {name: value for name, value in common.items() if value and estimator.hasParam(name)}
-        return estimator.setParams(**(applicable | dict(self.settings))).fit(rows)
+        common = {"featuresCol": self.inputs or usual_inputs, "seed": LEARNER_SEED, "maxBins": MAX_CATEGORIES + 1}
+        if WEIGHT in rows.columns:
+            common["weightCol"] = WEIGHT
+        if estimator.hasParam("probabilityCol"):
+            # Only the probability is ever read, and each further output slows down planning.
+            common |= {"rawPredictionCol": "", "predictionCol": ""}
+        applicable = {name: value for name, value in common.items() if estimator.hasParam(name)}
+        for name, value in {**applicable, **self.settings}.items():
+            estimator.set(estimator.getParam(name), value)
+        return estimator.fit(rows)
+
+
+def _with_ballast(rows: DataFrame) -> DataFrame:
+    """Add a row of huge values and next to no weight, which gives all features about the same variance.
+
+    MLlib divides features by their deviations even when it is told to penalise them as they are. For rare
+    terms that makes the penalty so steep that the solver needs hundreds of passes instead of a dozen. The
+    row moves no coefficient by more than 0.00001.
+    """
+    count, size = rows.count(), rows.select(FEATURES).first()[0].size
+    value = BALLAST * count
+    ballast = rows.sparkSession.range(0, 1, 1, 1).select(
+        array_to_vector(F.array_repeat(F.col("id") + value, size)).alias(FEATURES),
+        F.lit(0.0).alias(LABEL),
+        F.lit(count / value**2).alias(WEIGHT),
+    )
+    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1.0)
+    return rows.select(FEATURES, LABEL, weight.alias(WEIGHT)).union(ballast)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ BLOCK_ROWS = 1000
 
 
 def shuffled_copies(
-    df: DataFrame, key: str, features: Sequence[str], by: Sequence[str], repeats: int, seed: Seed
+    df: DataFrame, key: Sequence[str], features: Sequence[str], by: Sequence[str], repeats: int, seed: Seed
 ) -> DataFrame:
     """``repeats`` copies of the rows for each ``feature``, with that feature shuffled within the group.
 
@@ -22,8 +22,8 @@ def shuffled_copies(
     values within a block. So all copies cost one shuffle of the table, and no group meets in one task.
     """
     blocks = as_lookup(df.groupBy(*by).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks")))
-    block = random_below(F.col("_blocks"), f"block {seed}", key).alias("_block")
-    entry = F.struct(random_bits(f"order {seed}", key).alias("_order"), *df.columns)
+    block = random_below(F.col("_blocks"), f"block {seed}", *key).alias("_block")
+    entry = F.struct(random_bits(f"order {seed}", *key).alias("_order"), *df.columns)
     dealt = attach(df, blocks, by).groupBy(*by, block).agg(F.sort_array(F.collect_list(entry)).alias("_own"))
 
     size = F.size("_own")
@@ -42,7 +42,7 @@ def shuffled_copies(
 
 def permutation_importance(
     df: DataFrame,
-    key: str,
+    key: Sequence[str],
     features: Sequence[str],
     with_loss: Callable[[DataFrame], DataFrame],
     by: Sequence[str] = (),

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -15,7 +14,7 @@ from tablewright.functions.numbers import finite_or_null, or_else
 from tablewright.operators.ordering import top_per_group
 from tablewright.operators.reshape import melt
 from tablewright.operators.scaling import Scaler
-from tablewright.session import cached
+from tablewright.session import checkpoint
 
 # Linear models read one flag per category; trees read one code per column and group the categories freely.
 FEATURES = "features"
@@ -24,9 +23,11 @@ LABEL = "label"
 WEIGHT = "weight"
 
 MAX_CATEGORIES = 63
+MIN_CATEGORY_ROWS = 5
 MISSING = "missing"
-# A training task should have at least the first number of rows, and at most the second.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 500_000
+# A training task is only worth starting for this many rows. Once all cores are busy, it may grow this much.
+MIN_TASK_ROWS = 20_000
+MAX_TASK_GROWTH = 25
 
 
 def nominal(value: Column, name: str, values: int) -> Column:
@@ -59,7 +60,7 @@ class Encoder:
         categories = {name: [] for name in categorical}
         if categorical:
             cells = melt(train, {name: _category(name) for name in categorical}, kind="string")
-            counts = cells.groupBy("column_name", "value").count()
+            counts = cells.groupBy("column_name", "value").count().where(F.col("count") >= MIN_CATEGORY_ROWS)
             frequent = top_per_group(counts, [F.desc("count"), "value"], max_categories, ["column_name"])
             for line in sorted(frequent.collect(), key=lambda line: line.rank):
                 categories[line.column_name].append(line.value)
@@ -73,10 +74,7 @@ class Encoder:
         rows = df.select(
             "*",
             *(or_else(value, 0.0).alias(f"_{name}_scaled") for name, value in scaled.items()),
-            *(
-                nominal(F.array_position(F.lit(list(known)), _category(name)), f"_{name}_code", len(known) + 1)
-                for name, known in self.categories.items()
-            ),
+            *(_code(name, known) for name, known in self.categories.items()),
         )
         if codes:
             rows = OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False).fit(rows).transform(rows)
@@ -94,20 +92,20 @@ def _category(name: str) -> Column:
     return or_else(F.col(name).cast("string"), MISSING)
 
 
-@contextmanager
-def laid_out_for_training(
-    df: DataFrame, key: Sequence[str], min_task_rows: int = MIN_TASK_ROWS
-) -> Iterator[DataFrame]:
-    """Keep the rows on the executors in even partitions, in an order that depends only on the unique key.
+def _code(name: str, known: Sequence[str]) -> Column:
+    place = F.array_position(F.lit(list(known)).cast("array<string>"), _category(name))
+    return nominal(place, f"_{name}_code", len(known) + 1)
 
-    Learners that draw rows at random then give the same model on a rerun, and after a lost executor.
+
+def training_table(df: DataFrame, key: Sequence[str], min_task_rows: int = MIN_TASK_ROWS) -> DataFrame:
+    """Store the rows in even partitions, in an order that depends only on the unique key.
+
+    Learners that draw rows at random then give the same model on a rerun and after a lost executor, and
+    the hundreds of passes of a search do not each carry the plan that made the rows.
     """
     rows = df.count()
     if not rows:
         raise ValueError("There are no rows to learn from")
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(rows / min_task_rows), max(math.ceil(rows / MAX_TASK_ROWS), cores))
-    with cached(df.repartition(tasks, *key).sortWithinPartitions(F.xxhash64(*key), *key)) as table:
-        # Fill the cache before concurrent fits start, so that they do not each compute it.
-        table.count()
-        yield table
+    tasks = min(math.ceil(rows / min_task_rows), max(math.ceil(rows / (min_task_rows * MAX_TASK_GROWTH)), cores))
+    return checkpoint(df.repartition(tasks, *key).sortWithinPartitions(F.xxhash64(*key), *key))

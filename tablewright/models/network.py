@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 
 KERNEL, POOL = 3, 2
+MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
 
 
 @dataclass(frozen=True)
@@ -118,3 +119,22 @@ class Network:
                     blame = np.tile(blame.reshape(-1, self.design.filters), (POOL * POOL, 1)) / (POOL * POOL)
                 blame = blame * gates[place - 1]
         return np.concatenate(parts[::-1], axis=None)
+
+
+class Adam:
+    """A network's weights on their way down the gradient, with decoupled weight decay."""
+
+    def __init__(self, network: Network, start: np.ndarray, rate_factor: float):
+        self.network, self.rate = network, network.design.learning_rate * rate_factor
+        self.weights, self.mean, self.square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+        self.steps = 0
+
+    def step(self, x: np.ndarray, y: np.ndarray, generator: np.random.Generator) -> None:
+        """Learn from one batch."""
+        gradient = self.network.gradient(self.weights, x, y, generator)
+        self.steps += 1
+        self.mean += (1 - MOMENTUM) * (gradient - self.mean)
+        self.square += (1 - SQUARE_MOMENTUM) * (gradient * gradient - self.square)
+        warm_up = math.sqrt(1 - SQUARE_MOMENTUM**self.steps) / (1 - MOMENTUM**self.steps)
+        direction = warm_up * self.mean / (np.sqrt(self.square) + 1e-8)
+        self.weights -= self.rate * (direction + self.network.design.weight_decay * self.weights)

@@ -1,113 +1,143 @@
 """Training neural networks on all partitions at once.
 
 In an epoch, every task improves the current weights on its own rows with Adam, and Spark averages the
-results (McMahan et al., 2017). The rows stay where they are, only weights travel, and all designs of a
-search share each pass over the data.
+results (McMahan et al., 2017). Only weights are shuffled, and all designs of a search share each pass over
+the rows.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.models.features import laid_out_for_training
-from tablewright.models.network import Network
+from tablewright.models.features import training_table
+from tablewright.models.network import Adam, Network
+from tablewright.operators.sampling import held_out
+from tablewright.sources.tables import literal_table
 
+INPUTS = "inputs"
+VALIDATION_SHARE = 0.2
 MIN_TASK_ROWS = 3000
 # A task with few rows goes over them repeatedly, until it has seen this many in the epoch.
 MIN_EPOCH_ROWS = 12_000
 LEARNING_DECAY = 0.7
-MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
 # An epoch must lower the validation loss by this share to count as progress.
-MIN_PROGRESS = 0.002
+MIN_PROGRESS = 0.005
 SCORING_ROWS = 256
 
 
 @dataclass(frozen=True)
 class Trained:
-    """A network with the weights of its best epoch."""
+    """A network with the weights of its best epoch. It learned a number as ``(number - centre) / unit``."""
 
     network: Network
     weights: np.ndarray
-    epochs: int
-    validation_loss: float
+    centre: float
+    unit: float
+    epochs: int = 0
+    validation_loss: float = math.inf
 
-    def predict(self, inputs: str = "inputs") -> Column:
-        """The predicted number, or the list of the classes' chances, for a column of input lists."""
+    def predict(self) -> Column:
+        """The number, or the list of every class's chance, that the network reads from ``inputs``."""
 
         def outputs(lists: pa.Array) -> pa.Array:
             values = np.vstack([self.network.outputs(self.weights, part) for part in _parts(_matrix(lists))])
             ends = np.arange(0, values.size + 1, values.shape[1], dtype="int32")
             return pa.ListArray.from_arrays(ends, values.astype(float).ravel())
 
-        predicted = F.arrow_udf(outputs, "array<double>")(inputs)
-        return predicted if self.network.classes else predicted[0]
+        predicted = F.arrow_udf(outputs, "array<double>")(INPUTS)
+        return predicted if self.network.classes else self.centre + self.unit * predicted[0]
+
+
+def best_network(trials: Sequence[Trained]) -> Trained:
+    """The network with the lowest validation loss, the first on a tie."""
+    return min(trials, key=lambda trial: trial.validation_loss)
+
+
+def trial_table(spark: SparkSession, trials: Sequence[Trained]) -> DataFrame:
+    """Each regression network's design, epochs and validation ``rmse``, numbered from 0."""
+    lines = [
+        (number, json.dumps(asdict(trial.network.design)), trial.epochs, trial.unit * math.sqrt(trial.validation_loss))
+        for number, trial in enumerate(trials)
+    ]
+    return literal_table(spark, lines, "trial int, design string, epochs int, rmse double")
 
 
 def train_networks(
-    rows: DataFrame,
+    train: DataFrame,
     key: Sequence[str],
+    target: str,
     networks: Sequence[Network],
     seed: int,
     max_epochs: int = 20,
     patience: int = 2,
 ) -> list[Trained]:
-    """Train each network until its validation loss has not fallen for ``patience`` epochs.
+    """Train each network on the lists in ``inputs``, until its validation loss rests for ``patience`` epochs.
 
-    The rows have ``inputs``, a list of numbers, a ``target``, and ``is_validation``.
+    A fifth of the rows is set aside for validation, by the first key column, so that variants of one example
+    stay together.
     """
-    weights = {place: network.initial_weights(seed) for place, network in enumerate(networks)}
-    best = [Trained(network, weights[place], 0, math.inf) for place, network in enumerate(networks)]
-    examples = rows.select(*key, F.col("inputs").cast("array<float>"), "target", "is_validation")
-    with laid_out_for_training(examples, key, MIN_TASK_ROWS) as table:
-        largest_task = table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-        repeats = math.ceil(MIN_EPOCH_ROWS / largest_task)
-        for epoch in range(max_epochs + 1):
-            for place, (loss, improved) in _run_epoch(table, networks, weights, epoch, repeats, seed).items():
-                if loss is None or loss < best[place].validation_loss * (1 - MIN_PROGRESS):
-                    best[place] = Trained(networks[place], weights[place], epoch, math.inf if loss is None else loss)
-                weights[place] = improved
-            weights = {place: values for place, values in weights.items() if epoch - best[place].epochs < patience}
-            if not weights:
-                break
+    count, mean, deviation = train.agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
+    centre, unit = (0.0, 1.0) if networks[0].classes else (mean, deviation or 1.0)
+    examples = train.select(
+        *key,
+        F.col(INPUTS).cast("array<float>"),
+        ((F.col(target) - centre) / unit).cast("float").alias("target"),
+        held_out(key[:1], VALIDATION_SHARE, f"{seed} validation").alias("is_validation"),
+    )
+    table = training_table(examples, key, MIN_TASK_ROWS).drop(*key)
+    repeats = math.ceil(MIN_EPOCH_ROWS * table.rdd.getNumPartitions() / count)
+
+    best = [Trained(network, network.initial_weights(seed), centre, unit) for network in networks]
+    running = {place: trained.weights for place, trained in enumerate(best)}
+    for epoch in range(max_epochs + 1):
+        for place, (loss, improved) in _run_epoch(table, networks, running, epoch, repeats, seed).items():
+            if loss is None:
+                best[place] = replace(best[place], weights=improved, epochs=epoch + 1)
+            elif loss < best[place].validation_loss * (1 - MIN_PROGRESS):
+                best[place] = replace(best[place], weights=running[place], epochs=epoch, validation_loss=loss)
+            running[place] = improved
+        running = {place: weights for place, weights in running.items() if epoch - best[place].epochs < patience}
+        if not running:
+            break
     return best
 
 
 def _run_epoch(
-    table: DataFrame,
-    networks: Sequence[Network],
-    weights: Mapping[int, np.ndarray],
-    epoch: int,
-    repeats: int,
-    seed: int,
+    table: DataFrame, networks: Sequence[Network], starts: Mapping[int, np.ndarray], epoch: int, repeats: int, seed: int
 ) -> dict[int, tuple[float | None, np.ndarray]]:
-    """For each network: the validation loss of the given weights, and the weights after one more epoch."""
+    """For each network: the validation loss of its starting weights, if any, and its weights after the epoch."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        learners = {n: _Learner(networks[n], start, epoch, [seed, epoch, task]) for n, start in weights.items()}
+        generators = {n: np.random.default_rng([seed, epoch, TaskContext.get().partitionId()]) for n in starts}
+        solvers = {n: Adam(networks[n], start, LEARNING_DECAY**epoch) for n, start in starts.items()}
+        losses, validated, learned = dict.fromkeys(starts, 0.0), 0, 0
         for batch in batches:
-            x, y = _matrix(batch["inputs"]), batch["target"].to_numpy().astype("float32")
-            held = batch["is_validation"].to_numpy(zero_copy_only=False)
-            for learner in learners.values():
-                learner.validate(x[held], y[held])
-                learner.learn(x[~held], y[~held], repeats)
-        for number, learner in learners.items():
-            sums = learner.sums()
-            columns = [np.full(len(sums), number), np.arange(len(sums)), sums]
-            yield pa.record_batch(columns, names=["network", "entry", "value"])
+            x, y = _matrix(batch[INPUTS]), batch["target"].to_numpy()
+            is_held = batch["is_validation"].to_numpy(zero_copy_only=False)
+            held, taught = np.flatnonzero(is_held), np.flatnonzero(~is_held)
+            validated, learned = validated + len(held), learned + len(taught)
+            for n, solver in solvers.items():
+                losses[n] += sum(networks[n].losses(starts[n], x[rows], y[rows]).sum() for rows in _parts(held))
+                order = np.concatenate([generators[n].permutation(taught) for _ in range(repeats)])
+                for rows in _parts(order, networks[n].design.batch_size):
+                    solver.step(x[rows], y[rows], generators[n])
+        for n, solver in solvers.items():
+            sums = np.r_[losses[n], validated, learned, solver.weights.astype(float) * learned]
+            yield pa.record_batch({"network": np.full(len(sums), n), "entry": np.arange(len(sums)), "value": sums})
 
     parts = table.mapInArrow(work, "network bigint, entry bigint, value double")
     totals = parts.groupBy("network", "entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
     results = {}
-    for number, start in weights.items():
+    for number, start in starts.items():
         sums = totals["value"].to_numpy()[totals["network"].to_numpy() == number]
         (loss, validated, learned), weighted = sums[:3], sums[3:]
         averaged = (weighted / learned).astype("float32") if learned else start
@@ -115,39 +145,6 @@ def _run_epoch(
     return results
 
 
-class _Learner:
-    """One network's progress through the batches of one task."""
-
-    def __init__(self, network: Network, start: np.ndarray, epoch: int, seed: Sequence[int]):
-        self.network, self.start, self.weights = network, start, start.copy()
-        self.rate = network.design.learning_rate * LEARNING_DECAY**epoch
-        self.generator = np.random.default_rng(seed)
-        self.mean, self.square = np.zeros_like(start), np.zeros_like(start)
-        self.loss, self.validated, self.learned, self.steps = 0.0, 0, 0, 0
-
-    def validate(self, x: np.ndarray, y: np.ndarray) -> None:
-        for inputs, targets in zip(_parts(x), _parts(y), strict=True):
-            self.loss += self.network.losses(self.start, inputs, targets).sum()
-        self.validated += len(y)
-
-    def learn(self, x: np.ndarray, y: np.ndarray, repeats: int) -> None:
-        design = self.network.design
-        order = np.concatenate([self.generator.permutation(len(y)) for _ in range(repeats)])
-        for batch in _parts(order, design.batch_size):
-            gradient = self.network.gradient(self.weights, x[batch], y[batch], self.generator)
-            self.steps += 1
-            self.mean += (1 - MOMENTUM) * (gradient - self.mean)
-            self.square += (1 - SQUARE_MOMENTUM) * (gradient * gradient - self.square)
-            warm_up = math.sqrt(1 - SQUARE_MOMENTUM**self.steps) / (1 - MOMENTUM**self.steps)
-            step = warm_up * self.mean / (np.sqrt(self.square) + 1e-8)
-            self.weights -= self.rate * (step + design.weight_decay * self.weights)
-        self.learned += len(y)
-
-    def sums(self) -> np.ndarray:
-        """Figures that add up over the tasks: loss, validation rows, training rows, and weights times those."""
-        return np.r_[self.loss, self.validated, self.learned, self.weights.astype(float) * self.learned]
-
-
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().astype("float32").reshape(len(lists), -1)
 

@@ -43,6 +43,19 @@ def missing_values(df: DataFrame) -> DataFrame:
     return columns.where("n_missing > 0").withColumn("missing_share", F.col("n_missing") / F.col("n_rows"))
 
 
+def table_summary(df: DataFrame) -> DataFrame:
+    """One row with a table's size, its repeated rows, its rows with any gap, and its missing cells."""
+    gaps, copies = add_up(_is_missing(field).cast("int") for field in df.schema), F.col("_copies")
+    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    return distinct.agg(
+        F.lit(len(df.columns)).alias("n_columns"),
+        total(copies).alias("n_rows"),
+        total(copies - 1).alias("repeated_rows"),
+        total(F.when(gaps > 0, copies)).alias("incomplete_rows"),
+        total(gaps * copies).alias("missing_cells"),
+    )
+
+
 def drop_sparse_columns(df: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
     """The table without the columns in which more than the given share of cells is missing."""
     sparse = missing_values(df).where(F.col("missing_share") > max_missing_share)
@@ -113,12 +126,17 @@ def describe(
     return aggregate(melt(df, columns, by), [*by, "column_name"], measures)
 
 
+def upper_whisker(lower_quartile: Column, upper_quartile: Column) -> Column:
+    """The value above which a box plot shows outliers."""
+    return upper_quartile + 1.5 * (upper_quartile - lower_quartile)
+
+
 def describe_with_whisker(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), percents: Sequence[int] = QUARTILES
 ) -> DataFrame:
     """:func:`describe`, plus the upper whisker of a box plot and the number of values above it."""
     keys = [*by, "column_name"]
-    whisker = F.col("p75") + 1.5 * (F.col("p75") - F.col("p25"))
+    whisker = upper_whisker(F.col("p25"), F.col("p75"))
     summary = describe(df, columns, by, sorted({*percents, 25, 75})).withColumn("upper_whisker", whisker)
     values = attach(melt(df, columns, by).groupBy(*keys, "value").count(), summary, keys)
     above = total(F.when(F.col("value") > F.col("upper_whisker"), F.col("count")))

@@ -11,10 +11,10 @@ from tablewright.jobs import job
 from tablewright.operators.joins import union_all
 from tablewright.operators.ordering import number_rows
 from tablewright.session import concurrently
+from tablewright.sources.database import CHUNK_ROWS
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_as_stored
 
-CHUNK_ROWS = 300_000
 PREVIEW_ROWS = 5
 
 

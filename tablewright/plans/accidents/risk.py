@@ -15,15 +15,7 @@ from tablewright.functions.strings import squeeze
 from tablewright.functions.times import cyclic, hour_of_day
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import all_settings, family, importances, with_score
-from tablewright.models.features import (
-    FEATURES,
-    LABEL,
-    TREE_FEATURES,
-    WEIGHT,
-    Encoder,
-    laid_out_for_training,
-    nominal,
-)
+from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, WEIGHT, Encoder, nominal, training_table
 from tablewright.models.search import ROC_AUC, best_trial, cross_validate
 from tablewright.operators.columns import fill_by_kind, map_text
 from tablewright.operators.metrics import classifier_scores, compare_with_guessing, decide
@@ -135,9 +127,9 @@ def accidents_fault_model(
         nominal(F.col("at_fault"), LABEL, 2),
         balanced_weight(train, "at_fault").alias(WEIGHT),
     )
-    with laid_out_for_training(examples, KEY) as table:
-        trials = cross_validate(table, CANDIDATES, FOLDS, ROC_AUC)
-        model = best_trial(trials).candidate.fit(table)
+    table = training_table(examples, KEY)
+    trials = cross_validate(table, CANDIDATES, FOLDS, ROC_AUC)
+    model = best_trial(trials).candidate.fit(table)
 
     scored = with_score(model, encoder.transform(rows), "probability").withColumn("prediction", decide("probability"))
     scored = store.write_table("fault_risk", scored.select(*KEY, "at_fault", "is_test", "probability", "prediction"))

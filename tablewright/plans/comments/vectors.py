@@ -1,0 +1,99 @@
+"""Turning comments into vectors with a pretrained language model.
+
+The model is a folder with ``model.onnx`` and ``tokenizer.json``, the usual export of a BERT-style encoder.
+Executors need the packages ``onnxruntime`` and ``tokenizers``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from pathlib import PurePosixPath
+
+import numpy as np
+import pandas as pd
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablewright.functions.words import readable_text
+from tablewright.jobs import job
+from tablewright.session import spread
+from tablewright.sources.store import Store
+from tablewright.sources.tables import read_table
+
+WINDOW_TOKENS = 128
+WINDOWS_PER_BATCH = 32
+TEXTS_PER_STEP = 64
+
+
+class _Encoder:
+    """One task's copy of the tokenizer and the model."""
+
+    def __init__(self, folder: str, window: int):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        self.tokenizer.no_padding()
+        self.tokenizer.no_truncation()
+        self.room = window - self.tokenizer.num_special_tokens_to_add(is_pair=False)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self.model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+
+    def _windows(self, text: str) -> list[list[int]]:
+        tokens = self.tokenizer.encode(text, add_special_tokens=False)
+        tokens.truncate(self.room)
+        first = self.tokenizer.post_process(tokens)
+        return [window.ids for window in (first, *first.overflowing)]
+
+    def _first_token_states(self, windows: list[list[int]]) -> np.ndarray:
+        lengths = np.array([len(window) for window in windows])
+        mask = np.arange(lengths.max()) < lengths[:, None]
+        ids = np.zeros(mask.shape, "int64")
+        ids[mask] = np.concatenate(windows)
+        known = {"input_ids": ids, "attention_mask": mask.astype("int64"), "token_type_ids": np.zeros_like(ids)}
+        return self.model.run(None, {wanted.name: known[wanted.name] for wanted in self.model.get_inputs()})[0][:, 0]
+
+    def vectors(self, texts: list[str]) -> np.ndarray:
+        per_text = [self._windows(text) for text in texts]
+        windows = [window for text in per_text for window in text]
+        states = np.vstack([self._first_token_states(batch) for batch in _batches(windows, WINDOWS_PER_BATCH)])
+        starts = np.cumsum([0, *map(len, per_text[:-1])])
+        sums = np.add.reduceat(states * [[len(window)] for window in windows], starts)
+        return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)).astype("float32")
+
+
+def _batches(items: list, size: int) -> list[list]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
+def text_vector(spark: SparkSession, text: Column, model_dir: str, window: int = WINDOW_TOKENS) -> Column:
+    """A unit vector for a whole text: the first token's state, averaged over windows by their lengths.
+
+    Spark copies the model to every executor once, and each task opens it once.
+    """
+    spark.sparkContext.addFile(str(model_dir), recursive=True)
+    name = PurePosixPath(model_dir).name
+
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = _Encoder(SparkFiles.get(name), window)
+        for texts in columns:
+            steps = _batches(texts.tolist(), TEXTS_PER_STEP)
+            yield pd.Series([vector for step in steps for vector in encoder.vectors(step)])
+
+    return F.pandas_udf(encode, "array<float>")(text)
+
+
+@job
+def embed_comments(
+    spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None, window: int = WINDOW_TOKENS
+) -> DataFrame:
+    """Turn each cleaned comment into a vector, or reuse the vectors that an earlier run stored."""
+
+    def build() -> DataFrame:
+        comments = spread(read_table(spark, data_dir, "documents"), "doc_id")
+        vector = text_vector(spark, readable_text("text"), model_dir, window)
+        return comments.select("doc_id", vector.alias("embedding"))
+
+    return Store(spark, out_dir).reuse_or_build("comment_embeddings", build)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED
 from tablewright.models.candidates import Candidate
-from tablewright.models.features import FEATURES, LABEL, laid_out_for_training, nominal
+from tablewright.models.features import FEATURES, LABEL, nominal, training_table
 from tablewright.models.search import F1, assess, best_trial, out_of_fold
 from tablewright.operators.metrics import decide
 from tablewright.operators.sampling import stratified_folds
@@ -60,11 +60,11 @@ def compare_classifiers(
     )
     scaler = StandardScaler(inputCol="embedding", outputCol=FEATURES, withMean=True)
     candidates = _candidates(dimensions)
-    with laid_out_for_training(examples, KEY) as table:
-        scores = store.write_table("embedding_scores", out_of_fold(table, candidates, FOLDS, prepare=scaler))
-        trials = assess(scores, candidates, F1)
-        scaling = scaler.fit(table)
-        model = best_trial(trials).candidate.fit(scaling.transform(table))
+    table = training_table(examples, KEY)
+    scores = store.write_table("embedding_scores", out_of_fold(table, candidates, FOLDS, prepare=scaler))
+    trials = assess(scores, candidates, F1)
+    scaling = scaler.fit(table)
+    model = best_trial(trials).candidate.fit(scaling.transform(table))
     store.report("embedding_classifiers", [trial.record() for trial in trials])
     with store.publish("embedding_classifier") as folder:
         PipelineModel([scaling, model]).save(f"{folder}/pipeline")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import Candidate, Interval, importances, random_settings
-from tablewright.models.features import FEATURES, LABEL, WEIGHT, laid_out_for_training, nominal
+from tablewright.models.features import FEATURES, LABEL, WEIGHT, nominal, training_table
 from tablewright.models.registry import Registry, rounded
 from tablewright.models.search import F2, assess, best_trial, out_of_fold
 from tablewright.operators.correlation import class_f_scores, features_by_score
@@ -68,13 +68,13 @@ def search_bundle(
         candidates.append(Candidate("boosted", GBTClassifier, settings, trial, inputs=f"best_{count}"))
 
     examples = stratified_folds(_examples(train, selections), KEY, LABEL, FOLDS, seed)
-    with laid_out_for_training(examples, KEY) as table:
-        scores = out_of_fold(table, candidates, FOLDS)
-        best = best_trial(assess(scores, candidates, F2))
-        best_scores = scores.where(F.col("candidate") == candidates.index(best.candidate))
-        sweep = sweep_thresholds(best_scores, LABEL, "score", MAX_MISSED, MIN_PRECISION, by=["fold"])
-        threshold = sweep.where("chosen").agg(F.avg("threshold_percent") / 100).first()[0]
-        model = best.candidate.fit(table)
+    table = training_table(examples, KEY)
+    scores = out_of_fold(table, candidates, FOLDS)
+    best = best_trial(assess(scores, candidates, F2))
+    best_scores = scores.where(F.col("candidate") == candidates.index(best.candidate))
+    sweep = sweep_thresholds(best_scores, LABEL, "score", MAX_MISSED, MIN_PRECISION, by=["fold"])
+    threshold = sweep.where("chosen").agg(F.avg("threshold_percent") / 100).first()[0]
+    model = best.candidate.fit(table)
     return Bundle(preprocessing, selections[best.candidate.inputs], model, threshold), best.record()
 
 
@@ -119,8 +119,8 @@ def train_without_search(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     labelled = read_as_stored(spark, data_dir, "patients").where(F.isnotnull(RISK))
     preprocessing = Preprocessing.fit(labelled)
     examples = _examples(preprocessing.transform(labelled, keep=[*KEY, RISK]), {FEATURES: INPUTS})
-    with laid_out_for_training(examples, KEY) as table:
-        bundle = Bundle(preprocessing, INPUTS, FIRST_MODEL.fit(table), threshold=0.5)
+    table = training_table(examples, KEY)
+    bundle = Bundle(preprocessing, INPUTS, FIRST_MODEL.fit(table), threshold=0.5)
     Registry(Store(spark, out_dir), BUNDLE, "f2").challenge({**bundle.card(), "f2": 0.0}, partial(bundle.save, spark))
     weights = [line.values() for line in importances(bundle.model, INPUTS)]
     return literal_table(spark, weights, "feature string, importance double")

@@ -64,6 +64,11 @@ def publication_parts() -> dict[str, Column]:
     return {"weekday": F.weekday(published), "month": F.month(published), "year": F.year(published)}
 
 
+def floor_type() -> Column:
+    """'first', 'last' or 'other', by where in its building a flat lies."""
+    return first_match([(F.col("floor") == 1, "first"), (F.col("floor") == F.col("floors_total"), "last")], "other")
+
+
 def fill_gaps(listings: DataFrame) -> DataFrame:
     """Fill each kind of gap from the most similar flats. Needs the columns of :func:`with_locality`.
 
@@ -111,8 +116,7 @@ def listings_repair_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     ceiling = replace_where(ceiling, ceiling > HIGHEST_CEILING, ceiling / 10)
     ceiling = replace_where(ceiling, ceiling == 10, usual)
     whole, living, kitchen = map(F.col, ("total_area", "living_area", "kitchen_area"))
-    airport, floor = F.col("airports_nearest"), F.col("floor")
-    floor_types = [(floor == 1, "first"), (floor == F.col("floors_total"), "last")]
+    airport = F.col("airports_nearest")
     return attach(listings, localities, ["locality"]).select(
         "row_no",
         ceiling.alias("ceiling_height"),
@@ -121,5 +125,5 @@ def listings_repair_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         replace_where(airport, airport == 0, main_airport).alias("airports_nearest"),
         price_per_m2().alias("price_per_m2"),
         *(part.alias(name) for name, part in publication_parts().items()),
-        first_match(floor_types, "other").alias("floor_type"),
+        floor_type().alias("floor_type"),
     )

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
-from tablewright.functions.rules import unit_bin
+from tablewright.functions.rules import first_match, unit_bin
 from tablewright.jobs import job
+from tablewright.operators.aggregates import share_of_total
 from tablewright.operators.correlation import strength, target_correlations
 from tablewright.operators.distributions import grid_counts
 from tablewright.operators.encoding import Categories
 from tablewright.operators.ordering import report_rank, top_per_group
 from tablewright.operators.outliers import trim_together
+from tablewright.operators.profile import upper_whisker
 from tablewright.operators.quantiles import Quantile, aggregate
-from tablewright.plans.listings.cleaning import price_per_m2, publication_parts, with_locality
+from tablewright.operators.reshape import melt
+from tablewright.plans.listings.cleaning import floor_type, price_per_m2, publication_parts, with_locality
 from tablewright.sources.tables import read_table
 
 MIN_USEFUL_CORRELATION = 0.3
@@ -70,6 +73,36 @@ def listings_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def listings_price_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price and area of flats by rooms, floor type, and the weekday, month and year of publication."""
+    factors = {"rooms": F.col("rooms"), "floor_type": floor_type(), **publication_parts()}
+    listings = read_table(spark, data_dir, "listings")
+    levels = melt(listings, factors, ["last_price", "total_area"], "factor", "level", "string")
+    return levels.groupBy("factor", "level").agg(
+        F.count("*").alias("listings"),
+        F.avg("last_price").alias("mean_price"),
+        F.avg("total_area").alias("mean_area"),
+        F.avg(price_per_m2()).alias("mean_price_per_m2"),
+    )
+
+
+@job
+def listings_sale_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort finished sales into fast, usual, slow and abnormal ones by the box plot of their days on offer."""
+    sold, days = read_table(spark, data_dir, "listings").dropna(subset="days_exposition"), F.col("days_exposition")
+    quartiles = {"lower": Quantile("days_exposition", 0.25), "upper": Quantile("days_exposition", 0.75)}
+    lower, upper = (F.lit(quartile).cast("double") for quartile in aggregate(sold, [], quartiles).first())
+    speeds = [(days < lower, "fast"), (days <= upper, "usual"), (days <= upper_whisker(lower, upper), "slow")]
+    groups = sold.groupBy(first_match(speeds, "abnormal").alias("speed")).agg(
+        F.count("*").alias("listings"),
+        F.min(days).alias("min_days"),
+        F.max(days).alias("max_days"),
+        F.avg(price_per_m2()).alias("mean_price_per_m2"),
+    )
+    return groups.withColumn("share", share_of_total("listings"))
+
+
 @job
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count flats on a grid of area against price, without those in the top 5% of any size or of price."""

@@ -40,6 +40,7 @@ CHANNEL_EVENTS = {
     "email": tuple(sorted(set(EVENTS) - {"close"})),
     "mobile_push": ("click", "close", "hard_bounce", "open", "purchase", "send", "soft_bounce"),
 }
+RESPONSES = ("open", "click", "purchase", "unsubscribe")
 # From this many repeated rows on, a client counts as spammed.
 SPAM_REPEATS = 2
 
@@ -146,3 +147,13 @@ def campaign_daily_events(spark: SparkSession, data_dir: str, out_dir: str | Non
         *side_by_side(events, total, "n_rows", "count_"), *side_by_side(events, total, "clients", "nunique_")
     )
     return Store(spark, out_dir).write_table("campaign_daily_events", daily)
+
+
+@job
+def campaign_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each campaign's sent messages that were opened, clicked, bought from or unsubscribed from."""
+    messages = read_table(spark, data_dir, "messages").dropna(subset="bulk_campaign_id")
+    happened = [F.bool_or(F.col("event") == event).alias(event) for event in ("send", *RESPONSES)]
+    sent = messages.groupBy("bulk_campaign_id", "client_id", "message_id").agg(*happened).where("send")
+    rates = [(F.count_if(event) / F.count("*")).alias(f"{event}_rate") for event in RESPONSES]
+    return sent.groupBy("bulk_campaign_id").agg(F.count("*").alias("sent"), *rates)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.numbers import or_else
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import Candidate, all_settings, family, importances, with_score
-from tablewright.models.features import LABEL, WEIGHT, Encoder, laid_out_for_training, nominal
+from tablewright.models.features import LABEL, WEIGHT, Encoder, nominal, training_table
 from tablewright.models.search import ROC_AUC, best_trial, cross_validate, out_of_fold
 from tablewright.operators.columns import columns_of_kind
 from tablewright.operators.correlation import class_f_scores, features_by_score
@@ -62,9 +62,9 @@ def purchase_propensity_model(
     examples = encoded.where("split = 'train'").select(
         "*", nominal(F.col("target"), LABEL, 2), balanced_weight(train, "target").alias(WEIGHT)
     )
-    with laid_out_for_training(examples, KEY) as table:
-        trials = cross_validate(table, CANDIDATES, FOLDS, ROC_AUC)
-        model = best_trial(trials).candidate.fit(table)
+    table = training_table(examples, KEY)
+    trials = cross_validate(table, CANDIDATES, FOLDS, ROC_AUC)
+    model = best_trial(trials).candidate.fit(table)
 
     scored = with_score(model, encoded, "probability").withColumn("prediction", decide("probability"))
     scored = store.write_table("propensity", scored.select(*KEY, "target", "split", "probability", "prediction"))
@@ -92,9 +92,9 @@ def declining_customer_segment(
 
     examples = Encoder.fit(clients, list(numbers)).transform(clients).drop(*numbers)
     examples = examples.select("*", nominal(F.col("declined"), LABEL, 2), random_fold(KEY, FOLDS, seed).alias("fold"))
-    with laid_out_for_training(examples, KEY) as table:
-        scores = out_of_fold(table, [DECLINE_MODEL], FOLDS).withColumnRenamed("score", "decline_probability")
-        scored = checkpoint(scores.select(*KEY, "revenue_90d", "declined", "decline_probability"))
+    table = training_table(examples, KEY)
+    scores = out_of_fold(table, [DECLINE_MODEL], FOLDS).withColumnRenamed("score", "decline_probability")
+    scored = checkpoint(scores.select(*KEY, "revenue_90d", "declined", "decline_probability"))
 
     limits = {"revenue": Quantile("revenue_90d", 0.75), "risk": Quantile("decline_probability")}
     high_revenue, usual_risk = aggregate(scored, [], limits).first()

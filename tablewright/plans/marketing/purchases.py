@@ -14,6 +14,7 @@ from tablewright.operators.aggregates import latest_day, mean_gap_days, most_fre
 from tablewright.sources.tables import read_table
 
 WINDOW_DAYS = (30, 60, 90, 180, 360)
+ORDER_VALUE_DAYS = (7, 30, 90, 180)
 CHURN_DAYS = 360
 NO_CATEGORY = -1
 NO_INTERVAL = -1.0
@@ -110,3 +111,14 @@ def client_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_favourite_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every client's favourite broad and narrow category; -1 stands for an unreadable path."""
     return favourite_categories(read_table(spark, data_dir, "purchases"))
+
+
+@job
+def client_revenue_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a client's orders of the last 7, 30, 90 and 180 days and of all time brought in on average."""
+    purchases = read_table(spark, data_dir, "purchases")
+    ordered = purchases.where(F.isnotnull("message_id"))
+    activity = activity_windows(ordered, latest_day(purchases, "purchase_date"), ORDER_VALUE_DAYS)
+    windows = [*(f"{days}d" for days in ORDER_VALUE_DAYS), "all"]
+    values = [F.try_divide(f"cost_{name}", f"purchases_{name}").alias(f"per_order_{name}") for name in windows]
+    return activity.select("client_id", *values)

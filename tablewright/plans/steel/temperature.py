@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import Candidate, importances, with_score
-from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, Encoder, laid_out_for_training
+from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, Encoder, training_table
+from tablewright.models.network import Design, Network
+from tablewright.models.neural import INPUTS, best_network, train_networks, trial_table
 from tablewright.models.search import MAE, best_trial, cross_validate
 from tablewright.operators.collinearity import remove_inflated_features
 from tablewright.operators.metrics import regression_scores
@@ -31,41 +32,61 @@ CANDIDATES = (
     Candidate("forest", RandomForestRegressor, {"numTrees": 30, "maxDepth": 6, "featureSubsetStrategy": "0.6"}),
     Candidate("linear", LinearRegression, {"regParam": 0.01}),
 )
+DESIGNS = tuple(Design(hidden, weight_decay=0.3, dropout=0.1) for hidden in ((16,), (64,), (64, 32)))
 
 
-def _independent_features(train: DataFrame, features: Sequence[str]) -> list[str]:
-    """The features that are left once those that the others explain are gone; all, if too few rows tell."""
-    kept = remove_inflated_features(train, features).where("removed_in IS NULL")
-    return [line.feature for line in kept.collect()] or list(features)
-
+def _encoded_heats(log: DataFrame, store: Store, seed: int) -> tuple[DataFrame, Encoder]:
+    """The heats with ``is_test`` and feature vectors, and the encoder that made those.
 
-@job
-def steel_temperature_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Predict each heat's final temperature from its first reading, heating, gas and added materials."""
-    store = Store(spark, out_dir)
-    heats = heat_table(repair_reactive_power(read_table(spark, data_dir, "ladle_log")), store)
+    On the training heats, skewed measures gain a logarithm, and the features that others explain are removed.
+    """
+    heats = heat_table(repair_reactive_power(log), store)
     measures = heats.drop(*KEY, TARGET).columns
     heats = heats.withColumn("is_test", held_out(KEY, TEST_SHARE, seed))
     logarithms = logarithms_of_skewed(heats.where("NOT is_test"), measures)
     heats = heats.withColumns(logarithms)
 
     train = heats.where("NOT is_test")
-    encoder = Encoder.fit(train, _independent_features(train, [*measures, *logarithms]))
-    examples = encoder.transform(train).select(
-        *KEY, FEATURES, TREE_FEATURES, F.col(TARGET).alias(LABEL), random_fold(KEY, FOLDS, seed).alias("fold")
-    )
-    with laid_out_for_training(examples, KEY) as table:
-        trials = cross_validate(table, CANDIDATES, FOLDS, MAE)
-        model = best_trial(trials).candidate.fit(table)
+    kept = remove_inflated_features(train, [*measures, *logarithms]).where("removed_in IS NULL")
+    encoder = Encoder.fit(train, [line.feature for line in kept.collect()] or measures)
+    return encoder.transform(heats).select(*KEY, TARGET, "is_test", FEATURES, TREE_FEATURES), encoder
+
 
-    constant = F.lit(train.agg(F.avg(TARGET)).first()[0]).alias("constant_predicted")
-    scored = with_score(model, encoder.transform(heats), "predicted")
-    scored = store.write_table("steel_temperature", scored.select(*KEY, TARGET, "is_test", "predicted", constant))
-    tested = melt(scored.where("is_test"), ["predicted", "constant_predicted"], [TARGET], "predictor")
+def _publish(scored: DataFrame, store: Store, name: str) -> DataFrame:
+    """Store the predictions beside the training mean, and report whether each meets the goal."""
+    constant = F.lit(scored.where("NOT is_test").agg(F.avg(TARGET)).first()[0]).alias("constant_predicted")
+    stored = store.write_table(name, scored.select(*KEY, TARGET, "is_test", "predicted", constant))
+    tested = melt(stored.where("is_test"), ["predicted", "constant_predicted"], [TARGET], "predictor")
     quality = regression_scores(tested, TARGET, "value", ["predictor"])
+    store.report(f"{name}_quality", quality.withColumn("goal_met", F.col("mae") <= GOAL_MAE))
+    return stored
+
+
+@job
+def steel_temperature_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict each heat's final temperature from its first reading, heating, gas and added materials."""
+    store = Store(spark, out_dir)
+    heats, encoder = _encoded_heats(read_table(spark, data_dir, "ladle_log"), store, seed)
+    examples = heats.where("NOT is_test").withColumns({LABEL: F.col(TARGET), "fold": random_fold(KEY, FOLDS, seed)})
+    table = training_table(examples, KEY)
+    trials = cross_validate(table, CANDIDATES, FOLDS, MAE)
+    model = best_trial(trials).candidate.fit(table)
     store.report("steel_temperature_trials", [trial.record() for trial in trials])
-    store.report("steel_temperature_quality", quality.withColumn("goal_met", F.col("mae") <= GOAL_MAE))
     store.report("steel_temperature_features", importances(model, encoder.names(model.getFeaturesCol())))
-    return scored
+    return _publish(with_score(model, heats, "predicted"), store, "steel_temperature")
+
+
+@job
+def steel_temperature_network(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict the final temperature with the best of three neural networks, on the same heats and features."""
+    store = Store(spark, out_dir)
+    heats, encoder = _encoded_heats(read_table(spark, data_dir, "ladle_log"), store, seed)
+    heats = heats.withColumn(INPUTS, vector_to_array(F.col(FEATURES)))
+    networks = [Network(design, (len(encoder.numeric),)) for design in DESIGNS]
+    trials = train_networks(heats.where("NOT is_test"), KEY, TARGET, networks, seed)
+    store.report("steel_network_trials", trial_table(spark, trials))
+    return _publish(heats.withColumn("predicted", best_network(trials).predict()), store, "steel_network")

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import math
-from dataclasses import asdict
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +13,16 @@ from tablewright.models.candidates import Interval, random_settings
 from tablewright.models.explain import permutation_importance
 from tablewright.models.features import FEATURES, Encoder
 from tablewright.models.network import Design, Network
-from tablewright.models.neural import Trained, train_networks
-from tablewright.operators.distributions import density_curves
+from tablewright.models.neural import INPUTS, best_network, train_networks, trial_table
 from tablewright.operators.duplicates import first_per_key
 from tablewright.operators.joins import as_lookup
 from tablewright.operators.least_squares import attributions, fit_least_squares, linear_prediction
 from tablewright.operators.metrics import regression_measures
 from tablewright.operators.ordering import report_rank
 from tablewright.operators.sampling import held_out
-from tablewright.operators.scaling import Scaler
 from tablewright.session import checkpoint
 from tablewright.sources.store import Store
-from tablewright.sources.tables import literal_table, read_table
+from tablewright.sources.tables import read_table
 
 REGION = ["region_no"]
 MEASURES = ("f0", "f1", "f2")
@@ -73,12 +67,6 @@ def predict_reserves(wells: DataFrame, seed: int) -> DataFrame:
     return rows.join(fits, REGION).select("row_no", *REGION, "product", "is_test", predicted, "is_unique", "wells")
 
 
-@job
-def kernel_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    """A smooth density curve of the reserves in each region."""
-    return density_curves(read_table(spark, data_dir, "wells"), "product", REGION, points)
-
-
 @job
 def wells_reserve_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
@@ -114,7 +102,7 @@ def feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     ]
     effects = wells.join(fits, REGION).groupBy(*REGION).agg(F.array(*lines).alias("lines"))
     rank = report_rank(F.desc("mean_abs_attribution"), "feature", by=REGION)
-    shuffled = permutation_importance(wells, "row_no", MEASURES, with_loss, REGION, seed=seed)
+    shuffled = permutation_importance(wells, ["row_no"], MEASURES, with_loss, REGION, seed=seed)
     return effects.select(*REGION, F.inline("lines")).withColumn("rank", rank).join(shuffled, [*REGION, "feature"])
 
 
@@ -125,37 +113,15 @@ def neural_regression_tuning(
     """Learn reserves with a baseline network and with the best of a search, and table their errors."""
     store, key = Store(spark, out_dir), ["row_no"]
     wells = measured(read_table(spark, data_dir, "wells")).withColumn("is_test", held_out(key, TEST_SHARE, seed))
-    train = wells.where("NOT is_test")
-    encoder, target = Encoder.fit(train, MEASURES, REGION), Scaler.fit(train, ["product"], ["standard"])
-    encoded = encoder.transform(wells).withColumn("inputs", vector_to_array(F.col(FEATURES)))
-    examples = encoded.where("NOT is_test").withColumns(
-        {
-            "target": target.scaled("product", "standard"),
-            "is_validation": held_out(key, VALIDATION_SHARE, f"{seed} validation"),
-        }
-    )
+    encoder = Encoder.fit(wells.where("NOT is_test"), MEASURES, REGION)
+    encoded = encoder.transform(wells).withColumn(INPUTS, vector_to_array(F.col(FEATURES)))
     designs = [BASELINE_DESIGN, *(Design(**choice) for choice in random_settings(DESIGN_SPACE, trials, seed))]
-    shape = (len(encoder.names(FEATURES)),)
-    baseline, *tuned = train_networks(examples, key, [Network(design, shape) for design in designs], seed)
-    best = min(tuned, key=lambda trained: trained.validation_loss)
-
-    scored = encoded.select(
-        *key,
-        "is_test",
-        "product",
-        target.restored(baseline.predict(), "product", "standard").alias("baseline_predicted"),
-        target.restored(best.predict(), "product", "standard").alias("predicted"),
-    )
-    scored = checkpoint(scored).withColumn("absolute_error", F.abs(F.col("product") - F.col("predicted")))
-    store.write_csv("network_trials", _trial_table(spark, [baseline, *tuned], target.spread("product", "standard")))
+    networks = [Network(design, (len(encoder.names(FEATURES)),)) for design in designs]
+    baseline, *tuned = train_networks(encoded.where("NOT is_test"), key, "product", networks, seed)
+
+    predictions = baseline.predict().alias("baseline_predicted"), best_network(tuned).predict().alias("predicted")
+    scored = checkpoint(encoded.select(*key, "is_test", "product", *predictions))
+    scored = scored.withColumn("absolute_error", F.abs(F.col("product") - F.col("predicted")))
+    store.write_csv("network_trials", trial_table(spark, [baseline, *tuned]))
     store.write_csv("network_test_predictions", scored.where("is_test").drop("is_test"))
     return scored
-
-
-def _trial_table(spark: SparkSession, trials: list[Trained], unit: float) -> DataFrame:
-    """Each network's design and validation RMSE in the target's own ``unit``. Trial 0 is the baseline."""
-    lines = [
-        (number, json.dumps(asdict(trial.network.design)), trial.epochs, unit * math.sqrt(trial.validation_loss))
-        for number, trial in enumerate(trials)
-    ]
-    return literal_table(spark, lines, "trial int, design string, epochs int, rmse double")

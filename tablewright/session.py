@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -97,16 +96,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Lost partitions are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input of few files before costly per-row work.
 
