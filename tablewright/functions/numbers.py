@@ -35,7 +35,7 @@ def total(value: ColumnOrName) -> Column:
 
 
 def varies(value: ColumnOrName) -> Column:
-    """Aggregate: whether there are two different values. A constant's variance need not round to 0."""
+    """Aggregate: whether there are two different values. A constant's computed variance may not be 0."""
     return F.max(value) > F.min(value)
 
 

@@ -6,32 +6,38 @@ series' future.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from tablewright.operators.timeseries import Series
 
 # Steadies the early folds, which have hardly more rows than features.
 RIDGE_PENALTY = 10.0
+FOLD_FIELDS = (
+    "fold int, first_period timestamp, last_period timestamp, train_periods bigint, "
+    "previous_rmse double, model_rmse double"
+)
 
 
 def ridge_backtest(df: DataFrame, series: Series, features: Sequence[str]) -> DataFrame:
-    """The ``model_rmse`` of each series in each ``fold`` above 0, by a ridge fit on its lower folds."""
-
-    def test_folds(rows: pd.DataFrame) -> list[tuple]:
-        x, y = rows[list(features)].to_numpy(float), rows[series.value].to_numpy(float)
-        fold, lines = rows["fold"].to_numpy(), []
-        for number in np.unique(fold[fold > 0]):
-            past, block = fold < number, fold == number
-            errors = _ridge_forecast(x[past], y[past], x[block]) - y[block]
-            lines.append((number, np.sqrt(np.mean(errors**2))))
+    """For each series and ``fold`` above 0: the RMSE of repeating the previous value, and of a ridge fit.
+
+    The fit learns from the lower folds only.
+    """
+
+    def test_folds(columns: Mapping[str, np.ndarray]) -> list[tuple]:
+        x, y = np.column_stack([columns[name] for name in features]), columns[series.value].astype(float)
+        numbers, starts, sizes = np.unique(columns["fold"], return_index=True, return_counts=True)
+        lines = []
+        for number, start, end in zip(numbers[1:], starts[1:], (starts + sizes)[1:], strict=True):
+            forecasts = y[start - 1 : end - 1], _ridge_forecast(x[:start], y[:start], x[start:end])
+            errors = (np.sqrt(np.mean((forecast - y[start:end]) ** 2)) for forecast in forecasts)
+            lines.append((number, *columns[series.time][[start, end - 1]].tolist(), start, *errors))
         return lines
 
-    columns = df.select(*series.keys, series.time, series.value, "fold", *features)
-    return series.apply(columns, test_folds, "fold int, model_rmse double")
+    return series.apply(df.select(*series.keys, series.time, series.value, "fold", *features), test_folds, FOLD_FIELDS)
 
 
 def _ridge_forecast(x: np.ndarray, y: np.ndarray, later: np.ndarray) -> np.ndarray:

@@ -68,7 +68,8 @@ class Encoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vectors ``features`` and ``tree_features``."""
-        scaled = {name: finite_or_null(self.scaler.scaled(name, "standard")) for name in self.numeric}
+        # Single precision hides the last bits of sums, which vary with row order and would tip a tree's ties.
+        scaled = {name: finite_or_null(self.scaler.scaled(name, "standard").cast("float")) for name in self.numeric}
         numbers = [f"_{name}_scaled" for name in self.numeric]
         codes, flags = ([f"_{name}_{form}" for name in self.categories] for form in ("code", "flags"))
         rows = df.select(

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.rules import first_match
-from tablewright.operators.joins import attach
-from tablewright.session import checkpoint
+from tablewright.operators.joins import as_lookup
+from tablewright.session import checkpoint, task_count
 from tablewright.sources.tables import literal_table
 
 # English inflections of each part of speech, as a pattern for the end of a word and what replaces it.
@@ -29,6 +29,7 @@ INFLECTIONS = {
     ),
     "adjective": (("i(er|est)$", "y"), ("(er|est)$", ""), ("(er|est)$", "e"), (r"([bdgmnt])\1(er|est)$", "$1")),
 }
+INFLECTED = "(s|ed|ing|er|est)$"
 # Common irregular forms, under their dictionary form.
 IRREGULAR = {
     "be": "am are is was were been being",
@@ -83,14 +84,14 @@ def lemmatize(
     wins. By default it is the vocabulary of the documents themselves.
     """
     neighbours = [F.get("_words", F.col("place") + step) for step in (-1, 1)]
-    tokens = checkpoint(df.select(key, words.alias("_words")))
-    tokens = tokens.select("*", F.posexplode_outer("_words").alias("place", "word"))
+    split = df.repartition(task_count(df.sparkSession), key).select(key, words.alias("_words"))
+    tokens = split.select("*", F.posexplode_outer("_words").alias("place", "word"))
     tokens = tokens.select(key, "place", "word", part_of_speech(F.col("word"), *neighbours).alias("part"))
     forms = checkpoint(tokens.groupBy("word", "part").count())
     if dictionary is None:
         dictionary = forms.groupBy("word").agg(F.sum("count").alias("count"))
 
-    resolved = attach(tokens, _base_forms(forms.drop("count"), dictionary), ["word", "part"])
+    resolved = tokens.join(as_lookup(_base_forms(forms.drop("count"), dictionary)), ["word", "part"], "left")
     wanted = F.col("word").isNotNull() & ~F.col("word").isin(*stop_words)
     entry = F.when(wanted, F.struct("place", F.coalesce("lemma", "word").alias("lemma")))
     return resolved.groupBy(key).agg(F.sort_array(F.collect_list(entry))["lemma"].alias("lemmas"))
@@ -102,7 +103,7 @@ def _base_forms(forms: DataFrame, dictionary: DataFrame) -> DataFrame:
         (F.col("part") == part, F.array(*(F.regexp_replace("word", *rule) for rule in rules)))
         for part, rules in INFLECTIONS.items()
     )
-    candidates = forms.withColumn("lemma", F.explode(proposals))
+    candidates = forms.where(F.col("word").rlike(INFLECTED)).withColumn("lemma", F.explode(proposals))
     candidates = candidates.where((F.col("lemma") != F.col("word")) & (F.length("lemma") >= MIN_LEMMA_LENGTH))
     regular = candidates.join(dictionary.select(F.col("word").alias("lemma"), "count"), "lemma")
     exceptions = [(form, lemma) for lemma, spellings in IRREGULAR.items() for form in spellings.split()]

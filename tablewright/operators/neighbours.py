@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.chance import random_below, random_bits
 from tablewright.operators.ordering import top_per_group
@@ -48,11 +49,12 @@ class CellIndex:
     tile_rows: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> CellIndex:
-        """Index ``vectors`` for searches of ``k`` neighbours."""
+    def build(cls, vectors: DataFrame, k: int, tile_rows: int, min_cell_rows: int = 1) -> CellIndex:
+        """Index n ``vectors`` for searches of ``k`` neighbours, in up to the root of n cells."""
         # Ties go to the smaller id, so of equal vectors only the first k + 1 can be anyone's neighbour.
         candidates = checkpoint(top_per_group(vectors.select("id", "vector"), ["id"], k + 1, ["vector"]))
-        cells = min(math.isqrt(candidates.count()) + 1, MAX_CELLS)
+        count = candidates.count()
+        cells = min(math.isqrt(count) + 1, count // min_cell_rows + 1, MAX_CELLS)
         sample = candidates.orderBy(random_bits("centres", "id")).limit(cells * SAMPLE_PER_CELL).toArrow()
         centres = _centres(_unit_rows(sample["vector"]), cells) if len(sample) else np.zeros((1, 1))
 
@@ -151,8 +153,12 @@ def exact_neighbours(vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) ->
     A look into the nearest cell bounds each vector's k-th distance, and the bound rules out other cells.
     That prunes well on clustered data. On evenly spread vectors of many dimensions no exact method can.
     """
-    index = CellIndex.build(vectors, k, tile_rows)
-    reach = index.search(vectors, index.nearest_cells(1)).groupBy("id").agg(F.max("distance").alias("reach"))
+    # Most cells will be visited, and a visit costs as much as a thousand comparisons, so cells are large.
+    index = CellIndex.build(vectors, k, tile_rows, min_cell_rows=tile_rows // 2)
+    nearby = index.search(vectors, index.nearest_cells(1))
+    if len(index.centres) == 1:
+        return nearby
+    reach = nearby.groupBy("id").agg(F.max("distance").alias("reach"))
     return index.search(vectors.join(reach, "id"), index.cells_in_reach())
 
 
@@ -202,13 +208,12 @@ def _visits(vectors: DataFrame, centres: np.ndarray, route: Route) -> DataFrame:
                 similarities = _unit_rows(chunk["vector"]) @ centres.T
                 rows, cells = np.nonzero(route(similarities, chunk["reach"].to_numpy()))
                 order, probes = _rank_within(rows, cells, -similarities[rows, cells])
-                visitors = chunk.select(["id", "vector"]).take(rows[order])
-                visitors = visitors.append_column("cell", pa.array(cells[order], pa.int32()))
+                visitors = chunk.take(rows[order]).append_column("cell", pa.array(cells[order], pa.int32()))
                 yield visitors.append_column("probe", pa.array(probes, pa.int32()))
 
     reach = F.col("reach") if "reach" in vectors.columns else F.lit(2.0)
     rows = vectors.select(F.col("id").cast("bigint"), "vector", reach.alias("reach"))
-    return rows.mapInArrow(expand, rows.drop("reach").schema.add("cell", "integer").add("probe", "integer"))
+    return rows.mapInArrow(expand, StructType([*rows.schema]).add("cell", "integer").add("probe", "integer"))
 
 
 def _rank_within(rows: np.ndarray, tiebreak: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +231,8 @@ def _search_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
             queries, ids = _unit_rows(chunk["vector"]), chunk["id"].to_numpy()
             similarities = queries @ targets.T
             depth = min(k + 1, len(targets))
-            cutoff = np.partition(similarities, -depth, axis=1)[:, [-depth]] - SIMILARITY_SLACK
+            deepest = np.partition(similarities, -depth, axis=1)[:, -depth]
+            cutoff = np.maximum(deepest, 1 - chunk["reach"].to_numpy())[:, None] - SIMILARITY_SLACK
             rows, columns = np.nonzero((similarities >= cutoff) & (ids[:, None] != target_ids))
             # Recomputed pair by pair, equal vectors get the same distance to the last bit in every tile.
             distances = np.clip(1 - (queries[rows] * targets[columns]).sum(axis=1), 0, 2)

@@ -20,8 +20,8 @@ def melt(
 ) -> DataFrame:
     """One row per cell of the given columns or named expressions, so that one aggregate serves them all."""
     expressions = columns if isinstance(columns, Mapping) else {column: F.col(column) for column in columns}
-    cells = F.array(*(expression.cast(kind) for expression in expressions.values()))
-    return df.select(*keep, F.explode(F.map_from_arrays(F.lit(list(expressions)), cells)).alias(name, value))
+    wide = df.select(*keep, *(expression.cast(kind).alias(label) for label, expression in expressions.items()))
+    return wide.unpivot(list(keep), list(expressions), name, value)
 
 
 def side_by_side(

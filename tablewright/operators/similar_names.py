@@ -62,7 +62,8 @@ def _pairs_by_remainder(names: DataFrame, threshold: int, longest: int) -> DataF
         allowed = _own_deletions(F.col("length"), threshold) >= deletions
         rows = rows.withColumn("newest", F.when(allowed, shorter).otherwise(F.array()))
         rows = rows.withColumn("remainders", F.concat("remainders", "newest"))
-    rows = rows.select("name", "length", F.explode("remainders").alias("remainder"))
+    # A plain explode would make Spark test for remainders early, on the long names too, which have billions.
+    rows = rows.select("name", "length", F.explode_outer("remainders").alias("remainder"))
     lost = F.col("length") - F.length("remainder")
     # One side says what it lost, the other every loss that it can still afford in a partner.
     affordable = F.sequence(F.lit(0), _joint_deletions(F.length("remainder"), threshold) - lost)

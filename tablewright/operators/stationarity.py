@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.rules import cut
 from tablewright.operators.timeseries import Series
@@ -31,8 +30,8 @@ def stationarity_tests(df: DataFrame, series: Series) -> DataFrame:
     The lag is chosen by AIC. Lag, statistic, p-value and verdict are null if the fit is singular or perfect.
     """
 
-    def test_both(rows: pd.DataFrame) -> list[tuple]:
-        values = rows[series.value].to_numpy(float)
+    def test_both(columns: Mapping[str, np.ndarray]) -> list[tuple]:
+        values = columns[series.value].astype(float)
         forms = {"level": values, "difference": np.diff(values)} if len(values) >= MIN_PERIODS else {}
         return [(name, len(form), *dickey_fuller(form)) for name, form in forms.items()]
 

@@ -20,7 +20,7 @@ from tablewright.jobs import job
 from tablewright.operators.lemmas import lemmatize
 from tablewright.operators.outliers import trim_in_turn
 from tablewright.operators.profile import describe
-from tablewright.operators.terms import fit_vocabulary, term_counts, tfidf_weights, top_words
+from tablewright.operators.terms import fit_vocabulary, tfidf_weights, top_words, with_terms
 from tablewright.session import checkpoint, spread
 from tablewright.sources.tables import read_table
 
@@ -87,16 +87,14 @@ def comments_top_words(spark: SparkSession, data_dir: str, top: int = 200) -> Da
 @job
 def comments_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the words and word pairs of every comment by sublinear TF-IDF."""
-    comments = read_table(spark, data_dir, "documents")
-    counts = term_counts(comments, ["doc_id"], plain_words("text", STOP_WORDS), longest_term=2)
-    vocabulary = fit_vocabulary(counts, comments.count(), **VOCABULARY_LIMITS)
-    weights = tfidf_weights(counts, vocabulary, "doc_id", sublinear=True)
+    words = plain_words("text", STOP_WORDS)
+    comments = with_terms(read_table(spark, data_dir, "documents"), "doc_id", words, longest_term=2)
+    weights = tfidf_weights(comments, fit_vocabulary(comments, **VOCABULARY_LIMITS), "doc_id", sublinear=True)
     return weights.select("doc_id", "term", "tf", "df", "weight")
 
 
 @job
 def comments_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the words of each comment to their dictionary forms, by part of speech, ready for weighting."""
-    comments = spread(read_table(spark, data_dir, "documents"), "doc_id")
-    lemmas = lemmatize(comments, "doc_id", plain_words("text"), STOP_WORDS)
+    lemmas = lemmatize(read_table(spark, data_dir, "documents"), "doc_id", plain_words("text"), STOP_WORDS)
     return lemmas.select("doc_id", F.array_join("lemmas", " ").alias("lemmas"), F.size("lemmas").alias("n_lemmas"))

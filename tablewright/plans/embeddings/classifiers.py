@@ -30,12 +30,13 @@ HIDDEN_LAYERS = (16, 8)
 
 
 def _candidates(dimensions: int) -> list[Candidate]:
+    layers = [dimensions, *HIDDEN_LAYERS, 2]
     return [
         Candidate("logistic", LogisticRegression, {"regParam": 0.001, "maxIter": 25}),
         Candidate("ridge", LinearRegression, {"regParam": 0.01}),
         Candidate("linear_svc", LinearSVC, {"regParam": 0.01, "maxIter": 15}),
         Candidate("boosted", GBTClassifier, {"maxIter": 10, "maxDepth": 2, "stepSize": 0.3, "maxBins": 32}),
-        Candidate("perceptron", MultilayerPerceptronClassifier, {"layers": [dimensions, *HIDDEN_LAYERS, 2], "maxIter": 25}),
+        Candidate("perceptron", MultilayerPerceptronClassifier, {"layers": layers, "maxIter": 25}),
     ]
 
 

@@ -88,16 +88,26 @@ def message_features(messages: DataFrame, counted: dict[str, Column]) -> DataFra
         F.max("event_date").alias("last_date"),
     )
     # A client is down to one row per kind of action here, however many rows it had.
+    client = Window.partitionBy("client_id")
     event_rows = F.sum("n_rows").over(Window.partitionBy("client_id", "event"))
-    clients = kinds.repartition("client_id").withColumn("event_rows", event_rows).groupBy("client_id")
-    activity = clients.agg(
-        F.size(F.collect_set("event")).cast("bigint").alias("events"),
-        F.size(F.collect_set("channel")).cast("bigint").alias("channels"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.min_by("event", F.struct(-F.col("event_rows"), "event")).alias("pop_event"),
-        *side_by_side(counted, total, "n_rows"),
-        F.sum("repeats").alias("dup_count"),
+    ranked = kinds.repartition("client_id").select(
+        "*",
+        *(F.dense_rank().over(client.orderBy(name)).alias(f"{name}_no") for name in ("event", "channel")),
+        event_rows.alias("event_rows"),
+    )
+    favourite = F.first("event").over(client.orderBy(F.desc("event_rows"), "event"))
+    activity = (
+        ranked.withColumn("pop_event", favourite)
+        .groupBy("client_id", "pop_event")
+        .agg(
+            F.max("event_no").cast("bigint").alias("events"),
+            F.max("channel_no").cast("bigint").alias("channels"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *side_by_side(counted, total, "n_rows"),
+            F.sum("repeats").alias("dup_count"),
+        )
+        .select("client_id", "events", "channels", "first_date", "last_date", "pop_event", *counted, "dup_count")
     )
     return reach.join(activity, "client_id")
 

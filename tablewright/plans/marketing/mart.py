@@ -55,16 +55,17 @@ class History:
     def clients(self, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
         """Everyone who bought by the cutoff, with ``target`` 1 if they bought again, for ``later_cost``.
 
-        All parts are grouped by client, so joining them adds no shuffle. Absent parts are null.
+        All parts are grouped by client, so joining them adds no shuffle. Without messages, those features are null.
         """
         responses = {"opens": F.col("event") == "open", "clicks": F.col("event") == "click"}
+        outcome = F.lit(1).alias("target"), F.sum(cost()).alias("later_cost")
         parts = [
             buying_rhythm(self.purchases, self.cutoff),
             activity_windows(self.purchases, self.cutoff, days),
             message_features(self.messages, responses),
-            self.later_purchases.groupBy("client_id").agg(F.sum(cost()).alias("later_cost"), F.count("*").alias("target")),
+            self.later_purchases.groupBy("client_id").agg(*outcome),
         ]
-        return join_all(parts, ["client_id"], "left").withColumn("target", F.isnotnull("target").cast("int"))
+        return join_all(parts, ["client_id"], "left").fillna(0, ["target", "later_cost"])
 
 
 @job

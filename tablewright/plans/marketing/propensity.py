@@ -86,7 +86,7 @@ def declining_customer_segment(
     clients = History.read(spark, data_dir).clients(days=(30, recent, 180, 360))
     clients = clients.where(F.col("days_from_last_purchase") <= recent)
     numbers, revenue = _logarithms(clients), F.col(f"cost_{recent}d")
-    declined = (revenue - or_else("later_cost", 0.0) > MIN_DECLINE).cast("int")
+    declined = (revenue - F.col("later_cost") > MIN_DECLINE).cast("int")
     clients = clients.withColumns({"revenue_90d": revenue, "declined": declined, **numbers})
     clients = checkpoint(clients.select(*KEY, "revenue_90d", "declined", *numbers))
 

@@ -5,15 +5,20 @@ WITH loans AS (
     )
     FROM borrowers
 ), texts AS (
-    SELECT 'messages' AS table_name, list_value(*COLUMNS(*)) AS cells FROM (SELECT COLUMNS(*)::varchar FROM messages)
+    SELECT 'messages' AS table_name, list_value(*COLUMNS(*)) AS cells
+    FROM (SELECT COLUMNS(*)::varchar FROM messages)
     UNION ALL
-    SELECT 'purchases' AS table_name, list_value(*COLUMNS(*)) AS cells FROM (SELECT COLUMNS(*)::varchar FROM purchases)
+    SELECT 'purchases' AS table_name, list_value(*COLUMNS(*)) AS cells
+    FROM (SELECT COLUMNS(*)::varchar FROM purchases)
     UNION ALL
-    SELECT 'borrowers' AS table_name, list_value(*COLUMNS(*)) AS cells FROM (SELECT COLUMNS(*)::varchar FROM loans)
+    SELECT 'borrowers' AS table_name, list_value(*COLUMNS(*)) AS cells
+    FROM (SELECT COLUMNS(*)::varchar FROM loans)
     UNION ALL
-    SELECT 'car_ads' AS table_name, list_value(*COLUMNS(*)) AS cells FROM (SELECT COLUMNS(*)::varchar FROM car_ads)
+    SELECT 'car_ads' AS table_name, list_value(*COLUMNS(*)) AS cells
+    FROM (SELECT COLUMNS(*)::varchar FROM car_ads)
     UNION ALL
-    SELECT 'taxi_orders' AS table_name, list_value(*COLUMNS(*)) AS cells FROM (SELECT COLUMNS(*)::varchar FROM taxi_orders)
+    SELECT 'taxi_orders' AS table_name, list_value(*COLUMNS(*)) AS cells
+    FROM (SELECT COLUMNS(*)::varchar FROM taxi_orders)
 )
 SELECT
     table_name,

@@ -10,7 +10,10 @@ WITH measures AS (
         value FOR name IN (COLUMNS(* EXCLUDE (row_no, upload_file, id, gender, heart_attack_risk)))
     )
 ), lines AS (
-    SELECT name, count(if(isnan(value), NULL, value)) AS n, nullif(corr(if(isnan(value), NULL, value), last_price), 'nan') AS r
+    SELECT
+        name,
+        count(*) FILTER (NOT isnan(value)) AS n,
+        nullif(corr(value, last_price) FILTER (NOT isnan(value)), 'nan') AS r
     FROM listings UNPIVOT INCLUDE NULLS (value FOR name IN (
         total_area, ceiling_height, floors_total, living_area, kitchen_area, balcony, airports_nearest,
         citycenters_nearest, parks_around3000, parks_nearest, ponds_around3000, ponds_nearest,

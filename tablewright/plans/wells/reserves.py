@@ -74,7 +74,8 @@ def wells_reserve_model(
     """Predict the reserves of every well, with one regression per region tested on a quarter of its wells."""
     wells = checkpoint(measured(distinct_wells(read_table(spark, data_dir, "wells"))))
     predicted = F.when(F.col("is_unique"), F.col("predicted"))
-    scored = predict_reserves(wells, seed).withColumns({"predicted": predicted, "residual": F.col("product") - predicted})
+    residual = F.col("product") - predicted
+    scored = predict_reserves(wells, seed).withColumns({"predicted": predicted, "residual": residual})
     tested = scored.where("is_test AND is_unique").groupBy(*REGION)
     quality = tested.agg(*regression_measures("product", "predicted"), F.avg("predicted").alias("mean_predicted"))
     Store(spark, out_dir).report("wells_reserve_quality", quality)

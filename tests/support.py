@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import math
+import struct
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -114,3 +116,15 @@ def root_mean_square(errors: pd.Series | np.ndarray) -> float:
 def assert_random_share(marked: pd.Series, share: float) -> None:
     """The share of marked rows is as close to ``share`` as chance allows."""
     assert abs(marked.mean() - share) <= 2 / math.sqrt(len(marked))
+
+
+def write_png(path: Path, pixels: np.ndarray) -> None:
+    """Write rows of red, green and blue values from 0 to 255 as a picture file."""
+
+    def chunk(kind: bytes, content: bytes) -> bytes:
+        return struct.pack(">I", len(content)) + kind + content + struct.pack(">I", zlib.crc32(kind + content))
+
+    header = struct.pack(">IIBBBBB", pixels.shape[1], pixels.shape[0], 8, 2, 0, 0, 0)
+    lines = zlib.compress(b"".join(b"\0" + row.astype("uint8").tobytes() for row in pixels))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", lines) + chunk(b"IEND", b""))
