@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import as_lookup, attach
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import melt
 
@@ -28,7 +28,8 @@ class Categories:
         """Number the non-null values of each column in the order of the type ``kind``."""
         values = melt(train, columns, kind=kind).dropna().distinct()
         numbered = number_rows(values, ["value"], ["column_name"])
-        return cls(numbered.select("column_name", "value", (F.col("position") - 1).cast("int").alias("code")))
+        code = (F.col("position") - 1).cast("int").alias("code")
+        return cls(as_lookup(numbered.select("column_name", "value", code)))
 
     def ordinal(self, df: DataFrame, outputs: Mapping[str, str], unknown: int = -1) -> DataFrame:
         """Put each column's code into its output column; ``unknown`` for null and unseen values."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName
 from tablewright.functions.chance import Seed, random_fraction
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import as_lookup, attach
 from tablewright.session import checkpoint
 
 # Up to this many rows per group, Spark trims each group before the shuffle of a ranking window.
@@ -34,7 +34,9 @@ def _offsets(slice_totals: DataFrame, by: Sequence[str], names: Sequence[str]) -
     group = Window.partitionBy(*by)
     before = {f"_{name}_before": F.sum(name).over(group.orderBy("_slice")) - F.col(name) for name in names}
     overall = {f"{name}_total": F.sum(name).over(group) for name in names}
-    return slice_totals.withColumns(before | overall).drop(*names)
+    offsets = slice_totals.withColumns(before | overall).drop(*names)
+    # Without groups there is one row per slice, and the number of slices is a setting.
+    return as_lookup(offsets) if by else F.broadcast(offsets)
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -67,7 +69,7 @@ def running_totals(
 def shuffle_rows(df: DataFrame, key: Sequence[str], seed: Seed, by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`number_rows`, in a random order that depends only on the seed and the unique ``key``.
 
-    Random draws are evenly spread, so the slices are known in advance and need no checkpoint.
+    Random draws are evenly spread, so the slices are known in advance and the rows need no checkpoint.
     """
     slices = SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = random_fraction(seed, *key)

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import attach
 from tablewright.operators.ordering import running_totals
+from tablewright.operators.reshape import melt
 from tablewright.session import max_group_rows
 
+# Up to this many large groups are set apart from the small ones. With more, all groups are treated as large.
+MAX_GROUPS_SET_APART = 1000
+
+# The probabilities that are wanted of each column.
+Wanted = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Quantile:
@@ -24,60 +31,60 @@ class Quantile:
 def aggregate(df: DataFrame, by: Sequence[str], measures: Mapping[str, Column | Quantile]) -> DataFrame:
     """``groupBy(by).agg(measures)``, where a measure may also be an exact :class:`Quantile`.
 
-    Spark's ``percentile`` holds a group's values in the memory of one task, so it is used only after
-    checking that no group exceeds ``spark.tablewright.maxGroupRows``. Otherwise the distinct values are
-    ranked across the cluster, and only the two around each quantile are kept. Both ways agree.
+    Spark's ``percentile`` holds a group's values in the memory of one task, so it is used only for groups
+    that were counted and do not exceed ``spark.tablewright.maxGroupRows``. The distinct values of the others
+    are ranked across the cluster, and only the two around each quantile are kept. Both ways agree.
     """
     wanted: dict[str, list[float]] = {}
-    for measure in measures.values():
+    plain, results = [], []
+    for name, measure in measures.items():
         if isinstance(measure, Quantile):
-            wanted.setdefault(measure.column, []).append(float(measure.probability))
-    plain = [measure.alias(name) for name, measure in measures.items() if isinstance(measure, Column)]
-
-    if not wanted or groups_fit_one_task(df, by):
-        lists = [F.percentile(name, shares).alias(f"_{name}_quantiles") for name, shares in wanted.items()]
-        groups = df.groupBy(*by).agg(*plain, *lists)
-    else:
-        groups = _quantiles_by_rank(df, by, wanted)
-        if plain:
-            groups = attach(df.groupBy(*by).agg(*plain), groups, by)
-
-    def result(name: str, measure: Column | Quantile) -> Column:
-        if isinstance(measure, Column):
-            return F.col(name)
-        place = wanted[measure.column].index(measure.probability)
-        return F.get(f"_{measure.column}_quantiles", place).alias(name)
-
-    return groups.select(*by, *(result(name, measure) for name, measure in measures.items()))
-
-
-def groups_fit_one_task(df: DataFrame, by: Sequence[str]) -> bool:
-    """Whether every group is small enough to be handled by a single task."""
-    return df.groupBy(*by).count().where(F.col("count") > max_group_rows(df.sparkSession)).isEmpty()
-
-
-def _quantiles_by_rank(df: DataFrame, by: Sequence[str], wanted: Mapping[str, list[float]]) -> DataFrame:
-    shares = sorted({share for column_shares in wanted.values() for share in column_shares})
-    numbers = F.array(*(F.col(name).cast("double") for name in wanted))
-    values = df.select(*by, F.posexplode(numbers).alias("_column", "_value"))
+            shares = wanted.setdefault(measure.column, [])
+            results.append(F.get(f"_{measure.column}_quantiles", len(shares)).alias(name))
+            shares.append(float(measure.probability))
+        else:
+            plain.append(measure.alias(name))
+            results.append(F.col(name))
+    groups = _by_group_size(df, by, plain, wanted) if wanted else df.groupBy(*by).agg(*plain)
+    return groups.select(*by, *results)
+
+
+def _by_group_size(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted: Wanted) -> DataFrame:
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
+    large = sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)).limit(MAX_GROUPS_SET_APART + 1).toArrow()
+    if not len(large):
+        return _in_one_task_each(df, by, plain, wanted)
+    if not by or len(large) > MAX_GROUPS_SET_APART:
+        return _by_rank(df, by, plain, wanted)
+    keys = F.broadcast(df.sparkSession.createDataFrame(large, sizes.schema).select(*by))
+    small_groups = _in_one_task_each(attach(df, keys, by, "left_anti"), by, plain, wanted)
+    return small_groups.unionByName(_by_rank(attach(df, keys, by, "left_semi"), by, plain, wanted))
+
+
+def _in_one_task_each(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted: Wanted) -> DataFrame:
+    lists = [F.percentile(name, shares).alias(f"_{name}_quantiles") for name, shares in wanted.items()]
+    return df.groupBy(*by).agg(*plain, *lists)
+
+
+def _by_rank(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted: Wanted) -> DataFrame:
+    values = melt(df, {f"_{name}": F.col(name) for name in wanted}, by, "_column", "_number")
     # Nulls stay as a value without copies, so that a group that has nothing else still gets its row.
-    counts = values.groupBy(*by, "_column", "_value").agg(F.count("_value").alias("_copies"))
-    ranked = running_totals(counts, ["_value"], {"_seen": F.col("_copies")}, [*by, "_column"])
+    counts = values.groupBy(*by, "_column", "_number").agg(F.count("_number").alias("_copies"))
+    ranked = running_totals(counts, ["_number"], {"_seen": F.col("_copies")}, [*by, "_column"])
 
-    def quantile(share: float) -> Column:
-        position = (F.col("_seen_total") - 1) * share
-        low = F.min(F.when(F.col("_seen") > F.floor(position), F.col("_value")))
-        high = F.min(F.when(F.col("_seen") > F.ceil(position), F.col("_value")))
+    def quantile(name: str, share: float) -> Column:
+        position = F.when(F.col("_column") == f"_{name}", (F.col("_seen_total") - 1) * share)
+        low = F.min(F.when(F.col("_seen") > F.floor(position), F.col("_number")))
+        high = F.min(F.when(F.col("_seen") > F.ceil(position), F.col("_number")))
         fraction = F.max(position - F.floor(position))
         return F.when(low == high, low).otherwise((1 - fraction) * low + fraction * high)
 
-    found = ranked.groupBy(*by, "_column").agg(F.array(*map(quantile, shares)).alias("_found"))
-
-    def of_column(index: int, name: str) -> Column:
-        chosen = F.array(*(F.get("_found", shares.index(share)) for share in wanted[name]))
-        return F.first(F.when(F.col("_column") == index, chosen), True).alias(f"_{name}_quantiles")
-
-    return found.groupBy(*by).agg(*(of_column(index, name) for index, name in enumerate(wanted)))
+    lists = [
+        F.array(*(quantile(name, share) for share in shares)).alias(f"_{name}_quantiles")
+        for name, shares in wanted.items()
+    ]
+    quantiles = ranked.groupBy(*by).agg(*lists)
+    return attach(df.groupBy(*by).agg(*plain), quantiles, by) if plain else quantiles
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probability: float) -> dict[str, float | None]:

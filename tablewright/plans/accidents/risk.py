@@ -68,7 +68,7 @@ CATEGORICAL = (
 TEST_SHARE = 0.2
 FOLDS = 3
 CANDIDATES = (
-    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.05), elasticNetParam=[0.5], maxIter=[25])),
+    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.05), elasticNetParam=[0.5], maxIter=[12])),
     *family("tree", DecisionTreeClassifier, all_settings(maxDepth=(3, 5), minInstancesPerNode=[20])),
     *family("forest", RandomForestClassifier, all_settings(maxDepth=(4, 6), numTrees=[30])),
     *family("boosted", GBTClassifier, all_settings(maxDepth=(1, 2), maxIter=[10], stepSize=[0.3])),

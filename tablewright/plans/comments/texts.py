@@ -15,12 +15,13 @@ from tablewright.functions.words import (
     plain_words,
     readable_text,
     word_count,
+    words_and_ngrams,
 )
 from tablewright.jobs import job
 from tablewright.operators.lemmas import lemmatize
 from tablewright.operators.outliers import trim_in_turn
 from tablewright.operators.profile import describe
-from tablewright.operators.terms import fit_vocabulary, tfidf_weights, top_words, with_terms
+from tablewright.operators.terms import fit_vocabulary, tfidf_weights, top_words
 from tablewright.session import checkpoint, spread
 from tablewright.sources.tables import read_table
 
@@ -51,6 +52,11 @@ def text_measures() -> dict[str, Column]:
     return {"word_count": word_count("text"), "avg_word_len": mean_word_length("text")}
 
 
+def words_and_pairs() -> Column:
+    """The terms of ``text``: its plain words other than stop words, and each pair of neighbours among those."""
+    return words_and_ngrams(plain_words("text", STOP_WORDS), longest=2)
+
+
 @job
 def comments_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each comment into plain words for counting, and readable text without links, tags and emoji."""
@@ -87,9 +93,9 @@ def comments_top_words(spark: SparkSession, data_dir: str, top: int = 200) -> Da
 @job
 def comments_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight the words and word pairs of every comment by sublinear TF-IDF."""
-    words = plain_words("text", STOP_WORDS)
-    comments = with_terms(read_table(spark, data_dir, "documents"), "doc_id", words, longest_term=2)
-    weights = tfidf_weights(comments, fit_vocabulary(comments, **VOCABULARY_LIMITS), "doc_id", sublinear=True)
+    comments, terms = read_table(spark, data_dir, "documents"), words_and_pairs()
+    vocabulary = fit_vocabulary(comments, terms, **VOCABULARY_LIMITS)
+    weights = tfidf_weights(comments, "doc_id", terms, vocabulary, sublinear=True)
     return weights.select("doc_id", "term", "tf", "df", "weight")
 
 

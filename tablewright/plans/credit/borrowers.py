@@ -20,6 +20,7 @@ from tablewright.sources.schemas import BORROWERS
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_table
 
+# Numbers of children that are known entry errors.
 IMPOSSIBLE_CHILDREN = (-1, 20)
 # Monthly income categories, and the bounds between them.
 INCOME_CATEGORIES = ("E", "D", "C", "B", "A")

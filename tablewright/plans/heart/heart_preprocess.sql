@@ -3,11 +3,9 @@ WITH filled AS (
         row_no,
         heart_attack_risk,
         if(lower(trim(regexp_replace(gender, '[\s\v\x85\pZ]+', ' ', 'g'))) IN ('male', '1.0'), 1e0, 0e0) AS gender_male,
-        if(
-            NOT isnan(COLUMNS(* EXCLUDE (row_no, upload_file, id, gender, heart_attack_risk))),
-            COLUMNS(* EXCLUDE (row_no, upload_file, id, gender, heart_attack_risk)),
-            -1
-        )
+        -- Read as text, because DuckDB may skip isnan on the strength of Parquet statistics that leave out NaN.
+        coalesce(nullif(COLUMNS(* EXCLUDE (row_no, upload_file, id, gender, heart_attack_risk))::varchar, 'nan'), '-1')
+            ::double
     FROM patients
 ), derived AS (
     SELECT

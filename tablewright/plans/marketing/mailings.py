@@ -37,7 +37,18 @@ EVENTS = (
     "close",
 )
 CHANNEL_EVENTS = {
-    "email": tuple(sorted(set(EVENTS) - {"close"})),
+    "email": (
+        "click",
+        "complain",
+        "hard_bounce",
+        "hbq_spam",
+        "open",
+        "purchase",
+        "send",
+        "soft_bounce",
+        "subscribe",
+        "unsubscribe",
+    ),
     "mobile_push": ("click", "close", "hard_bounce", "open", "purchase", "send", "soft_bounce"),
 }
 RESPONSES = ("open", "click", "purchase", "unsubscribe")

@@ -28,7 +28,7 @@ CATEGORIES = ("pop_event", "fav_category_top", "fav_category_last")
 BEST_FEATURES = 20
 FOLDS = 3
 CANDIDATES = (
-    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.1), elasticNetParam=[0.5], maxIter=[25])),
+    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.1), elasticNetParam=[0.5], maxIter=[12])),
     *family("forest", RandomForestClassifier, all_settings(maxDepth=(3, 6), numTrees=[30])),
     *family("boosted", GBTClassifier, all_settings(maxDepth=(1, 2), maxIter=[10], stepSize=[0.3])),
 )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,6 +23,20 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
     return without_nan(reader.parquet(str(folder)))
 
 
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. Thinning them out where they are
+    read keeps a much repeated row from holding up the batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
     """Process all that has arrived. Progress and state are kept in the store, for the next run to resume."""
     writer = writer.option("checkpointLocation", f"{store.root}/progress/{name}")

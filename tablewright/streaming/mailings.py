@@ -11,7 +11,7 @@ from tablewright.operators.joins import union_all
 from tablewright.operators.reshape import side_by_side
 from tablewright.plans.marketing.mailings import actions
 from tablewright.sources.store import Store
-from tablewright.streaming.arrivals import FILES_PER_BATCH, arriving_files, catch_up
+from tablewright.streaming.arrivals import FILES_PER_BATCH, arriving_files, catch_up, first_occurrences
 from tablewright.streaming.keyed_table import maintain
 
 COUNTED_EVENTS = {"sends": "send", "opens": "open", "clicks": "click", "purchases": "purchase"}
@@ -32,7 +32,7 @@ def update_campaign_channels(
     day = ["event_date", "bulk_campaign_id"]
     events = arriving_files(spark, in_dir, "messages", files_per_batch).dropna(subset="bulk_campaign_id")
     events = events.select(*day, "channel", "event", "client_id")
-    marked = union_all([events.withColumn("row", F.lit(1)), events.dropDuplicates().withColumn("mark", F.lit(1))])
+    marked = union_all([events.withColumn("row", F.lit(1)), first_occurrences(events).withColumn("mark", F.lit(1))])
     cells = actions("{event}_{channel}")
     daily = marked.groupBy(*day).agg(
         *side_by_side(cells, total, "row", "count_"), *side_by_side(cells, total, "mark", "nunique_")
@@ -47,7 +47,8 @@ def deduplicate_messages(
     """Append each mailing event to a table exactly once, however much later a copy of it arrives."""
     store, messages = Store(spark, out_dir), arriving_files(spark, in_dir, "messages", files_per_batch)
     table = f"{store.root}/distinct_messages"
-    catch_up(messages.dropDuplicates().writeStream.format("parquet").option("path", table), store, "distinct_messages")
+    writer = first_occurrences(messages).writeStream.format("parquet").option("path", table)
+    catch_up(writer, store, "distinct_messages")
     return spark.read.schema(messages.schema).parquet(table)
 
 

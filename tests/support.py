@@ -66,35 +66,33 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
-    """All rows as plain tuples, in an order that does not depend on how they were computed."""
-    return _sorted_rows(df.toArrow())
+    """All rows of a small result as plain tuples, in an order that does not depend on how they were computed."""
 
-
-def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both tables have the same columns and rows, in any order and up to rounding error."""
-    assert actual.column_names == expected.column_names
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        cells = zip(actual.column_names, found, wanted, strict=True)
-        differences = {name: (a, b) for name, a, b in cells if not _agree(a, b)}
-        assert not differences, f"{differences} in {wanted}"
-
-
-def _agree(a: object, b: object) -> bool:
-    if isinstance(a, float) and b is not None:
-        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
-    return a == b
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(cell: object) -> object:
         return cell.replace(tzinfo=None) if isinstance(cell, datetime.datetime) else cell
 
     def order(row: tuple) -> tuple:
-        exact = [repr(cell) for cell in row if not isinstance(cell, float)]
-        return exact, [float(f"{cell:.6g}") for cell in row if isinstance(cell, float)]
+        numbers = [cell for cell in row if isinstance(cell, float)]
+        return [repr(cell) for cell in row if not isinstance(cell, float)], numbers
+
+    return sorted((tuple(map(plain, row.values())) for row in df.toArrow().to_pylist()), key=order)
 
-    return sorted((tuple(map(plain, row.values())) for row in table.to_pylist()), key=order)
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Both tables have the same columns and rows, in any order and up to rounding error."""
+    assert actual.column_names == expected.column_names
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    schema = pa.schema(field.with_nullable(True) for field in actual.schema)
+    flat = [field for field in schema if not pa.types.is_nested(field.type)]
+    order = [(field.name, "ascending") for field in sorted(flat, key=lambda field: pa.types.is_floating(field.type))]
+    actual, expected = (side.cast(schema).sort_by(order) for side in (actual, expected))
+    for name in schema.names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), f"{name} is null in other rows"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-8, atol=1e-9, err_msg=name)
+        else:
+            assert found.equals(wanted), f"{name}: {found.combine_chunks().diff(wanted.combine_chunks())[:500]}"
 
 
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import aggregates, columns, duplicates, impute, joins, ordering, outliers, profile
 from tablewright.operators.encoding import Categories
-from tablewright.operators.quantiles import Quantile, aggregate
+from tablewright.operators.quantiles import MAX_GROUPS_SET_APART, Quantile, aggregate
 from tablewright.operators.scaling import Scaler, logarithms_of_skewed
 from tablewright.operators.validation import Rule, check_files
-from tests.support import rows_of, settings
+from tests.support import AS_IF_HUGE, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,14 @@ def test_quantiles_are_exact(spark, skewed, any_size):
     assert list(found.id) == list(skewed.groupby("g").id.median())
 
 
+def test_quantiles_of_more_large_groups_than_can_be_set_apart(spark):
+    groups = MAX_GROUPS_SET_APART + 1
+    rows = spark.range(7 * groups).select(F.floor(F.col("id") / 7).alias("g"), F.col("id").alias("x"))
+    with settings(spark, AS_IF_HUGE):
+        medians = dict(aggregate(rows, ["g"], {"median": Quantile("x")}).collect())
+    assert medians == {group: 7 * group + 3 for group in range(groups)}
+
+
 def test_quantiles_of_null_keys_and_of_nothing(table, any_size):
     rows = table([(None, float(n)) for n in range(8)] + [("empty", None), (None, None)], "g string, x double")
     assert rows_of(aggregate(rows, ["g"], {"median": Quantile("x")})) == [("empty", None), (None, 3.5)]
