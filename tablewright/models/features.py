@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,11 @@ def nominal(value: Column, name: str, values: int) -> Column:
     return value.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
+def vector_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that hold MLlib vectors."""
+    return [column.name for column in df.schema if isinstance(column.dataType, VectorUDT)]
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Standardises numbers and codes categories as they were in the training rows.

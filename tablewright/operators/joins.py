@@ -21,14 +21,14 @@ ROW_OVERHEAD_BYTES = 32
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
-    """Compute and measure a table, and mark it for broadcast if it is small, by default up to 32 MiB.
+    """Compute and measure a table, and mark it for broadcast if it is small, by default up to 64 MiB.
 
     Spark takes an aggregate to be as large as its input, and would shuffle the other side of a join with
     it before finding out that there was no need.
     """
     stored = checkpoint(df)
     size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0]
-    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
+    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
     return F.broadcast(stored) if size <= limit else stored
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.rules import first_match
+from tablewright.functions.words import in_context
 from tablewright.operators.joins import as_lookup
 from tablewright.session import checkpoint, task_count
 from tablewright.sources.tables import literal_table
@@ -83,10 +84,10 @@ def lemmatize(
     ``dictionary`` has the valid base forms in ``word`` and their ``count``; the most frequent candidate
     wins. By default it is the vocabulary of the documents themselves.
     """
-    neighbours = [F.get("_words", F.col("place") + step) for step in (-1, 1)]
     split = df.repartition(task_count(df.sparkSession), key).select(key, words.alias("_words"))
-    tokens = split.select("*", F.posexplode_outer("_words").alias("place", "word"))
-    tokens = tokens.select(key, "place", "word", part_of_speech(F.col("word"), *neighbours).alias("part"))
+    tokens = split.select(key, F.posexplode_outer(in_context("_words")).alias("place", "token"))
+    part = part_of_speech(F.col("token.word"), F.col("token.before"), F.col("token.after"))
+    tokens = tokens.select(key, "place", "token.word", part.alias("part"))
     forms = checkpoint(tokens.groupBy("word", "part").count())
     if dictionary is None:
         dictionary = forms.groupBy("word").agg(F.sum("count").alias("count"))

@@ -9,9 +9,11 @@ import math
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import attach
+
 # A name counts as short while deleting characters from it gives at most this many remainders.
 MAX_REMAINDERS = 600
 MAX_SHORT_LENGTH = 64
@@ -74,25 +76,32 @@ def _pairs_by_remainder(names: DataFrame, threshold: int, longest: int) -> DataF
 
 
 def _pairs_by_piece(names: DataFrame, threshold: int, longest_short: int) -> DataFrame:
-    """Pairs whose longer name is long. With at most k edits, one of any k + 1 of its pieces survives."""
+    """Pairs whose longer name is long. With at most k edits, one of any k + 1 of its pieces survives.
+
+    A name is cut into about twice as many pieces and offers only the rarest, which keeps names apart that
+    merely share a common part.
+    """
     edit_percent = 200 - 2 * threshold
     lengths = range(longest_short + 1, longest_short + 101)
-    width = min(length // (length * edit_percent // 100 + 1) for length in lengths)
-    piece = F.substring("name", F.col("start"), F.lit(width)).alias("piece")
+    width = math.ceil(min(length // (length * edit_percent // 100 + 1) for length in lengths) / 2)
+
+    def pieces(rows: DataFrame, step: int) -> DataFrame:
+        starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("length") - width + 1, F.lit(step))))
+        return starts.withColumn("piece", F.substring("name", F.col("start"), F.lit(width)))
 
+    partners = names.where(F.col("length") * (200 - threshold) >= (longest_short + 1) * threshold)
+    contained = pieces(partners, step=1).toDF("other", "other_length", "at", "piece")
+    cut_up = pieces(names.where(F.col("length") > longest_short), step=width)
     edits = F.floor(F.col("length") * edit_percent / 100).cast("int")
-    longer = names.where(F.col("length") > longest_short)
-    longer = longer.withColumn("start", F.explode(F.sequence(F.lit(1), edits * width + 1, F.lit(width))))
-    longer = longer.select("name", "length", "start", edits.alias("edits"), piece)
-    shorter = names.where(F.col("length") * (200 - threshold) >= (longest_short + 1) * threshold)
-    shorter = shorter.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("length") - width + 1)))
-    shorter = shorter.select("name", "length", "start", piece).toDF("other", "other_length", "at", "piece")
+    rarity = F.row_number().over(Window.partitionBy("name").orderBy("count", "start"))
+    offered = attach(cut_up, contained.groupBy("piece").count(), ["piece"])
+    offered = offered.withColumns({"edits": edits, "rarity": rarity}).where("rarity <= edits + 1")
 
     shift, shrink = F.col("start") - F.col("at"), F.col("length") - F.col("other_length")
     # The text before the piece and the text after it each need as many edits as their lengths differ.
     within_reach = F.abs(shift) + F.abs(shrink - shift) <= F.col("edits")
     once = (shrink > 0) | ((shrink == 0) & (F.col("name") < F.col("other")))
-    candidates = longer.join(shorter, "piece").where(once & within_reach)
+    candidates = offered.join(contained, "piece").where(once & within_reach)
     candidates = candidates.select(F.least("name", "other"), F.greatest("name", "other")).distinct()
     common = F.pandas_udf(_common_lengths, "int").asNondeterministic()
     return candidates.toDF("name_a", "name_b").withColumn("common", common("name_a", "name_b"))

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tablewright.functions.strings import squeeze
 from tablewright.functions.times import cyclic, hour_of_day
 from tablewright.jobs import DEFAULT_SEED, job
-from tablewright.models.candidates import all_settings, family, importances, with_score
-from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, WEIGHT, Encoder, nominal, training_table
-from tablewright.models.search import ROC_AUC, best_trial, cross_validate
+from tablewright.models.candidates import all_settings, family, importances
+from tablewright.models.classification import balanced_table, with_decision
+from tablewright.models.features import Encoder
+from tablewright.models.search import ROC_AUC, fit_best
 from tablewright.operators.columns import fill_by_kind, map_text
-from tablewright.operators.metrics import classifier_scores, compare_with_guessing, decide
+from tablewright.operators.metrics import classifier_scores, compare_with_guessing
 from tablewright.operators.sampling import balanced_weight, held_out, stratified_folds, stratified_split
 from tablewright.session import checkpoint
 from tablewright.sources.store import Store
@@ -119,24 +120,16 @@ def accidents_fault_model(
     rows = checkpoint(rows.withColumn("is_test", held_out(KEY, TEST_SHARE, seed)))
     train = rows.where("NOT is_test")
     encoder = Encoder.fit(train, NUMERIC, CATEGORICAL)
-    examples = encoder.transform(stratified_folds(train, KEY, "at_fault", FOLDS, seed)).select(
-        *KEY,
-        "fold",
-        FEATURES,
-        TREE_FEATURES,
-        nominal(F.col("at_fault"), LABEL, 2),
-        balanced_weight(train, "at_fault").alias(WEIGHT),
-    )
-    table = training_table(examples, KEY)
-    trials = cross_validate(table, CANDIDATES, FOLDS, ROC_AUC)
-    model = best_trial(trials).candidate.fit(table)
+    examples = encoder.transform(stratified_folds(train, KEY, "at_fault", FOLDS, seed))
+    model, trials = fit_best(balanced_table(examples, KEY, "at_fault"), CANDIDATES, FOLDS, ROC_AUC)
 
-    scored = with_score(model, encoder.transform(rows), "probability").withColumn("prediction", decide("probability"))
+    scored = with_decision(model, encoder.transform(rows))
     scored = store.write_table("fault_risk", scored.select(*KEY, "at_fault", "is_test", "probability", "prediction"))
-    store.report("fault_risk_trials", [trial.record() for trial in trials])
-    quality = classifier_scores(scored.where("is_test"), "at_fault").withColumn("guessing_roc_auc", F.lit(0.5))
+    tested = scored.where("is_test")
+    quality = classifier_scores(tested, "at_fault").withColumn("guessing_roc_auc", F.lit(0.5))
+    store.report("fault_risk_trials", trials)
     store.report("fault_risk_quality", quality)
-    store.report("fault_risk_baselines", compare_with_guessing(scored.where("is_test"), "at_fault", "prediction"))
+    store.report("fault_risk_baselines", compare_with_guessing(tested, "at_fault", "prediction"))
     store.report("fault_risk_features", importances(model, encoder.names(model.getFeaturesCol())))
     return scored
 

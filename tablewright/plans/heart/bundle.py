@@ -11,9 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.models.candidates import with_score
+from tablewright.models.classification import with_decision
 from tablewright.models.registry import read_card
-from tablewright.operators.metrics import decide
 from tablewright.plans.heart.preprocessing import Preprocessing
 from tablewright.sources.store import Store
 
@@ -42,12 +41,8 @@ class Bundle:
             log.warning("Scoring without these selected features: %s", ", ".join(absent))
         values = F.array(*(F.lit(0.0) if name in absent else name for name in self.features))
         inputs = rows.select(*keep, array_to_vector(values).alias(self.model.getFeaturesCol()))
-        return with_score(self.model, inputs, "probability").select(
-            *keep,
-            "probability",
-            F.lit(self.threshold).alias("threshold"),
-            decide("probability", self.threshold).alias("prediction"),
-        )
+        scored = with_decision(self.model, inputs, self.threshold)
+        return scored.select(*keep, "probability", F.lit(self.threshold).alias("threshold"), "prediction")
 
     def card(self) -> dict:
         """The part of the bundle that is kept in the registry's card."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import ratio_or_zero
@@ -71,7 +71,7 @@ class Preprocessing:
     def transform(self, patients: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns in ``keep``, then the model inputs. None of those is ever null."""
 
-        def scaled(name: str):
+        def scaled(name: str) -> Column:
             return self.scaler.scaled(name, "minmax") if self.scaler.varies(name, "minmax") else F.lit(0.0)
 
         return _graded(_derive(patients), self.grades).select(*keep, *(scaled(n).alias(n) for n in INPUTS))

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import Candidate, Interval, importances, random_settings
-from tablewright.models.features import FEATURES, LABEL, WEIGHT, nominal, training_table
+from tablewright.models.classification import balanced_table
+from tablewright.models.features import FEATURES, LABEL
 from tablewright.models.registry import Registry, rounded
 from tablewright.models.search import F2, assess, best_trial, out_of_fold
 from tablewright.operators.correlation import class_f_scores, features_by_score
 from tablewright.operators.metrics import COUNTS, class_scores, classifier_scores, sweep_thresholds
 from tablewright.operators.reshape import melt
-from tablewright.operators.sampling import balanced_weight, held_out, stratified_folds
+from tablewright.operators.sampling import held_out, stratified_folds
 from tablewright.plans.heart.bundle import BUNDLE, Bundle
 from tablewright.plans.heart.preprocessing import INPUTS, RISK, Preprocessing, heart_preprocess
 from tablewright.session import checkpoint
@@ -43,19 +44,11 @@ SEARCH_SPACE = {
 }
 
 
-def _examples(train: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The training rows with equally weighted classes, and one vector per named selection of features."""
-    return train.select(
-        *KEY,
-        nominal(F.col(RISK), LABEL, 2),
-        balanced_weight(train, RISK).alias(WEIGHT),
-        *(array_to_vector(F.array(*features)).alias(name) for name, features in selections.items()),
-    )
+def _with_vectors(rows: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
+    return rows.withColumns({name: array_to_vector(F.array(*features)) for name, features in selections.items()})
 
 
-def search_bundle(
-    train: DataFrame, preprocessing: Preprocessing, trials: int, seed: int
-) -> tuple[Bundle, Mapping]:
+def search_bundle(train: DataFrame, preprocessing: Preprocessing, trials: int, seed: int) -> tuple[Bundle, Mapping]:
     """Search the number of best features and the settings of boosted trees for the highest F2.
 
     The threshold is the mean of those that the folds choose. The second result describes the best trial.
@@ -67,8 +60,7 @@ def search_bundle(
         selections[f"best_{count}"] = ranked[:count]
         candidates.append(Candidate("boosted", GBTClassifier, settings, trial, inputs=f"best_{count}"))
 
-    examples = stratified_folds(_examples(train, selections), KEY, LABEL, FOLDS, seed)
-    table = training_table(examples, KEY)
+    table = balanced_table(_with_vectors(stratified_folds(train, KEY, RISK, FOLDS, seed), selections), KEY, RISK)
     scores = out_of_fold(table, candidates, FOLDS)
     best = best_trial(assess(scores, candidates, F2))
     best_scores = scores.where(F.col("candidate") == candidates.index(best.candidate))
@@ -118,8 +110,8 @@ def train_without_search(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     """
     labelled = read_as_stored(spark, data_dir, "patients").where(F.isnotnull(RISK))
     preprocessing = Preprocessing.fit(labelled)
-    examples = _examples(preprocessing.transform(labelled, keep=[*KEY, RISK]), {FEATURES: INPUTS})
-    table = training_table(examples, KEY)
+    processed = preprocessing.transform(labelled, keep=[*KEY, RISK])
+    table = balanced_table(_with_vectors(processed, {FEATURES: INPUTS}), KEY, RISK)
     bundle = Bundle(preprocessing, INPUTS, FIRST_MODEL.fit(table), threshold=0.5)
     Registry(Store(spark, out_dir), BUNDLE, "f2").challenge({**bundle.card(), "f2": 0.0}, partial(bundle.save, spark))
     weights = [line.values() for line in importances(bundle.model, INPUTS)]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
 from tablewright.jobs import DEFAULT_SEED, job
-from tablewright.models.candidates import Candidate, all_settings, family, importances, with_score
-from tablewright.models.features import LABEL, WEIGHT, Encoder, nominal, training_table
-from tablewright.models.search import ROC_AUC, best_trial, cross_validate, out_of_fold
+from tablewright.models.candidates import Candidate, all_settings, family, importances
+from tablewright.models.classification import balanced_table, with_decision
+from tablewright.models.features import LABEL, Encoder, nominal, training_table
+from tablewright.models.search import ROC_AUC, fit_best, out_of_fold
 from tablewright.operators.columns import columns_of_kind
 from tablewright.operators.correlation import class_f_scores, features_by_score
 from tablewright.operators.joins import join_all
-from tablewright.operators.metrics import classifier_scores, decide, ranking_scores
+from tablewright.operators.metrics import classifier_scores, ranking_scores
 from tablewright.operators.quantiles import Quantile, aggregate
-from tablewright.operators.sampling import balanced_weight, random_fold, stratified_split
+from tablewright.operators.sampling import random_fold, stratified_split
 from tablewright.plans.marketing.mart import HORIZON_DAYS, History
 from tablewright.plans.marketing.purchases import favourite_categories, order_sizes
 from tablewright.session import checkpoint
@@ -59,16 +60,12 @@ def purchase_propensity_model(
     selected = features_by_score(class_f_scores(train, list(numbers), "target"))[:BEST_FEATURES]
     encoder = Encoder.fit(train, selected, CATEGORIES)
     encoded = encoder.transform(clients).drop(*CATEGORIES, *numbers)
-    examples = encoded.where("split = 'train'").select(
-        "*", nominal(F.col("target"), LABEL, 2), balanced_weight(train, "target").alias(WEIGHT)
-    )
-    table = training_table(examples, KEY)
-    trials = cross_validate(table, CANDIDATES, FOLDS, ROC_AUC)
-    model = best_trial(trials).candidate.fit(table)
+    table = balanced_table(encoded.where("split = 'train'"), KEY, "target")
+    model, trials = fit_best(table, CANDIDATES, FOLDS, ROC_AUC)
 
-    scored = with_score(model, encoded, "probability").withColumn("prediction", decide("probability"))
+    scored = with_decision(model, encoded)
     scored = store.write_table("propensity", scored.select(*KEY, "target", "split", "probability", "prediction"))
-    store.report("propensity_trials", [trial.record() for trial in trials])
+    store.report("propensity_trials", trials)
     store.report("propensity_quality", classifier_scores(scored, "target", by=["split"]))
     store.report("propensity_features", importances(model, encoder.names(model.getFeaturesCol())))
     return scored

@@ -12,7 +12,7 @@ from tablewright.models.candidates import Candidate, importances, with_score
 from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, Encoder, training_table
 from tablewright.models.network import Design, Network
 from tablewright.models.neural import INPUTS, best_network, train_networks, trial_table
-from tablewright.models.search import MAE, best_trial, cross_validate
+from tablewright.models.search import MAE, fit_best
 from tablewright.operators.collinearity import remove_inflated_features
 from tablewright.operators.metrics import regression_scores
 from tablewright.operators.reshape import melt
@@ -70,10 +70,8 @@ def steel_temperature_model(
     store = Store(spark, out_dir)
     heats, encoder = _encoded_heats(read_table(spark, data_dir, "ladle_log"), store, seed)
     examples = heats.where("NOT is_test").withColumns({LABEL: F.col(TARGET), "fold": random_fold(KEY, FOLDS, seed)})
-    table = training_table(examples, KEY)
-    trials = cross_validate(table, CANDIDATES, FOLDS, MAE)
-    model = best_trial(trials).candidate.fit(table)
-    store.report("steel_temperature_trials", [trial.record() for trial in trials])
+    model, trials = fit_best(training_table(examples, KEY), CANDIDATES, FOLDS, MAE)
+    store.report("steel_temperature_trials", trials)
     store.report("steel_temperature_features", importances(model, encoder.names(model.getFeaturesCol())))
     return _publish(with_score(model, heats, "predicted"), store, "steel_temperature")
 
