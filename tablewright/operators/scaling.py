@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import clip, nan_to_null, or_else, varies
 from tablewright.operators.quantiles import Quantile, aggregate
-from tablewright.operators.reshape import melt
 from tablewright.sources import filesystem
 
 METHODS = ("standard", "robust", "minmax")
 MAX_SKEWNESS = 1.0
 
 
+def _statistics(column: str, method: str) -> tuple[Column | Quantile, ...]:
+    """A column's centre, and the two values whose distance is its spread."""
+    if method == "robust":
+        return Quantile(column), Quantile(column, 0.25), Quantile(column, 0.75)
+    if method == "minmax":
+        return F.min(column), F.min(column), F.max(column)
+    return F.avg(column), F.lit(0.0), F.when(varies(column), F.stddev_pop(column)).otherwise(0.0)
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The centre and the spread of each column under each method.
@@ -32,20 +42,16 @@ class Scaler:
     def fit(cls, train: DataFrame, columns: Sequence[str], methods: Sequence[str] = METHODS) -> Scaler:
         """Take the statistics over the non-null training values."""
         measures = {
-            "mean": F.avg("value"),
-            "deviation": F.when(varies("value"), F.stddev_pop("value")).otherwise(0.0),
-            "low": F.min("value"),
-            "high": F.max("value"),
-        }
-        if "robust" in methods:
-            measures |= {f"q{quarter}": Quantile("value", quarter / 4) for quarter in (1, 2, 3)}
-        rules = {
-            "standard": lambda line: (line.mean, line.deviation),
-            "robust": lambda line: (line.q2, line.q3 - line.q1),
-            "minmax": lambda line: (line.low, line.high - line.low),
+            f"{column}_{method}_{part}": statistic
+            for column, method in product(columns, methods)
+            for part, statistic in enumerate(_statistics(column, method))
         }
-        lines = aggregate(melt(train, columns).dropna(), ["column_name"], measures).collect()
-        return cls({line.column_name: {method: rules[method](line) for method in methods} for line in lines})
+        found, parameters = aggregate(train, [], measures).first(), defaultdict(dict)
+        for column, method in product(columns, methods):
+            centre, low, high = (found[f"{column}_{method}_{part}"] for part in range(3))
+            if centre is not None:
+                parameters[column][method] = (float(centre), float(high - low))
+        return cls(dict(parameters))
 
     def scaled(self, column: str, method: str) -> Column:
         """The rescaled column. A spread of 0 counts as 1; a column without training values gives null."""
