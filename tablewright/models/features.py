@@ -23,6 +23,7 @@ TREE_FEATURES = "tree_features"
 LABEL = "label"
 WEIGHT = "weight"
 
+MAX_DEVIATIONS = 6.0
 MAX_CATEGORIES = 63
 MIN_CATEGORY_ROWS = 5
 MISSING = "missing"
@@ -45,8 +46,9 @@ def vector_columns(df: DataFrame) -> list[str]:
 class Encoder:
     """Standardises numbers and codes categories as they were in the training rows.
 
-    A missing number becomes the training mean. Each column's most frequent categories get codes of their
-    own; rare and unseen ones share code 0, so every row can be scored and the model has a fixed size.
+    A missing number becomes the training mean, and a freak one is held at six deviations from it, so that no
+    model extrapolates wildly. Each column's most frequent categories get codes of their own; rare and unseen
+    ones share code 0, so every row can be scored and the model has a fixed size.
     """
 
     numeric: Sequence[str]
@@ -54,33 +56,25 @@ class Encoder:
     categories: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(
-        cls,
-        train: DataFrame,
-        numeric: Sequence[str],
-        categorical: Sequence[str] = (),
-        max_categories: int = MAX_CATEGORIES,
-    ) -> Encoder:
+    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Encoder:
         """Take means, deviations and the frequent categories from the training rows."""
         numbers = train.select(*(finite_or_null(name).alias(name) for name in numeric))
         categories = {name: [] for name in categorical}
         if categorical:
             cells = melt(train, {name: _category(name) for name in categorical}, kind="string")
             counts = cells.groupBy("column_name", "value").count().where(F.col("count") >= MIN_CATEGORY_ROWS)
-            frequent = top_per_group(counts, [F.desc("count"), "value"], max_categories, ["column_name"])
+            frequent = top_per_group(counts, [F.desc("count"), "value"], MAX_CATEGORIES, ["column_name"])
             for line in sorted(frequent.collect(), key=lambda line: line.rank):
                 categories[line.column_name].append(line.value)
         return cls(numeric, Scaler.fit(numbers, numeric, ["standard"]), categories)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vectors ``features`` and ``tree_features``."""
-        # Single precision hides the last bits of sums, which vary with row order and would tip a tree's ties.
-        scaled = {name: finite_or_null(self.scaler.scaled(name, "standard").cast("float")) for name in self.numeric}
         numbers = [f"_{name}_scaled" for name in self.numeric]
         codes, flags = ([f"_{name}_{form}" for name in self.categories] for form in ("code", "flags"))
         rows = df.select(
             "*",
-            *(or_else(value, 0.0).alias(f"_{name}_scaled") for name, value in scaled.items()),
+            *(self._standardised(name).alias(f"_{name}_scaled") for name in self.numeric),
             *(_code(name, known) for name, known in self.categories.items()),
         )
         if codes:
@@ -89,6 +83,11 @@ class Encoder:
         rows = VectorAssembler(inputCols=numbers + codes, outputCol=TREE_FEATURES).transform(rows)
         return rows.drop(*numbers, *codes, *flags)
 
+    def _standardised(self, name: str) -> Column:
+        # Single precision hides the last bits of sums, which vary with row order and would tip a tree's ties.
+        deviations = or_else(finite_or_null(self.scaler.scaled(name, "standard").cast("float")), 0.0)
+        return F.greatest(F.least(deviations, F.lit(MAX_DEVIATIONS)), F.lit(-MAX_DEVIATIONS))
+
     def names(self, vector: str) -> list[str]:
         """What each entry of one of the two vectors stands for."""
         flags = [f"{name}={value}" for name, known in self.categories.items() for value in ("(rare)", *known)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import ColumnOrName
 from tablewright.operators.joins import attach
 from tablewright.operators.ordering import top_per_group
+from tablewright.session import checkpoint
 
 
 def most_frequent(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -31,6 +32,7 @@ def pool_rare_values(
     counts: DataFrame, column: str, size: str, keep: int, by: Sequence[str] = (), other: str = "other"
 ) -> DataFrame:
     """In a table of counts per value, leave the ``keep`` largest by ``size`` and sum up the rest."""
+    counts = checkpoint(counts)
     top = top_per_group(counts, [F.desc(size), column], keep, by).select(*by, column, "rank")
     category = F.when(F.col("rank").isNull(), other).otherwise(F.col(column)).alias(column)
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in (*by, column)]

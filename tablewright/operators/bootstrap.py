@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import ColumnOrName
-from tablewright.functions.chance import random_below
+from tablewright.functions.chance import random_below, random_bits
 from tablewright.functions.numbers import total
 from tablewright.operators.joins import attach
 from tablewright.operators.ordering import number_rows
@@ -50,11 +50,13 @@ def best_of_draws(
     groups = ranked.where("position = 1").select(*by, "size")
     each_trial = groups.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
     ranks = F.transform(
-        F.sequence(F.lit(1), F.lit(draws)),
-        lambda draw: random_below(F.col("size"), f"draw {seed}", *by, "trial", draw) + 1,
+        F.sequence(F.lit(1), F.lit(draws)), lambda draw: F.pmod(F.xxhash64("_luck", draw), F.col("size")) + 1
+    )
+    chosen = (
+        each_trial.withColumn("_luck", random_bits(f"draw {seed}", *by, "trial"))
+        .repartition(task_count(df.sparkSession), *by, "trial")
+        .withColumn("position", F.explode(F.slice(F.sort_array(ranks), 1, keep)))
     )
-    chosen = each_trial.repartition(task_count(df.sparkSession), *by, "trial")
-    chosen = chosen.withColumn("position", F.explode(F.slice(F.sort_array(ranks), 1, keep)))
     values = chosen.join(ranked.select(*by, "position", value), [*by, "position"])
     return values.groupBy(*by, "size", "trial").agg(repeatable_sum(value).alias("total"))
 

@@ -7,17 +7,16 @@ Executors need the packages ``onnxruntime`` and ``tokenizers``.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import PurePosixPath
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.words import readable_text
 from tablewright.jobs import job
 from tablewright.session import spread
+from tablewright.sources.filesystem import read_bytes, read_text
 from tablewright.sources.store import Store
 from tablewright.sources.tables import read_table
 
@@ -29,17 +28,17 @@ TEXTS_PER_STEP = 64
 class _Encoder:
     """One task's copy of the tokenizer and the model."""
 
-    def __init__(self, folder: str, window: int):
+    def __init__(self, tokenizer: str, model: bytes, window: int):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.room = window - self.tokenizer.num_special_tokens_to_add(is_pair=False)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self.model = onnxruntime.InferenceSession(f"{folder}/model.onnx", options)
+        self.model = onnxruntime.InferenceSession(model, options)
 
     def _windows(self, text: str) -> list[list[int]]:
         tokens = self.tokenizer.encode(text, add_special_tokens=False)
@@ -56,6 +55,7 @@ class _Encoder:
         return self.model.run(None, {wanted.name: known[wanted.name] for wanted in self.model.get_inputs()})[0][:, 0]
 
     def vectors(self, texts: list[str]) -> np.ndarray:
+        """One unit vector per text."""
         per_text = [self._windows(text) for text in texts]
         windows = [window for text in per_text for window in text]
         states = np.vstack([self._first_token_states(batch) for batch in _batches(windows, WINDOWS_PER_BATCH)])
@@ -71,13 +71,13 @@ def _batches(items: list, size: int) -> list[list]:
 def text_vector(spark: SparkSession, text: Column, model_dir: str, window: int = WINDOW_TOKENS) -> Column:
     """A unit vector for a whole text: the first token's state, averaged over windows by their lengths.
 
-    Spark copies the model to every executor once, and each task opens it once.
+    The model, which its format limits to 2 GB, is broadcast once, and each task opens it once.
     """
-    spark.sparkContext.addFile(str(model_dir), recursive=True)
-    name = PurePosixPath(model_dir).name
+    tokenizer, model = read_text(spark, f"{model_dir}/tokenizer.json"), read_bytes(spark, f"{model_dir}/model.onnx")
+    files = spark.sparkContext.broadcast((tokenizer, model))
 
     def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _Encoder(SparkFiles.get(name), window)
+        encoder = _Encoder(*files.value, window)
         for texts in columns:
             steps = _batches(texts.tolist(), TEXTS_PER_STEP)
             yield pd.Series([vector for step in steps for vector in encoder.vectors(step)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import ColumnOrName, as_column
 from tablewright.functions.lists import at_positions, list_count, list_sum
 from tablewright.functions.numbers import total
 from tablewright.functions.rules import replace_where
@@ -36,9 +37,9 @@ MART_COLUMNS = (
 )
 
 
-def _of_kind(kind: str, value: Column | str) -> Column:
+def _of_kind(kind: str, value: ColumnOrName) -> Column:
     """The value on the records of one kind, and null on all others."""
-    return F.when(F.col("source") == kind, F.col(value) if isinstance(value, str) else value)
+    return F.when(F.col("source") == kind, as_column(value))
 
 
 def repair_reactive_power(log: DataFrame) -> DataFrame:

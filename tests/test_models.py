@@ -28,6 +28,7 @@ def test_the_encoder_scores_missing_rare_and_unseen_values(table):
     flagged = [row[FEATURES].toArray() for row in encoded]
     assert np.allclose(flagged, [[1, 0, 1, 0], [0, 1, 0, 0], [0, 1, 0, 0], [-2, 0, 0, 1]])
     assert [row[TREE_FEATURES][1] for row in encoded] == [1, 0, 0, 2]
+    assert encoder.transform(table([(1e9, "new")], "x double, c string")).first()[FEATURES][0] == 6
 
 
 def test_settings_are_drawn_repeatably_from_their_ranges():

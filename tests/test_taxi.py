@@ -92,6 +92,14 @@ def test_the_forecast_beats_both_baselines(spark, data):
     assert errors[0] <= 48 and errors[0] < min(errors[1:])
 
 
+def test_a_stand_that_reopens_after_weeks_does_not_spoil_the_forecast(spark, small_data, store, tmp_path):
+    orders = read_pandas(small_data, "taxi_orders").dropna().astype({"num_orders": int})
+    stray = {"stand_id": orders.stand_id.mode()[0], "ts": START - timedelta(weeks=3), "num_orders": 0}
+    taxi_demand_forecast(spark, write_tables(tmp_path, taxi_orders=[*orders.to_dict("records"), stray]), store.root)
+    (errors,) = store.read_report("taxi_forecast_rmse")
+    assert min(errors, key=errors.get) == "forecast"
+
+
 def test_backtest_folds(spark, data):
     folds, series = taxi_forecast_backtest(spark, data).toPandas(), hourly_series(data, 720)
     assert len(folds) == 10 * len(series)
