@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import as_lookup, attach
-from tablewright.operators.quantiles import Quantile, aggregate
-from tablewright.session import checkpoint, max_group_rows
+from tablewright.operators.quantiles import Quantile, aggregate, large_groups
+from tablewright.session import checkpoint
 
 
 def fill_with_statistic(
@@ -42,9 +42,8 @@ def fill_from_coarser_groups(df: DataFrame, column: str, keys: Sequence[str]) ->
     key like any other. Levels whose groups are known to be small are nested windows that share a single
     shuffle. The coarser ones use distributed medians, and run only while something is left to fill.
     """
-    sizes = df.rollup(*keys).agg(F.count("*").alias("_rows"), F.grouping_id().alias("_dropped"))
-    too_large = sizes.where(F.col("_rows") > max_group_rows(df.sparkSession))
-    finest_large = too_large.agg(F.max(len(keys) - F.bit_count("_dropped"))).first()[0] or 0
+    all_small = (depth for depth in range(len(keys)) if large_groups(df, keys[: depth + 1]).isEmpty())
+    finest_large = next(all_small, len(keys))
 
     if finest_large < len(keys):
         df = df.repartition(*keys[: finest_large + 1])

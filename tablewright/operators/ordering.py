@@ -7,7 +7,9 @@ the slices their offsets.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import ColumnOrName
 from tablewright.functions.chance import Seed, random_fraction
 from tablewright.operators.joins import as_lookup, attach
-from tablewright.session import checkpoint
+from tablewright.session import checkpoint, task_count
 
 # Up to this many rows per group, Spark trims each group before the shuffle of a ranking window.
 WINDOW_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -30,17 +32,22 @@ def _slice_by_range(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def _offsets(slice_totals: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Replace each slice's sums by the sums of the slices before it, and add those of its whole group."""
-    group = Window.partitionBy(*by)
-    before = {f"_{name}_before": F.sum(name).over(group.orderBy("_slice")) - F.col(name) for name in names}
-    overall = {f"{name}_total": F.sum(name).over(group) for name in names}
-    offsets = slice_totals.withColumns(before | overall).drop(*names)
+    """Replace each slice's sums by the running sums before and after it, and add those of its whole group."""
+    group, sums = Window.partitionBy(*by), {}
+    for name in names:
+        after = F.sum(name).over(group.orderBy("_slice"))
+        sums |= {f"_{name}_before": after - F.col(name), f"_{name}_after": after}
+        sums[f"{name}_total"] = F.sum(name).over(group)
+    offsets = slice_totals.withColumns(sums).drop(*names)
     # Without groups there is one row per slice, and the number of slices is a setting.
     return as_lookup(offsets) if by else F.broadcast(offsets)
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, from 1 in ``order`` within each group, and the group's size ``position_total``."""
+    """Add ``position``, from 1 in ``order`` within each group, and the group's size ``position_total``.
+
+    Rows that tie in ``order`` share a slice, so it should end in a unique column.
+    """
     sliced = _slice_by_range(df, [*by, *order])
     sizes = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("position"), F.min("_place").alias("_first"))
     placed = attach(sliced, _offsets(sizes, by, ["position"]), [*by, "_slice"])
@@ -48,22 +55,37 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]
     return placed.select(*df.columns, position.alias("position"), "position_total")
 
 
-def _accumulate(
-    sliced: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str]
-) -> DataFrame:
+def _with_offsets(sliced: DataFrame, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     totals = sliced.groupBy(*by, "_slice").agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    return attach(sliced, _offsets(totals, by, list(amounts)), [*by, "_slice"])
+
+
+def _accumulate(placed: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in amounts.items()})
-    placed = attach(local, _offsets(totals, by, list(amounts)), [*by, "_slice"])
-    shifted = placed.withColumns({name: F.col(name) + F.col(f"_{name}_before") for name in amounts})
-    return shifted.drop("_slice", "_place", *(f"_{name}_before" for name in amounts))
+    sums = {name: F.col(f"_{name}_before") + F.sum(value).over(so_far) for name, value in amounts.items()}
+    helpers = [f"_{name}_{side}" for name in amounts for side in ("before", "after")]
+    return placed.withColumns(sums).drop("_slice", "_place", *helpers)
 
 
 def running_totals(
     df: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """For each non-null amount, add its sum up to this row as ``name`` and its group's as ``name_total``."""
-    return _accumulate(_slice_by_range(df, [*by, *order]), ["_place"], amounts, by)
+    return _accumulate(_with_offsets(_slice_by_range(df, [*by, *order]), amounts, by), ["_place"], amounts, by)
+
+
+def running_counts_near(
+    df: DataFrame, order: Sequence[ColumnOrName], copies: str, shares: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`running_totals` of ``copies`` as ``seen``, for the rows within two of some shares of their group.
+
+    The rest of their slices comes along, but all other slices are dropped before they are shuffled again.
+    """
+    amounts = {"seen": F.col(copies)}
+    placed = _with_offsets(_slice_by_range(df, [*by, *order]), amounts, by)
+    start, end = F.col("_seen_before") - 2, F.col("_seen_after") + 2
+    hits = [(F.col("seen_total") * share).between(start, end) for share in shares]
+    return _accumulate(placed.where(reduce(operator.or_, hits)), ["_place"], amounts, by)
 
 
 def shuffle_rows(df: DataFrame, key: Sequence[str], seed: Seed, by: Sequence[str] = ()) -> DataFrame:
@@ -71,10 +93,10 @@ def shuffle_rows(df: DataFrame, key: Sequence[str], seed: Seed, by: Sequence[str
 
     Random draws are evenly spread, so the slices are known in advance and the rows need no checkpoint.
     """
-    slices = SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw = random_fraction(seed, *key)
+    slices = SLICES_PER_PARTITION * task_count(df.sparkSession)
+    draw, amounts = random_fraction(seed, *key), {"position": F.lit(1)}
     sliced = df.withColumns({"_place": draw, "_slice": F.floor(draw * slices)})
-    return _accumulate(sliced, ["_place", *key], {"position": F.lit(1)}, by)
+    return _accumulate(_with_offsets(sliced, amounts, by), ["_place", *key], amounts, by)
 
 
 def top_per_group(df: DataFrame, order: Sequence[ColumnOrName], k: int, by: Sequence[str] = ()) -> DataFrame:

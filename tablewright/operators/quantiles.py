@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import attach
-from tablewright.operators.ordering import running_totals
+from tablewright.operators.ordering import running_counts_near
 from tablewright.operators.reshape import melt
 from tablewright.session import max_group_rows
 
@@ -49,9 +49,14 @@ def aggregate(df: DataFrame, by: Sequence[str], measures: Mapping[str, Column |
     return groups.select(*by, *results)
 
 
+def large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups that have too many rows for one task."""
+    return df.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_group_rows(df.sparkSession))
+
+
 def _by_group_size(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted: Wanted) -> DataFrame:
-    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    large = sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)).limit(MAX_GROUPS_SET_APART + 1).toArrow()
+    sizes = large_groups(df, by)
+    large = sizes.limit(MAX_GROUPS_SET_APART + 1).toArrow()
     if not len(large):
         return _in_one_task_each(df, by, plain, wanted)
     if not by or len(large) > MAX_GROUPS_SET_APART:
@@ -70,12 +75,13 @@ def _by_rank(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted:
     values = melt(df, {f"_{name}": F.col(name) for name in wanted}, by, "_column", "_number")
     # Nulls stay as a value without copies, so that a group that has nothing else still gets its row.
     counts = values.groupBy(*by, "_column", "_number").agg(F.count("_number").alias("_copies"))
-    ranked = running_totals(counts, ["_number"], {"_seen": F.col("_copies")}, [*by, "_column"])
+    all_shares = sorted(set().union(*wanted.values()))
+    ranked = running_counts_near(counts, ["_number"], "_copies", all_shares, [*by, "_column"])
 
     def quantile(name: str, share: float) -> Column:
-        position = F.when(F.col("_column") == f"_{name}", (F.col("_seen_total") - 1) * share)
-        low = F.min(F.when(F.col("_seen") > F.floor(position), F.col("_number")))
-        high = F.min(F.when(F.col("_seen") > F.ceil(position), F.col("_number")))
+        position = F.when(F.col("_column") == f"_{name}", (F.col("seen_total") - 1) * share)
+        low = F.min(F.when(F.col("seen") > F.floor(position), F.col("_number")))
+        high = F.min(F.when(F.col("seen") > F.ceil(position), F.col("_number")))
         fraction = F.max(position - F.floor(position))
         return F.when(low == high, low).otherwise((1 - fraction) * low + fraction * high)
 

@@ -20,6 +20,7 @@ from tablewright.models.features import Encoder
 from tablewright.models.search import ROC_AUC, fit_best
 from tablewright.operators.columns import fill_by_kind, map_text
 from tablewright.operators.metrics import classifier_scores, compare_with_guessing
+from tablewright.operators.reshape import melt
 from tablewright.operators.sampling import balanced_weight, held_out, stratified_folds, stratified_split
 from tablewright.session import checkpoint
 from tablewright.sources.store import Store
@@ -134,6 +135,18 @@ def accidents_fault_model(
     return scored
 
 
+@job
+def accidents_factor_fault_rates(
+    spark: SparkSession, data_dir: str, first_day: str = "2012-01-01", last_day: str = "2012-05-31"
+) -> DataFrame:
+    """The share of motorists at fault at each level of what is known before a trip. Premiums go by tens."""
+    premium = F.col("insurance_premium")
+    factors = {name: F.col(name) for name in (*CATEGORICAL, "vehicle_age", "hour")}
+    factors["insurance_premium"] = F.when(premium >= 0, F.floor(premium / 10) * 10).otherwise(-1)
+    levels = melt(motorists(spark, data_dir, first_day, last_day), factors, ["at_fault"], "factor", "level", "string")
+    return levels.groupBy("factor", "level").agg(F.count("*").alias("parties"), F.avg("at_fault").alias("fault_rate"))
+
+
 @job
 def stratified_split_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Split the parties into test, validation and five training folds by class, and weight the classes."""
