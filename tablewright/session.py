@@ -16,6 +16,10 @@ CONCURRENT_JOBS = "spark.tablewright.concurrentJobs"
 
 # What the jobs rely on at scale. They are also given to sessions started elsewhere, unless set there.
 SCALE_SETTINGS = {
+    # Wall-clock times are read as UTC, so that every day has 24 hours.
+    "spark.sql.session.timeZone": "UTC",
+    # A Python task holds one batch and what it derives from it, however long the rows are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, so wide stages are better off without whole-stage code.
@@ -32,7 +36,6 @@ SETTINGS = {
     **SCALE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
@@ -51,11 +54,7 @@ def create_session(
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Read wall-clock times as UTC, so that every day has 24 hours, and fill in the scale settings.
-
-    All sources call this.
-    """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Fill in the scale settings that the session's owner has not set. All sources call this."""
     for name, value in SCALE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

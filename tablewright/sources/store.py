@@ -61,7 +61,8 @@ class Store:
         """Write ``df`` as Parquet and return the written table."""
         with self.publish(name) as folder:
             df.write.parquet(folder, partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+        written = self.spark.read.schema(df.schema).parquet(folder)
+        return written.select(*df.columns) if partition_by else written
 
     def read_table(self, name: str) -> DataFrame:
         """The current version of a table."""
