@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
+import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.chance import Seed
-from tablewright.models.features import FEATURES, LABEL, MAX_CATEGORIES, TREE_FEATURES, WEIGHT
+from tablewright.models.features import FEATURES, TREE_FEATURES, VALIDATION, WEIGHT, with_both_sides
+
+log = logging.getLogger(__name__)
 
 LEARNER_SEED = 1
-BALLAST = 1e5
+TREE_BINS = 64
+# Solvers stop on their tolerance, and boosting once a tree lowers the validation loss by less than this share.
+MIN_TREE_GAIN = 1e-4
+# This only guards against a fit that never settles. Reaching it is logged.
+MAX_ITERATIONS = 5000
 
 
 @dataclass(frozen=True)
@@ -31,13 +39,20 @@ class Candidate:
     inputs: str | None = None
 
     def fit(self, rows: DataFrame) -> Model:
-        """Learn ``label`` from the rows, by their ``weight`` if they have one."""
-        if self.settings.get("standardization") is False:
-            rows = _with_ballast(rows)
+        """Learn ``label`` from a training table, by its ``weight`` if it has one, until the fit stops improving."""
         estimator = self.learner()
         grows_trees = estimator.hasParam("maxBins")
         usual_inputs = TREE_FEATURES if grows_trees and TREE_FEATURES in rows.columns else FEATURES
-        common = {"featuresCol": self.inputs or usual_inputs, "seed": LEARNER_SEED, "maxBins": MAX_CATEGORIES + 1}
+        common = {
+            "featuresCol": self.inputs or usual_inputs,
+            "seed": LEARNER_SEED,
+            "maxBins": TREE_BINS,
+            "maxIter": MAX_ITERATIONS,
+            "validationIndicatorCol": VALIDATION,
+            "validationTol": MIN_TREE_GAIN,
+        }
+        if estimator.hasParam("validationTol"):
+            rows = with_both_sides(rows)
         if WEIGHT in rows.columns:
             common["weightCol"] = WEIGHT
         if estimator.hasParam("probabilityCol"):
@@ -46,25 +61,18 @@ class Candidate:
         applicable = {name: value for name, value in common.items() if estimator.hasParam(name)}
         for name, value in {**applicable, **self.settings}.items():
             estimator.set(estimator.getParam(name), value)
-        return estimator.fit(rows)
-
+        model = estimator.fit(rows)
+        if iterations(model) >= MAX_ITERATIONS:
+            log.warning("The %s model with %s has not settled", self.family, self.settings)
+        return model
 
-def _with_ballast(rows: DataFrame) -> DataFrame:
-    """Add a row of huge values and next to no weight, which gives all features about the same variance.
 
-    MLlib divides features by their deviations even when it is told to penalise them as they are. For rare
-    terms that makes the penalty so steep that the solver needs hundreds of passes instead of a dozen. The
-    row moves no coefficient by more than 0.00001.
-    """
-    count, size = rows.count(), rows.select(FEATURES).first()[0].size
-    value = BALLAST * count
-    ballast = rows.sparkSession.range(0, 1, 1, 1).select(
-        array_to_vector(F.array_repeat(F.col("id") + value, size)).alias(FEATURES),
-        F.lit(0.0).alias(LABEL),
-        F.lit(count / value**2).alias(WEIGHT),
-    )
-    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1.0)
-    return rows.select(FEATURES, LABEL, weight.alias(WEIGHT)).union(ballast)
+def iterations(model: Model) -> int:
+    """The trees that a model grew or the steps that its solver took; 0 for a direct solution."""
+    if model.hasParam("maxBins"):
+        return len(model.treeWeights) if model.hasParam("subsamplingRate") else 1
+    summary = model.summary
+    return (summary() if callable(summary) else summary).totalIterations
 
 
 @dataclass(frozen=True)
@@ -114,8 +122,12 @@ def with_score(model: Model, rows: DataFrame, name: str) -> DataFrame:
     return scored.select(*rows.columns, score.alias(name))
 
 
-def importances(model: Model, names: Sequence[str], top: int = 20) -> list[dict]:
-    """The features that matter most: by gain for trees, by the size of the coefficient for linear models."""
-    values = model.featureImportances if model.hasParam("maxBins") else model.coefficients
-    ranked = sorted(zip(names, values.toArray().tolist(), strict=True), key=lambda pair: -abs(pair[1]))
-    return [{"feature": name, "importance": value} for name, value in ranked[:top]]
+def importances(model: Model, names: Callable[[str, Sequence[int]], Sequence[str]], top: int = 20) -> list[dict]:
+    """The features that matter most: by gain for trees, by the size of the coefficient for linear models.
+
+    ``names`` says what some places of the model's input vector stand for.
+    """
+    values = (model.featureImportances if model.hasParam("maxBins") else model.coefficients).toArray()
+    places = np.argsort(-np.abs(values), kind="stable")[:top].tolist()
+    named = zip(names(model.getFeaturesCol(), places), values[places].tolist(), strict=True)
+    return [{"feature": name, "importance": value} for name, value in named]

@@ -7,29 +7,35 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.numbers import finite_or_null, or_else
-from tablewright.operators.ordering import top_per_group
+from tablewright.functions.numbers import finite_or_null, or_else, total
+from tablewright.functions.rules import first_match
+from tablewright.operators.joins import as_lookup
+from tablewright.operators.ordering import number_rows
 from tablewright.operators.reshape import melt
+from tablewright.operators.sampling import held_out
 from tablewright.operators.scaling import Scaler
 from tablewright.session import checkpoint
 
-# Linear models read one flag per category; trees read one code per column and group the categories freely.
+# Linear models read one flag per category. Trees read one number per column: the category's mean label.
 FEATURES = "features"
 TREE_FEATURES = "tree_features"
 LABEL = "label"
 WEIGHT = "weight"
+# Marks the rows by which a learner that improves step by step decides when to stop.
+VALIDATION = "is_validation"
+VALIDATION_SHARE = 0.2
 
-MAX_DEVIATIONS = 6.0
-MAX_CATEGORIES = 63
-MIN_CATEGORY_ROWS = 5
 MISSING = "missing"
-# A training task is only worth starting for this many rows. Once all cores are busy, it may grow this much.
+# A category's mean label starts from this many rows' worth of the overall mean.
+PRIOR_ROWS = 5
+# A training task is only worth starting for this many rows. Beyond ``FEW_TASKS``, tasks first grow this much.
 MIN_TASK_ROWS = 20_000
-MAX_TASK_GROWTH = 25
+FEW_TASKS, MAX_TASK_GROWTH = 64, 25
 
 
 def nominal(value: Column, name: str, values: int) -> Column:
@@ -46,72 +52,119 @@ def vector_columns(df: DataFrame) -> list[str]:
 class Encoder:
     """Standardises numbers and codes categories as they were in the training rows.
 
-    A missing number becomes the training mean, and a freak one is held at six deviations from it, so that no
-    model extrapolates wildly. Each column's most frequent categories get codes of their own; rare and unseen
-    ones share code 0, so every row can be scored and the model has a fixed size.
+    Every training category is kept, in a table that is applied by joins. A missing number becomes the training
+    mean. An unseen category has no flag and the overall mean label, so every row can be scored.
     """
 
     numeric: Sequence[str]
+    vectors: Sequence[str]
     scaler: Scaler
-    categories: Mapping[str, Sequence[str]]
+    categories: DataFrame | None
+    sizes: Mapping[str, int]
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Encoder:
-        """Take means, deviations and the frequent categories from the training rows."""
+    def fit(
+        cls,
+        train: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str] = (),
+        vectors: Sequence[str] = (FEATURES,),
+    ) -> Encoder:
+        """Prepare to build the named ``vectors``. Categories for trees need the rows' ``label`` and ``fold``."""
         numbers = train.select(*(finite_or_null(name).alias(name) for name in numeric))
-        categories = {name: [] for name in categorical}
-        if categorical:
-            cells = melt(train, {name: _category(name) for name in categorical}, kind="string")
-            counts = cells.groupBy("column_name", "value").count().where(F.col("count") >= MIN_CATEGORY_ROWS)
-            frequent = top_per_group(counts, [F.desc("count"), "value"], MAX_CATEGORIES, ["column_name"])
-            for line in sorted(frequent.collect(), key=lambda line: line.rank):
-                categories[line.column_name].append(line.value)
-        return cls(numeric, Scaler.fit(numbers, numeric, ["standard"]), categories)
+        scaler = Scaler.fit(numbers, numeric, ["standard"])
+        if not categorical:
+            return cls(numeric, vectors, scaler, None, {})
+        carried, effects = ([LABEL, "fold"], _label_effects(train)) if TREE_FEATURES in vectors else ([], F.lit(None))
+        cells = melt(train, {name: _category(name) for name in categorical}, carried, kind="string")
+        known = cells.groupBy("column_name", "value").agg(effects.alias("effects"))
+        if FEATURES not in vectors:
+            return cls(numeric, vectors, scaler, as_lookup(known), dict.fromkeys(categorical, 0))
+        known = as_lookup(number_rows(known, ["value"], ["column_name"]))
+        sizes = dict.fromkeys(categorical, 0) | dict(known.groupBy("column_name").count().collect())
+        return cls(numeric, vectors, scaler, known, sizes)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the vectors ``features`` and ``tree_features``."""
-        numbers = [f"_{name}_scaled" for name in self.numeric]
-        codes, flags = ([f"_{name}_{form}" for name in self.categories] for form in ("code", "flags"))
-        rows = df.select(
-            "*",
-            *(self._standardised(name).alias(f"_{name}_scaled") for name in self.numeric),
-            *(_code(name, known) for name, known in self.categories.items()),
-        )
-        if codes:
-            rows = OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False).fit(rows).transform(rows)
-        rows = VectorAssembler(inputCols=numbers + flags, outputCol=FEATURES).transform(rows)
-        rows = VectorAssembler(inputCols=numbers + codes, outputCol=TREE_FEATURES).transform(rows)
-        return rows.drop(*numbers, *codes, *flags)
+        """Add the vectors. A row with a ``fold`` gets the mean labels of the other folds, and so never its own."""
+        rows = df
+        for name in self.sizes:
+            own = self.categories.where(F.col("column_name") == name).select(F.struct("*").alias(f"_{name}"))
+            rows = rows.join(own, _category(name) == F.col(f"_{name}.value"), "left")
+        numbers = [self._standardised(name) for name in self.numeric]
+        if TREE_FEATURES in self.vectors:
+            fold = or_else("fold", 0) if "fold" in df.columns else 0
+            effects = [or_else(F.get(f"_{name}.effects", fold), F.col(f"_{name}.effects")[0]) for name in self.sizes]
+            values = F.array(*numbers, *(or_else(effect, 0.0) for effect in effects))
+            rows = rows.withColumn(TREE_FEATURES, array_to_vector(values))
+        if FEATURES in self.vectors:
+            rows = self._with_flags(rows, numbers)
+        return rows.select(*df.columns, *self.vectors)
 
     def _standardised(self, name: str) -> Column:
         # Single precision hides the last bits of sums, which vary with row order and would tip a tree's ties.
-        deviations = or_else(finite_or_null(self.scaler.scaled(name, "standard").cast("float")), 0.0)
-        return F.greatest(F.least(deviations, F.lit(MAX_DEVIATIONS)), F.lit(-MAX_DEVIATIONS))
-
-    def names(self, vector: str) -> list[str]:
-        """What each entry of one of the two vectors stands for."""
-        flags = [f"{name}={value}" for name, known in self.categories.items() for value in ("(rare)", *known)]
-        return [*self.numeric, *(self.categories if vector == TREE_FEATURES else flags)]
+        return or_else(finite_or_null(self.scaler.scaled(name, "standard").cast("float")), 0.0)
+
+    def _with_flags(self, rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
+        scaled = [f"_{name}_scaled" for name in self.numeric]
+        codes, flags = ([f"_{name}_{form}" for name in self.sizes] for form in ("code", "flags"))
+        # Unseen categories get the last code, which has no flag.
+        places = (
+            nominal(or_else(F.col(f"_{name}.position") - 1, size), f"_{name}_code", size + 1)
+            for name, size in self.sizes.items()
+        )
+        rows = rows.withColumns(dict(zip(scaled, numbers, strict=True))).select("*", *places)
+        if codes:
+            rows = OneHotEncoder(inputCols=codes, outputCols=flags).fit(rows).transform(rows)
+        return VectorAssembler(inputCols=scaled + flags, outputCol=FEATURES).transform(rows)
+
+    @property
+    def width(self) -> int:
+        """The number of entries of ``features``."""
+        return len(self.numeric) + sum(self.sizes.values())
+
+    def names(self, vector: str, places: Sequence[int]) -> list[str]:
+        """What some entries of one of the vectors stand for."""
+        names = dict(enumerate([*self.numeric, *self.sizes]))
+        if vector == FEATURES and self.sizes:
+            before, starts = len(self.numeric) - 1, []
+            for name, size in self.sizes.items():
+                starts.append((F.col("column_name") == name, before))
+                before += size
+            place = first_match(starts) + F.col("position")
+            flags = self.categories.where(place.isin(*places)).select(place, F.concat_ws("=", "column_name", "value"))
+            names |= dict(flags.collect())
+        return [names[place] for place in places]
 
 
 def _category(name: str) -> Column:
     return or_else(F.col(name).cast("string"), MISSING)
 
 
-def _code(name: str, known: Sequence[str]) -> Column:
-    place = F.array_position(F.lit(list(known)).cast("array<string>"), _category(name))
-    return nominal(place, f"_{name}_code", len(known) + 1)
+def _label_effects(train: DataFrame) -> Column:
+    """Aggregate: how far the mean label lies above the overall one, over all rows and then without each fold."""
+    mean, folds = train.agg(F.avg(LABEL), or_else(F.max("fold"), 0)).first()
+    excesses = (F.when(F.col("fold") != fold, F.col(LABEL) - mean) for fold in range(folds + 1))
+    return F.array(*((total(excess) / (F.count(excess) + PRIOR_ROWS)).cast("float") for excess in excesses))
 
 
 def training_table(df: DataFrame, key: Sequence[str], min_task_rows: int = MIN_TASK_ROWS) -> DataFrame:
-    """Store the rows in even partitions, in an order that depends only on the unique key.
+    """Store the rows in partitions and an order that depend only on their number and their unique key.
 
-    Learners that draw rows at random then give the same model on a rerun and after a lost executor, and
-    the hundreds of passes of a search do not each carry the plan that made the rows.
+    Learners that draw rows at random then give the same model on any cluster and after a lost executor, and
+    the hundreds of passes of a search do not each carry the plan that made the rows. Unless the rows have
+    their own ``is_validation``, a random fifth is marked so.
     """
     rows = df.count()
     if not rows:
         raise ValueError("There are no rows to learn from")
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(rows / min_task_rows), max(math.ceil(rows / (min_task_rows * MAX_TASK_GROWTH)), cores))
+    if VALIDATION not in df.columns:
+        df = df.withColumn(VALIDATION, held_out(key, VALIDATION_SHARE, "stopping"))
+    tasks = min(math.ceil(rows / min_task_rows), max(math.ceil(rows / (min_task_rows * MAX_TASK_GROWTH)), FEW_TASKS))
     return checkpoint(df.repartition(tasks, *key).sortWithinPartitions(F.xxhash64(*key), *key))
+
+
+def with_both_sides(table: DataFrame) -> DataFrame:
+    """A handful of rows may all lie on one side of the validation split. Then they have to serve on both."""
+    if table.select(VALIDATION).distinct().count() == 2:
+        return table
+    return table.withColumn(VALIDATION, F.explode(F.lit([False, True])))

@@ -18,19 +18,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.models.features import training_table
-from tablewright.models.network import Adam, Network
+from tablewright.models.features import VALIDATION, VALIDATION_SHARE, training_table, with_both_sides
+from tablewright.models.network import Adam, Design, Network
 from tablewright.operators.sampling import held_out
+from tablewright.sources import filesystem
 from tablewright.sources.tables import literal_table
 
 INPUTS = "inputs"
-VALIDATION_SHARE = 0.2
-MIN_TASK_ROWS = 3000
-# A task with few rows goes over them repeatedly, until it has seen this many in the epoch.
-MIN_EPOCH_ROWS = 12_000
-LEARNING_DECAY = 0.7
-# An epoch must lower the validation loss by this share to count as progress.
+MIN_TASK_ROWS = 5000
+# An epoch must lower the validation loss by this share to count as progress. Otherwise the learning rate falls.
 MIN_PROGRESS = 0.005
+LEARNING_DECAY = 0.6
+PATIENCE = 5
+# This only guards against training that never settles.
+MAX_EPOCHS = 500
 SCORING_ROWS = 256
 
 
@@ -44,6 +45,28 @@ class Trained:
     unit: float
     epochs: int = 0
     validation_loss: float = math.inf
+    # For each epoch from 0, the validation loss and the mean absolute error or, for classes, the accuracy.
+    history: tuple[tuple[float, float], ...] = ()
+
+    def epoch_report(self) -> list[dict]:
+        """One line per epoch, in the units of the target."""
+        name = "accuracy" if self.network.classes else "mae"
+        lines = enumerate(self.history)
+        return [{"epoch": n, "loss": loss * self.unit**2, name: measure * self.unit} for n, (loss, measure) in lines]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the design and the weights in a folder."""
+        card = {**asdict(self.network), "centre": self.centre, "unit": self.unit}
+        filesystem.write_text(spark, f"{folder}/network.json", json.dumps(card))
+        filesystem.write_bytes(spark, f"{folder}/weights.bin", self.weights.astype("<f4").tobytes())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Trained:
+        """Read a network that :meth:`save` stored."""
+        card = json.loads(filesystem.read_text(spark, f"{folder}/network.json"))
+        weights = np.frombuffer(filesystem.read_bytes(spark, f"{folder}/weights.bin"), "<f4")
+        network = Network(Design(**card["design"]), tuple(card["shape"]), card["classes"])
+        return cls(network, weights, card["centre"], card["unit"])
 
     def predict(self) -> Column:
         """The number, or the list of every class's chance, that the network reads from ``inputs``."""
@@ -77,71 +100,77 @@ def train_networks(
     target: str,
     networks: Sequence[Network],
     seed: int,
-    max_epochs: int = 20,
-    patience: int = 2,
+    max_epochs: int = MAX_EPOCHS,
+    patience: int = PATIENCE,
 ) -> list[Trained]:
     """Train each network on the lists in ``inputs``, until its validation loss rests for ``patience`` epochs.
 
-    A fifth of the rows is set aside for validation, by the first key column, so that variants of one example
-    stay together.
+    An epoch is one pass over the rows. A fifth of them is set aside for validation, by the first key column,
+    so that variants of one example stay together.
     """
-    count, mean, deviation = train.agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
+    mean, deviation = train.agg(F.avg(target), F.stddev_pop(target)).first()
     centre, unit = (0.0, 1.0) if networks[0].classes else (mean, deviation or 1.0)
     examples = train.select(
         *key,
         F.col(INPUTS).cast("array<float>"),
         ((F.col(target) - centre) / unit).cast("float").alias("target"),
-        held_out(key[:1], VALIDATION_SHARE, f"{seed} validation").alias("is_validation"),
+        held_out(key[:1], VALIDATION_SHARE, f"{seed} validation").alias(VALIDATION),
     )
-    table = training_table(examples, key, MIN_TASK_ROWS).drop(*key)
-    repeats = math.ceil(MIN_EPOCH_ROWS * table.rdd.getNumPartitions() / count)
+    table = with_both_sides(training_table(examples, key, MIN_TASK_ROWS)).drop(*key)
 
     best = [Trained(network, network.initial_weights(seed), centre, unit) for network in networks]
-    running = {place: trained.weights for place, trained in enumerate(best)}
+    running = {place: (trained.weights, 1.0) for place, trained in enumerate(best)}
     for epoch in range(max_epochs + 1):
-        for place, (loss, improved) in _run_epoch(table, networks, running, epoch, repeats, seed).items():
-            if loss is None:
-                best[place] = replace(best[place], weights=improved, epochs=epoch + 1)
-            elif loss < best[place].validation_loss * (1 - MIN_PROGRESS):
-                best[place] = replace(best[place], weights=running[place], epochs=epoch, validation_loss=loss)
-            running[place] = improved
-        running = {place: weights for place, weights in running.items() if epoch - best[place].epochs < patience}
+        for place, (figures, improved) in _run_epoch(table, networks, running, [seed, epoch]).items():
+            trained, (weights, pace) = best[place], running.pop(place)
+            if figures[0] < trained.validation_loss * (1 - MIN_PROGRESS):
+                trained = replace(trained, weights=weights, epochs=epoch, validation_loss=figures[0])
+            else:
+                pace *= LEARNING_DECAY
+            best[place] = replace(trained, history=(*trained.history, figures))
+            if epoch - trained.epochs < patience:
+                running[place] = improved, pace
         if not running:
             break
     return best
 
 
+def _measure(network: Network, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The number of rows, their summed loss, and their summed absolute error or number of right classes."""
+    losses = network.losses(weights, x, y)
+    measures = network.outputs(weights, x).argmax(axis=1) == y if network.classes else np.sqrt(losses)
+    return np.array([len(y), losses.sum(), measures.sum()])
+
+
 def _run_epoch(
-    table: DataFrame, networks: Sequence[Network], starts: Mapping[int, np.ndarray], epoch: int, repeats: int, seed: int
-) -> dict[int, tuple[float | None, np.ndarray]]:
-    """For each network: the validation loss of its starting weights, if any, and its weights after the epoch."""
+    table: DataFrame, networks: Sequence[Network], starts: Mapping[int, tuple[np.ndarray, float]], seed: Sequence[int]
+) -> dict[int, tuple[tuple[float, float], np.ndarray]]:
+    """For each network's starting weights and pace: their validation figures, and the weights after the epoch."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        generators = {n: np.random.default_rng([seed, epoch, TaskContext.get().partitionId()]) for n in starts}
-        solvers = {n: Adam(networks[n], start, LEARNING_DECAY**epoch) for n, start in starts.items()}
-        losses, validated, learned = dict.fromkeys(starts, 0.0), 0, 0
+        generators = {n: np.random.default_rng([*seed, TaskContext.get().partitionId()]) for n in starts}
+        solvers = {n: Adam(networks[n], *start) for n, start in starts.items()}
+        figures, learned = {n: np.zeros(3) for n in starts}, 0
         for batch in batches:
             x, y = _matrix(batch[INPUTS]), batch["target"].to_numpy()
-            is_held = batch["is_validation"].to_numpy(zero_copy_only=False)
+            is_held = batch[VALIDATION].to_numpy(zero_copy_only=False)
             held, taught = np.flatnonzero(is_held), np.flatnonzero(~is_held)
-            validated, learned = validated + len(held), learned + len(taught)
+            learned += len(taught)
             for n, solver in solvers.items():
-                losses[n] += sum(networks[n].losses(starts[n], x[rows], y[rows]).sum() for rows in _parts(held))
-                order = np.concatenate([generators[n].permutation(taught) for _ in range(repeats)])
-                for rows in _parts(order, networks[n].design.batch_size):
+                figures[n] += sum(_measure(networks[n], starts[n][0], x[rows], y[rows]) for rows in _parts(held))
+                for rows in _parts(generators[n].permutation(taught), networks[n].design.batch_size):
                     solver.step(x[rows], y[rows], generators[n])
         for n, solver in solvers.items():
-            sums = np.r_[losses[n], validated, learned, solver.weights.astype(float) * learned]
+            sums = np.r_[figures[n], learned, solver.weights.astype(float) * learned]
             yield pa.record_batch({"network": np.full(len(sums), n), "entry": np.arange(len(sums)), "value": sums})
 
     parts = table.mapInArrow(work, "network bigint, entry bigint, value double")
     totals = parts.groupBy("network", "entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
     results = {}
-    for number, start in starts.items():
+    for number in starts:
         sums = totals["value"].to_numpy()[totals["network"].to_numpy() == number]
-        (loss, validated, learned), weighted = sums[:3], sums[3:]
-        averaged = (weighted / learned).astype("float32") if learned else start
-        results[number] = (float(loss / validated) if validated else None, averaged)
+        (validated, loss, measure, learned), weighted = sums[:4].tolist(), sums[4:]
+        results[number] = (loss / validated, measure / validated), (weighted / learned).astype("float32")
     return results
 
 

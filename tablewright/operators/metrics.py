@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import clip, or_else, ratio_or_zero, total, varies
 from tablewright.functions.rules import first_match
-from tablewright.operators.joins import attach
+from tablewright.operators.joins import attach, union_all
 from tablewright.operators.ordering import report_rank, running_totals, top_per_group
+from tablewright.sources.tables import literal_table
 
 COUNTS = ("tp", "fp", "fn", "tn")
 THRESHOLD_PERCENTS = range(10, 90)
@@ -161,6 +162,9 @@ def sweep_thresholds(
     # Comparing with the threshold itself settles the scores that ``floor(score * 100)`` would misplace.
     percent = (nearest - (F.col(score) < nearest / 100).cast("int")).alias("_percent")
     bands = df.groupBy(*by, percent, (F.col(label) == 1).alias("_actual")).count()
+    if not by:
+        # An empty band gives a table without rows its thresholds too.
+        bands = union_all([bands, literal_table(df.sparkSession, [(0,)], "count bigint")])
     bands = bands.withColumn("threshold_percent", F.explode(F.lit(list(THRESHOLD_PERCENTS))))
     actual, called = F.col("_actual"), F.col("_percent") >= F.col("threshold_percent")
     cells = (actual & called, ~actual & called, actual & ~called, ~actual & ~called)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -16,7 +18,7 @@ from tablewright.functions.times import cyclic, hour_of_day
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import all_settings, family, importances
 from tablewright.models.classification import balanced_table, with_decision
-from tablewright.models.features import Encoder
+from tablewright.models.features import FEATURES, TREE_FEATURES, Encoder
 from tablewright.models.search import ROC_AUC, fit_best
 from tablewright.operators.columns import fill_by_kind, map_text
 from tablewright.operators.metrics import classifier_scores, compare_with_guessing
@@ -70,10 +72,10 @@ CATEGORICAL = (
 TEST_SHARE = 0.2
 FOLDS = 3
 CANDIDATES = (
-    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.05), elasticNetParam=[0.5], maxIter=[12])),
+    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.05), elasticNetParam=[0.5])),
     *family("tree", DecisionTreeClassifier, all_settings(maxDepth=(3, 5), minInstancesPerNode=[20])),
-    *family("forest", RandomForestClassifier, all_settings(maxDepth=(4, 6), numTrees=[30])),
-    *family("boosted", GBTClassifier, all_settings(maxDepth=(1, 2), maxIter=[10], stepSize=[0.3])),
+    *family("forest", RandomForestClassifier, all_settings(maxDepth=(4, 6), numTrees=[100])),
+    *family("boosted", GBTClassifier, all_settings(maxDepth=(1, 2), stepSize=[0.2])),
 )
 
 
@@ -120,9 +122,9 @@ def accidents_fault_model(
     rows = motorists(spark, data_dir, first_day, last_day).select(*KEY, "at_fault", *NUMERIC, *CATEGORICAL)
     rows = checkpoint(rows.withColumn("is_test", held_out(KEY, TEST_SHARE, seed)))
     train = rows.where("NOT is_test")
-    encoder = Encoder.fit(train, NUMERIC, CATEGORICAL)
-    examples = encoder.transform(stratified_folds(train, KEY, "at_fault", FOLDS, seed))
-    model, trials = fit_best(balanced_table(examples, KEY, "at_fault"), CANDIDATES, FOLDS, ROC_AUC)
+    table = balanced_table(stratified_folds(train, KEY, "at_fault", FOLDS, seed), KEY, "at_fault")
+    encode = partial(Encoder.fit, numeric=NUMERIC, categorical=CATEGORICAL, vectors=[FEATURES, TREE_FEATURES])
+    model, encoder, trials = fit_best(table, CANDIDATES, FOLDS, ROC_AUC, prepare=encode)
 
     scored = with_decision(model, encoder.transform(rows))
     scored = store.write_table("fault_risk", scored.select(*KEY, "at_fault", "is_test", "probability", "prediction"))
@@ -131,7 +133,7 @@ def accidents_fault_model(
     store.report("fault_risk_trials", trials)
     store.report("fault_risk_quality", quality)
     store.report("fault_risk_baselines", compare_with_guessing(tested, "at_fault", "prediction"))
-    store.report("fault_risk_features", importances(model, encoder.names(model.getFeaturesCol())))
+    store.report("fault_risk_features", importances(model, encoder.names))
     return scored
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from tablewright.jobs import DEFAULT_SEED
 from tablewright.models.candidates import Candidate
 from tablewright.models.features import FEATURES, LABEL, nominal, training_table
-from tablewright.models.search import F1, assess, best_trial, out_of_fold
+from tablewright.models.search import F1, best_trial, out_of_fold
 from tablewright.operators.metrics import decide
 from tablewright.operators.sampling import stratified_folds
 from tablewright.plans.embeddings.neighbours import DIMENSIONS
@@ -32,11 +34,11 @@ HIDDEN_LAYERS = (16, 8)
 def _candidates(dimensions: int) -> list[Candidate]:
     layers = [dimensions, *HIDDEN_LAYERS, 2]
     return [
-        Candidate("logistic", LogisticRegression, {"regParam": 0.001, "maxIter": 25}),
+        Candidate("logistic", LogisticRegression, {"regParam": 0.001}),
         Candidate("ridge", LinearRegression, {"regParam": 0.01}),
-        Candidate("linear_svc", LinearSVC, {"regParam": 0.01, "maxIter": 15}),
-        Candidate("boosted", GBTClassifier, {"maxIter": 10, "maxDepth": 2, "stepSize": 0.3, "maxBins": 32}),
-        Candidate("perceptron", MultilayerPerceptronClassifier, {"layers": layers, "maxIter": 25}),
+        Candidate("linear_svc", LinearSVC, {"regParam": 0.01, "tol": 1e-4}),
+        Candidate("boosted", GBTClassifier, {"maxDepth": 3, "stepSize": 0.3}),
+        Candidate("perceptron", MultilayerPerceptronClassifier, {"layers": layers}),
     ]
 
 
@@ -45,14 +47,12 @@ def compare_classifiers(
 ) -> DataFrame:
     """Each model's out-of-fold ``prediction`` of the ``target`` of every embedding.
 
-    The prepared rows are stored and reused by later runs. The model with the best mean F1 is refitted on
-    all rows and saved with its scaler.
+    The prepared rows are stored, and reused by later runs on the same input. The model with the best mean F1
+    is refitted on all rows and saved with its scaler.
     """
-
-    def prepare() -> DataFrame:
-        return stratified_folds(embeddings.select(*KEY, "target", "embedding"), KEY, "target", FOLDS, seed)
-
-    examples = store.reuse_or_build("embedding_features", prepare).select(
+    source = embeddings.select(*KEY, "target", "embedding", F.lit(seed).alias("seed"))
+    prepare = partial(stratified_folds, key=KEY, label="target", folds=FOLDS, seed=seed)
+    examples = store.reuse_or_build("embedding_features", source, prepare).select(
         *KEY,
         "target",
         "fold",
@@ -62,8 +62,8 @@ def compare_classifiers(
     scaler = StandardScaler(inputCol="embedding", outputCol=FEATURES, withMean=True)
     candidates = _candidates(dimensions)
     table = training_table(examples, KEY)
-    scores = store.write_table("embedding_scores", out_of_fold(table, candidates, FOLDS, prepare=scaler))
-    trials = assess(scores, candidates, F1)
+    folded = out_of_fold(table, candidates, FOLDS, prepare=lambda train: scaler.copy().fit(train))
+    scores, trials = store.write_table("embedding_scores", folded.scores), folded.trials(F1)
     scaling = scaler.fit(table)
     model = best_trial(trials).candidate.fit(scaling.transform(table))
     store.report("embedding_classifiers", [trial.record() for trial in trials])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassifier
@@ -15,7 +16,7 @@ from tablewright.models.candidates import Candidate, Interval, importances, rand
 from tablewright.models.classification import balanced_table
 from tablewright.models.features import FEATURES, LABEL
 from tablewright.models.registry import Registry, rounded
-from tablewright.models.search import F2, assess, best_trial, out_of_fold
+from tablewright.models.search import F2, best_trial, out_of_fold
 from tablewright.operators.correlation import class_f_scores, features_by_score
 from tablewright.operators.metrics import COUNTS, class_scores, classifier_scores, sweep_thresholds
 from tablewright.operators.reshape import melt
@@ -31,55 +32,71 @@ KEY = ["row_no"]
 PROCESSED = {"row_no": "bigint", **dict.fromkeys(INPUTS, "double"), RISK: "int"}
 TEST_SHARE = 0.25
 FOLDS = 5
+TRIALS = 10
 MIN_FEATURES = 7
 # What the clinic asks of a threshold: hardly a missed case, and few false alarms.
 MAX_MISSED, MIN_PRECISION = 1, 0.9
-FIRST_MODEL = Candidate("boosted", GBTClassifier, {"maxDepth": 2, "maxIter": 12, "stepSize": 0.4})
+FIRST_MODEL = Candidate("boosted", GBTClassifier, {"maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20})
 SEARCH_SPACE = {
     "features": range(MIN_FEATURES, len(INPUTS) + 1),
-    "maxDepth": (1, 2),
-    "maxIter": range(15, 26, 5),
-    "stepSize": Interval(0.2, 0.5, log=True),
-    "minInstancesPerNode": range(1, 11),
+    "maxDepth": range(2, 5),
+    "stepSize": Interval(0.05, 0.3, log=True),
+    "minInstancesPerNode": range(5, 51, 5),
 }
 
 
-def _with_vectors(rows: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
-    return rows.withColumns({name: array_to_vector(F.array(*features)) for name, features in selections.items()})
+@dataclass(frozen=True)
+class BestFeatures:
+    """The inputs ranked on some training rows, and how many of the best the models ask for."""
+
+    ranked: Sequence[str]
+    counts: Sequence[int]
+
+    @classmethod
+    def fit(cls, train: DataFrame, counts: Sequence[int]) -> BestFeatures:
+        """Rank the inputs by how well each alone parts the classes."""
+        return cls(features_by_score(class_f_scores(train, INPUTS, RISK)), counts)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add a vector ``best_<count>`` for each count."""
+        return df.withColumns({f"best_{n}": array_to_vector(F.array(*self.ranked[:n])) for n in self.counts})
 
 
 def search_bundle(train: DataFrame, preprocessing: Preprocessing, trials: int, seed: int) -> tuple[Bundle, Mapping]:
     """Search the number of best features and the settings of boosted trees for the highest F2.
 
-    The threshold is the mean of those that the folds choose. The second result describes the best trial.
+    Each fold ranks the features on its own training rows. The threshold is the mean of those that the folds
+    choose. The second result describes the best trial.
     """
-    ranked = features_by_score(class_f_scores(train, INPUTS, RISK))
-    selections, candidates = {}, []
-    for trial, settings in enumerate(random_settings(SEARCH_SPACE, trials, seed), start=1):
-        count = settings.pop("features")
-        selections[f"best_{count}"] = ranked[:count]
-        candidates.append(Candidate("boosted", GBTClassifier, settings, trial, inputs=f"best_{count}"))
-
-    table = balanced_table(_with_vectors(stratified_folds(train, KEY, RISK, FOLDS, seed), selections), KEY, RISK)
-    scores = out_of_fold(table, candidates, FOLDS)
-    best = best_trial(assess(scores, candidates, F2))
-    best_scores = scores.where(F.col("candidate") == candidates.index(best.candidate))
+    drawn = random_settings(SEARCH_SPACE, trials, seed)
+    counts = [settings.pop("features") for settings in drawn]
+    candidates = [
+        Candidate("boosted", GBTClassifier, settings, trial, inputs=f"best_{count}")
+        for trial, (settings, count) in enumerate(zip(drawn, counts, strict=True), start=1)
+    ]
+
+    table = balanced_table(stratified_folds(train, KEY, RISK, FOLDS, seed), KEY, RISK)
+    folded = out_of_fold(table, candidates, FOLDS, prepare=partial(BestFeatures.fit, counts=counts))
+    best = best_trial(folded.trials(F2))
+    place = candidates.index(best.candidate)
+    best_scores = folded.scores.where(F.col("candidate") == place)
     sweep = sweep_thresholds(best_scores, LABEL, "score", MAX_MISSED, MIN_PRECISION, by=["fold"])
     threshold = sweep.where("chosen").agg(F.avg("threshold_percent") / 100).first()[0]
-    model = best.candidate.fit(table)
-    return Bundle(preprocessing, selections[best.candidate.inputs], model, threshold), best.record()
+    selection = BestFeatures.fit(table, [counts[place]])
+    model = best.candidate.fit(selection.transform(table))
+    return Bundle(preprocessing, selection.ranked[: counts[place]], model, threshold), best.record()
 
 
 @job
 def train_on_processed_patients(
-    spark: SparkSession, out_dir: str, trials: int = 3, seed: int = DEFAULT_SEED
+    spark: SparkSession, out_dir: str, trials: int = TRIALS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train on the CSV files that the preprocessing left in ``out_dir``, and score them.
 
     The new bundle replaces the saved one only if its F2 on the test patients is over 0.001 higher.
     """
     store = Store(spark, out_dir)
-    rows = read_csv(spark, store.path("heart_training_rows"), PROCESSED, decimal_comma=True, multiline=False)
+    rows = read_csv(spark, store.path("heart_training_rows"), PROCESSED, decimal_comma=True)
     rows = checkpoint(rows.withColumn("is_test", held_out(KEY, TEST_SHARE, seed)))
     preprocessing = Preprocessing.load(spark, store.path("heart_preprocessing"))
     bundle, best = search_bundle(rows.where("NOT is_test"), preprocessing, trials, seed)
@@ -94,7 +111,7 @@ def train_on_processed_patients(
 
 @job
 def heart_train_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 3, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = TRIALS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Preprocess the labelled patients, train the heart-risk model on them and save it if it is the best."""
     root = Store(spark, out_dir).root
@@ -111,11 +128,11 @@ def train_without_search(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     labelled = read_as_stored(spark, data_dir, "patients").where(F.isnotnull(RISK))
     preprocessing = Preprocessing.fit(labelled)
     processed = preprocessing.transform(labelled, keep=[*KEY, RISK])
-    table = balanced_table(_with_vectors(processed, {FEATURES: INPUTS}), KEY, RISK)
+    table = balanced_table(processed.select(*KEY, RISK, array_to_vector(F.array(*INPUTS)).alias(FEATURES)), KEY, RISK)
     bundle = Bundle(preprocessing, INPUTS, FIRST_MODEL.fit(table), threshold=0.5)
     Registry(Store(spark, out_dir), BUNDLE, "f2").challenge({**bundle.card(), "f2": 0.0}, partial(bundle.save, spark))
-    weights = [line.values() for line in importances(bundle.model, INPUTS)]
-    return literal_table(spark, weights, "feature string, importance double")
+    weights = importances(bundle.model, lambda _, places: [INPUTS[place] for place in places])
+    return literal_table(spark, [line.values() for line in weights], "feature string, importance double")
 
 
 def promote_in_turn(predictions: DataFrame, models: Sequence[str], registry: Registry) -> DataFrame:

@@ -44,13 +44,13 @@ class History:
     later_purchases: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> History:
-        """Split the tables 90 days before the last purchase."""
-        purchases = read_table(spark, data_dir, "purchases")
-        cutoff = F.date_sub(latest_day(purchases, "purchase_date"), HORIZON_DAYS)
+    def read(cls, spark: SparkSession, data_dir: str, horizons: int = 1) -> History:
+        """Split the tables some ``horizons`` of 90 days before the last purchase, and look one of them ahead."""
+        purchases, day = read_table(spark, data_dir, "purchases"), F.col("purchase_date")
+        cutoff = F.date_sub(latest_day(purchases, "purchase_date"), horizons * HORIZON_DAYS)
         messages = read_table(spark, data_dir, "messages").where(F.col("event_date") <= cutoff)
-        known = F.col("purchase_date") <= cutoff
-        return cls(cutoff, purchases.where(known), messages, purchases.where(~known))
+        later = purchases.where((day > cutoff) & (day <= F.date_add(cutoff, HORIZON_DAYS)))
+        return cls(cutoff, purchases.where(day <= cutoff), messages, later)
 
     def clients(self, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
         """Everyone who bought by the cutoff, with ``target`` 1 if they bought again, for ``later_cost``.

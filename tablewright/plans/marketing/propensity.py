@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
 from tablewright.jobs import DEFAULT_SEED, job
-from tablewright.models.candidates import Candidate, all_settings, family, importances
+from tablewright.models.candidates import Candidate, all_settings, family, importances, with_score
 from tablewright.models.classification import balanced_table, with_decision
-from tablewright.models.features import LABEL, Encoder, nominal, training_table
+from tablewright.models.explain import permutation_importance
+from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, Encoder, nominal, training_table
 from tablewright.models.search import ROC_AUC, fit_best, out_of_fold
 from tablewright.operators.columns import columns_of_kind
 from tablewright.operators.correlation import class_f_scores, features_by_score
-from tablewright.operators.joins import join_all
-from tablewright.operators.metrics import classifier_scores, ranking_scores
+from tablewright.operators.joins import join_all, union_all
+from tablewright.operators.metrics import classifier_scores, decide, precision_at, ranking_scores
+from tablewright.operators.ordering import report_rank
 from tablewright.operators.quantiles import Quantile, aggregate
-from tablewright.operators.sampling import random_fold, stratified_split
+from tablewright.operators.sampling import class_sizes, random_fold, stratified_split
 from tablewright.plans.marketing.mart import HORIZON_DAYS, History
 from tablewright.plans.marketing.purchases import favourite_categories, order_sizes
-from tablewright.session import checkpoint
+from tablewright.session import checkpoint, concurrently
 from tablewright.sources.store import Store
+from tablewright.sources.tables import literal_table
 
 KEY = ["client_id"]
 OUTCOMES = ("target", "later_cost")
@@ -29,11 +34,13 @@ CATEGORIES = ("pop_event", "fav_category_top", "fav_category_last")
 BEST_FEATURES = 20
 FOLDS = 3
 CANDIDATES = (
-    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.1), elasticNetParam=[0.5], maxIter=[12])),
-    *family("forest", RandomForestClassifier, all_settings(maxDepth=(3, 6), numTrees=[30])),
-    *family("boosted", GBTClassifier, all_settings(maxDepth=(1, 2), maxIter=[10], stepSize=[0.3])),
+    *family("linear", LogisticRegression, all_settings(regParam=(0.01, 0.1), elasticNetParam=[0.5])),
+    *family("forest", RandomForestClassifier, all_settings(maxDepth=(3, 6), numTrees=[100])),
+    *family("boosted", GBTClassifier, all_settings(maxDepth=(1, 2), stepSize=[0.2])),
 )
-DECLINE_MODEL = Candidate("linear", LogisticRegression, {"regParam": 0.01, "maxIter": 25})
+LINEAR_MODEL = Candidate("linear", LogisticRegression, {"regParam": 0.01})
+PURCHASE_FEATURES = ("days_from_last_purchase", "purchases_all", "items_all", "cost_all")
+EVENT_FEATURES = {"sends": "send", "opens": "open", "clicks": "click"}
 # A fall in revenue of no more than this is rounding error.
 MIN_DECLINE = 0.001
 
@@ -56,21 +63,100 @@ def purchase_propensity_model(
     clients = checkpoint(clients.withColumns(numbers).select(*KEY, "target", *CATEGORIES, *numbers))
     clients = checkpoint(stratified_split(clients, KEY, "target", seed, test=0.05, validation=0.15, folds=FOLDS))
 
-    train = clients.where("split = 'train'")
-    selected = features_by_score(class_f_scores(train, list(numbers), "target"))[:BEST_FEATURES]
-    encoder = Encoder.fit(train, selected, CATEGORIES)
-    encoded = encoder.transform(clients).drop(*CATEGORIES, *numbers)
-    table = balanced_table(encoded.where("split = 'train'"), KEY, "target")
-    model, trials = fit_best(table, CANDIDATES, FOLDS, ROC_AUC)
+    def select_and_encode(train: DataFrame) -> Encoder:
+        selected = features_by_score(class_f_scores(train, list(numbers), "target"))[:BEST_FEATURES]
+        return Encoder.fit(train, selected, CATEGORIES, [FEATURES, TREE_FEATURES])
+
+    table = balanced_table(clients.where("split = 'train'"), KEY, "target")
+    model, encoder, trials = fit_best(table, CANDIDATES, FOLDS, ROC_AUC, prepare=select_and_encode)
 
-    scored = with_decision(model, encoded)
+    scored = with_decision(model, encoder.transform(clients.drop("fold")))
     scored = store.write_table("propensity", scored.select(*KEY, "target", "split", "probability", "prediction"))
     store.report("propensity_trials", trials)
     store.report("propensity_quality", classifier_scores(scored, "target", by=["split"]))
-    store.report("propensity_features", importances(model, encoder.names(model.getFeaturesCol())))
+    store.report("propensity_features", importances(model, encoder.names))
+    return scored
+
+
+def _snapshot(history: History) -> DataFrame:
+    """The clients as they were known on the ``cutoff`` day, with their ``target`` and features."""
+    clients = history.clients()
+    numbers = _logarithms(clients)
+    return checkpoint(clients.withColumns(numbers).select(*KEY, history.cutoff.alias("cutoff"), "target", *numbers))
+
+
+def _scored_from_the_past(past: DataFrame, present: DataFrame) -> DataFrame:
+    if len(class_sizes(past, "target")) < 2:
+        return present.withColumn("probability", F.lit(0.5))
+    encoder = Encoder.fit(past, past.drop(*KEY, "cutoff", "target").columns)
+    examples = encoder.transform(past).select(*KEY, FEATURES, nominal(F.col("target"), LABEL, 2))
+    return with_score(LINEAR_MODEL.fit(training_table(examples, KEY)), encoder.transform(present), "probability")
+
+
+@job
+def purchase_propensity_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 3, top: int = 100
+) -> DataFrame:
+    """Check that purchase prediction holds up over time, at cutoffs that go back 90 days with each fold.
+
+    A fold's model learns from the snapshot 90 days before it, whose outcomes were all known at the fold's cutoff.
+    Without both outcomes there, every client gets 0.5.
+    """
+    store = Store(spark, out_dir)
+    snapshots = concurrently(spark, lambda back: _snapshot(History.read(spark, data_dir, back)), range(1, folds + 2))
+
+    def score(fold: int) -> DataFrame:
+        scored = _scored_from_the_past(snapshots[fold], snapshots[fold - 1])
+        return scored.select(F.lit(fold).alias("fold"), *KEY, "cutoff", "target", "probability")
+
+    scored = store.write_table("propensity_backtest", union_all(concurrently(spark, score, range(1, folds + 1))))
+    quality = classifier_scores(scored.withColumn("prediction", decide("probability")), "target", ["fold"])
+    quality = quality.join(precision_at(scored, "target", "probability", top, "client_id", ["fold"]), "fold")
+    areas = [line["roc_auc"] for line in store.report("propensity_backtest_folds", quality)]
+    if areas := [area for area in areas if area is not None]:
+        spread = {"mean": statistics.fmean(areas), "std": statistics.pstdev(areas)}
+        store.report("propensity_backtest_roc_auc", {**spread, "min": min(areas), "max": max(areas)})
     return scored
 
 
+@job
+def purchase_propensity_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, repeats: int = 10, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rank seven client features by the accuracy that a purchase classifier loses when each is shuffled.
+
+    The classifier is the class-balanced logistic regression that minimises the summed loss plus half its squared
+    coefficients. There are no rows unless some clients bought again and some did not.
+    """
+    history, features = History.read(spark, data_dir), [*PURCHASE_FEATURES, *EVENT_FEATURES]
+    events = [F.count_if(F.col("event") == event).alias(name) for name, event in EVENT_FEATURES.items()]
+    buyers = history.clients(days=()).select(*KEY, "target", *PURCHASE_FEATURES)
+    clients = checkpoint(buyers.join(history.messages.groupBy(*KEY).agg(*events), KEY, "left").fillna(0))
+    sizes = class_sizes(clients, "target")
+    if len(sizes) < 2:
+        return literal_table(spark, [], "feature string, n bigint, accuracy double, importance double, rank int")
+    count, encoder = sum(sizes.values()), Encoder.fit(clients, features)
+    learner = Candidate("linear", LogisticRegression, {"regParam": 1 / count, "standardization": False, "tol": 1e-9})
+    model = learner.fit(balanced_table(encoder.transform(clients).drop(*features), KEY, "target"))
+
+    def with_loss(rows: DataFrame) -> DataFrame:
+        wrong = F.col("prediction") != F.col("target")
+        return with_decision(model, encoder.transform(rows)).withColumn("loss", wrong.cast("int"))
+
+    accuracy = 1 - with_loss(clients).agg(F.avg("loss")).first()[0]
+    ranking = permutation_importance(clients, KEY, features, with_loss, repeats=repeats, seed=seed).select(
+        "feature",
+        F.lit(count).cast("bigint").alias("n"),
+        F.lit(accuracy).alias("accuracy"),
+        F.col("permutation_importance").alias("importance"),
+    )
+    ranking = checkpoint(ranking.withColumn("rank", report_rank(F.desc("importance"), "feature")))
+    signs = {"positive": F.col("importance") > 0, "negative": F.col("importance") < 0}
+    lists = [F.sort_array(F.collect_list(F.when(has, F.col("feature")))).alias(sign) for sign, has in signs.items()]
+    Store(spark, out_dir).report("propensity_importance", ranking.agg(*lists))
+    return ranking
+
+
 @job
 def declining_customer_segment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
@@ -90,7 +176,7 @@ def declining_customer_segment(
     examples = Encoder.fit(clients, list(numbers)).transform(clients).drop(*numbers)
     examples = examples.select("*", nominal(F.col("declined"), LABEL, 2), random_fold(KEY, FOLDS, seed).alias("fold"))
     table = training_table(examples, KEY)
-    scores = out_of_fold(table, [DECLINE_MODEL], FOLDS).withColumnRenamed("score", "decline_probability")
+    scores = out_of_fold(table, [LINEAR_MODEL], FOLDS).scores.withColumnRenamed("score", "decline_probability")
     scored = checkpoint(scores.select(*KEY, "revenue_90d", "declined", "decline_probability"))
 
     limits = {"revenue": Quantile("revenue_90d", 0.75), "risk": Quantile("decline_probability")}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.candidates import Candidate, importances, with_score
-from tablewright.models.features import FEATURES, LABEL, TREE_FEATURES, Encoder, training_table
+from tablewright.models.features import FEATURES, LABEL, Encoder, training_table
 from tablewright.models.network import Design, Network
 from tablewright.models.neural import INPUTS, best_network, train_networks, trial_table
 from tablewright.models.search import MAE, fit_best
@@ -28,8 +28,8 @@ TEST_SHARE = 0.25
 FOLDS = 5
 GOAL_MAE = 6.8
 CANDIDATES = (
-    Candidate("boosted", GBTRegressor, {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3}),
-    Candidate("forest", RandomForestRegressor, {"numTrees": 30, "maxDepth": 6, "featureSubsetStrategy": "0.6"}),
+    Candidate("boosted", GBTRegressor, {"maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 5}),
+    Candidate("forest", RandomForestRegressor, {"numTrees": 100, "maxDepth": 6, "featureSubsetStrategy": "0.6"}),
     Candidate("linear", LinearRegression, {"regParam": 0.01}),
 )
 DESIGNS = tuple(Design(hidden, weight_decay=0.3, dropout=0.1) for hidden in ((16,), (64,), (64, 32)))
@@ -49,7 +49,7 @@ def _encoded_heats(log: DataFrame, store: Store, seed: int) -> tuple[DataFrame,
     train = heats.where("NOT is_test")
     kept = remove_inflated_features(train, [*measures, *logarithms]).where("removed_in IS NULL")
     encoder = Encoder.fit(train, [line.feature for line in kept.collect()] or measures)
-    return encoder.transform(heats).select(*KEY, TARGET, "is_test", FEATURES, TREE_FEATURES), encoder
+    return encoder.transform(heats).select(*KEY, TARGET, "is_test", FEATURES), encoder
 
 
 def _publish(scored: DataFrame, store: Store, name: str) -> DataFrame:
@@ -70,9 +70,9 @@ def steel_temperature_model(
     store = Store(spark, out_dir)
     heats, encoder = _encoded_heats(read_table(spark, data_dir, "ladle_log"), store, seed)
     examples = heats.where("NOT is_test").withColumns({LABEL: F.col(TARGET), "fold": random_fold(KEY, FOLDS, seed)})
-    model, trials = fit_best(training_table(examples, KEY), CANDIDATES, FOLDS, MAE)
+    model, _, trials = fit_best(training_table(examples, KEY), CANDIDATES, FOLDS, MAE)
     store.report("steel_temperature_trials", trials)
-    store.report("steel_temperature_features", importances(model, encoder.names(model.getFeaturesCol())))
+    store.report("steel_temperature_features", importances(model, encoder.names))
     return _publish(with_score(model, heats, "predicted"), store, "steel_temperature")
 
 
@@ -84,7 +84,7 @@ def steel_temperature_network(
     store = Store(spark, out_dir)
     heats, encoder = _encoded_heats(read_table(spark, data_dir, "ladle_log"), store, seed)
     heats = heats.withColumn(INPUTS, vector_to_array(F.col(FEATURES)))
-    networks = [Network(design, (len(encoder.numeric),)) for design in DESIGNS]
+    networks = [Network(design, (encoder.width,)) for design in DESIGNS]
     trials = train_networks(heats.where("NOT is_test"), KEY, TARGET, networks, seed)
     store.report("steel_network_trials", trial_table(spark, trials))
     return _publish(heats.withColumn("predicted", best_network(trials).predict()), store, "steel_network")

@@ -27,14 +27,13 @@ from tablewright.sources.tables import read_table
 REGION = ["region_no"]
 MEASURES = ("f0", "f1", "f2")
 TEST_SHARE = 0.25
-VALIDATION_SHARE = 0.2
 BASELINE_DESIGN = Design(hidden=(8,), learning_rate=0.003)
 DESIGN_SPACE = {
     "hidden": ((32,), (64,), (32, 16), (64, 32)),
     "learning_rate": Interval(0.003, 0.03, log=True),
     "weight_decay": Interval(1e-5, 1e-2, log=True),
     "dropout": (0.0, 0.0, 0.1),
-    "batch_size": (128, 256),
+    "batch_size": (32, 64, 128),
 }
 
 
@@ -64,7 +63,8 @@ def predict_reserves(wells: DataFrame, seed: int) -> DataFrame:
     rows = wells.join(as_lookup(regions), REGION).withColumns({**centred, "is_test": is_test}).withColumns(terms)
     fits = as_lookup(fit_least_squares(rows.where("NOT is_test"), list(terms), "product", REGION))
     predicted = linear_prediction(list(terms)).alias("predicted")
-    return rows.join(fits, REGION).select("row_no", *REGION, "product", "is_test", predicted, "is_unique", "wells")
+    fitted = rows.join(fits, REGION, "left").fillna({"is_unique": False})
+    return fitted.select("row_no", *REGION, "product", "is_test", predicted, "is_unique", "wells")
 
 
 @job
@@ -109,7 +109,7 @@ def feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 @job
 def neural_regression_tuning(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 6, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = 20, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn reserves with a baseline network and with the best of a search, and table their errors."""
     store, key = Store(spark, out_dir), ["row_no"]
@@ -117,7 +117,7 @@ def neural_regression_tuning(
     encoder = Encoder.fit(wells.where("NOT is_test"), MEASURES, REGION)
     encoded = encoder.transform(wells).withColumn(INPUTS, vector_to_array(F.col(FEATURES)))
     designs = [BASELINE_DESIGN, *(Design(**choice) for choice in random_settings(DESIGN_SPACE, trials, seed))]
-    networks = [Network(design, (len(encoder.names(FEATURES)),)) for design in designs]
+    networks = [Network(design, (encoder.width,)) for design in designs]
     baseline, *tuned = train_networks(encoded.where("NOT is_test"), key, "product", networks, seed)
 
     predictions = baseline.predict().alias("baseline_predicted"), best_network(tuned).predict().alias("predicted")

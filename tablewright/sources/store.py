@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.session import new_run_folder
 from tablewright.sources import delimited, filesystem
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 
 VERSION = re.compile(r"v\d{6}")
 COMPLETE = "_COMPLETE"
+SOURCE_CHECKSUM = "_SOURCE"
 REPORT_FILE = "report.json"
 MAX_REPORT_ROWS = 10_000
 
@@ -68,9 +70,16 @@ class Store:
         """The current version of a table."""
         return self.spark.read.parquet(self.path(name))
 
-    def reuse_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if there is one; otherwise build it and store it for the next run."""
-        return self.read_table(name) if self.find(name) else self.write_table(name, build())
+    def reuse_or_build(self, name: str, source: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The stored table if it was built from the same rows as ``source``; otherwise build and store it anew."""
+        rows, hashes = source.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28)"))).first()
+        checksum, folder = f"{source.schema.simpleString()} {rows} {hashes}", self.find(name)
+        stamped = folder and filesystem.exists(self.spark, f"{folder}/{SOURCE_CHECKSUM}")
+        if not stamped or filesystem.read_text(self.spark, f"{folder}/{SOURCE_CHECKSUM}") != checksum:
+            with self.publish(name) as folder:
+                build(source).write.parquet(folder)
+                filesystem.write_text(self.spark, f"{folder}/{SOURCE_CHECKSUM}", checksum)
+        return self.read_table(name)
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Export ``df`` as CSV files and return their folder."""

@@ -10,7 +10,12 @@ import pytest
 
 from tablewright.plans.marketing.attribution import purchases_after_message
 from tablewright.plans.marketing.inspection import profile_approximate
-from tablewright.plans.marketing.propensity import declining_customer_segment, purchase_propensity_model
+from tablewright.plans.marketing.propensity import (
+    declining_customer_segment,
+    purchase_propensity_backtest,
+    purchase_propensity_importance,
+    purchase_propensity_model,
+)
 from tests.support import assert_random_share, read_pandas, roc_auc, rows_of, write_tables
 
 
@@ -67,3 +72,52 @@ def test_the_approximate_profile_is_close(spark, data):
     for percent in (25, 50, 75):
         assert (seconds <= profile.loc["created_at", f"p{percent}"]).mean() == pytest.approx(percent / 100, abs=0.01)
     assert list(profile.p50.dropna().index) == ["bulk_campaign_id", "event_date", "created_at"]
+
+
+def test_the_backtest_looks_ninety_days_ahead_of_each_cutoff(spark, large_data, store):
+    scored = purchase_propensity_backtest(spark, large_data, store.root).toPandas()
+    purchases = purchases_by_age(large_data)
+    for fold in (1, 2, 3):
+        clients, age = scored[scored.fold == fold], purchases.age - 90 * (fold - 1)
+        known, returned = set(purchases.client_id[age >= 0]), set(purchases.client_id[age.between(-90, -1)])
+        assert dict(zip(clients.client_id, clients.target)) == {client: client in returned for client in known}
+        assert roc_auc(clients.target, clients.probability) >= 0.65
+    assert len(store.read_report("propensity_backtest_folds")) == 3
+
+
+def test_without_both_outcomes_nothing_is_learned(spark, tmp_path):
+    days = [date(2024, 1, 1) - timedelta(age) for age in (0, 200)]
+    purchases = [{"client_id": n, "quantity": 1, "price": 1.0, "purchase_date": day} for n, day in enumerate(days)]
+    folder = write_tables(tmp_path, purchases=purchases, messages=[])
+    assert rows_of(purchase_propensity_backtest(spark, folder).drop("cutoff")) == [(1, 1, 0, 0.5), (2, 1, 0, 0.5)]
+    assert purchase_propensity_importance(spark, folder).isEmpty()
+
+
+def test_importance_is_the_expected_loss_of_accuracy(spark, data):
+    purchases, messages = purchases_by_age(data), read_pandas(data, "messages")
+    known = purchases[purchases.age >= 0].groupby("client_id")
+    clients = known.agg(
+        days_from_last_purchase=("age", "min"),
+        purchases_all=("message_id", "nunique"),
+        items_all=("quantity", "sum"),
+        cost_all=("cost", "sum"),
+    )
+    messages = messages[messages.event_date <= purchases.purchase_date.max() - timedelta(90)]
+    for event in ("send", "open", "click"):
+        clients[f"{event}s"] = messages.client_id[messages.event == event].value_counts()
+    clients = clients.fillna(0)
+    x = np.column_stack([(clients - clients.mean()) / clients.std(ddof=0), np.ones(len(clients))])
+    y = clients.index.isin(purchases.client_id[purchases.age < 0])
+    weights, solution, penalty = 0.5 / np.where(y, y.mean(), 1 - y.mean()), np.zeros(8), np.diag([1.0] * 7 + [0.0])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-x @ solution))
+        slope = x.T @ (weights * (chances - y)) + penalty @ solution
+        solution -= np.linalg.solve(x.T * (weights * chances * (1 - chances)) @ x + penalty, slope)
+
+    accuracy, lines = np.mean((x @ solution >= 0) == y), purchase_propensity_importance(spark, data).collect()
+    assert sorted(line.rank for line in lines) == list(range(1, 8))
+    for line in lines:
+        effect = (x * solution)[:, clients.columns.get_loc(line.feature)]
+        shuffled = np.mean((x @ solution - effect + effect[:, None] >= 0) == y)
+        assert (line.n, line.accuracy) == (len(y), pytest.approx(accuracy))
+        assert line.importance == pytest.approx(accuracy - shuffled, abs=0.7 / len(y) ** 0.5)

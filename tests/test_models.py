@@ -6,29 +6,77 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tablewright.models.candidates import Candidate, Interval, all_settings, random_settings
+from tablewright.models.candidates import (
+    MAX_ITERATIONS,
+    Candidate,
+    Interval,
+    all_settings,
+    iterations,
+    random_settings,
+    with_score,
+)
 from tablewright.models.explain import shuffled_copies
 from tablewright.models.features import FEATURES, TREE_FEATURES, Encoder, training_table
 from tablewright.models.network import Design, Network
 from tablewright.models.neural import train_networks
 from tablewright.models.registry import Registry
-from tablewright.models.search import RMSE, best_trial, cross_validate, out_of_fold
+from tablewright.models.search import RMSE, best_trial, fit_best, out_of_fold
 from tests.support import rows_of
 
 
-def test_the_encoder_scores_missing_rare_and_unseen_values(table):
+def test_the_encoder_scores_missing_far_and_unseen_values(table):
     train = table([(1.0, "common")] * 5 + [(3.0, None)] * 5 + [(None, "rare")], "x double, c string")
     encoder = Encoder.fit(train, ["x"], ["c"])
-    later = table([(3.0, "common"), (math.inf, "rare"), (None, "new"), (0.0, None)], "x double, c string")
-    encoded = encoder.transform(later).collect()
-    assert encoder.names(FEATURES) == ["x", "c=(rare)", "c=common", "c=missing"]
-    flagged = [row[FEATURES].toArray() for row in encoded]
-    assert np.allclose(flagged, [[1, 0, 1, 0], [0, 1, 0, 0], [0, 1, 0, 0], [-2, 0, 0, 1]])
-    assert [row[TREE_FEATURES][1] for row in encoded] == [1, 0, 0, 2]
-    assert encoder.transform(table([(1e9, "new")], "x double, c string")).first()[FEATURES][0] == 6
+    later = table([(3.0, "common"), (math.inf, "rare"), (None, "new"), (12.0, None)], "x double, c string")
+    flagged = {row.c: list(row[FEATURES].toArray()) for row in encoder.transform(later).collect()}
+    assert encoder.names(FEATURES, range(encoder.width)) == ["x", "c=common", "c=missing", "c=rare"]
+    assert flagged == {"common": [1, 1, 0, 0], "rare": [0, 0, 0, 1], "new": [0, 0, 0, 0], None: [10, 0, 1, 0]}
+
+
+def test_a_training_row_never_sees_its_own_label(table):
+    train = table([("a", 12.0, 1), ("a", 6.0, 2), ("b", -18.0, 1)], "c string, label double, fold int")
+    encoder = Encoder.fit(train, ["fold"], ["c"], [TREE_FEATURES])
+    effects = {(row.c, row.fold): row[TREE_FEATURES][1] for row in encoder.transform(train).collect()}
+    assert effects == {("a", 1): 1, ("a", 2): 2, ("b", 1): 0}
+
+
+@pytest.mark.parametrize("learner", [LinearRegression, DecisionTreeRegressor])
+def test_a_rare_one_of_many_categories_moves_the_prediction(spark, table, learner):
+    kind = F.when(F.col("id") < 3, "rare").otherwise((F.col("id") % 601).cast("string"))
+    rows = spark.range(6000).withColumns({"c": kind, "x": F.lit(1.0), "fold": (F.col("id") % 3 + 1).cast("int")})
+    train = training_table(rows.withColumn("label", F.when(kind == "rare", 100.0).otherwise(0.0)), ["id"])
+    encoder = Encoder.fit(train, ["x"], ["c"], [FEATURES, TREE_FEATURES])
+    model = Candidate("any", learner).fit(encoder.transform(train))
+    later = encoder.transform(table([("rare", 1.0), ("7", 1.0), ("new", 1.0)], "c string, x double"))
+    scores = dict(with_score(model, later, "score").select("c", "score").collect())
+    assert encoder.sizes == {"c": 602} and scores == pytest.approx({"rare": 100, "7": 0, "new": 0}, abs=1)
+
+
+@pytest.fixture(scope="module")
+def noisy(spark):
+    """A label of 0 or 1 that follows one feature, with noise."""
+    x, noise = F.col("id") / 1000, F.pmod(F.xxhash64("id"), 100) / 100
+    rows = spark.range(1000).withColumns({"x": x, "label": (x > noise).cast("double")})
+    return Encoder.fit(rows, ["x"]).transform(rows)
+
+
+@pytest.mark.parametrize("learner", [LogisticRegression, GBTRegressor])
+def test_fits_stop_by_themselves(noisy, learner):
+    settings = {"maxDepth": 1} if learner is GBTRegressor else {}
+    assert 1 < iterations(Candidate("any", learner, settings).fit(training_table(noisy, ["id"]))) < MAX_ITERATIONS / 50
+
+
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, noisy, monkeypatch):
+    def forest_on(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = training_table(noisy.repartition(cores), ["id"], min_task_rows=200)
+        return rows_of(with_score(Candidate("forest", RandomForestRegressor).fit(rows), rows, "s").select("id", "s"))
+
+    assert forest_on(2) == forest_on(4)
 
 
 def test_settings_are_drawn_repeatably_from_their_ranges():
@@ -50,16 +98,27 @@ def folded(spark):
 @pytest.mark.parametrize(("in_time", "means"), [(False, [50 / 3, 40 / 3, 10]), (True, [0, 5, 10])])
 def test_a_fold_is_scored_by_a_fit_that_never_saw_it(folded, in_time, means):
     mean_only = Candidate("mean", DecisionTreeRegressor, {"maxDepth": 0})
-    scores = out_of_fold(folded, [mean_only], folds=3, in_time=in_time).select("fold", "score").distinct()
+    scores = out_of_fold(folded, [mean_only], folds=3, in_time=in_time).scores.select("fold", "score").distinct()
     assert [score for _, score in rows_of(scores)] == pytest.approx(means)
 
 
 def test_the_better_candidate_wins(folded):
     candidates = [Candidate("mean", DecisionTreeRegressor, {"maxDepth": 0}), Candidate("line", LinearRegression)]
-    best = best_trial(cross_validate(folded, candidates, 3, RMSE))
+    best = best_trial(out_of_fold(folded, candidates, 3).trials(RMSE))
     assert best.candidate.family == "line" and best.scores == pytest.approx([0, 0, 0], abs=1e-6)
 
 
+def test_the_step_before_the_model_is_fitted_within_each_fold(folded):
+    seen = []
+
+    def prepare(train):
+        seen.append(sorted({row.fold for row in train.collect()}))
+        return Encoder.fit(train, ["fold"])
+
+    fit_best(folded.drop(FEATURES), [Candidate("line", LinearRegression)], 3, RMSE, prepare=prepare)
+    assert sorted(seen) == [[0, 1, 2], [0, 1, 2, 3], [0, 1, 3], [0, 2, 3]]
+
+
 def test_nothing_can_be_learned_from_no_rows(spark):
     with pytest.raises(ValueError, match="no rows"):
         training_table(spark.range(0), ["id"])
@@ -103,6 +162,6 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
 def test_a_network_learns_a_curve_on_several_partitions_and_stops_early(spark):
     x = F.col("id") / 4000 - 1
     rows = spark.range(8000).select("id", F.array(x).alias("inputs"), (100 * x * x + F.col("id") % 7).alias("y"))
-    (trained,) = train_networks(rows, ["id"], "y", [Network(Design(), (1,))], seed=1, max_epochs=30)
-    assert trained.epochs < 20
+    (trained,) = train_networks(rows, ["id"], "y", [Network(Design(), (1,))], seed=1)
+    assert len(trained.history) == trained.epochs + 6 < 60
     assert rows.select(F.abs(trained.predict() - F.col("y")).alias("miss")).agg(F.avg("miss")).first()[0] < 2.5

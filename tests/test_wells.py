@@ -26,9 +26,10 @@ def usable_wells(data_dir: str) -> pd.DataFrame:
 
 @pytest.fixture
 def awkward_regions(tmp_path) -> str:
-    """Region 1 is region 0 in other units, region 2 has a constant measure, and region 3 has two wells."""
+    """Region 1 is region 0 in other units, 2 has a constant measure, 3 has two wells and 4 has one."""
     measures = np.random.default_rng(6).normal(size=(60, 3))
-    regions = [measures, measures * [1e-3, 1e3, 1] + [5, 0, 1e6], measures * [1, 0, 1] + 0.1, measures[:2]]
+    regions = [measures, measures * [1e-3, 1e3, 1] + [5, 0, 1e6], measures * [1, 0, 1] + 0.1]
+    regions += [measures[:2], measures[:1]]
     rows = [
         {"region_no": region, "well_id": str(n), **dict(zip(MEASURES, well, strict=True))}
         | {"row_no": region * 100 + n, "product": 100 + 9 * measures[n, 0] * measures[n, 2] + measures[n, 2] ** 2}
@@ -55,7 +56,7 @@ def test_reserves_come_from_a_quadratic_fit_on_the_other_wells(spark, odd_data,
 def test_units_do_not_matter_and_an_ambiguous_fit_predicts_nothing(spark, awkward_regions):
     scored = wells_reserve_model(spark, awkward_regions).toPandas()
     assert np.allclose(scored.residual[scored.region_no <= 1], 0, atol=1e-6)
-    assert scored.predicted[scored.region_no >= 2].isna().sum() == 62
+    assert scored.predicted[scored.region_no >= 2].isna().sum() == 63
     regions = wells_region_choice(spark, awkward_regions)
     assert rows_of(regions.select("region_no", "wells")) == [(0, 60), (1, 60), (2, 60)]
 
@@ -101,7 +102,7 @@ def test_the_tuned_network_beats_the_mean(spark, data, store):
     tested, mean = wells[wells.is_test], wells["product"][~wells.is_test].mean()
     assert len(wells) == len(read_pandas(data, "wells").dropna()) and np.isfinite(wells.baseline_predicted).all()
     assert root_mean_square(tested.absolute_error) <= 0.85 * root_mean_square(tested["product"] - mean)
-    assert spark.read.csv(store.path("network_trials"), header=True).count() == 7
+    assert spark.read.csv(store.path("network_trials"), header=True).count() == 21
     assert spark.read.csv(store.path("network_test_predictions"), header=True).count() == len(tested)
 
 
