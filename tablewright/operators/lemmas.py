@@ -1,7 +1,7 @@
 """English dictionary forms of words, by part of speech.
 
-A word's ending proposes base forms and a dictionary confirms one. That is decided once per distinct word
-and part of speech, by joins, rather than once per occurrence.
+A dictionary is a table of base forms, ``word`` and ``part``, of any size. It is applied by joins, and a word's
+lemma depends only on the dictionary and the word's own text, never on other documents.
 """
 
 from __future__ import annotations
@@ -14,21 +14,39 @@ from pyspark.sql import functions as F
 from tablewright.functions.rules import first_match
 from tablewright.functions.words import in_context
 from tablewright.operators.joins import as_lookup
-from tablewright.session import checkpoint, task_count
+from tablewright.session import task_count
 from tablewright.sources.tables import literal_table
 
+DICTIONARY = {"word": "string", "part": "string"}
+# The regular endings that are simply added to a base form.
+ENDINGS = {"noun": ("s", "es"), "verb": ("s", "es", "ed", "ing")}
 # English inflections of each part of speech, as a pattern for the end of a word and what replaces it.
 INFLECTIONS = {
-    "noun": (("ies$", "y"), ("(s|x|z|ch|sh)es$", "$1"), ("ves$", "f"), ("ves$", "fe"), ("(?<![su])s$", "")),
+    "noun": (("(?<![su])s$", ""), ("ies$", "y"), ("(s|x|z|ch|sh|o)es$", "$1"), ("ves$", "f"), ("ves$", "fe")),
     "verb": (
+        ("(?<!s)s$", ""),
         ("ie[sd]$", "y"),
         ("(s|x|z|ch|sh|o)es$", "$1"),
-        ("(?<!s)s$", ""),
+        ("(ed|ing)$", "e"),
         ("(ed|ing)$", ""),
-        ("(?<!e)(ed|ing)$", "e"),
         (r"([bdglmnprt])\1(ed|ing)$", "$1"),
     ),
-    "adjective": (("i(er|est)$", "y"), ("(er|est)$", ""), ("(er|est)$", "e"), (r"([bdgmnt])\1(er|est)$", "$1")),
+    "adjective": (("i(er|est)$", "y"), ("(er|est)$", "e"), ("(er|est)$", ""), (r"([bdgmnt])\1(er|est)$", "$1")),
+}
+# The inflections that spelling alone gives away, for use without a dictionary. The first that fits applies.
+PLURALS = (("(..)ies$", "$1y"), ("(ss|x|zz|ch|sh)es$", "$1"), ("(..[^isu])s$", "$1"))
+EVIDENT = {
+    "noun": PLURALS,
+    "verb": (
+        *PLURALS,
+        ("(..)ied$", "$1y"),
+        ("eed$", "eed"),
+        (r"(..)([bdgmnprt])\2(ed|ing)$", "$1$2"),
+        ("^([^aeiou]*[aeiou][^aeiouwxy])(ed|ing)$", "$1e"),
+        ("(..([^aeo]at|[bdgkpt]l|[cuvz]|[^ns]g|[^s]s))(ed|ing)$", "$1e"),
+        ("^(?=.{3,}(?:ed|ing)$)([^aeiouy]*+[aeiouy].*)(ed|ing)$", "$1"),
+    ),
+    "adjective": (("(..)i(er|est)$", "$1y"), (r"([bdgmnt])\1(er|est)$", "$1")),
 }
 INFLECTED = "(s|ed|ing|er|est)$"
 # Common irregular forms, under their dictionary form.
@@ -56,6 +74,13 @@ IRREGULAR = {
     "tooth": "teeth",
     "mouse": "mice",
 }
+# Common words that only look inflected.
+BASE_FORMS = (
+    "always anything besides ceiling during evening everything hers hundred indeed morning naked news nothing ours "
+    "perhaps sacred series something sometimes species theirs towards wedding whereas wicked yours"
+).split()
+# Function words have no regular inflections, so nothing is reduced to one of them.
+FUNCTION_WORDS = "and any but even for her him how its nor not off our out she the was who why yet you".split()
 # Words that announce a noun or a verb.
 BEFORE_NOUN = ("the", "an", "this", "these", "those", "my", "your", "his", "her", "its", "our", "their")
 BEFORE_VERB = ("he", "she", "it", "we", "you", "they", "who", "to", "not", "will", "would", "can", "should")
@@ -72,43 +97,64 @@ def part_of_speech(word: Column, before: Column, after: Column) -> Column:
     return first_match(rules, "noun")
 
 
-def lemmatize(
-    df: DataFrame,
-    key: str,
-    words: Column,
-    stop_words: Sequence[str] = (),
-    dictionary: DataFrame | None = None,
-) -> DataFrame:
-    """The ``lemmas`` of each document's words, in order and without the stop words.
-
-    ``dictionary`` has the valid base forms in ``word`` and their ``count``; the most frequent candidate
-    wins. By default it is the vocabulary of the documents themselves.
-    """
+def _tokens(df: DataFrame, key: str, words: Column) -> DataFrame:
+    """Each ``word`` with its ``place`` and ``part``. Texts are shuffled by key first, which moves less than words."""
     split = df.repartition(task_count(df.sparkSession), key).select(key, words.alias("_words"))
     tokens = split.select(key, F.posexplode_outer(in_context("_words")).alias("place", "token"))
     part = part_of_speech(F.col("token.word"), F.col("token.before"), F.col("token.after"))
-    tokens = tokens.select(key, "place", "token.word", part.alias("part"))
-    forms = checkpoint(tokens.groupBy("word", "part").count())
-    if dictionary is None:
-        dictionary = forms.groupBy("word").agg(F.sum("count").alias("count"))
+    return tokens.select(key, "place", "token.word", part.alias("part"))
+
 
-    resolved = tokens.join(as_lookup(_base_forms(forms.drop("count"), dictionary)), ["word", "part"], "left")
+def _replaced(tokens: DataFrame, key: str, lemmas: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
+    """Each document's words in order, with their ``lemma`` from the table where it has one."""
+    resolved = tokens.join(as_lookup(lemmas), lemmas.drop("lemma").columns, "left")
     wanted = F.col("word").isNotNull() & ~F.col("word").isin(*stop_words)
     entry = F.when(wanted, F.struct("place", F.coalesce("lemma", "word").alias("lemma")))
     return resolved.groupBy(key).agg(F.sort_array(F.collect_list(entry))["lemma"].alias("lemmas"))
 
 
-def _base_forms(forms: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The ``lemma`` of each inflected word and part of speech."""
-    proposals = first_match(
-        (F.col("part") == part, F.array(*(F.regexp_replace("word", *rule) for rule in rules)))
-        for part, rules in INFLECTIONS.items()
+def lemmatize(
+    df: DataFrame, key: str, words: Column, stop_words: Sequence[str] = (), dictionary: DataFrame | None = None
+) -> DataFrame:
+    """The ``lemmas`` of each document's words, in order and without the stop words.
+
+    A word's part of speech is judged from its neighbours. With a ``dictionary``, a word listed for that part
+    stays, and any other becomes the first listed base form that undoing an inflection gives. Without one, only
+    the inflections that spelling gives away are undone. Common irregular forms are known either way.
+    """
+    tokens, word, part, lemma = _tokens(df, key, words), F.col("word"), F.col("part"), F.col("lemma")
+    irregular = {form: base for base, spellings in IRREGULAR.items() for form in spellings.split()}
+    forms = tokens.where(word.rlike(INFLECTED)).select("word", "part").distinct()
+    forms = forms.where(~word.isin(*BASE_FORMS, *irregular))
+
+    evident = first_match(
+        ((part == name) & word.rlike(pattern), F.regexp_replace(word, pattern, ending))
+        for name, rules in EVIDENT.items()
+        for pattern, ending in rules
     )
-    candidates = forms.where(F.col("word").rlike(INFLECTED)).withColumn("lemma", F.explode(proposals))
-    candidates = candidates.where((F.col("lemma") != F.col("word")) & (F.length("lemma") >= MIN_LEMMA_LENGTH))
-    regular = candidates.join(dictionary.select(F.col("word").alias("lemma"), "count"), "lemma")
-    exceptions = [(form, lemma) for lemma, spellings in IRREGULAR.items() for form in spellings.split()]
-    irregular = forms.join(literal_table(forms.sparkSession, exceptions, "word string, lemma string"), "word")
-    # Irregular forms have no count, and a null sorts first.
-    choices = regular.unionByName(irregular, allowMissingColumns=True).groupBy("word", "part")
-    return choices.agg(F.min_by("lemma", F.struct(-F.col("count"), "lemma")).alias("lemma"))
+    if dictionary is None:
+        proposed = forms.select("*", F.posexplode(F.array(evident)).alias("rank", "lemma"))
+    else:
+        proposals = first_match(
+            (part == name, F.array(word, evident, *(F.regexp_replace(word, *rule) for rule in rules)))
+            for name, rules in INFLECTIONS.items()
+        )
+        listed = dictionary.select(F.col("word").alias("lemma"), "part")
+        proposed = forms.select("*", F.posexplode(proposals).alias("rank", "lemma"))
+        proposed = proposed.join(listed, listed.columns, "semi")
+    allowed = proposed.where((F.length(lemma) >= MIN_LEMMA_LENGTH) & ~lemma.isin(*FUNCTION_WORDS))
+    regular = allowed.groupBy("word", "part").agg(F.min_by("lemma", "rank").alias("lemma"))
+    exceptions = [(form, name, base) for form, base in irregular.items() for name in INFLECTIONS]
+    lemmas = regular.union(literal_table(df.sparkSession, exceptions, "word string, part string, lemma string"))
+    return _replaced(tokens, key, lemmas, stop_words)
+
+
+def strip_endings(df: DataFrame, key: str, words: Column, dictionary: DataFrame) -> DataFrame:
+    """The ``lemmas`` of each document's words by the dictionary alone, for text whose word order says little.
+
+    A listed word stays. Any other loses the shortest regular ending that leaves a listed word of that part.
+    """
+    endings = first_match(((F.col("part") == part, F.lit(["", *own])) for part, own in ENDINGS.items()), F.lit([""]))
+    forms = dictionary.select(F.col("word").alias("lemma"), F.explode(endings).alias("ending"))
+    lemmas = forms.groupBy(F.concat("lemma", "ending").alias("word"))
+    return _replaced(_tokens(df, key, words), key, lemmas.agg(F.min_by("lemma", F.length("ending")).alias("lemma")))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.words import (
     STOP_WORDS,
+    letter_runs,
     lexicon_sentiment,
     mean_word_length,
     plain_text,
@@ -18,11 +19,13 @@ from tablewright.functions.words import (
     words_and_ngrams,
 )
 from tablewright.jobs import job
-from tablewright.operators.lemmas import lemmatize
+from tablewright.operators.lemmas import DICTIONARY, lemmatize, strip_endings
 from tablewright.operators.outliers import trim_in_turn
 from tablewright.operators.profile import describe
-from tablewright.operators.terms import fit_vocabulary, tfidf_weights, top_words
+from tablewright.operators.sentiment import lexicon_from_labels, score_with_lexicon
+from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, top_words
 from tablewright.session import checkpoint, spread
+from tablewright.sources.delimited import read_csv
 from tablewright.sources.tables import read_table
 
 # A starter lexicon: words with the weight of their tone.
@@ -36,8 +39,10 @@ LEXICON = {
     "pathetic": -3,
     "disgusting": -3,
 }
+LEXICON_FILE = {"word": "string", "weight": "double"}
 # Terms that are too rare or too common say nothing about a comment.
-VOCABULARY_LIMITS = {"min_df": 3, "max_share": 0.9, "size": 100_000}
+MIN_HOLDERS, MAX_HOLDER_SHARE = 3, 0.9
+MAX_TERMS = 100_000
 TRIMMED_SHARE = 0.9
 
 
@@ -52,9 +57,22 @@ def text_measures() -> dict[str, Column]:
     return {"word_count": word_count("text"), "avg_word_len": mean_word_length("text")}
 
 
-def words_and_pairs() -> Column:
+def words_and_pairs(stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The terms of ``text``: its plain words other than stop words, and each pair of neighbours among those."""
-    return words_and_ngrams(plain_words("text", STOP_WORDS), longest=2)
+    return words_and_ngrams(plain_words("text", stop_words), longest=2)
+
+
+def term_weights(comments: DataFrame, terms: Column, max_terms: int = MAX_TERMS) -> DataFrame:
+    """One row per comment and informative term, with ``tf``, ``df`` and its sublinear TF-IDF ``weight``."""
+    counted = count_terms(comments, "doc_id", terms)
+    vocabulary = fit_vocabulary(counted, MIN_HOLDERS, MAX_HOLDER_SHARE, max_terms)
+    return tfidf_weights(counted, "doc_id", vocabulary, sublinear=True).select("doc_id", "term", "tf", "df", "weight")
+
+
+def lemma_weights(comments: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """The :func:`term_weights` of lemmas and pairs of lemmas, by a dictionary table of ``word`` and ``part``."""
+    lemmas = strip_endings(comments, "doc_id", plain_words("text", stop_words), dictionary)
+    return term_weights(lemmas, words_and_ngrams(F.col("lemmas"), longest=2))
 
 
 @job
@@ -84,23 +102,52 @@ def comments_trimmed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def comments_top_words(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
+def comments_lexicon_sentiment(spark: SparkSession, data_dir: str, lexicon_path: str | None = None) -> DataFrame:
+    """Score every comment against a lexicon of any size, given as CSV files of ``word`` and ``weight``.
+
+    Without one, it is derived from the labelled comments: words of toxic comments weigh below 0, others above.
+    """
+    if lexicon_path:
+        lexicon = read_csv(spark, lexicon_path, LEXICON_FILE)
+    else:
+        lexicon = lexicon_from_labels(labelled_comments(spark, data_dir), letter_runs("text"), "toxic")
+    return score_with_lexicon(read_table(spark, data_dir, "documents"), "doc_id", letter_runs("text"), lexicon)
+
+
+@job
+def comments_top_words(
+    spark: SparkSession, data_dir: str, top: int = 200, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """The most frequent words of toxic and of other comments."""
     comments = spread(labelled_comments(spark, data_dir), "doc_id")
-    return top_words(comments, plain_words("text", STOP_WORDS), top, ["toxic"])
+    return top_words(comments, plain_words("text", stop_words), top, ["toxic"])
 
 
 @job
-def comments_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+def comments_tfidf(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS, max_terms: int = MAX_TERMS
+) -> DataFrame:
     """Weight the words and word pairs of every comment by sublinear TF-IDF."""
-    comments, terms = read_table(spark, data_dir, "documents"), words_and_pairs()
-    vocabulary = fit_vocabulary(comments, terms, **VOCABULARY_LIMITS)
-    weights = tfidf_weights(comments, "doc_id", terms, vocabulary, sublinear=True)
-    return weights.select("doc_id", "term", "tf", "df", "weight")
+    return term_weights(read_table(spark, data_dir, "documents"), words_and_pairs(stop_words), max_terms)
+
+
+@job
+def weight_comment_lemmas(
+    spark: SparkSession, data_dir: str, dictionary_path: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """Weight the lemmas of every comment by TF-IDF, with a dictionary in CSV files of ``word`` and ``part``."""
+    dictionary = read_csv(spark, dictionary_path, DICTIONARY)
+    return lemma_weights(read_table(spark, data_dir, "documents"), dictionary, stop_words)
 
 
 @job
-def comments_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the words of each comment to their dictionary forms, by part of speech, ready for weighting."""
-    lemmas = lemmatize(read_table(spark, data_dir, "documents"), "doc_id", plain_words("text"), STOP_WORDS)
+def comments_lemmatize(
+    spark: SparkSession, data_dir: str, dictionary_path: str | None = None, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """Reduce the words of each comment to their dictionary forms, by part of speech, ready for weighting.
+
+    A dictionary, as CSV files of ``word`` and ``part``, settles the forms that spelling alone cannot.
+    """
+    dictionary = read_csv(spark, dictionary_path, DICTIONARY) if dictionary_path else None
+    lemmas = lemmatize(read_table(spark, data_dir, "documents"), "doc_id", plain_words("text"), stop_words, dictionary)
     return lemmas.select("doc_id", F.array_join("lemmas", " ").alias("lemmas"), F.size("lemmas").alias("n_lemmas"))

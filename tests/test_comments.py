@@ -8,29 +8,62 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tablewright.functions.words import STOP_WORDS
+from tablewright.models.candidates import MAX_ITERATIONS
 from tablewright.plans.comments.classifiers import sentiment_label_unlabelled, toxic_comment_classifier
-from tablewright.plans.comments.texts import comments_lemmatize
+from tablewright.plans.comments.texts import comments_lemmatize, comments_lexicon_sentiment, weight_comment_lemmas
 from tests.support import assert_random_share, f1_score, read_pandas, roc_auc, rows_of, write_tables
 
 
-def test_words_become_their_dictionary_forms(spark, tmp_path, any_size):
-    # These comments are made up for the test. The first one supplies the base forms.
+def comments_folder(folder, texts) -> str:
+    """A table of comments, all of which are made up for the tests."""
+    return write_tables(folder, documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
+
+
+def test_words_become_their_dictionary_forms_whatever_other_comments_hold(spark, tmp_path, any_size):
     texts = [
-        "city stop meet big box like",
         "The children were stopping in cities, and she liked the biggest boxes!",
         "They are meeting at the meeting",
         None,
+        "One thing he noted was bad news",
+        "Dogs barking at cats in the forest every evening",
+        "not not new for even the th barke",
     ]
-    folder = write_tables(tmp_path, documents=[{"doc_id": n, "text": text} for n, text in enumerate(texts)])
-    assert rows_of(comments_lemmatize(spark, folder))[1:] == [
-        (1, "child be stop city she like big box", 8),
-        (2, "they be meet at meeting", 5),
-        (3, "", 0),
+    assert rows_of(comments_lemmatize(spark, comments_folder(tmp_path, texts)))[:-1] == [
+        (0, "child be stop city she like big box", 8),
+        (1, "they be meet at meeting", 5),
+        (2, "", 0),
+        (3, "one thing he note bad news", 6),
+        (4, "dog bark at cat forest every evening", 7),
     ]
 
 
+def test_a_dictionary_settles_what_spelling_cannot(spark, tmp_path):
+    entries = "word,part\nknife,noun\ntall,adjective\nlens,noun\nlen,noun\ncreate,verb\nhope,verb\nhop,verb\nfore,noun"
+    (tmp_path / "words.csv").write_text(entries)
+    folder = comments_folder(tmp_path, ["Knives, tallest lens: created hoping, hopping forest dogs"])
+    lemmas = comments_lemmatize(spark, folder, str(tmp_path / "words.csv"), stop_words=["dogs"])
+    assert rows_of(lemmas) == [(0, "knife tall lens create hope hop forest", 7)]
+
+
+def test_lemmas_are_weighted(spark, tmp_path):
+    (tmp_path / "words.csv").write_text("word,part\nbox,noun\nboxe,noun\nbark,verb\ncat,noun\ncats,noun")
+    folder = comments_folder(tmp_path, ["boxes so barked cats", "boxe barking cated", "barks boxes bark cat", None])
+    weights = weight_comment_lemmas(spark, folder, str(tmp_path / "words.csv"), ["so"]).toPandas()
+    assert set(weights.term) == {"boxe", "bark", "boxe bark"} and set(weights.df) == {3}
+    twice = 1 + math.log(2)
+    assert list(weights.weight[weights.tf == 2]) == pytest.approx([twice / math.hypot(twice, 1, 1)])
+
+
+def test_sentiment_from_a_lexicon_file(spark, tmp_path, any_size):
+    (tmp_path / "lexicon.csv").write_text("word,weight\ngood,2\nbad,-3\na,0")
+    folder = comments_folder(tmp_path, ["A GOOD, good day; bad.", None])
+    scores = comments_lexicon_sentiment(spark, folder, str(tmp_path / "lexicon.csv"))
+    assert rows_of(scores) == [(0, 5, 4, 4.0, -3.0, 0.25), (1, 0, 0, 0.0, 0.0, 0.0)]
+
+
 def test_toxic_comments_are_found_among_unseen_ones(spark, large_data, store):
     comments = toxic_comment_classifier(spark, large_data, store.root).toPandas()
     assert len(comments) == read_pandas(large_data, "labels").toxic.isin([0, 1]).sum()
@@ -38,6 +71,7 @@ def test_toxic_comments_are_found_among_unseen_ones(spark, large_data, store):
         assert_random_share(group.is_test, 0.2)
     tested = comments[comments.is_test]
     assert roc_auc(tested.toxic, tested.probability) >= 0.85 and f1_score(tested.toxic, tested.prediction) >= 0.75
+    assert all(max(trial["iterations"]) < MAX_ITERATIONS for trial in store.read_report("toxicity_trials"))
     terms = store.read_report("toxicity_terms")
     assert len(terms) == 20 and "stupid" in [line["term"] for line in terms if line["effect"] == "raises"]
 
