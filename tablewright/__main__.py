@@ -20,6 +20,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Job) -> None:
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
         kind = typing.get_args(hints[name])[0] if isinstance(hints[name], types.UnionType) else hints[name]
         reading = {Sequence: {"nargs": "+"}, Mapping: {"type": json.loads}}.get(typing.get_origin(kind), {"type": kind})
+        if kind is bool:
+            reading = {"action": argparse.BooleanOptionalAction}
         if parameter.default is parameter.empty:
             presence = {"required": True}
         else:

@@ -58,10 +58,12 @@ def categorise(borrowers: DataFrame) -> DataFrame:
 
 
 @job
-def clean_borrower_files(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None) -> DataFrame:
+def clean_borrower_files(
+    spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Clean the borrower CSV files at the first path that exists, and add income and purpose categories."""
     store = Store(spark, out_dir)
-    raw = checkpoint(read_csv(spark, paths, BORROWERS))
+    raw = checkpoint(read_csv(spark, paths, BORROWERS, multiline=multiline))
     store.report("borrowers_missing", missing_values(raw))
     distinct = checkpoint(repair_borrowers(raw).groupBy(*BORROWERS).count())
     store.report("borrowers_repeats", removed_repeats(distinct, "count"))

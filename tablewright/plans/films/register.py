@@ -74,10 +74,12 @@ def typed_register(films: DataFrame) -> DataFrame:
 
 
 @job
-def clean_film_files(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None) -> DataFrame:
+def clean_film_files(
+    spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read the register's CSV files into typed values, reporting what is no number and what is dropped."""
     store = Store(spark, out_dir)
-    films = checkpoint(read_csv(spark, paths, FILMS))
+    films = checkpoint(read_csv(spark, paths, FILMS, multiline=multiline))
     store.write_table("films_non_numeric", unparsable_values(films, NUMBER_FORMATS, "row_no"))
     dropped = films.where(overfunded()).select("row_no", "title", "budget", support().alias("support"))
     store.write_table("films_dropped", dropped)

@@ -18,11 +18,12 @@ from tablewright.sources.store import Store
 
 
 @job
-def score_patient_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+def score_patient_files(spark: SparkSession, path: str, out_dir: str, multiline: bool = False) -> DataFrame:
     """Score CSV files of patients with the model saved in ``out_dir``, and export id and prediction."""
     store = Store(spark, out_dir)
     bundle = Bundle.load(store)
-    patients = read_csv(spark, path, PATIENTS, rename=lower_case, required=["id", "gender", *MEASURES])
+    required = ["id", "gender", *MEASURES]
+    patients = read_csv(spark, path, PATIENTS, rename=lower_case, required=required, multiline=multiline)
     scored = bundle.score(patients, keep=[name for name in ("row_no", "id") if name in patients.columns])
     scored = store.write_table("heart_scores", scored)
     store.write_csv("heart_predictions", scored.select("id", "prediction"))
@@ -34,8 +35,8 @@ def check_prediction_files(
     spark: SparkSession, predictions_path: str, answers_path: str, key: str = "row_no"
 ) -> DataFrame:
     """Report the quality per class of a prediction file, which must have one line for each answer."""
-    predictions = read_csv(spark, predictions_path, {key: "bigint", "prediction": "int"}, multiline=False)
-    answers = read_csv(spark, answers_path, {key: "bigint", RISK: "int"}, multiline=False)
+    predictions = read_csv(spark, predictions_path, {key: "bigint", "prediction": "int"})
+    answers = read_csv(spark, answers_path, {key: "bigint", RISK: "int"})
     lines = union_all([predictions.withColumn("predicted", F.lit(1)), answers.withColumn("answered", F.lit(1))])
     pairs = lines.groupBy(key).agg(
         *(F.count(name).alias(name) for name in ("predicted", "answered")),

@@ -86,10 +86,13 @@ def fill_gaps(listings: DataFrame) -> DataFrame:
 
 
 @job
-def clean_listing_files(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None) -> DataFrame:
+def clean_listing_files(
+    spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read tab-separated flat listings, split locality names from their type, and fill every gap."""
     store = Store(spark, out_dir)
-    raw = checkpoint(with_locality(read_csv(spark, paths, LISTINGS, separator="\t", rename=lower_case)))
+    raw = read_csv(spark, paths, LISTINGS, separator="\t", rename=lower_case, multiline=multiline)
+    raw = checkpoint(with_locality(raw))
     store.report("listings_missing_before", missing_values(raw))
     filled = [*ROOM_SIZES, "floors_total", "balcony", *MAP_COLUMNS, "days_exposition", "is_apartment"]
     cleaned = fill_gaps(raw).select("row_no", "locality", "locality_type", *filled)

@@ -66,12 +66,15 @@ def actions(name: str) -> dict[str, Column]:
 
 
 @job
-def ingest_messages(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None) -> DataFrame:
+def ingest_messages(
+    spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load raw mailing CSV files into a typed table, and sum up what was stored by day, channel and event.
 
     The files are taken from the first of ``paths`` that exists. A rerun replaces the table.
     """
-    cleaned = map_text(read_csv(spark, paths, MESSAGES), lambda text: empty_to_null(squeeze(text)))
+    raw = read_csv(spark, paths, MESSAGES, multiline=multiline)
+    cleaned = map_text(raw, lambda text: empty_to_null(squeeze(text)))
     stored = Store(spark, out_dir).write_table("messages", cleaned)
     return stored.groupBy("event_date", "channel", "event").agg(
         F.count("*").alias("n_rows"),
@@ -87,14 +90,15 @@ def message_features(messages: DataFrame, counted: dict[str, Column]) -> DataFra
 
     ``counted`` names conditions on ``channel`` and ``event``; each gets a column with its number of rows.
     """
-    reach = messages.groupBy("client_id").agg(
+    # Both summaries start from this one, so that the log is read once.
+    distinct_rows = messages.groupBy(*messages.columns).count()
+    reach = distinct_rows.groupBy("client_id").agg(
         F.count_distinct("bulk_campaign_id").alias("bulk_campaigns"),
         F.count_distinct("message_id").alias("messages"),
+        F.sum(F.col("count") - 1).alias("dup_count"),
     )
-    distinct_rows = messages.groupBy(*messages.columns).count()
     kinds = distinct_rows.groupBy("client_id", "channel", "event").agg(
         F.sum("count").alias("n_rows"),
-        F.sum(F.col("count") - 1).alias("repeats"),
         F.min("event_date").alias("first_date"),
         F.max("event_date").alias("last_date"),
     )
@@ -116,11 +120,10 @@ def message_features(messages: DataFrame, counted: dict[str, Column]) -> DataFra
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
             *side_by_side(counted, total, "n_rows"),
-            F.sum("repeats").alias("dup_count"),
         )
-        .select("client_id", "events", "channels", "first_date", "last_date", "pop_event", *counted, "dup_count")
+        .select("client_id", "events", "channels", "first_date", "last_date", "pop_event", *counted)
     )
-    return reach.join(activity, "client_id")
+    return reach.join(activity, "client_id").select(*reach.columns[:-1], *activity.columns[1:], "dup_count")
 
 
 @job

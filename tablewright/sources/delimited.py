@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import parse_decimal
 from tablewright.operators.columns import require_columns, snake_case, warn_about_extra_columns
@@ -14,6 +16,8 @@ from tablewright.sources.filesystem import first_existing
 from tablewright.sources.schemas import Schema, ddl
 from tablewright.sources.tables import without_nan
 
+log = logging.getLogger(__name__)
+
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark hands bare empty cells on as this marker and reads the marker as null. With its default, the
 # empty string, a quoted empty text would be lost as well.
@@ -22,6 +26,11 @@ EMPTY_CELL = "\x00"
 SAVED_INDEX = re.compile(rf"{EMPTY_CELL}|\s*|Unnamed: \d+")
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -31,7 +40,7 @@ def read_csv(
     rename: Callable[[str], str] = snake_case,
     required: Collection[str] | None = None,
     decimal_comma: bool = False,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the files, with headers, at the first of ``paths`` that exists.
 
@@ -41,10 +50,14 @@ def read_csv(
 
     :param required: the columns whose absence is an error; by default all.
     :param decimal_comma: accept ``0,5`` as well as ``0.5`` in double columns.
-    :param multiline: allow line breaks in quoted cells. Turn it off to let Spark split huge files.
+    :param multiline: quoted cells hold line breaks, so each file has to be read by one task. Otherwise files
+        are split among tasks, after a scan of their lines has shown that no quoted cell would be torn apart.
     """
     prepare_session(spark)
     path = first_existing(spark, [paths] if isinstance(paths, str) else paths)
+    if not multiline and _has_open_quote(spark, path):
+        log.warning("Cells in %s hold line breaks, so its files cannot be split", path)
+        multiline = True
     options = {**DIALECT, "sep": separator, "nullValue": EMPTY_CELL, "multiLine": multiline}
     first_line = spark.read.options(**options).csv(path).first() or ()
     headers = [EMPTY_CELL if cell is None else cell for cell in first_line]

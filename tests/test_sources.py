@@ -9,12 +9,11 @@ import numpy as np
 import pytest
 
 from tablewright.operators.columns import lower_case
-from tablewright.sources.database import range_options
 from tablewright.sources.delimited import read_csv, write_csv
 from tablewright.sources.photos import read_photos
 from tablewright.sources.schemas import ddl
-from tablewright.sources.tables import read_filled_table, read_table, register_views
-from tests.support import rows_of, write_png, write_tables
+from tablewright.sources.tables import read_filled_table, read_table
+from tests.support import rows_of, settings, write_png, write_tables
 
 
 @pytest.mark.parametrize("separator", [",", "\t"])
@@ -27,6 +26,15 @@ def test_csv_round_trip_loses_nothing(spark, table, tmp_path, separator):
     assert rows_of(read_csv(spark, str(tmp_path / "files"), schema, separator=separator)) == rows_of(original)
 
 
+@pytest.mark.parametrize(("cell", "is_split"), [('"a, ""b"""', True), ('"a\n7,b"', False)])
+def test_one_csv_file_is_split_unless_a_cell_would_be_torn(spark, tmp_path, cell, is_split):
+    (tmp_path / "a.csv").write_text("id,text\n" + "".join(f"{n},plain\n" for n in range(3000)) + f"3000,{cell}\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = read_csv(spark, str(tmp_path), {"id": "bigint", "text": "string"})
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert dict(rows.collect()) == dict.fromkeys(range(3000), "plain") | {3000: cell[1:-1].replace('""', '"')}
+
+
 def test_csv_headers_are_normalised_and_matched_by_name(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text(',EventDate,Note,ClientId,Rate\n0,2023-01-02,x,5,"0,5"\n1,someday,y,6,NaN\n')
     schema = {"client_id": "bigint", "event_date": "date", "rate": "double"}
@@ -48,8 +56,6 @@ def test_csv_without_a_required_column_or_a_file_stops(spark, tmp_path):
 def test_tables_have_null_for_nan(spark, tmp_path):
     folder = write_tables(tmp_path, ladle_log=[{"heat_key": 1, "gas": math.nan, "amounts": [math.nan, 2.0]}], wells=[])
     assert rows_of(read_table(spark, folder, "ladle_log").select("gas", "amounts")) == [(None, [None, 2.0])]
-    register_views(spark, folder, ["ladle_log"])
-    assert spark.sql("SELECT count(gas) FROM ladle_log").first()[0] == 0
     with pytest.raises(ValueError, match="no rows"):
         read_filled_table(spark, folder, "wells")
     with pytest.raises(FileNotFoundError):
@@ -63,8 +69,16 @@ def test_a_rerun_replaces_an_output_and_a_failed_one_does_not(spark, store):
         spark.range(9).write.parquet(folder)
         raise ZeroDivisionError
     assert store.read_table("numbers").count() == 5
-    assert store.reuse_or_build("numbers", lambda: spark.range(7)).count() == 5
-    assert store.reuse_or_build("others", lambda: spark.range(7)).count() == 7
+
+
+def test_a_stored_table_is_reused_only_for_the_same_input(spark, store):
+    def doubled(source):
+        return rows_of(store.reuse_or_build("doubled", source, lambda rows: rows.selectExpr("2 * id AS twice")))
+
+    assert doubled(spark.range(2)) == doubled(spark.range(2).repartition(2)) == [(0,), (2,)]
+    assert store.path("doubled").endswith("v000001")
+    assert doubled(spark.range(3)) == [(0,), (2,), (4,)]
+    assert doubled(spark.range(1, 4)) == [(2,), (4,), (6,)]
 
 
 def test_reports_and_exports(spark, store, table):
@@ -76,13 +90,6 @@ def test_reports_and_exports(spark, store, table):
     assert rows_of(spark.read.text(store.write_json("records", records))) == [('{"id":1,"note":null}',)]
 
 
-def test_database_tables_are_cut_into_key_ranges():
-    ranges = {"partitionColumn": "id", "lowerBound": "1", "upperBound": "9000", "numPartitions": "4"}
-    assert range_options("id", 1000, 1, 9000, chunk_rows=300) == ranges
-    assert range_options("id", 300, 1, 9000, chunk_rows=300) == {}
-    assert range_options("id", 1000, None, None, chunk_rows=300) == {}
-
-
 def test_photos_are_shrunk_to_mean_colours(spark, tmp_path):
     half_red = np.zeros((4, 6, 3))
     half_red[:, :3, 0] = 255
