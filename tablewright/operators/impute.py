@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import as_lookup, attach
-from tablewright.operators.quantiles import Quantile, aggregate, large_groups
-from tablewright.session import checkpoint
+from tablewright.operators.quantiles import Quantile, aggregate, weighted_medians
+from tablewright.session import checkpoint, max_group_rows
 
 
 def fill_with_statistic(
@@ -35,28 +35,40 @@ def fill_with_median(
     return fill_with_statistic(df, {name: Quantile(name) for name in columns}, by, donors)
 
 
+def _first_small_level(counts: DataFrame, keys: Sequence[str]) -> int:
+    """The fewest leading keys whose groups all fit in one task. One aggregate measures all levels."""
+    depth = len(keys) - F.bit_count(F.grouping_id())
+    groups = counts.rollup(*keys).agg(depth.alias("_depth"), F.count("*").alias("_rows"))
+    deepest = groups.where(F.col("_rows") > max_group_rows(counts.sparkSession)).agg(F.max("_depth")).first()[0]
+    return 0 if deepest is None else deepest + 1
+
+
 def fill_from_coarser_groups(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Fill nulls with the median of rows equal in all ``keys``, then in all but the last, and so on.
 
     The last level is the whole table. Each level's medians include the fills made before it, and null is a
-    key like any other. Levels whose groups are known to be small are nested windows that share a single
-    shuffle. The coarser ones use distributed medians, and run only while something is left to fill.
+    key like any other. The rows are counted once by keys and value, the levels work on those counts, and the
+    fills are joined back once. Levels with small groups are nested windows that share a single shuffle. The
+    coarser ones rank only the groups that still have a gap, and store only the gaps.
     """
-    all_small = (depth for depth in range(len(keys)) if large_groups(df, keys[: depth + 1]).isEmpty())
-    finest_large = next(all_small, len(keys))
-
-    if finest_large < len(keys):
-        df = df.repartition(*keys[: finest_large + 1])
-    for depth in range(len(keys), finest_large, -1):
-        median = F.median(column).over(Window.partitionBy(*keys[:depth]))
-        df = df.withColumn(column, F.coalesce(column, median))
-
-    for depth in range(finest_large, -1, -1):
-        df = checkpoint(df)
-        gaps = df.where(F.col(column).isNull())
-        if gaps.isEmpty():
+    value = F.col(column)
+    counts = checkpoint(df.groupBy(*keys, column).agg(F.count("*").alias("_copies")).withColumn("_gap", value.isNull()))
+    first_small = _first_small_level(counts, keys)
+    if first_small <= len(keys):
+        counts = counts.repartition(*keys[: max(first_small, 1)])
+        for depth in range(len(keys), first_small - 1, -1):
+            median = F.percentile(value, 0.5, F.col("_copies")).over(Window.partitionBy(*keys[:depth]))
+            counts = counts.withColumn(column, F.coalesce(value, median))
+        counts = checkpoint(counts) if first_small else counts
+
+    gaps = counts.where("_gap")
+    for depth in reversed(range(first_small)):
+        level, unfilled = keys[:depth], gaps.where(value.isNull())
+        if unfilled.isEmpty():
             break
-        level = keys[:depth]
-        donors = attach(df, gaps.select(*level).distinct(), level, "left_semi") if level else df
-        df = fill_with_median(df, [column], level, donors)
-    return df
+        donors = counts.where("NOT _gap").union(gaps)
+        donors = attach(donors, unfilled.select(*level).distinct(), level, "left_semi") if level else donors
+        filled = attach(gaps, weighted_medians(donors, column, "_copies", level), level)
+        gaps = checkpoint(filled.withColumn(column, F.coalesce(value, "median")).drop("median"))
+    fills = as_lookup(gaps.select(*keys, value.alias("_fill")))
+    return attach(df, fills, keys).withColumn(column, F.coalesce(value, "_fill")).drop("_fill")

@@ -1,4 +1,4 @@
-"""Nearest neighbours of every vector by cosine distance, exact or within a measured error.
+"""Nearest neighbours of every vector by cosine distance, within a measured error, and votes among them.
 
 Vectors are sorted into cells around k-means centres, and each looks only into the cells near it. The work
 is cut into tiles, one shard of a cell's visitors against one shard of its members, so that no task grows
@@ -10,7 +10,7 @@ All functions take a table with a unique ``id`` and a ``vector`` of finite numbe
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,8 +34,8 @@ SIMILARITY_SLACK = 1e-12
 DISTANCE_SLACK = 1e-6
 SAME_DIRECTION = 1e-9
 
-# From a batch's similarities to the centres and its ``reach`` column: which vector visits which cell.
-Route = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From a batch's similarities to the centres: which vector visits which cell.
+Route = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,9 @@ class CellIndex:
         count = candidates.count()
         cells = min(math.isqrt(count) + 1, count // min_cell_rows + 1, MAX_CELLS)
         sample = candidates.orderBy(random_bits("centres", "id")).limit(cells * SAMPLE_PER_CELL).toArrow()
-        centres = _centres(_unit_rows(sample["vector"]), cells) if len(sample) else np.zeros((1, 1))
+        centres = _centres(unit_rows(sample["vector"]), cells) if len(sample) else np.zeros((1, 1))
 
-        def nearest(similarities: np.ndarray, _: np.ndarray) -> np.ndarray:
+        def nearest(similarities: np.ndarray) -> np.ndarray:
             return similarities.argmax(axis=1)[:, None] == np.arange(len(centres))
 
         members = checkpoint(_visits(candidates, centres, nearest))
@@ -69,7 +69,7 @@ class CellIndex:
         """Visit the ``probes`` nearest cells, and more if those hold no ``k`` other vectors."""
         sizes, k = self.sizes, self.k
 
-        def route(similarities: np.ndarray, _: np.ndarray) -> np.ndarray:
+        def route(similarities: np.ndarray) -> np.ndarray:
             order = np.argsort(-similarities, axis=1, kind="stable")
             passed = np.cumsum(sizes[order], axis=1) - sizes[order]
             visited = np.empty(order.shape, dtype=bool)
@@ -78,20 +78,17 @@ class CellIndex:
 
         return route
 
-    def cells_in_reach(self) -> Route:
-        """Visit every cell that could hold a vector within the cosine distance ``reach``.
-
-        A cell's members lie beyond the plane halfway between its centre and the visitor's own, so the
-        distance to that plane is a lower bound.
-        """
-        centres, sizes = self.centres, self.sizes
-
-        def route(similarities: np.ndarray, reach: np.ndarray) -> np.ndarray:
-            apart = np.sqrt(np.maximum(2 - 2 * centres[similarities.argmax(axis=1)] @ centres.T, 0))
-            lead = similarities.max(axis=1, keepdims=True) - similarities
-            return (lead <= np.sqrt(2 * reach)[:, None] * apart + DISTANCE_SLACK) & (sizes > 0)
-
-        return route
+    def blocks(self, vectors: DataFrame) -> DataFrame:
+        """All ``vectors``, each in a ``block`` from 0, a shard of its cell, and ``eligible`` if it is a member."""
+        firsts = np.cumsum([0, *np.maximum(-(-self.sizes // self.tile_rows), 1)]).tolist()
+        block = _of_cell(firsts) + random_below(self._shards(self.sizes), "shard", "id")
+        placed = self.members.select("id", "vector", block.alias("block"), F.lit(True).alias("eligible"))
+        # Surplus copies of equal vectors only look for neighbours. They fill blocks of their own.
+        if extra := math.ceil((vectors.count() - self.sizes.sum()) / self.tile_rows):
+            surplus = vectors.join(self.members, "id", "anti")
+            block = firsts[-1] + random_below(extra, "shard", "id")
+            placed = placed.union(surplus.select("id", "vector", block, F.lit(False)))
+        return placed.withColumn("block", F.col("block").cast("int"))
 
     def candidates(self, queries: DataFrame, route: Route) -> DataFrame:
         """For each query, the best ``k`` of every shard of the cells that it visits."""
@@ -111,8 +108,7 @@ class CellIndex:
         return left.cogroup(right).applyInArrow(lambda a, b: _search_tile(a, b, k), fields)
 
     def _shards(self, rows_per_cell) -> Column:
-        shards = ",".join(str(max(math.ceil(rows / self.tile_rows), 1)) for rows in rows_per_cell)
-        return F.get(F.expr(f"array({shards})"), "cell")
+        return _of_cell(max(math.ceil(rows / self.tile_rows), 1) for rows in rows_per_cell)
 
     def search(self, queries: DataFrame, route: Route) -> DataFrame:
         """Each query's ``k`` nearest vectors in the cells that it visits, ranked from 1."""
@@ -147,21 +143,6 @@ def approximate_neighbours(
     return index.search(vectors, index.nearest_cells(index.probes_needed(vectors, excess)))
 
 
-def exact_neighbours(vectors: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The ``k`` nearest other vectors of each vector; ties go to the smaller id.
-
-    A look into the nearest cell bounds each vector's k-th distance, and the bound rules out other cells.
-    That prunes well on clustered data. On evenly spread vectors of many dimensions no exact method can.
-    """
-    # Most cells will be visited, and a visit costs as much as a thousand comparisons, so cells are large.
-    index = CellIndex.build(vectors, k, tile_rows, min_cell_rows=tile_rows // 2)
-    nearby = index.search(vectors, index.nearest_cells(1))
-    if len(index.centres) == 1:
-        return nearby
-    reach = nearby.groupBy("id").agg(F.max("distance").alias("reach"))
-    return index.search(vectors.join(reach, "id"), index.cells_in_reach())
-
-
 def weighted_vote(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
     """Each id's ``predicted`` label by a vote of its neighbours, weighted by inverse distance.
 
@@ -180,7 +161,12 @@ def weighted_vote(neighbours: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _of_cell(numbers: Iterable[int]) -> Column:
+    return F.get(F.expr(f"array({','.join(map(str, numbers))})"), "cell")
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix, each scaled to length 1."""
     flat = pa.chunked_array(vectors).combine_chunks().flatten()
     matrix = flat.to_numpy().astype(float).reshape(len(vectors), -1)
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
@@ -205,18 +191,17 @@ def _visits(vectors: DataFrame, centres: np.ndarray, route: Route) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), CHUNK_ROWS):
                 chunk = batch.slice(start, CHUNK_ROWS)
-                similarities = _unit_rows(chunk["vector"]) @ centres.T
-                rows, cells = np.nonzero(route(similarities, chunk["reach"].to_numpy()))
-                order, probes = _rank_within(rows, cells, -similarities[rows, cells])
+                similarities = unit_rows(chunk["vector"]) @ centres.T
+                rows, cells = np.nonzero(route(similarities))
+                order, probes = rank_within(rows, cells, -similarities[rows, cells])
                 visitors = chunk.take(rows[order]).append_column("cell", pa.array(cells[order], pa.int32()))
                 yield visitors.append_column("probe", pa.array(probes, pa.int32()))
 
-    reach = F.col("reach") if "reach" in vectors.columns else F.lit(2.0)
-    rows = vectors.select(F.col("id").cast("bigint"), "vector", reach.alias("reach"))
+    rows = vectors.select(F.col("id").cast("bigint"), "vector")
     return rows.mapInArrow(expand, StructType([*rows.schema]).add("cell", "integer").add("probe", "integer"))
 
 
-def _rank_within(rows: np.ndarray, tiebreak: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rank_within(rows: np.ndarray, tiebreak: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order by row, value and tiebreak, and each entry's place from 0 within its row in that order."""
     order = np.lexsort((tiebreak, value, rows))
     return order, np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
@@ -226,17 +211,16 @@ def _search_tile(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     types = {"id": pa.int64(), "probe": pa.int32(), "neighbour_id": pa.int64(), "distance": pa.float64()}
     found = [pa.schema(types).empty_table()]
     if len(visitors) and len(members):
-        targets, target_ids = _unit_rows(members["vector"]), members["id"].to_numpy()
+        targets, target_ids = unit_rows(members["vector"]), members["id"].to_numpy()
         for chunk in visitors.combine_chunks().to_batches(CHUNK_ROWS):
-            queries, ids = _unit_rows(chunk["vector"]), chunk["id"].to_numpy()
+            queries, ids = unit_rows(chunk["vector"]), chunk["id"].to_numpy()
             similarities = queries @ targets.T
             depth = min(k + 1, len(targets))
-            deepest = np.partition(similarities, -depth, axis=1)[:, -depth]
-            cutoff = np.maximum(deepest, 1 - chunk["reach"].to_numpy())[:, None] - SIMILARITY_SLACK
+            cutoff = np.partition(similarities, -depth, axis=1)[:, [-depth]] - SIMILARITY_SLACK
             rows, columns = np.nonzero((similarities >= cutoff) & (ids[:, None] != target_ids))
             # Recomputed pair by pair, equal vectors get the same distance to the last bit in every tile.
             distances = np.clip(1 - (queries[rows] * targets[columns]).sum(axis=1), 0, 2)
-            order, places = _rank_within(rows, target_ids[columns], distances)
+            order, places = rank_within(rows, target_ids[columns], distances)
             best = order[places < k]
             probes = chunk["probe"].to_numpy()[rows[best]]
             found.append(pa.table([ids[rows[best]], probes, target_ids[columns[best]], distances[best]], list(types)))

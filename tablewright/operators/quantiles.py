@@ -79,11 +79,7 @@ def _by_rank(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted:
     ranked = running_counts_near(counts, ["_number"], "_copies", all_shares, [*by, "_column"])
 
     def quantile(name: str, share: float) -> Column:
-        position = F.when(F.col("_column") == f"_{name}", (F.col("seen_total") - 1) * share)
-        low = F.min(F.when(F.col("seen") > F.floor(position), F.col("_number")))
-        high = F.min(F.when(F.col("seen") > F.ceil(position), F.col("_number")))
-        fraction = F.max(position - F.floor(position))
-        return F.when(low == high, low).otherwise((1 - fraction) * low + fraction * high)
+        return _value_at("_number", F.when(F.col("_column") == f"_{name}", (F.col("seen_total") - 1) * share))
 
     lists = [
         F.array(*(quantile(name, share) for share in shares)).alias(f"_{name}_quantiles")
@@ -93,6 +89,20 @@ def _by_rank(df: DataFrame, by: Sequence[str], plain: Sequence[Column], wanted:
     return attach(df.groupBy(*by).agg(*plain), quantiles, by) if plain else quantiles
 
 
+def _value_at(column: str, position: Column) -> Column:
+    """Aggregate: the value at a fractional position from 0, over sorted values with their running count ``seen``."""
+    low, high = (F.min(F.when(F.col("seen") > place, F.col(column))) for place in (F.floor(position), F.ceil(position)))
+    fraction = F.max(position - F.floor(position))
+    return F.when(low == high, low).otherwise((1 - fraction) * low + fraction * high)
+
+
+def weighted_medians(counts: DataFrame, column: str, copies: str, by: Sequence[str]) -> DataFrame:
+    """The exact ``median`` of each group, of any size, in which every non-null value occurs ``copies`` times."""
+    values = counts.dropna(subset=column).groupBy(*by, column).agg(F.sum(copies).alias(copies))
+    ranked = running_counts_near(values, [column], copies, [0.5], by)
+    return ranked.groupBy(*by).agg(_value_at(column, (F.col("seen_total") - 1) / 2).alias("median"))
+
+
 def column_quantiles(df: DataFrame, columns: Sequence[str], probability: float) -> dict[str, float | None]:
     """One quantile of each column over the whole table."""
     return aggregate(df, [], {name: Quantile(name, probability) for name in columns}).first().asDict()

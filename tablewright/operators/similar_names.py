@@ -17,6 +17,8 @@ from tablewright.operators.joins import attach
 # A name counts as short while deleting characters from it gives at most this many remainders.
 MAX_REMAINDERS = 600
 MAX_SHORT_LENGTH = 64
+# Keeps two lengths at the very limit from landing two bands apart through rounding.
+BAND_SLACK = 1e-6
 
 
 def similar_pairs(df: DataFrame, column: str, threshold: int = 95) -> DataFrame:
@@ -101,10 +103,21 @@ def _pairs_by_piece(names: DataFrame, threshold: int, longest_short: int) -> Dat
     # The text before the piece and the text after it each need as many edits as their lengths differ.
     within_reach = F.abs(shift) + F.abs(shrink - shift) <= F.col("edits")
     once = (shrink > 0) | ((shrink == 0) & (F.col("name") < F.col("other")))
-    candidates = offered.join(contained, "piece").where(once & within_reach)
-    candidates = candidates.select(F.least("name", "other"), F.greatest("name", "other")).distinct()
+    # Names meet only in neighbouring bands of length, and pieces in neighbouring bands of position.
+    growth = (200 - threshold) / threshold + BAND_SLACK
+    own_band, other_band = (F.floor(F.log(growth, name)) for name in ("length", "other_length"))
+    band_edits = F.ceil(F.pow(F.lit(growth), F.col("band") + 1) * edit_percent / 100)
+    contained = contained.withColumn("band", F.explode(F.array(other_band, other_band + 1)))
+    contained = contained.withColumn("zone", F.floor(F.col("at") / band_edits))
+    zones = (F.floor((F.col("start") + side * F.col("edits")) / band_edits) for side in (-1, 1))
+    offered = offered.withColumn("band", own_band).withColumn("zone", F.explode(F.sequence(*zones)))
+
+    met = offered.join(contained, ["piece", "band", "zone"]).where(once & within_reach)
+    pairs = met.groupBy(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
+    # The edit distance is at most the number of characters outside the common subsequence.
+    candidates = pairs.agg(F.max("edits").alias("edits")).where("levenshtein(name_a, name_b, edits) >= 0")
     common = F.pandas_udf(_common_lengths, "int").asNondeterministic()
-    return candidates.toDF("name_a", "name_b").withColumn("common", common("name_a", "name_b"))
+    return candidates.drop("edits").withColumn("common", common("name_a", "name_b"))
 
 
 def _common_lengths(firsts: pd.Series, seconds: pd.Series) -> pd.Series:

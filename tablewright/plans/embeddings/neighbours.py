@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.lists import is_finite_vector
 from tablewright.jobs import job
-from tablewright.operators.neighbours import approximate_neighbours, exact_neighbours, weighted_vote
+from tablewright.operators.exact_neighbours import exact_neighbours
+from tablewright.operators.neighbours import approximate_neighbours, weighted_vote
 from tablewright.session import checkpoint
 from tablewright.sources.tables import read_table
 

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tablewright.operators.neighbours import approximate_neighbours, exact_neighbours
+from tablewright.operators.exact_neighbours import exact_neighbours
+from tablewright.operators.neighbours import approximate_neighbours
 from tablewright.operators.similar_names import common_subsequence_length, similar_pairs
 from tablewright.plans.cars.ads import cars_similar_model_names
 from tablewright.plans.embeddings.neighbours import embedding_knn_vote, embedding_neighbours_approximate
@@ -65,13 +66,20 @@ def clustered() -> np.ndarray:
     return vectors.astype("float32")
 
 
-def test_exact_neighbours_across_many_tiles(table, clustered):
+def test_exact_neighbours_across_many_blocks(table, clustered):
     vectors = table(enumerate(clustered.tolist()), "id bigint, vector array<float>")
-    found = exact_neighbours(vectors, k=5, tile_rows=32).toPandas().sort_values(["id", "rank"])
+    found = exact_neighbours(vectors, k=5, block_rows=32).toPandas().sort_values(["id", "rank"])
     expected = np.argsort(all_distances(clustered), axis=1, kind="stable")[:, :5]
     assert list(found.neighbour_id) == list(expected.ravel())
 
 
+def test_exact_neighbours_of_evenly_spread_vectors_in_large_blocks(table):
+    spread = np.random.default_rng(8).normal(size=(3000, 24)).astype("float32")
+    vectors = table(enumerate(spread.tolist()), "id bigint, vector array<float>")
+    found = exact_neighbours(vectors, k=4, block_rows=2500).toPandas().sort_values(["id", "rank"])
+    assert list(found.neighbour_id) == list(np.argsort(all_distances(spread), axis=1)[:, :4].ravel())
+
+
 def test_approximate_neighbours_of_copies_and_of_too_few(table, clustered):
     vectors = table(enumerate(clustered.tolist()), "id bigint, vector array<float>")
     found = approximate_neighbours(vectors, k=5, tile_rows=32).toPandas()
