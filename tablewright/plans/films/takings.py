@@ -59,12 +59,36 @@ def films_age_rating_trend(
     )
 
 
+def _supported_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films with state support and a plausible budget, with their ``level`` of support."""
+    films = read_table(spark, data_dir, "films")
+    films = films.where(F.isnotnull("financing_source") & (F.col("budget") > 0) & ~overfunded())
+    level = cut(100 * support() / F.col("budget"), SUPPORT_PERCENTS, SUPPORT_LEVELS)
+    return films.withColumn("level", or_else(level, "outside"))
+
+
+@job
+def films_support_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's state support in whole millions by level, with the number and mean of its distinct grant sizes.
+
+    Grants come in standard sizes, so counting each size once shows how the scale itself moves.
+    """
+    millions = side_by_side(
+        {level: F.col("level") == level for level in SUPPORT_LEVELS},
+        lambda amount: F.floor(F.sum(amount) / 1e6),
+        support(),
+        "millions_",
+    )
+    years = _supported_films(spark, data_dir).groupBy(F.year("show_start_date").alias("year"))
+    sizes = F.count_distinct(support())
+    mean_size = (F.sum_distinct(support()) / sizes).alias("mean_grant_size")
+    return years.agg(F.count("*").alias("films"), sizes.alias("grant_sizes"), mean_size, *millions)
+
+
 @job
 def films_state_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their budgets supported films got from the state, by level of support and in all."""
-    films = read_table(spark, data_dir, "films")
-    films = films.where(F.isnotnull("financing_source") & (F.col("budget") > 0) & ~overfunded())
-    level = or_else(cut(100 * support() / F.col("budget"), SUPPORT_PERCENTS, SUPPORT_LEVELS), "outside")
+    films, level = _supported_films(spark, data_dir), F.col("level")
     measures = {
         "films": F.count("*"),
         "total_support": F.sum(support()),

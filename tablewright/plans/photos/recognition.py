@@ -1,24 +1,30 @@
 """Small convolutional networks that estimate an age or tell a class from a photo.
 
-A table of photos has a unique ``photo_id`` and its ``pixels``, row by row, in a known shape of height, width
-and channels.
+A table of photos has a unique ``photo_id``, ``is_test``, and its ``pixels``, row by row, in a known shape of
+height, width and channels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.network import Design, Network
-from tablewright.models.neural import INPUTS, best_network, train_networks, trial_table
+from tablewright.models.neural import INPUTS, Trained, best_network, train_networks
+from tablewright.operators.duplicates import first_per_key
+from tablewright.operators.joins import union_all
 from tablewright.operators.metrics import regression_scores
+from tablewright.operators.ordering import number_rows
 from tablewright.operators.sampling import class_sizes, held_out
-from tablewright.session import checkpoint
+from tablewright.session import checkpoint, concurrently
 from tablewright.sources.delimited import read_csv
-from tablewright.sources.photos import COLOURS, read_photos
+from tablewright.sources.photos import COLOURS, decode_photos, read_photos
 from tablewright.sources.store import Store
+from tablewright.sources.tables import literal_table, read_table
 
 Shape = tuple[int, int, int]
 
@@ -26,8 +32,11 @@ KEY = ["photo_id"]
 AGE_LABELS = {"file_name": "string", "real_age": "int"}
 TEST_SHARE = 0.25
 GOAL_MAE_YEARS = 8
-MAX_EPOCHS = 8
-DESIGNS = (Design(hidden=(32,), filters=8), Design(hidden=(64,), filters=16, learning_rate=0.003, dropout=0.1))
+FACE_TEST_PERCENT = 40
+CALL_FIELDS = (
+    "photo_id bigint, collection string, class_name string, is_test boolean, predicted_class string, probability double"
+)
+DESIGNS = (Design(hidden=(48,), filters=12, learning_rate=0.002, weight_decay=0.05, batch_size=32),)
 
 
 def augmented(photos: DataFrame, shape: Shape) -> DataFrame:
@@ -41,39 +50,95 @@ def augmented(photos: DataFrame, shape: Shape) -> DataFrame:
     return photos.select(*others, F.posexplode(F.array("pixels", *variants)).alias("variant", "pixels"))
 
 
-def _learn(photos: DataFrame, target: str, networks: list[Network], seed: int) -> tuple[DataFrame, list]:
-    """The photos with ``is_test`` and the ``output`` of the best network, and all trained networks."""
-    photos = photos.withColumn("is_test", held_out(KEY, TEST_SHARE, seed))
-    train = augmented(photos.where("NOT is_test"), networks[0].shape).withColumnRenamed("pixels", INPUTS)
-    trials = train_networks(train, [*KEY, "variant"], target, networks, seed, MAX_EPOCHS)
-    return photos.withColumnRenamed("pixels", INPUTS).withColumn("output", best_network(trials).predict()), trials
+def _learn(photos: DataFrame, target: str, networks: list[Network], store: Store, name: str, seed: int) -> DataFrame:
+    """Train on augmented photos, save the best weights as ``name``, and add their ``output`` for every photo."""
+    centred = F.transform("pixels", lambda value: 2 * value - 1)
+    train = augmented(photos.where("NOT is_test"), networks[0].shape).withColumn(INPUTS, centred)
+    best = best_network(train_networks(train, [*KEY, "variant"], target, networks, seed))
+    store.report(f"{name}_epochs", best.epoch_report())
+    with store.publish(name) as folder:
+        best.save(store.spark, folder)
+    return photos.withColumn(INPUTS, centred).withColumn("output", Trained.load(store.spark, folder).predict())
 
 
 def estimate_ages(photos: DataFrame, shape: Shape, store: Store, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Learn ``real_age`` from three quarters of the faces, and give every face its ``predicted_age``."""
-    scored, trials = _learn(photos, "real_age", [Network(design, shape) for design in DESIGNS], seed)
-    age = F.greatest("output", F.lit(0.0)).alias("predicted_age")
-    ages = store.write_table("face_ages", scored.select(*KEY, "real_age", "is_test", age))
+    """Learn ``real_age`` from the faces that are not for testing, and give every face its ``predicted_age``."""
+    scored = _learn(photos, "real_age", [Network(design, shape) for design in DESIGNS], store, "age_network", seed)
+    ages = scored.select(*KEY, "real_age", "is_test", F.greatest("output", F.lit(0.0)).alias("predicted_age"))
+    error = F.abs(F.col("real_age") - F.col("predicted_age"))
+    ages = store.write_table("face_ages", ages.withColumn("absolute_error", error))
     quality = regression_scores(ages.where("is_test"), "real_age", "predicted_age")
-    store.report("face_age_trials", trial_table(store.spark, trials))
     store.report("face_age_quality", quality.withColumn("goal_met", F.col("mae") <= GOAL_MAE_YEARS))
     return ages
 
 
-def classify_photos(photos: DataFrame, shape: Shape, store: Store, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Learn ``label`` from three quarters of the photos, and give each its likeliest class and that chance."""
-    classes = list(class_sizes(photos, "label"))
+def classify_photos(
+    photos: DataFrame, shape: Shape, store: Store, name: str = "photo", seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Learn ``label`` from the photos that are not for testing, and give each its likeliest class and that chance."""
+    classes = list(class_sizes(photos.where("NOT is_test"), "label"))
     numbered = photos.withColumn("class_no", F.array_position(F.lit(classes), F.col("label")) - 1)
-    scored, _ = _learn(numbered, "class_no", [Network(design, shape, len(classes)) for design in DESIGNS], seed)
+    networks = [Network(design, shape, len(classes)) for design in DESIGNS]
+    scored = _learn(numbered, "class_no", networks, store, f"{name}_network", seed)
     chance = F.array_max("output")
     likeliest = F.element_at(F.lit(classes), F.array_position("output", chance).cast("int"))
     calls = scored.select(*KEY, "label", "is_test", likeliest.alias("predicted"), chance.alias("probability"))
-    calls = store.write_table("photo_classes", calls)
+    calls = store.write_table(f"{name}_classes", calls)
     accuracy = F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy")
-    store.report("photo_class_quality", calls.groupBy("is_test").agg(F.count("*").alias("n"), accuracy))
+    store.report(f"{name}_class_quality", calls.groupBy("is_test").agg(F.count("*").alias("n"), accuracy))
     return calls
 
 
+def _first_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_per_key(read_table(spark, data_dir, "photo_labels"), KEY, "row_no")
+
+
+def _with_pixels(labels: DataFrame, data_dir: str, side: int) -> DataFrame:
+    """The labels whose photo can be read, with its ``pixels``."""
+    photos = decode_photos(read_table(labels.sparkSession, data_dir, "photos").join(labels, KEY), side)
+    return checkpoint(photos.select(*labels.columns, "pixels").dropna(subset="pixels"))
+
+
+@job
+def face_age_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, side: int = 24, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Estimate the age on every readable face photo with a plausible label. The first 40% are kept for testing."""
+    labels = _first_labels(spark, data_dir).where("collection = 'faces' AND real_age BETWEEN 1 AND 100")
+    faces = number_rows(_with_pixels(labels, data_dir, side), ["row_no"])
+    is_test = 100 * F.col("position") <= FACE_TEST_PERCENT * F.col("position_total")
+    return estimate_ages(faces.withColumn("is_test", is_test), (side, side, COLOURS), Store(spark, out_dir), seed)
+
+
+@job
+def image_classification(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    collections: Sequence[str] = ("fruit", "clothing"),
+    side: int = 24,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Sort photos into classes, with one network per collection. Each class's first quarter is kept for testing."""
+    store, collection = Store(spark, out_dir), F.col("collection")
+    labels = _first_labels(spark, data_dir).where(collection.isin(*collections) & (F.col("class_name") != ""))
+    photos = number_rows(_with_pixels(labels, data_dir, side), KEY, ["collection", "class_name"])
+    is_test = F.col("position") <= TEST_SHARE * F.col("position_total")
+    photos = photos.select(*KEY, collection, F.col("class_name").alias("label"), is_test.alias("is_test"), "pixels")
+
+    def classify(name: str) -> DataFrame:
+        calls = classify_photos(photos.where(collection == name), (side, side, COLOURS), store, name, seed)
+        renamed = calls.withColumnsRenamed({"label": "class_name", "predicted": "predicted_class"})
+        return renamed.withColumn("collection", F.lit(name))
+
+    present = class_sizes(photos, "collection")
+    return union_all([literal_table(spark, [], CALL_FIELDS), *concurrently(spark, classify, present)])
+
+
+def _with_random_test(photos: DataFrame) -> DataFrame:
+    return checkpoint(photos.withColumn("is_test", held_out(KEY, TEST_SHARE, DEFAULT_SEED)))
+
+
 @job
 def estimate_face_ages(
     spark: SparkSession, photo_dir: str, labels_path: str, out_dir: str | None = None, side: int = 32
@@ -81,7 +146,7 @@ def estimate_face_ages(
     """Estimate ages from the photos that a CSV file lists with their ``file_name`` and ``real_age``."""
     labels = read_csv(spark, labels_path, AGE_LABELS).dropna()
     faces = read_photos(spark, photo_dir, side).join(labels, "file_name").withColumnRenamed("file_name", "photo_id")
-    return estimate_ages(checkpoint(faces), (side, side, COLOURS), Store(spark, out_dir))
+    return estimate_ages(_with_random_test(faces), (side, side, COLOURS), Store(spark, out_dir))
 
 
 @job
@@ -92,4 +157,4 @@ def classify_photo_folders(
     photos = read_photos(spark, photo_dir, side).select(
         F.concat_ws("/", "folder_name", "file_name").alias("photo_id"), F.col("folder_name").alias("label"), "pixels"
     )
-    return classify_photos(checkpoint(photos), (side, side, COLOURS), Store(spark, out_dir))
+    return classify_photos(_with_random_test(photos), (side, side, COLOURS), Store(spark, out_dir))

@@ -1,47 +1,36 @@
-"""Tables and queries of a relational database, over JDBC. The database's connector must be on the class path."""
+"""A database as Spark's catalog knows it: one of Spark's own, or a schema behind a configured JDBC catalog."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import prepare_session
 
-CHUNK_ROWS = 300_000
-FETCH_ROWS = 10_000
+
+def quoted(name: str) -> str:
+    """A table's or column's name as it has to stand in SQL text."""
+    return f"`{name.replace('`', '``')}`"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with connection ``options`` such as user and password."""
+    """The tables of the database ``name``, which may have its catalog in front, each with its column names."""
 
     spark: SparkSession
-    url: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    name: str
+    columns: dict[str, list[str]]
 
-    def _read(self, **options: object) -> DataFrame:
-        prepare_session(self.spark)
-        return self.spark.read.load(format="jdbc", url=self.url, fetchsize=FETCH_ROWS, **self.options, **options)
+    @classmethod
+    def discover(cls, spark: SparkSession, name: str) -> Database:
+        """List the tables and their columns from the catalog. The session's temporary views are not among them."""
+        prepare_session(spark)
+        tables = sorted(table.name for table in spark.catalog.listTables(name) if not table.isTemporary)
+        listed = {table: spark.catalog.listColumns(f"{name}.{quoted(table)}") for table in tables}
+        return cls(spark, name, {table: [column.name for column in columns] for table, columns in listed.items()})
 
     def query(self, sql: str) -> DataFrame:
-        """The result of a query that the database runs itself. It arrives over one connection."""
-        return self._read(query=sql)
-
-    def table(self, name: str, split_by: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-        """A whole table, read in parallel over ranges of a number or date column.
-
-        Unlike paging with ``LIMIT`` and ``OFFSET``, ranges give every row once and can be read again.
-        """
-        extent = f"SELECT COUNT(*) AS n, MIN({split_by}) AS low, MAX({split_by}) AS high FROM {name}"
-        return self._read(dbtable=name, **range_options(split_by, *self.query(extent).first(), chunk_rows))
-
-
-def range_options(column: str, rows: int, low: object, high: object, chunk_rows: int) -> dict[str, str]:
-    """The reader's options that cut a table into ranges of ``chunk_rows`` on average; none if one is enough."""
-    if rows <= chunk_rows or low == high:
-        return {}
-    bounds = {"lowerBound": str(low), "upperBound": str(high)}
-    return {"partitionColumn": column, **bounds, "numPartitions": str(math.ceil(rows / chunk_rows))}
+        """The result of a query that calls the tables by their bare names. The session's current database stays."""
+        aliases = ", ".join(f"{name} AS (TABLE {self.name}.{name})" for name in map(quoted, self.columns))
+        return self.spark.sql(f"WITH {aliases} (\n{sql.strip().rstrip(';')}\n)" if aliases else sql)

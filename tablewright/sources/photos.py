@@ -1,15 +1,58 @@
-"""Folders of photos, decoded and shrunk on the executors."""
+"""Photos in folders and in tables, decoded and brought to one size on the executors."""
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-COLOURS = 3
+from tablewright.session import prepare_session, spread
+from tablewright.sources.png import decode_png
+from tablewright.sources.tables import literal_table
+
+CHANNELS = ("red", "green", "blue")
+COLOURS = len(CHANNELS)
+NUMBERED_FILE = r"/(-?[0-9]+)\.png$"
+DECODED = "width int, height int, rgb binary, pixels array<float>, mean_colour array<double>"
+
+
+def read_numbered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``photo_id`` and ``content`` of each file ``<photo_id>.png`` of a folder; null content if it is empty."""
+    prepare_session(spark)
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.png")
+    # Spark lists empty files but gives them no row, so the ids come from its listing.
+    ids = [(int(match[1]),) for path in files.inputFiles() if (match := re.search(NUMBERED_FILE, path))]
+    contents = files.select(F.regexp_extract("path", NUMBERED_FILE, 1).try_cast("bigint").alias("photo_id"), "content")
+    return literal_table(spark, ids, "photo_id bigint").join(contents, "photo_id", "left")
+
+
+def decode_photos(photos: DataFrame, side: int) -> DataFrame:
+    """Replace each PNG ``content`` by its ``width``, its ``height`` and its picture at ``side`` by ``side``.
+
+    Each new pixel copies the one under its centre. The picture comes as the bytes ``rgb`` and as ``pixels`` from
+    0 to 1, by row, column and channel, with its ``mean_colour``. All are null if the content cannot be read.
+    """
+    kind = StructType.fromDDL(DECODED)
+
+    def decode(content: bytes | None) -> tuple | None:
+        if (picture := decode_png(content)) is None:
+            return None
+        height, width, _ = picture.shape
+        small = picture[np.ix_(*((2 * np.arange(side) + 1) * length // (2 * side) for length in (height, width)))]
+        return width, height, small.tobytes(), small.ravel() / np.float32(255), small.mean(axis=(0, 1)) / 255
+
+    def decode_all(contents: pa.Array) -> pa.Array:
+        return pa.array(map(decode, contents.to_pylist()), to_arrow_type(kind))
+
+    decoded = spread(photos).withColumn("_photo", F.arrow_udf(decode_all, kind).asNondeterministic()("content"))
+    return decoded.select(*photos.drop("content").columns, "_photo.*")
 
 
 def read_photos(spark: SparkSession, folder: str, side: int) -> DataFrame:

@@ -205,6 +205,24 @@ TAXI_ORDERS = {"stand_id": "bigint", "ts": "timestamp", "num_orders": "bigint"}
 DOCUMENTS = {"doc_id": "bigint", "text": "string"}
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<float>", "label": "int"}
+STARS = {
+    "row_no": "bigint",
+    "temperature": "bigint",
+    "luminosity": "double",
+    "radius": "double",
+    "absolute_magnitude": "double",
+    "star_type": "int",
+    "star_color": "string",
+}
+PHOTOS = {"photo_id": "bigint", "content": "binary"}
+PHOTO_LABELS = {
+    "row_no": "bigint",
+    "photo_id": "bigint",
+    "collection": "string",
+    "real_age": "int",
+    "class_name": "string",
+}
+BENCHMARK = {"item_id": "bigint", "text": "string"}
 PART = {"p_partkey": "bigint", "p_size": "int"}
 
 TABLES: Mapping[str, Schema] = {
@@ -220,7 +238,11 @@ TABLES: Mapping[str, Schema] = {
     "parties": PARTIES,
     "ladle_log": LADLE_LOG,
     "taxi_orders": TAXI_ORDERS,
+    "stars": STARS,
+    "photos": PHOTOS,
+    "photo_labels": PHOTO_LABELS,
     "documents": DOCUMENTS,
+    "benchmark": BENCHMARK,
     "labels": LABELS,
     "embeddings": EMBEDDINGS,
     "part": PART,

@@ -42,14 +42,6 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def register_views(spark: SparkSession, data_dir: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-    """Open several tables and make each available to ``spark.sql`` under its name."""
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return tables
-
-
 def without_nan(df: DataFrame) -> DataFrame:
     """Turn NaN into null in all double columns and lists of doubles."""
     numbers = {name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"}

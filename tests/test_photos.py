@@ -1,11 +1,22 @@
-"""Networks that learn from folders of photos. The pictures are drawn by the tests."""
+"""Decoding and loading photos, and networks that learn from them."""
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
+import pytest
 
-from tablewright.plans.photos.recognition import augmented, classify_photo_folders, estimate_face_ages
-from tests.support import rows_of, write_png
+from tablewright.plans.photos.ingest import ingest_photo_folder
+from tablewright.plans.photos.recognition import (
+    augmented,
+    classify_photo_folders,
+    estimate_face_ages,
+    face_age_regression,
+    image_classification,
+)
+from tablewright.sources.png import decode_png
+from tests.support import read_pandas, rows_of, write_png
 
 STRIPES = np.broadcast_to((np.arange(16) // 4 % 2)[:, None, None], (16, 16, 3))
 
@@ -33,3 +44,50 @@ def test_ages_are_learned_from_a_label_file(spark, store, tmp_path):
     (tmp_path / "labels.csv").write_text("\n".join(lines))
     faces = estimate_face_ages(spark, str(tmp_path / "faces"), str(tmp_path / "labels.csv"), store.root, side=8)
     assert faces.count() == 80 and store.read_report("face_age_quality")[0]["goal_met"]
+
+
+def test_the_decoder_agrees_with_the_image_source_of_spark(spark, data, tmp_path):
+    pictures = {}
+    for photo_id, content in read_pandas(data, "photos").values:
+        if (picture := decode_png(content)) is not None:
+            pictures[f"{photo_id}.png"] = picture
+            (tmp_path / f"{photo_id}.png").write_bytes(content)
+            assert decode_png(content[:-1]) is None and decode_png(content[:40] + b"?" + content[40:]) is None
+    assert len(pictures) > 450
+    for image in spark.read.load(str(tmp_path), "image").select("image.*").collect():
+        samples = np.frombuffer(image.data, "uint8").reshape(image.height, image.width, -1)
+        assert (pictures[image.origin.rpartition("/")[2]] == samples[..., 2::-1]).all()
+
+
+def test_a_folder_is_matched_with_its_label_file(spark, store, tmp_path):
+    write_png(tmp_path / "photos" / "1.png", np.array([[[255, 0, 0], [9, 9, 9], [0, 51, 0]]]))
+    (tmp_path / "photos" / "2.png").write_bytes(b"")
+    (tmp_path / "photos" / "3.png").write_text("not a photo")
+    lines = ["row_no,photo_id,collection,real_age,class_name", "9,1,fruit,,pear", '4,1,faces,30,""', "5,7,fruit,,fig"]
+    (tmp_path / "labels.csv").write_text("\n".join(lines))
+    photos = rows_of(ingest_photo_folder(spark, f"{tmp_path}/photos", f"{tmp_path}/labels.csv", store.root, side=2))
+    digest = hashlib.md5(bytes([255, 0, 0, 0, 51, 0] * 2)).hexdigest()
+    assert photos[0] == (1, "ok", 2, 30, None, 3, 1, digest, 0.5, pytest.approx(0.1), 0)
+    assert [photo[:5] for photo in photos[1:]] == [
+        (2, "unreadable", 0, None, None),
+        (3, "unreadable", 0, None, None),
+        (7, "missing", 1, None, "fig"),
+    ]
+    assert store.read_report("usable_photos") == [{"labelled": 2, "usable": 1}]
+    assert store.read_table("photo_pixels").first().pixels[:5] == pytest.approx([1, 0, 0, 0, 0.2])
+
+
+def test_ages_of_unseen_faces(spark, large_data, store):
+    faces = face_age_regression(spark, large_data, store.root).toPandas()
+    tested = faces[faces.is_test]
+    assert len(tested) == len(faces) * 2 // 5
+    assert tested.absolute_error.mean() < min(8, (tested.real_age - faces.real_age.median()).abs().mean())
+    assert len(store.read_report("age_network_epochs")) > 5
+
+
+def test_classes_of_unseen_photos(spark, large_data, store):
+    photos = image_classification(spark, large_data, store.root).toPandas().sort_values("photo_id")
+    for _, own in photos.groupby(["collection", "class_name"]):
+        assert list(own.is_test) == [place < len(own) // 4 for place in range(len(own))]
+    tested = photos[photos.is_test]
+    assert (tested.class_name == tested.predicted_class).groupby(tested.collection).mean().min() >= 0.8
