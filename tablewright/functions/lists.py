@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tablewright.functions import ColumnOrName, as_column
 from tablewright.functions.numbers import or_else
 from tablewright.functions.strings import matches
-from tablewright.functions.times import seconds_between
 
 LIST_ITEM = "(?:'([^']*+)'|None)"
 # Possessive quantifiers keep the matcher from using stack for every item of a long list.
@@ -48,12 +47,6 @@ def list_sum(values: ColumnOrName) -> Column:
     return or_else(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + or_else(value, 0.0)), 0.0)
 
 
-def list_mean_gap(times: ColumnOrName) -> Column:
-    """Mean seconds between neighbours in time among the non-null entries; null with fewer than two."""
-    span = seconds_between(F.array_min(times), F.array_max(times))
-    return F.try_divide(span, list_count(times) - 1)
-
-
 def at_positions(values: ColumnOrName, positions: Sequence[int]) -> Column:
     """The entries at the given positions, counted from 1; null for those beyond the end of the list."""
     return F.array(*(F.get(values, at - 1) for at in sorted(positions))) if positions else F.slice(values, 1, 0)

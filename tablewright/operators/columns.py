@@ -32,11 +32,6 @@ def snake_case(name: str) -> str:
     return lower_case(re.sub(r"(?<=[^_])([A-Z])", r" \1", name))
 
 
-def rename_all(df: DataFrame, rename: Callable[[str], str] = snake_case) -> DataFrame:
-    """Pass every column name through ``rename``."""
-    return df.toDF(*map(rename, df.columns))
-
-
 def kind_of(data_type: T.DataType) -> str:
     """'number', 'text', 'boolean', 'time' or, for lists and records, 'nested'."""
     return next((kind for kind, types in KINDS.items() if isinstance(data_type, types)), "nested")

@@ -56,13 +56,6 @@ def join_all(tables: Iterable[DataFrame], keys: Sequence[str], how: str = "inner
     return reduce(lambda left, right: left.join(right, list(keys), how), tables)
 
 
-def complete_keys(df: DataFrame, all_keys: DataFrame, fill: float = 0) -> DataFrame:
-    """One row for every row of ``all_keys``, with ``fill`` for the numbers that ``df`` lacks."""
-    values = [name for name in df.columns if name not in all_keys.columns]
-    keys = [name for name in df.columns if name in all_keys.columns]
-    return attach(all_keys, df, keys).fillna(fill, values)
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that one of them lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -56,12 +56,6 @@ def table_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_sparse_columns(df: DataFrame, max_missing_share: float = MAX_MISSING_SHARE) -> DataFrame:
-    """The table without the columns in which more than the given share of cells is missing."""
-    sparse = missing_values(df).where(F.col("missing_share") > max_missing_share)
-    return df.drop(*(line.column_name for line in sparse.collect()))
-
-
 def missing_per_group(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For groups with any gap in ``columns``: their missing and filled cells, and rows that lack all."""
     gaps = add_up(_is_missing(df.schema[name]).cast("int") for name in columns)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,12 +58,6 @@ def test_slots_skip_nulls(evaluate):
     assert evaluate(lists.list_count(lists.at_positions("x", [])), slots, "array<double>") == [0, 0, 0, 0]
 
 
-def test_mean_gap_of_slot_times(evaluate):
-    first, second, third = (datetime(2021, 3, 1, 10, minute) for minute in (0, 1, 4))
-    slots = [[third, None, first, second], [first], []]
-    assert evaluate(lists.list_mean_gap("x"), slots, "array<timestamp>") == [120, None, None]
-
-
 def test_finite_vectors(evaluate):
     vectors = [[1.0, 0.0], [1.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     assert evaluate(lists.is_finite_vector("x", 2), vectors, "array<float>") == [True, False, False, False, False]

@@ -92,7 +92,6 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, cap
 def test_joins_match_null_keys(table):
     left, right = table([(1, "a"), (None, "b")], "k int, l string"), table([(None, 5), (2, 6)], "k int, r int")
     assert rows_of(joins.attach(left, right, ["k"], "full")) == [(1, "a", None), (2, None, 6), (None, "b", 5)]
-    assert rows_of(joins.complete_keys(right, left.select("k"))) == [(1, 0), (None, 5)]
     assert rows_of(joins.tagged_union({"x": left, "y": right})) == [("x", 1), ("x", None), ("y", 2), ("y", None)]
 
 
@@ -123,8 +122,8 @@ def test_the_first_row_of_a_key_keeps_its_nulls(table):
 
 
 def test_column_names_and_kinds(table):
-    rows = table([(None, " x  y ", None), (1, None, None)], "FuelType int, `Star color` string, gone double")
-    tidy = columns.fill_by_kind(columns.map_text(profile.drop_sparse_columns(columns.rename_all(rows), 0.5)))
+    rows = table([(None, " x  y "), (1, None)], "FuelType int, `Star color` string")
+    tidy = columns.fill_by_kind(columns.map_text(rows.toDF(*map(columns.snake_case, rows.columns))))
     assert tidy.columns == ["fuel_type", "star_color"]
     assert rows_of(tidy) == [(-1, "x y"), (1, "unknown")]
 

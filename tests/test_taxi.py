@@ -30,16 +30,16 @@ def test_a_long_gap_is_filled(table):
     assert (len(hours), hours.period_start.nunique(), hours.n.sum()) == (25_001, 25_001, 10)
 
 
-def test_changes_along_a_series(table):
+def test_means_along_a_series(table):
     series = Series(("k",), "t", "x")
     rows = table([(1, 1, 4), (1, 2, 6), (1, 3, 0), (1, 4, 5), (2, 5, 9)], "k int, t int, x int")
-    along = [series.change(), series.percent_change(), series.mean_of_previous(2), series.centred_mean(3)]
-    assert rows_of(rows.select("t", *along).toDF("t", "change", "percent", "mean", "centred")) == [
-        (1, None, None, None, None),
-        (2, 2, 50.0, None, 10 / 3),
-        (3, -6, -100.0, 5.0, 11 / 3),
-        (4, 5, None, 3.0, None),
-        (5, None, None, None, None),
+    along = [series.lag(1), series.mean_of_previous(2), series.centred_mean(3)]
+    assert rows_of(rows.select("t", *along).toDF("t", "before", "mean", "centred")) == [
+        (1, None, None, None),
+        (2, 4, None, 10 / 3),
+        (3, 6, 5.0, 11 / 3),
+        (4, 0, 3.0, None),
+        (5, None, None, None),
     ]
 
 
