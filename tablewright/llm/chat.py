@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import ColumnOrName
+from tablewright.functions import ColumnOrName, bind
 from tablewright.llm.chat_layouts import LAYOUTS, Layouts, canonical_turns
-from tablewright.llm.texts import bind, utf8
+from tablewright.llm.texts import utf8
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PART_POSITIONS = 1024

@@ -111,7 +111,7 @@ def _fingerprinted(records: DataFrame) -> DataFrame:
 
 
 def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """One row per ``fingerprint`` of the column ``record``: its ``paths``, ``count`` and ``layout``, null if none fits."""
+    """Each ``fingerprint`` of ``record`` with its ``paths``, ``count`` and ``layout``, null if none fits."""
 
     def fits(parts: Sequence[Says | Messages]) -> Column:
         needed = F.lit([f"$.{path}" for part in parts for path in part.paths()]).cast("array<string>")

@@ -15,9 +15,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import bind
 from tablewright.functions.numbers import or_else
 from tablewright.llm.license_templates import TEMPLATES
-from tablewright.llm.texts import bind, content_key, utf8, word_count, words
+from tablewright.llm.texts import content_key, utf8, word_count, words
 from tablewright.operators.joins import attach
 from tablewright.sources.tables import literal_table
 

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions import ColumnOrName
+from tablewright.functions import ColumnOrName, bind
 from tablewright.functions.numbers import or_else, ratio_or_zero
-from tablewright.llm.texts import WORD, bind, sum_of, words
+from tablewright.llm.texts import WORD, sum_of, words
 
 # Says whether a line fails.
 LineRule = Callable[[Column], Column]

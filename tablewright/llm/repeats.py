@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.anchors import covered, keyed_texts, shared_anchors
+from tablewright.llm.arrays import GOLDEN_RATIO, eight_bytes_each
 from tablewright.llm.suffix_array import repeat_occurrences
 from tablewright.llm.tasks import Columns, batch_function, end_phase, map_batches, map_stream
 from tablewright.llm.texts import content_key, unused_name, utf8
@@ -34,7 +35,6 @@ SHARD_SEGMENTS = 1024
 # Lengthening an anchor cuts each of its segments into at most this many.
 NARROWING = 6
 POSITION_MASK = np.uint64(2**32 - 1)
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ class RepeatSearch:
         if len(text) < self.min_length:
             return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         seed = min(self.gram, 8)
-        eights = np.ndarray(len(text) - seed + 1, "<u8", text + bytes(7), strides=1)
+        eights = eight_bytes_each(text)[: len(text) - seed + 1]
         hashes = _widen(_scramble(eights << (64 - 8 * seed)), seed, self.gram, lambda a, b: _scramble(a) + b)
         ranked = (hashes & ~POSITION_MASK) | np.arange(len(hashes), dtype=np.uint64)
         least = _widen(ranked, 1, self.min_length - self.gram + 1, np.minimum)

@@ -12,16 +12,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tablewright.llm.arrays import ragged_range
+
 # About this many suffixes are sorted at a time.
 ARRAY_SIZE = 40_000
 NO_BYTE = -1
 
 
-def ragged_range(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``count`` consecutive numbers from each start, one run after the other."""
-    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-
-
 def sort_suffixes(suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of zero-padded rows of bytes, and the common prefix of each with the next; 0 for the last."""
     order = np.lexsort([lengths, suffixes.view(f"S{suffixes.shape[1]}")[:, 0]])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +36,6 @@ def content_key(content: ColumnOrName) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, KEY_BYTES)
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once. Spark would compute it anew for each element in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def sum_of(items: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(items, F.lit(0).cast("long"), lambda so_far, item: so_far + item)

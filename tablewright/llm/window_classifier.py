@@ -17,8 +17,8 @@ from itertools import count
 import numpy as np
 import xxhash
 
+from tablewright.llm.arrays import GOLDEN_RATIO, eight_bytes_each, ragged_range
 from tablewright.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
-from tablewright.llm.suffix_array import ragged_range
 
 WINDOW, STRIDE = 32, 24
 EMBEDDING, HIDDEN = 4, 12
@@ -31,7 +31,6 @@ BATCH_WINDOWS, SCORED_WINDOWS = 96, 512
 LEARNING_RATE, EMBEDDING_RATE, DECAY = 0.01, 0.001, 0.05
 EMBEDDING_NOISE = 0.3
 PUNCTUATION_TO_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Texts:
@@ -47,7 +46,7 @@ class Texts:
         sizes = np.array(list(map(len, spellings)))
         self.gram_counts = sizes - GRAM_BYTES + 1
         self.gram_starts = np.cumsum(self.gram_counts) - self.gram_counts
-        eights = np.ndarray(sizes.sum(), "<u8", b"".join(spellings) + bytes(7), strides=1)
+        eights = eight_bytes_each(b"".join(spellings))
         grams = eights[ragged_range(np.cumsum(sizes) - sizes, self.gram_counts)] & np.uint64(256**GRAM_BYTES - 1)
         self.gram_slots = (grams * GOLDEN_RATIO // (2**64 // ODDS_SLOTS)).astype(np.int32)
 
@@ -130,7 +129,9 @@ def _gradients(
     return gradients
 
 
-def fit_classifier(contents: Sequence[bytes], labels: np.ndarray, epochs: int, steps: int, seed: int) -> WindowClassifier:
+def fit_classifier(
+    contents: Sequence[bytes], labels: np.ndarray, epochs: int, steps: int, seed: int
+) -> WindowClassifier:
     """Learn from labels of whole texts, of which both must occur.
 
     Each epoch finds the worst window of every text and takes ``steps`` on those, which is the gradient of the

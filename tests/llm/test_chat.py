@@ -35,7 +35,8 @@ def test_fingerprints_select_the_mapping(table):
     texts = [*(json.dumps(record) for record, _ in SAMPLES), "{broken", None]
     records = with_clashes(table([(number, 0, text) for number, text in enumerate(texts)], RECORDS))
     found = canonical_turns(records).orderBy("conv_id").collect()
-    assert [row.turns and list(map(tuple, row.turns)) for row in found] == [*(turns for _, turns in SAMPLES), None, None]
+    expected = [*(turns for _, turns in SAMPLES), None, None]
+    assert [row.turns and list(map(tuple, row.turns)) for row in found] == expected
     assert found[4].fingerprint == found[5].fingerprint != found[7].fingerprint
     census = {tuple(row.paths): (row.layout, row["count"]) for row in schema_census(records).collect()}
     assert census["$.messages[].content", "$.messages[].role"] == ("messages", 1)
@@ -60,7 +61,7 @@ def test_no_text_or_role_can_forge_a_turn(table):
 
 
 def test_nulls_ties_and_repeated_rows(table):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 2, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 2, None, None)]
     formatted = format_chats(turn_records(table, [*rows, (None, 0, "assistant", None)]), part_positions=None)
     read = formatted.select("conv_id", read_turns(), loss_texts()).collect()
     assert {conv_id: (list(map(tuple, turns)), masked) for conv_id, turns, masked in read} == {

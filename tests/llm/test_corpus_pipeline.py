@@ -28,7 +28,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data, tmp_path):
     components = plain_components(clean[["doc_id", "text"]].values.tolist())
     assert sorted(distinct.doc_id) == sorted({component for *_, component in components})
 
-    expected = {doc_id: (kept, spans) for doc_id, kept, spans in plain_removal(distinct[["doc_id", "text"]].values, 200)}
+    expected = {doc_id: rest for doc_id, *rest in plain_removal(distinct[["doc_id", "text"]].values, 200)}
     assert any(spans for _, spans in expected.values())
     assert set(cut.doc_id) == {doc_id for doc_id, (kept, _) in expected.items() if kept}
     for doc_id, text, n_chars in cut[["doc_id", "text", "n_chars"]].values:

@@ -65,7 +65,8 @@ def test_odd_rows_are_taken_as_planned(table):
 
     mixed = mix_sources(docs, weights)
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in plan for _ in range(row.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_an_empty_table(table):
