@@ -4,11 +4,15 @@ Each paragraph is added to one cell in each of three rows. A cell holds a count,
 sum of their check values. Subtracting the tables of two versions cancels all that they share. A cell left with
 one paragraph gives away its digest, and taking that out of its other cells frees more. If this peeling gets
 stuck, the versions differ by more than the table can hold, and they are compared again in larger tables.
+
+A paragraph is a non-empty line. A line that runs on after a sentence of 100 bytes or more is broken there too,
+or a text without line breaks would share nothing with its own slightest edit.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Sequence
 from itertools import chain
 
@@ -21,6 +25,7 @@ from tablewright.functions import ColumnOrName
 from tablewright.llm.tasks import Columns, batch_function
 from tablewright.llm.texts import utf8
 
+LONG_SENTENCE_END = re.compile(rb"[.!?] (?<=[^.!?\n]{100}..)")
 ROWS = 3
 WIDTH = 8
 GROWTH = 2
@@ -46,10 +51,10 @@ def _check(digests: np.ndarray) -> np.ndarray:
 
 
 def _digests(text: bytes) -> list[int]:
-    """One digest per non-empty line. A repeated line is hashed with its number, or it could never be peeled."""
+    """One digest per paragraph. A repeated one is hashed with its number, or it could never be peeled."""
     seen: dict[bytes, int] = {}
     digests = []
-    for paragraph in filter(None, text.split(b"\n")):
+    for paragraph in filter(None, LONG_SENTENCE_END.sub(b"\\g<0>\n", text).split(b"\n")):
         seen[paragraph] = seen.get(paragraph, -1) + 1
         digests.append(xxhash.xxh3_64_intdigest(paragraph, seen[paragraph]))
     return digests
@@ -106,7 +111,7 @@ def _subtract(old: np.ndarray, new: np.ndarray) -> list[tuple | None]:
 
 
 def paragraph_digests(text: ColumnOrName = "text") -> Column:
-    """The digests of a text's paragraphs, its non-empty lines, in order: to look up what a comparison reports."""
+    """The digests of a text's paragraphs in order, to look up what a comparison reports."""
 
     def kernel(texts: Sequence[bytes]) -> Columns:
         return [[np.array(_digests(content), np.uint64).view(np.int64) for content in texts]]

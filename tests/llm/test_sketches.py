@@ -39,6 +39,12 @@ def test_stored_fingerprints_show_a_small_edit_of_a_long_text(table):
     assert unrelated.change.likeness is None
 
 
+def test_an_edit_of_one_endless_line_stays_local(table):
+    sentences = [f"{word * 30}end. " for word in ("one ", "two ", "six ", "ten ")]
+    versions = table([("".join(sentences), "".join(sentences).replace("two end", "two changed"))], SCHEMA)
+    assert versions.select(compare_texts("old", "new").likeness).first()[0] == 3 / 5
+
+
 def test_null_fingerprints_and_an_empty_table(table):
     assert table([(None, None)], SCHEMA).select(compare_fingerprints("old", "new").likeness).first()[0] == 1
     assert table([], SCHEMA).select(fingerprint("old"), compare_texts("old", "new")).collect() == []
