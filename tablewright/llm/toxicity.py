@@ -19,6 +19,8 @@ from tablewright.session import checkpoint, prepare_session
 THRESHOLD = 0.5
 SAMPLE_ROWS = 8000
 SAMPLE_BYTES = 24 * 2**20
+# One huge text must not crowd all others out of the sample.
+MAX_TEXT_SHARE = 0.1
 EPOCHS, EPOCH_STEPS = 3, 150
 
 
@@ -28,6 +30,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
     drawn = known.withColumn("draw", random_bits(seed, "doc_id")).orderBy("draw").limit(max_rows)
     texts = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = texts.where(F.length("text") <= max_bytes * MAX_TEXT_SHARE)
     texts = checkpoint(texts.withColumn("draw", F.struct("draw", F.xxhash64("text"))).distinct())
     sizes = texts.select("draw", F.length("text").alias("size")).orderBy("draw").limit(max_rows)
     fitting = sizes.withColumn("used", F.sum("size").over(Window.orderBy("draw"))).where(F.col("used") <= max_bytes)
@@ -46,9 +49,9 @@ def fit_toxicity(
 ) -> WindowClassifier | None:
     """Train on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Training takes a random sample of at most ``sample_rows`` whole texts and ``sample_bytes`` bytes, and sees
-    nothing of them but the text. Null ids and other labels are left out, repeated rows count once, and an id
-    with both labels is toxic. There is no model, None, unless the sample has both labels.
+    Training takes a random sample of at most ``sample_rows`` whole texts and ``sample_bytes`` bytes, of which no
+    text has over a tenth, and sees nothing but the texts. Null ids and other labels are left out, repeated rows
+    count once, and an id with both labels is toxic. There is no model, None, unless the sample has both labels.
     """
     sample = _sample(docs, labels, sample_rows, sample_bytes, seed)
     if len({label for _, label in sample}) < 2:
