@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import aggregates, columns, duplicates, impute, joins, ordering, outliers, profile
+from tablewright.operators import aggregates, columns, duplicates, impute, joins, ordering, outliers
 from tablewright.operators.encoding import Categories
 from tablewright.operators.quantiles import MAX_GROUPS_SET_APART, Quantile, aggregate
 from tablewright.operators.scaling import Scaler, logarithms_of_skewed
