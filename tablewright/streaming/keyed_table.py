@@ -14,14 +14,16 @@ from tablewright.sources.store import Store
 from tablewright.streaming.arrivals import catch_up
 
 SNAPSHOT_EVERY = 20
+SNAPSHOT = "_SNAPSHOT"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each batch stores only the rows that it changed, and readers take the newest row of every key.
 
-    Every so often a batch stores the whole table instead, so a reader never merges more than that many
-    batches. A batch that is run again after a failure replaces its own output and counts once.
+    Every so often, if the changes since the last whole copy have grown to half its size, a batch stores the
+    whole table instead. So a reader merges little more than the table, and storage grows with the changes and
+    not with the number of batches. A batch that is run again after a failure replaces its own output.
     """
 
     store: Store
@@ -33,10 +35,13 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Store the new rows of some keys."""
         rows = changed.withColumn("_batch", F.lit(batch).cast("bigint"))
-        if batch and batch % self.snapshot_every == 0:
+        is_snapshot = batch and batch % self.snapshot_every == 0 and self._outgrown(batch - 1)
+        if is_snapshot:
             rows = self._newest(self._stored(batch - 1).unionByName(rows))
         with self.store.publish(f"{self.name}/{batch}") as folder:
             rows.write.parquet(folder)
+            if is_snapshot:
+                filesystem.write_text(self.store.spark, f"{folder}/{SNAPSHOT}", "")
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
@@ -44,9 +49,20 @@ class KeyedTable:
         complete = (batch for batch in sorted(batches, reverse=True) if self.store.find(f"{self.name}/{batch}"))
         return self._newest(self._stored(next(complete, -1))).drop("_batch")
 
+    def _latest_snapshot(self, last: int) -> int:
+        for batch in range(last - last % self.snapshot_every, 0, -self.snapshot_every):
+            if filesystem.exists(self.store.spark, f"{self.store.path(f'{self.name}/{batch}')}/{SNAPSHOT}"):
+                return batch
+        return 0
+
+    def _outgrown(self, last: int) -> bool:
+        is_change = F.col("_batch") > self._latest_snapshot(last)
+        changes, copied = self._stored(last).agg(F.count_if(is_change), F.count_if(~is_change)).first()
+        return 2 * changes >= copied
+
     def _stored(self, last: int) -> DataFrame:
         """All rows from the latest snapshot up to a batch."""
-        batches = range(max(last - last % self.snapshot_every, 0), last + 1)
+        batches = range(self._latest_snapshot(last), last + 1)
         reader = self.store.spark.read.schema(StructType([*self.schema]).add("_batch", "long"))
         return reader.parquet(*(self.store.path(f"{self.name}/{batch}") for batch in batches))
 

@@ -76,3 +76,10 @@ def test_a_repeated_or_failed_batch_changes_nothing(table, store):
         raise ZeroDivisionError
     assert rows_of(totals.read()) == [("a", 2), ("b", 3), (None, 4)]
     assert not [path for path in totals.read().inputFiles() if "/totals/0/" in path or "/totals/1/" in path]
+
+
+def test_small_changes_do_not_copy_a_large_table(spark, store):
+    totals = KeyedTable(store, "totals", ["id"], spark.range(0).schema, snapshot_every=2)
+    for number, size in enumerate([100, 1, 1]):
+        totals.upsert(spark.range(size), number)
+    assert (totals.read().count(), store.read_table("totals/2").count()) == (100, 1)
