@@ -108,3 +108,8 @@ def test_reconciliation_keeps_both_sides(spark, shop, expect):
         (3, "e", 0, 1, 0, "order_only"),
         (4, "z", 1, 0, 0, "event_only"),
     )
+
+
+def test_rates_of_a_campaign_and_revenue_per_order(spark, shop, expect):
+    expect(mailings.campaign_event_rates(spark, shop), (5, 1, 1, 0, 1, 0))
+    expect(purchases.client_revenue_per_order(spark, shop), (1, 10, 10, 8, 9, 9), (3, None, None, 0, 0, 0))

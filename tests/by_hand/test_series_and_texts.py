@@ -81,3 +81,10 @@ def test_a_tie_of_top_words_goes_to_the_first_in_the_alphabet(spark, given, expe
     given("labels", "doc_id toxic", [(1, 0), (2, 1), (3, None)])
     folder = given("documents", "doc_id text", [(1, "zz the zz bb aa"), (2, "cc"), (3, "dd"), (4, "ee")])
     expect(texts.comments_top_words(spark, folder, top=2), (0, "zz", 2, 1), (0, "aa", 1, 2), (1, "cc", 1, 1))
+
+
+def test_the_second_trim_sees_only_what_the_first_left(spark, given, expect):
+    given("labels", "doc_id toxic", [(doc_id, 0) for doc_id in range(4)])
+    folder = given("documents", "doc_id text", list(enumerate([None, "ab  cd", "lengthy", "interminable " * 9])))
+    profile = 2, 1, 2**0.5, 0, 0.5, 1, 1.5, 2
+    expect(texts.comments_trimmed_profile(spark, folder), (0, "word_count", *profile), (0, "avg_word_len", *profile))
