@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import as_lookup, attach
-from tablewright.operators.quantiles import Quantile, aggregate, weighted_medians
-from tablewright.session import checkpoint, max_group_rows
+from tablewright.operators.quantiles import Quantile, aggregate, large_groups, weighted_medians
+from tablewright.session import checkpoint
 
 
 def fill_with_statistic(
@@ -36,10 +36,10 @@ def fill_with_median(
 
 
 def _first_small_level(counts: DataFrame, keys: Sequence[str]) -> int:
-    """The fewest leading keys whose groups all fit in one task. One aggregate measures all levels."""
-    depth = len(keys) - F.bit_count(F.grouping_id())
-    groups = counts.rollup(*keys).agg(depth.alias("_depth"), F.count("*").alias("_rows"))
-    deepest = groups.where(F.col("_rows") > max_group_rows(counts.sparkSession)).agg(F.max("_depth")).first()[0]
+    """The fewest leading keys whose groups all fit in one task. One aggregate over hashes measures all levels."""
+    prefixes = F.array(*(F.xxhash64(F.lit(depth), *keys[:depth]) for depth in range(len(keys) + 1)))
+    groups = counts.select(F.posexplode(prefixes).alias("depth", "prefix"))
+    deepest = large_groups(groups, groups.columns).agg(F.max("depth")).first()[0]
     return 0 if deepest is None else deepest + 1
 
 
