@@ -1,13 +1,16 @@
 """A text classifier that reads overlapping windows of words with the network of :mod:`tablewright.llm.recurrent`.
 
-A text is as suspect as its worst window, so a short passage counts however long the text is. Each word enters
-twice: as a word, and as its character n-grams, which carry over to spellings that training never saw. Both have
-a learned embedding and a count-based log odds of the label. The odds let a rare word count after a few examples.
-Training texts get the odds of the other folds, so that the network learns how far to trust them on new text.
+A text is judged by its worst window and the worst that does not overlap it, so a short passage counts however
+long the text is, and the labels decide how much a second passage adds.
+
+Each word enters twice: as a word, and as its character n-grams, which carry over to spellings that training
+never saw. Both have a learned embedding and a count-based log odds of the label, which lets a rare word count
+after a few examples. Training texts get the odds of the other folds, so the network learns how far to trust them.
 """
 
 from __future__ import annotations
 
+import io
 import string
 from collections import defaultdict
 from collections.abc import Sequence
@@ -28,8 +31,9 @@ ODDS_SLOTS, EMBEDDING_SLOTS = 2**22, 2**12
 PRIOR_TEXTS = 5
 FOLDS = 10
 BATCH_WINDOWS, SCORED_WINDOWS = 96, 512
-LEARNING_RATE, EMBEDDING_RATE, DECAY = 0.01, 0.001, 0.05
+LEARNING_RATE, EMBEDDING_RATE, DECAY = 0.01, 0.0002, 0.05
 EMBEDDING_NOISE = 0.3
+VERDICT_PENALTY = 10
 PUNCTUATION_TO_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -56,8 +60,8 @@ class Texts:
         self.owners = np.repeat(np.arange(len(self.words)), self.window_counts)
         length, base = self.lengths[self.owners], (np.cumsum(self.lengths) - self.lengths)[self.owners]
         start = (np.arange(len(self.owners)) - self.window_starts[self.owners]) * STRIDE
-        places = np.minimum(start, np.maximum(length - WINDOW, 0)) + np.arange(WINDOW)[:, None]
-        self.windows = np.concatenate([*self.words, np.int32([0])])[np.where(places < length, base + places, -1)]
+        start, padded = np.minimum(start, np.maximum(length - WINDOW, 0)), np.concatenate([*self.words, np.int32([0])])
+        self.windows = np.array([padded[np.where(start + at < length, base + start + at, -1)] for at in range(WINDOW)])
 
     def grams_of(self, words: np.ndarray) -> np.ndarray:
         """The slots of the n-grams of some words, word after word."""
@@ -91,6 +95,29 @@ class Texts:
         inputs = (np.ascontiguousarray(vectors.take(batch, axis=0).swapaxes(1, 2)) for batch in batches)
         return np.concatenate([forward(weights, values, batch > 0)[0] for values, batch in zip(inputs, batches)])
 
+    def worst_windows(self, logits: np.ndarray) -> np.ndarray:
+        """The number of each text's window with the highest logit."""
+        return np.lexsort([-logits, self.owners])[self.window_starts]
+
+    def findings(self, logits: np.ndarray) -> np.ndarray:
+        """For each text its highest logit, the highest of a window apart from that one or else the same, and 1."""
+        worst = self.worst_windows(logits)
+        is_apart = np.abs(np.arange(len(logits)) - worst[self.owners]) > 1
+        second = np.maximum.reduceat(np.where(is_apart, logits, -np.inf), self.window_starts)
+        return np.column_stack([logits[worst], np.where(second > -np.inf, second, logits[worst]), np.ones(len(worst))])
+
+
+def _fit_verdict(findings: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression on the findings, drawn towards taking the worst window's word for it."""
+    verdict = plain = np.array([1.0, 0.0, 0.0])
+    # This bound on the curvature makes every step an improvement, even where the classes are fully apart.
+    pace = np.linalg.inv(findings.T @ findings / 4 + VERDICT_PENALTY * np.eye(len(plain)))
+    while True:
+        step = pace @ (findings.T @ (sigmoid(findings @ verdict) - labels) + VERDICT_PENALTY * (verdict - plain))
+        if not np.abs(step).max() > 1e-5:
+            return verdict
+        verdict = verdict - step
+
 
 def _log_odds(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     """How much likelier each slot makes the label, drawn towards 0 where few texts have it."""
@@ -105,11 +132,23 @@ class WindowClassifier:
     weights: Weights
     odds: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The model as the content of a NumPy archive."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, odds=self.odds, **self.weights)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> WindowClassifier:
+        """The model that :meth:`to_bytes` wrote."""
+        arrays = dict(np.load(io.BytesIO(content)))
+        return cls(odds=arrays.pop("odds"), weights=arrays)
+
     def score(self, contents: Sequence[bytes]) -> np.ndarray:
-        """For each text, the highest probability of the label among all its windows; 0 if it has no word."""
+        """For each text, the probability of the label after reading all its windows; 0 if it has no word."""
         texts = Texts(contents)
         logits = texts.logits(self.weights, texts.word_odds(self.odds), texts.windows)
-        return sigmoid(np.maximum.reduceat(logits, texts.window_starts).astype(float)) * (texts.lengths > 0)
+        return sigmoid(texts.findings(logits) @ self.weights["verdict"]) * (texts.lengths > 0)
 
 
 def _gradients(
@@ -155,10 +194,7 @@ def fit_classifier(
     shares = np.repeat([len(members) / len(labels) for members in classes], BATCH_WINDOWS // 2) / (BATCH_WINDOWS // 2)
     suspicion = fold_odds[window_folds, texts.windows].sum(axis=2, dtype=np.float32).max(axis=0)
     for epoch in range(epochs):
-        for fold in np.unique(folds) if epoch else ():
-            own = window_folds == fold
-            suspicion[own] = texts.logits(weights, fold_odds[fold], texts.windows[:, own])
-        worst = np.lexsort([-suspicion, texts.owners])[texts.window_starts]
+        worst = texts.worst_windows(suspicion)
         for step in range(epoch * steps, (epoch + 1) * steps):
             batch = np.concatenate([random.choice(members, BATCH_WINDOWS // 2) for members in classes])
             windows = texts.windows[:, worst[batch]]
@@ -166,4 +202,8 @@ def fit_classifier(
             extra = np.concatenate([noise, fold_odds[folds[batch], windows]], axis=2)
             gradients = _gradients(texts, weights, windows, extra, labels[batch], shares)
             optimizer.step(gradients, {name: rate * (1 - step / (epochs * steps)) for name, rate in rates.items()})
+        for fold in np.unique(folds):
+            own = window_folds == fold
+            suspicion[own] = texts.logits(weights, fold_odds[fold], texts.windows[:, own])
+    weights["verdict"] = _fit_verdict(texts.findings(suspicion), labels)
     return WindowClassifier(weights, _log_odds(*totals).astype(np.float16))
