@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions import ColumnOrName
 from tablewright.functions.chance import random_bits
 from tablewright.jobs import DEFAULT_SEED
-from tablewright.llm.tasks import Columns, batch_function
+from tablewright.llm.tasks import Columns, batch_function, map_stream
 from tablewright.llm.texts import utf8
 from tablewright.llm.window_classifier import WindowClassifier, fit_classifier
 from tablewright.session import checkpoint, prepare_session
@@ -24,8 +24,8 @@ MAX_TEXT_SHARE = 0.1
 EPOCHS, EPOCH_STEPS = 3, 150
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> list[tuple[bytes, int]]:
-    """Labelled texts in a random order that depends only on the seed and the rows, as many as the bounds allow."""
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
+    """As many labelled texts as the bounds allow, in one partition, in an order that the seed and the rows fix."""
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
     drawn = known.withColumn("draw", random_bits(seed, "doc_id")).orderBy("draw").limit(max_rows)
@@ -34,8 +34,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
     texts = checkpoint(texts.withColumn("draw", F.struct("draw", F.xxhash64("text"))).distinct())
     sizes = texts.select("draw", F.length("text").alias("size")).orderBy("draw").limit(max_rows)
     fitting = sizes.withColumn("used", F.sum("size").over(Window.orderBy("draw"))).where(F.col("used") <= max_bytes)
-    rows = texts.join(F.broadcast(fitting), "draw").select("draw", "text", "label").collect()
-    return [(bytes(text), label) for _, text, label in sorted(rows)]
+    sample = texts.join(F.broadcast(fitting), "draw", "semi")
+    return sample.repartition(1).sortWithinPartitions("draw").select("text", "label")
 
 
 def fit_toxicity(
@@ -53,15 +53,19 @@ def fit_toxicity(
     text has over a tenth, and sees nothing but the texts. Null ids and other labels are left out, repeated rows
     count once, and an id with both labels is toxic. There is no model, None, unless the sample has both labels.
     """
-    sample = _sample(docs, labels, sample_rows, sample_bytes, seed)
-    if len({label for _, label in sample}) < 2:
-        return None
-    texts, marks = zip(*sample)
-    return fit_classifier(texts, np.array(marks), epochs, epoch_steps, seed)
+
+    def train(batches: Iterator[Columns]) -> Iterator[Columns]:
+        examples = [example for columns in batches for example in zip(*columns)]
+        if len({label for _, label in examples}) == 2:
+            texts, marks = zip(*examples)
+            yield [[fit_classifier(texts, np.array(marks), epochs, epoch_steps, seed).to_bytes()]]
+
+    trained = map_stream(_sample(docs, labels, sample_rows, sample_bytes, seed), train, "model binary").collect()
+    return WindowClassifier.from_bytes(trained[0].model) if trained else None
 
 
 def toxicity_score(spark: SparkSession, model: WindowClassifier | None, text: ColumnOrName = "text") -> Column:
-    """From 0 to 1, the score of the worst of all the overlapping windows of a text, however long it is.
+    """A score from 0 to 1, by the worst two of all the overlapping windows of a text, however long it is.
 
     A text that is null or has no word scores 0, and without a model so does every text.
     """
