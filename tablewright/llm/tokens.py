@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import struct
-from collections.abc import Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,6 +17,7 @@ from tablewright.llm.texts import utf8
 
 ID_BYTES = 4
 CACHED_WORDS = 600_000
+TEXTS_PER_CALL = 256
 # A tokenizer that gives this text the ids of its words, one after the other, is taken to ignore white space.
 SPACING_PROBE = b"  The cat's\that,\n\n12 34 . ! \r\n's the  end "
 
@@ -25,30 +27,43 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes texts as little-endian 32-bit ids. Where the tokenizer allows it, each word is encoded only once."""
 
     def __init__(self, definition: str):
+        # A task has one core, so a thread pool inside it would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ids(SPACING_PROBE) == b"".join(map(self._ids, SPACING_PROBE.split()))
-
-    def _ids(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            # Frequent words are met early, so the latest ones make room.
-            for rare in list(islice(reversed(self), CACHED_WORDS // 4)):
-                del self[rare]
-        ids = self[word] = self._ids(word)
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text."""
-        return b"".join(map(self.__getitem__, text.split())) if self.by_word else self._ids(text)
+        self.by_word = b"".join(self._tokenize([SPACING_PROBE])) == b"".join(self._tokenize(SPACING_PROBE.split()))
+        self.known: dict[bytes, bytes] = {}
+
+    def _tokenize(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in texts[first : first + TEXTS_PER_CALL]]
+            for encoding in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
+
+    def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(new, self._tokenize([words[place] for place in new])):
+            found[place] = self.known[words[place]] = ids
+        # Frequent words are met early, so it is the latest ones that are forgotten.
+        if len(self.known) > CACHED_WORDS:
+            while len(self.known) > CACHED_WORDS * 3 // 4:
+                self.known.popitem()
+        return found
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each whole text."""
+        if not self.by_word:
+            return list(self._tokenize(texts))
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
@@ -65,9 +80,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     def kernel(doc_ids: Sequence[int], texts: Sequence[bytes]) -> Columns:
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        encoder, pieces = shared.value["encoder"], []
-        for doc_id, text in zip(doc_ids, texts):
-            ids = encoder.encode(text) + end
+        pieces = []
+        for doc_id, encoded in zip(doc_ids, shared.value["encoder"].encode(texts)):
+            ids = encoded + end
             total = len(ids) // ID_BYTES
             for start in range(0, total, max_length):
                 piece = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]

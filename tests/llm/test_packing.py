@@ -83,8 +83,9 @@ def test_a_full_word_cache_makes_room(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 40)
     tokenizer, text = Tokenizer.from_file(tokenizer_file(VOCABULARY)), prose(1, 500, vocabulary=30)
     encoder = Encoder(tokenizer.to_str())
-    assert encoder.encode(text.encode()) == as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
-    assert 0 < len(encoder) <= 40
+    for _ in range(2):
+        assert encoder.encode([text.encode()]) == [as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)]
+        assert 0 < len(encoder.known) <= 40
 
 
 def test_an_empty_table_and_impossible_pieces(spark, table):
