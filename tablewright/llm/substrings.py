@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
 from tablewright.llm.anchors import covered, keyed_texts, repeat_keys, same_hash, shared_anchors
-from tablewright.llm.tasks import batch_function, end_phase, map_batches
+from tablewright.llm.tasks import Columns, batch_function, end_phase, map_batches
 
 WINDOW_WORDS = 50
 # Perfect difference sets by period: each difference occurs exactly once, so no cover is smaller.
@@ -79,12 +79,14 @@ class CoverSearch:
         return _window_hashes(words, starts, self.factors[:length, :1])[:, 0], starts
 
     def extend(self, text: bytes, anchors: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """128-bit hashes and word positions of all full windows that contain one of the anchors."""
+        """128-bit hashes and word positions of the full windows that contain an anchor, each window once."""
         words, ends = _word_hashes(text), np.array(anchors) + 1
         starts = np.flatnonzero(covered(len(words) - self.window + 1, ends - self.period, ends))
-        return _window_hashes(words, starts, self.factors), starts
+        hashes = _window_hashes(words, starts, self.factors)
+        firsts = np.sort(np.unique(hashes[:, 0], return_index=True)[1])
+        return hashes[firsts], starts[firsts]
 
-    def extend_batch(self, keys: Sequence[bytes], texts: Sequence[bytes], ids: Sequence[int], anchors: Sequence) -> tuple:
+    def extend_batch(self, keys: Sequence, texts: Sequence, ids: Sequence, anchors: Sequence) -> Columns:
         """The extensions of a batch. A window is settled if the batch itself has it under a smaller id."""
         hashes, starts = zip(*map(self.extend, texts, anchors))
         counts = list(map(len, starts))
@@ -97,11 +99,13 @@ class CoverSearch:
         return *hashes.T, repeat_keys(keys, counts), owners, np.concatenate(starts), earliest[groups] < owners
 
     def cut(self, text: bytes, starts: Sequence[int] | None, is_copy: bool | None) -> tuple[bytes, int, int]:
-        """What is left of a text without the windows at ``starts``, its words, and how many were removed."""
+        """A text without all windows that equal one at ``starts``, its words, and how many of them went."""
         if is_copy or not starts:
             n_words = len(text.split())
             return (b"", n_words, n_words) if is_copy else (text, n_words, 0)
-        words, first = WORD_AND_BLANKS.findall(text), np.array(starts)
+        words = WORD_AND_BLANKS.findall(text)
+        hashes = _window_hashes(_word_hashes(text), np.arange(len(words) - self.window + 1), self.factors[:, :1])
+        first = np.flatnonzero(np.isin(hashes, hashes[starts]))
         removed = covered(len(words), first, first + self.window)
         return b"".join(compress(words, (~removed).tolist())), len(words), int(removed.sum())
 
