@@ -2,6 +2,9 @@
 
 Each batch of texts first compares its own places. A place that is settled there leaves under a salt, and only
 the others meet by hash. A passage that a third of all documents hold thus sends one row per batch to its task.
+
+Where a place is sent therefore depends on its batch, and batches must be the same when a task is run again.
+Otherwise a place could move to a task that has already finished, and be lost.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewright.llm.tasks import end_phase, map_batches
+from tablewright.llm.tasks import end_phase, in_repeatable_order, map_batches
 from tablewright.llm.texts import content_key, utf8
 
 # Gives the hashes and the positions of a text's anchors.
@@ -35,8 +38,8 @@ def same_hash(*hashes: str) -> WindowSpec:
     return Window.partitionBy(*hashes, F.when(F.col("settled"), F.xxhash64("text_key", "position")))
 
 
-def shared_anchors(texts: DataFrame, sampler: Sampler) -> DataFrame:
-    """``text_key`` and the ``positions`` of its anchors that occur twice or more, in this row or any other."""
+def anchor_places(texts: DataFrame, sampler: Sampler) -> DataFrame:
+    """One row per anchor. Of equal ones in a batch, all are ``repeated`` and all but the first ``settled``."""
 
     def kernel(keys: Sequence[bytes], contents: Sequence[bytes]) -> tuple:
         hashes, positions = zip(*map(sampler, contents))
@@ -48,8 +51,12 @@ def shared_anchors(texts: DataFrame, sampler: Sampler) -> DataFrame:
         return anchors.view(np.int64), owners, np.concatenate(positions), settled, repeated
 
     schema = "anchor long, text_key binary, position int, settled boolean, repeated boolean"
-    places = map_batches(texts.select("text_key", "text"), kernel, schema)
-    counted = places.withColumn("batches", F.count("*").over(same_hash("anchor")))
+    return map_batches(in_repeatable_order(texts.select("text_key", "text"), "text_key"), kernel, schema)
+
+
+def shared_anchors(texts: DataFrame, sampler: Sampler) -> DataFrame:
+    """``text_key`` and the ``positions`` of its anchors that occur twice or more, in this row or any other."""
+    counted = anchor_places(texts, sampler).withColumn("batches", F.count("*").over(same_hash("anchor")))
     shared = counted.where(F.col("repeated") | (F.col("batches") > 1))
     return end_phase(shared.groupBy("text_key").agg(F.collect_set("position").alias("positions")))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
 from tablewright.llm.anchors import covered, keyed_texts, repeat_keys, same_hash, shared_anchors
-from tablewright.llm.tasks import Columns, batch_function, end_phase, map_batches
+from tablewright.llm.tasks import Columns, batch_function, end_phase, in_repeatable_order, map_batches
 
 WINDOW_WORDS = 50
 # Perfect difference sets by period: each difference occurs exactly once, so no cover is smaller.
@@ -115,7 +115,7 @@ def _repeated_windows(texts: DataFrame, search: CoverSearch) -> DataFrame:
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.min("rank").alias("first_id"))
     candidates = distinct.join(shared_anchors(texts, search.anchors), "text_key")
     schema = "high long, low long, text_key binary, first_id long, position int, settled boolean"
-    windows = map_batches(candidates, search.extend_batch, schema)
+    windows = map_batches(in_repeatable_order(candidates, "text_key"), search.extend_batch, schema)
     earlier = F.col("settled") | (F.min("first_id").over(same_hash("high", "low")) < F.col("first_id"))
     # The first window stays in any case, because later copies of the whole text need to learn its first id.
     found = windows.withColumn("earlier", earlier).where(F.col("earlier") | (F.col("position") == 0))

@@ -39,6 +39,15 @@ def map_batches(df: DataFrame, kernel: Callable[..., Columns], schema: str) -> D
     return map_stream(df, lambda batches: (kernel(*columns) for columns in batches), schema)
 
 
+def in_repeatable_order(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` such that a task that is run again gets the same batches. Rows that tie in ``order`` must be equal.
+
+    Stored rows are always read in the same order. Shuffled ones arrive in any, so only those are sorted.
+    """
+    is_shuffled = "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    return df.sortWithinPartitions(*order) if is_shuffled else df
+
+
 def batch_function(kernel: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives each row a struct of ``schema``, which ``kernel`` computes batch by batch."""
     struct = StructType.fromDDL(schema)
