@@ -30,6 +30,11 @@ def unescape(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def part_number(part_positions: int | None = PART_POSITIONS) -> Column:
+    """The part of its conversation that a record's ``position`` puts it in."""
+    return F.floor(F.col("position") / part_positions) if part_positions else F.lit(0).cast("long")
+
+
 def format_chats(
     records: DataFrame,
     layouts: Layouts = LAYOUTS,
@@ -45,9 +50,8 @@ def format_chats(
     Records follow their ``position``, null last. Ties go by role and text, and repeated rows are all kept. A null
     ``conv_id`` is a conversation like any other. An empty table gives an empty result.
     """
-    part = F.floor(F.col("position") / part_positions) if part_positions else F.lit(0).cast("long")
     turns = canonical_turns(records, layouts).select(
-        "conv_id", part.alias("part"), "position", F.posexplode_outer("turns").alias("index", "turn")
+        "conv_id", part_number(part_positions).alias("part"), "position", F.posexplode_outer("turns").alias("index", "turn")
     )
     turns = turns.where(F.col("index").isNotNull())
     head, body = F.concat(F.lit(TURN_START), F.url_encode("turn.role"), F.lit("\n")), escape("turn.text")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import or_else
-from tablewright.llm import licenses, mixing, packing, quality, repeats, simhash, substrings, tokens, toxicity
+from tablewright.llm import chat, licenses, mixing, packing, quality, repeats, simhash, substrings, tokens, toxicity
 from tablewright.llm.license_templates import LICENSE_NAMES
-from tablewright.llm.texts import utf8, words
+from tablewright.llm.texts import sum_of, utf8, words
+from tablewright.operators.joins import as_lookup, attach
 from tablewright.session import spread
 from tablewright.sources.tables import read_as_stored
 
@@ -110,3 +111,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def chat_digests(records: DataFrame, part_positions: int = chat.PART_POSITIONS) -> DataFrame:
+    """Format chat records, and digest each conversation's turns and masked text as they are read back.
+
+    All conversations are formatted and read in parts. A digest cannot be put together from those of parts, so
+    the texts of a conversation that has several meet in the last step. All others are shuffled only once.
+    """
+    records = records.select("conv_id", "position", "record")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read = F.struct(
+        F.isnull("part").alias("is_last"),
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("n_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(chat.loss_texts(), "").alias("loss"),
+    )
+    divided = as_lookup(records.where(~chat.part_number(part_positions).eqNullSafe(0)).select("conv_id").distinct())
+
+    def parts(how: str) -> DataFrame:
+        formatted = chat.format_chats(attach(records, divided, ["conv_id"], how), part_positions=part_positions)
+        return formatted.withColumn("turns", chat.read_turns()).select("conv_id", read.alias("read"))
+
+    whole = parts("anti").select("conv_id", F.array("read").alias("parts"))
+    gathered = parts("semi").groupBy("conv_id").agg(F.sort_array(F.collect_list("read")))
+    loss = F.array_join("parts.loss", "")
+    return whole.union(gathered).select(
+        "conv_id",
+        sum_of(F.col("parts.n_turns")).alias("n_turns"),
+        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        sum_of(F.col("parts.n_chars")).alias("formatted_chars"),
+    )

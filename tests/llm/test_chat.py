@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.chat import format_chats, loss_texts, read_turns
 from tablewright.llm.chat_layouts import canonical_turns, schema_census
+from tablewright.llm.reports import chat_digests
 from tests.llm.corpora import in_any_order, prose, with_clashes
 
 RECORDS = "conv_id long, position long, record string"
@@ -76,5 +79,24 @@ def test_a_long_conversation_is_cut_into_parts(table):
     assert in_any_order(parts) == [(part, list(map(str, range(25)[10 * part :][:10]))) for part in range(3)]
 
 
+@pytest.mark.parametrize("part_positions", [2, 1024])
+def test_digests_do_not_depend_on_the_parts(table, part_positions):
+    def plain_digests(conv_id, turns) -> tuple:
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        loss = "".join(text for _, role, text in turns if role == "assistant")
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        marks = len("<|im_start|><|im_end|>") * len(turns)
+        return conv_id, len(turns), turns_digest, len(loss), loss_digest, len(lines) + marks
+
+    positions = {1: [-3, *range(25), None], 2: [0, 1], 3: [None], None: [0, 5000, None]}
+    chats = {
+        conv_id: [(position, ("user", "assistant")[n % 2], f"é{n}") for n, position in enumerate(places)]
+        for conv_id, places in positions.items()
+    }
+    records = turn_records(table, [(conv_id, *turn) for conv_id, turns in chats.items() for turn in turns[::-1]])
+    expected = (plain_digests(*conversation) for conversation in chats.items())
+    assert in_any_order(chat_digests(records, part_positions).collect()) == in_any_order(expected)
+
+
 def test_an_empty_table(table):
-    assert format_chats(table([], RECORDS)).count() == 0
+    assert format_chats(table([], RECORDS)).count() == chat_digests(table([], RECORDS)).count() == 0
