@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.llm import mixing, packing, repeats, reports, simhash, tokens, toxicity
 from tablewright.session import create_session, spread
 from tablewright.sources.store import Store
+from tablewright.sources.tables import read_as_stored
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,16 +52,22 @@ STAGES = [
     ("mixing", mix_sources),
     ("packing", pack_sequences),
 ]
+STAGE_NAMES = [name for name, _ in STAGES]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume_at: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the last result.
 
-    Each result is written as Parquet under its stage's name, in ``out_dir`` or else in the shared folder.
+    Each result is written as Parquet under its stage's name, in ``out_dir`` or else in the shared folder, with a
+    report of the rows that went in and came out. ``resume_at`` names a stage to start at, from what an earlier
+    run stored in ``out_dir`` for the stage before it.
     """
-    store, docs = Store(spark, out_dir), reports.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    store, first = Store(spark, out_dir), STAGE_NAMES.index(resume_at) if resume_at else 0
+    docs = store.read_table(STAGE_NAMES[first - 1]) if first else read_as_stored(spark, sf_dir, "documents")
+    for name, stage in STAGES[first:]:
+        rows_in = docs.count()
         docs = store.write_table(name, stage(spark, spread(docs, "doc_id"), sf_dir))
+        store.report(name, {"rows_in": rows_in, "rows_out": docs.count()})
     return docs
 
 
@@ -68,5 +75,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, de-duplicate, mix and pack a corpus.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("out_dir", help="the folder for the result of each stage")
+    parser.add_argument("--resume-at", choices=STAGE_NAMES, help="reuse the stored results of the stages before this")
     options = parser.parse_args()
-    run(create_session("corpus_pipeline"), options.data_dir, options.out_dir)
+    run(create_session("corpus_pipeline"), options.data_dir, options.out_dir, options.resume_at)
