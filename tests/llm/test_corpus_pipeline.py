@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -38,6 +39,17 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data, tmp_path):
     assert set(mixed.text) <= set(cut.text) and 1 < mixed.doc_id.value_counts().max() <= 3
     assert Counter(pieces.doc_id[pieces.start == 0]) == Counter(mixed.doc_id)
 
+    reported = [tuple(store.read_report(name)[0].values()) for name in corpus_pipeline.STAGE_NAMES]
+    assert reported == list(pairwise(map(len, (docs, clean, distinct, cut, mixed, pieces))))
+
+
+def test_a_resumed_run_starts_from_the_stored_stage(spark, table, store, tmp_path):
+    store.write_table("mixing", table([(3, "left from before", None, None, 16)], SCHEMA))
+    pieces = corpus_pipeline.run(spark, f"{tmp_path}/absent", store.root, resume_at="packing")
+    assert [piece.doc_id for piece in pieces.collect()] == [3]
+    with pytest.raises(FileNotFoundError, match="suffix_array_dedup"):
+        corpus_pipeline.run(spark, f"{tmp_path}/absent", store.root, resume_at="mixing")
+
 
 @pytest.mark.parametrize("rows, survivors", [(odd_documents(), {4, 6, 7}), ([], set())], ids=["odd", "empty"])
 def test_odd_and_empty_tables(spark, table, tmp_path, rows, survivors):
