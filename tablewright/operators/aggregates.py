@@ -49,6 +49,6 @@ def latest_day(df: DataFrame, column: str) -> Column:
     return F.lit(df.agg(F.max(column)).first()[0]).cast("date")
 
 
-def mean_gap_days(day: str) -> Column:
+def mean_gap_days(day: ColumnOrName) -> Column:
     """Aggregate: mean days between consecutive distinct dates. The gaps add up to the span, so no sort."""
     return F.try_divide(F.datediff(F.max(day), F.min(day)), F.count_distinct(day) - 1)

@@ -41,7 +41,7 @@ class History:
     cutoff: Column
     purchases: DataFrame
     messages: DataFrame
-    later_purchases: DataFrame
+    purchases_to_horizon: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, horizons: int = 1) -> History:
@@ -49,8 +49,8 @@ class History:
         purchases, day = read_table(spark, data_dir, "purchases"), F.col("purchase_date")
         cutoff = F.date_sub(latest_day(purchases, "purchase_date"), horizons * HORIZON_DAYS)
         messages = read_table(spark, data_dir, "messages").where(F.col("event_date") <= cutoff)
-        later = purchases.where((day > cutoff) & (day <= F.date_add(cutoff, HORIZON_DAYS)))
-        return cls(cutoff, purchases.where(day <= cutoff), messages, later)
+        to_horizon = purchases.where(day <= F.date_add(cutoff, HORIZON_DAYS))
+        return cls(cutoff, purchases.where(day <= cutoff), messages, to_horizon)
 
     def clients(self, days: Sequence[int] = WINDOW_DAYS) -> DataFrame:
         """Everyone who bought by the cutoff, with ``target`` 1 if they bought again, for ``later_cost``.
@@ -58,12 +58,13 @@ class History:
         All parts are grouped by client, so joining them adds no shuffle. Without messages, those features are null.
         """
         responses = {"opens": F.col("event") == "open", "clicks": F.col("event") == "click"}
-        outcome = F.lit(1).alias("target"), F.sum(cost()).alias("later_cost")
+        later = F.col("purchase_date") > self.cutoff
+        outcome = F.bool_or(later).cast("int").alias("target"), F.sum(F.when(later, cost())).alias("later_cost")
+        buyers = self.purchases_to_horizon.groupBy("client_id").agg(*buying_rhythm(self.cutoff, ~later), *outcome)
         parts = [
-            buying_rhythm(self.purchases, self.cutoff),
+            buyers.where(F.isnotnull("days_from_last_purchase")),
             activity_windows(self.purchases, self.cutoff, days),
             message_features(self.messages, responses),
-            self.later_purchases.groupBy("client_id").agg(*outcome),
         ]
         return join_all(parts, ["client_id"], "left").fillna(0, ["target", "later_cost"])
 

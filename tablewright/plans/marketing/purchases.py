@@ -50,14 +50,16 @@ def activity_windows(purchases: DataFrame, today: Column, days: Sequence[int] =
     return orders.groupBy("client_id").agg(*per_client)
 
 
-def buying_rhythm(purchases: DataFrame, today: Column) -> DataFrame:
-    """Each client's recency, total spend, mean item price and mean days between buying days."""
-    return purchases.groupBy("client_id").agg(
-        F.datediff(today, F.max("purchase_date")).alias("days_from_last_purchase"),
-        F.sum(cost()).alias("lifetime_value"),
-        F.try_divide(F.sum(cost()), F.sum("quantity")).alias("avg_item_price"),
-        or_else(mean_gap_days("purchase_date"), NO_INTERVAL).alias("avg_interval_days"),
-    )
+def buying_rhythm(today: Column, counted: Column | bool = True) -> list[Column]:
+    """Aggregates over the ``counted`` purchases: recency, spend, mean item price and mean days between buying days."""
+    values = F.col("purchase_date"), cost(), F.col("quantity")
+    day, spent, items = (F.when(F.lit(counted), value) for value in values)
+    return [
+        F.datediff(today, F.max(day)).alias("days_from_last_purchase"),
+        F.sum(spent).alias("lifetime_value"),
+        F.try_divide(F.sum(spent), F.sum(items)).alias("avg_item_price"),
+        or_else(mean_gap_days(day), NO_INTERVAL).alias("avg_interval_days"),
+    ]
 
 
 def order_sizes(purchases: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ def client_purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, churn, order size, lifetime value and rhythm of every buyer, as of the last mailing day."""
     purchases = read_table(spark, data_dir, "purchases")
     today = latest_day(read_table(spark, data_dir, "messages"), "event_date")
-    clients = buying_rhythm(purchases, today).join(order_sizes(purchases), "client_id", "left")
+    rhythms = purchases.groupBy("client_id").agg(*buying_rhythm(today))
+    clients = rhythms.join(order_sizes(purchases), "client_id", "left")
     return clients.select(
         "client_id",
         "days_from_last_purchase",
