@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import math
 import struct
+import uuid
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -43,6 +45,24 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, holds the ``jobs`` and ``tasks`` that it ran and the ``shuffle_bytes`` that they wrote."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = list(map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
+    work["jobs"] = len(jobs)
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(tasks=stage.numCompleteTasks(), shuffle_bytes=stage.shuffleWriteBytes())
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write rows as business tables, with null in the columns that a row leaves out."""
     for name, rows in tables.items():
