@@ -25,7 +25,8 @@ from tablewright.sources import filesystem
 from tablewright.sources.tables import literal_table
 
 INPUTS = "inputs"
-MIN_TASK_ROWS = 5000
+# An epoch is one costly pass, so its rows are spread widely before tasks grow.
+MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 5000, 125_000, 64
 # An epoch must lower the validation loss by this share to count as progress. Otherwise the learning rate falls.
 MIN_PROGRESS = 0.005
 LEARNING_DECAY = 0.6
@@ -116,7 +117,7 @@ def train_networks(
         ((F.col(target) - centre) / unit).cast("float").alias("target"),
         held_out(key[:1], VALIDATION_SHARE, f"{seed} validation").alias(VALIDATION),
     )
-    table = with_both_sides(training_table(examples, key, MIN_TASK_ROWS)).drop(*key)
+    table = with_both_sides(training_table(examples, key, MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS)).drop(*key)
 
     best = [Trained(network, network.initial_weights(seed), centre, unit) for network in networks]
     running = {place: (trained.weights, 1.0) for place, trained in enumerate(best)}

@@ -119,6 +119,12 @@ def test_the_step_before_the_model_is_fitted_within_each_fold(folded):
     assert sorted(seen) == [[0, 1, 2], [0, 1, 2, 3], [0, 1, 3], [0, 2, 3]]
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(30_000, 2), (400_000, 4), (1_300_000, 6)])
+def test_training_tasks_grow_before_they_multiply(spark, rows, tasks):
+    table = training_table(spark.range(rows), ["id"])
+    assert table.rdd.getNumPartitions() == tasks and table.count() == rows
+
+
 def test_nothing_can_be_learned_from_no_rows(spark):
     with pytest.raises(ValueError, match="no rows"):
         training_table(spark.range(0), ["id"])
