@@ -66,7 +66,8 @@ def term_weights(comments: DataFrame, terms: Column, max_terms: int = MAX_TERMS)
     """One row per comment and informative term, with ``tf``, ``df`` and its sublinear TF-IDF ``weight``."""
     counted = count_terms(comments, "doc_id", terms)
     vocabulary = fit_vocabulary(counted, MIN_HOLDERS, MAX_HOLDER_SHARE, max_terms)
-    return tfidf_weights(counted, "doc_id", vocabulary, sublinear=True).select("doc_id", "term", "tf", "df", "weight")
+    weights = tfidf_weights(counted, "doc_id", vocabulary, sublinear=True).select("doc_id", F.inline("weights"))
+    return weights.select("doc_id", "term", "tf", "df", "weight")
 
 
 def lemma_weights(comments: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
