@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.models.candidates import with_score
-from tablewright.models.features import LABEL, MIN_TASK_ROWS, WEIGHT, nominal, training_table
+from tablewright.models.features import LABEL, WEIGHT, nominal, training_table
 from tablewright.operators.metrics import decide
 from tablewright.operators.sampling import balanced_weight
 
 
-def balanced_table(train: DataFrame, key: Sequence[str], label: str, min_task_rows: int = MIN_TASK_ROWS) -> DataFrame:
-    """The training table of the rows, in which both classes weigh the same."""
-    table = training_table(train.select("*", nominal(F.col(label), LABEL, 2)), key, min_task_rows)
+def balanced_table(train: DataFrame, key: Sequence[str], label: str, **task_sizes: int) -> DataFrame:
+    """The :func:`training_table` of the rows, in which both classes weigh the same."""
+    table = training_table(train.select("*", nominal(F.col(label), LABEL, 2)), key, **task_sizes)
     return table.withColumn(WEIGHT, balanced_weight(table, LABEL))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.models import wide_logistic
 from tablewright.models.wide_logistic import WideLogistic
-from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights
+from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
 from tablewright.session import checkpoint
 from tests.support import AS_IF_HUGE, settings, spark_work
 
@@ -52,3 +52,12 @@ def test_rows_of_one_key_share_their_unit_length(table, any_size):
     weights = tfidf_weights(counted, "id", fit_vocabulary(counted)).select("id", F.inline("weights")).toPandas()
     assert sorted(weights.term) == list("abccdefghi")
     assert list((weights.weight**2).groupby(weights.id, dropna=False).sum()) == pytest.approx([1, 1, 1])
+
+
+def test_term_vectors_are_built_without_a_shuffle(spark, counted):
+    weights = tfidf_weights(counted, "id", fit_vocabulary(counted))
+    with spark_work(spark) as work:
+        vectors = dict(with_term_vectors(weights, 600, "vector", [F.col("id").cast("double")]).collect())
+    assert work["jobs"] and not work["shuffle_bytes"]
+    for place, index, weight in weights.select("id", "weights.index", "weights.weight").collect():
+        assert np.allclose(vectors[place].toArray(), np.bincount([*index, 600], [*weight, place]))
