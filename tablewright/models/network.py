@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -71,11 +72,11 @@ class Network:
         for place, layer in enumerate(layers[:-1]):
             convolves = self.design.filters and place == 0
             inputs.append(self._patches(x) if convolves else x)
-            x = inputs[-1] @ layer[:-1] + layer[-1]
+            x = _with_bias(inputs[-1] @ layer[:-1], layer[-1], len(x))
             gates.append((x > 0).astype(x.dtype))
             if dropping and self.design.dropout and not convolves:
                 gates[-1] *= (dropping.random(x.shape) >= self.design.dropout) / (1 - self.design.dropout)
-            x = x * gates[-1]
+            x *= gates[-1]
             if convolves:
                 x = x.reshape(POOL * POOL, -1, len(layers[1]) - 1).mean(axis=0)
         outputs = x @ layers[-1][:-1] + layers[-1][-1]
@@ -84,13 +85,21 @@ class Network:
             outputs = odds / odds.sum(axis=1, keepdims=True)
         return outputs, [*inputs, x], gates
 
+    @cached_property
+    def _patch_places(self) -> np.ndarray:
+        """For each corner of the pooling window, the places in a photo that the kernel reads, in their order."""
+        (height, width), places = self._pooled, np.arange(math.prod(self.shape)).reshape(self.shape)
+        windows = np.lib.stride_tricks.sliding_window_view(places, (KERNEL, KERNEL), axis=(0, 1))
+        corners = np.ndindex(POOL, POOL)
+        blocks = [windows[row : height * POOL : POOL, column : width * POOL : POOL] for row, column in corners]
+        return np.reshape(blocks, (POOL * POOL, -1))
+
     def _patches(self, x: np.ndarray) -> np.ndarray:
         """One row per place of the kernel, ordered so that the rows to be pooled lie in separate blocks."""
-        (height, width), photos = self._pooled, x.reshape(-1, *self.shape)
-        windows = np.lib.stride_tricks.sliding_window_view(photos, (KERNEL, KERNEL), axis=(1, 2))
-        corners = np.ndindex(POOL, POOL)
-        blocks = [windows[:, row : height * POOL : POOL, column : width * POOL : POOL] for row, column in corners]
-        return np.reshape(blocks, (-1, KERNEL * KERNEL * self.shape[2]))
+        patches = np.empty((POOL * POOL, len(x), self._patch_places.shape[1]), x.dtype)
+        for places, block in zip(self._patch_places, patches, strict=True):
+            x.take(places, axis=1, out=block, mode="wrap")
+        return patches.reshape(-1, KERNEL * KERNEL * self.shape[2])
 
     def outputs(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         """For each row, the predicted number or the chance of every class."""
@@ -116,11 +125,20 @@ class Network:
             if place:
                 blame = blame @ layers[place][:-1].T
                 if self.design.filters and place == 1:
-                    blame = np.tile(blame.reshape(-1, self.design.filters), (POOL * POOL, 1)) / (POOL * POOL)
-                blame = blame * gates[place - 1]
+                    corners = gates[0].reshape(POOL * POOL, -1) * (blame.ravel() / (POOL * POOL))
+                    blame = corners.reshape(gates[0].shape)
+                else:
+                    blame = blame * gates[place - 1]
         return np.concatenate(parts[::-1], axis=None)
 
 
+def _with_bias(sums: np.ndarray, bias: np.ndarray, examples: int) -> np.ndarray:
+    """Add the bias in place, a whole example at a time, because NumPy is slow on many short rows."""
+    by_example = sums.reshape(examples, -1)
+    by_example += np.tile(bias, len(sums) // examples)
+    return sums
+
+
 class Adam:
     """A network's weights on their way down the gradient, with decoupled weight decay."""
 

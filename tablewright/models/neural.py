@@ -34,6 +34,8 @@ PATIENCE = 5
 # This only guards against training that never settles.
 MAX_EPOCHS = 500
 SCORING_ROWS = 256
+# Weights are shuffled and added up this many to a row.
+PIECE_WEIGHTS = 4096
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,8 @@ class Trained:
         """The number, or the list of every class's chance, that the network reads from ``inputs``."""
 
         def outputs(lists: pa.Array) -> pa.Array:
-            values = np.vstack([self.network.outputs(self.weights, part) for part in _parts(_matrix(lists))])
-            ends = np.arange(0, values.size + 1, values.shape[1], dtype="int32")
-            return pa.ListArray.from_arrays(ends, values.astype(float).ravel())
+            values = np.vstack([self.network.outputs(self.weights, part) for part in _parts(as_matrix(lists))])
+            return as_lists(values.astype(float))
 
         predicted = F.arrow_udf(outputs, "array<double>")(INPUTS)
         return predicted if self.network.classes else self.centre + self.unit * predicted[0]
@@ -153,7 +154,7 @@ def _run_epoch(
         solvers = {n: Adam(networks[n], *start) for n, start in starts.items()}
         figures, learned = {n: np.zeros(3) for n in starts}, 0
         for batch in batches:
-            x, y = _matrix(batch[INPUTS]), batch["target"].to_numpy()
+            x, y = as_matrix(batch[INPUTS]), batch["target"].to_numpy()
             is_held = batch[VALIDATION].to_numpy(zero_copy_only=False)
             held, taught = np.flatnonzero(is_held), np.flatnonzero(~is_held)
             learned += len(taught)
@@ -163,21 +164,33 @@ def _run_epoch(
                     solver.step(x[rows], y[rows], generators[n])
         for n, solver in solvers.items():
             sums = np.r_[figures[n], learned, solver.weights.astype(float) * learned]
-            yield pa.record_batch({"network": np.full(len(sums), n), "entry": np.arange(len(sums)), "value": sums})
+            pieces = [piece.tobytes() for piece in _parts(sums, PIECE_WEIGHTS)]
+            yield pa.record_batch({"network": [n] * len(pieces), "piece": np.arange(len(pieces)), "sums": pieces})
 
-    parts = table.mapInArrow(work, "network bigint, entry bigint, value double")
-    totals = parts.groupBy("network", "entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")
-    results = {}
+    def add(pieces: pa.Table) -> pa.Table:
+        total = sum(map(np.frombuffer, pieces["sums"].to_pylist()))
+        return pieces.drop_columns("sums").slice(0, 1).append_column("sums", [[total.tobytes()]])
+
+    parts = table.mapInArrow(work, "network bigint, piece bigint, sums binary")
+    if table.rdd.getNumPartitions() > 1:
+        parts = parts.groupBy("network", "piece").applyInArrow(add, parts.schema)
+    totals, results = parts.toArrow().sort_by("piece").to_pylist(), {}
     for number in starts:
-        sums = totals["value"].to_numpy()[totals["network"].to_numpy() == number]
+        sums = np.frombuffer(b"".join(line["sums"] for line in totals if line["network"] == number))
         (validated, loss, measure, learned), weighted = sums[:4].tolist(), sums[4:]
         results[number] = (loss / validated, measure / validated), (weighted / learned).astype("float32")
     return results
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as rows of single-precision numbers."""
     return lists.flatten().to_numpy().astype("float32").reshape(len(lists), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """One list per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype="int32"), matrix.ravel())
+
+
 def _parts(values: np.ndarray, size: int = SCORING_ROWS) -> list[np.ndarray]:
     return [values[start : start + size] for start in range(0, len(values), size)]

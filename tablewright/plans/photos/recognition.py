@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs import DEFAULT_SEED, job
 from tablewright.models.network import Design, Network
-from tablewright.models.neural import INPUTS, Trained, best_network, train_networks
+from tablewright.models.neural import INPUTS, Trained, as_lists, as_matrix, best_network, train_networks
 from tablewright.operators.duplicates import first_per_key
 from tablewright.operators.joins import union_all
 from tablewright.operators.metrics import regression_scores
@@ -44,15 +45,23 @@ def augmented(photos: DataFrame, shape: Shape) -> DataFrame:
     height, width, _ = shape
     places = np.arange(np.prod(shape)).reshape(shape)
     moved = np.pad(places, ((1, 0), (1, 0), (0, 0)), "edge")[:height, :width]
-    sources = [F.expr(f"array({','.join(map(str, variant.flat))})") for variant in (places[:, ::-1], moved)]
-    variants = [F.transform(source, lambda place: F.get("pixels", place)) for source in sources]
-    others = photos.drop("pixels").columns
-    return photos.select(*others, F.posexplode(F.array("pixels", *variants)).alias("variant", "pixels"))
+    sources = np.reshape([places, places[:, ::-1], moved], (-1, places.size))
+
+    def rearranged(pixels: pa.Array, variants: pa.Array) -> pa.Array:
+        return as_lists(np.take_along_axis(as_matrix(pixels), sources[variants.to_numpy()], axis=1))
+
+    copies = photos.withColumn("variant", F.explode(F.lit(list(range(len(sources))))))
+    variant = F.arrow_udf(rearranged, "array<float>")("pixels", "variant")
+    return copies.select(*copies.drop("pixels").columns, variant.alias("pixels"))
+
+
+def _centred(pixels: pa.Array) -> pa.Array:
+    return as_lists(2 * as_matrix(pixels) - 1)
 
 
 def _learn(photos: DataFrame, target: str, networks: list[Network], store: Store, name: str, seed: int) -> DataFrame:
     """Train on augmented photos, save the best weights as ``name``, and add their ``output`` for every photo."""
-    centred = F.transform("pixels", lambda value: 2 * value - 1)
+    centred = F.arrow_udf(_centred, "array<float>")("pixels")
     train = augmented(photos.where("NOT is_test"), networks[0].shape).withColumn(INPUTS, centred)
     best = best_network(train_networks(train, [*KEY, "variant"], target, networks, seed))
     store.report(f"{name}_epochs", best.epoch_report())

@@ -25,7 +25,7 @@ from tablewright.models.network import Design, Network
 from tablewright.models.neural import train_networks
 from tablewright.models.registry import Registry
 from tablewright.models.search import RMSE, best_trial, fit_best, out_of_fold
-from tests.support import rows_of
+from tests.support import rows_of, spark_work
 
 
 def test_the_encoder_scores_missing_far_and_unseen_values(table):
@@ -171,3 +171,11 @@ def test_a_network_learns_a_curve_on_several_partitions_and_stops_early(spark):
     (trained,) = train_networks(rows, ["id"], "y", [Network(Design(), (1,))], seed=1)
     assert len(trained.history) == trained.epochs + 6 < 60
     assert rows.select(F.abs(trained.predict() - F.col("y")).alias("miss")).agg(F.avg("miss")).first()[0] < 2.5
+
+
+def test_an_epoch_shuffles_no_more_than_the_weights(spark):
+    network = Network(Design(hidden=(400, 400)), (1,))
+    rows = spark.range(6000).select("id", F.array(F.col("id") / 6000).alias("inputs"), (F.col("id") % 7).alias("y"))
+    with spark_work(spark) as work:
+        train_networks(rows, ["id"], "y", [network], seed=1, max_epochs=0)
+    assert 0 < work["shuffle_bytes"] < 2 * 9 * network.initial_weights(seed=1).size
