@@ -27,9 +27,13 @@ def as_lookup(df: DataFrame) -> DataFrame:
     it before finding out that there was no need.
     """
     stored = checkpoint(df)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every task."""
     size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0]
-    limit = int(df.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
-    return F.broadcast(stored) if size <= limit else stored
+    return size <= int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = (), how: str = "left") -> DataFrame:

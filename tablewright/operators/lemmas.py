@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.rules import first_match
 from tablewright.functions.words import in_context
-from tablewright.operators.joins import as_lookup
-from tablewright.session import task_count
+from tablewright.operators.joins import as_lookup, fits_broadcast, split_repeated_keys
+from tablewright.session import checkpoint, spread, task_count
 from tablewright.sources.tables import literal_table
 
 DICTIONARY = {"word": "string", "part": "string"}
@@ -153,8 +156,22 @@ def strip_endings(df: DataFrame, key: str, words: Column, dictionary: DataFrame)
     """The ``lemmas`` of each document's words by the dictionary alone, for text whose word order says little.
 
     A listed word stays. Any other loses the shortest regular ending that leaves a listed word of that part.
+    With a dictionary that can be broadcast, the words never leave their document's row.
     """
     endings = first_match(((F.col("part") == part, F.lit(["", *own])) for part, own in ENDINGS.items()), F.lit([""]))
     forms = dictionary.select(F.col("word").alias("lemma"), F.explode(endings).alias("ending"))
     lemmas = forms.groupBy(F.concat("lemma", "ending").alias("word"))
-    return _replaced(_tokens(df, key, words), key, lemmas.agg(F.min_by("lemma", F.length("ending")).alias("lemma")))
+    lemmas = checkpoint(lemmas.agg(F.min_by("lemma", F.length("ending")).alias("lemma")))
+    if not fits_broadcast(lemmas):
+        return _replaced(_tokens(df, key, words), key, lemmas)
+    shared = df.sparkSession.sparkContext.broadcast(lemmas.toArrow())
+
+    def look_up(lists: pa.Array) -> pa.Array:
+        tokens, owners = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+        listed = shared.value["lemma"].take(pc.index_in(tokens, shared.value["word"].combine_chunks()))
+        starts = np.searchsorted(owners[np.asarray(tokens.is_valid())], np.arange(len(lists) + 1)).astype("int32")
+        return pa.ListArray.from_arrays(starts, pc.coalesce(listed.combine_chunks(), tokens).drop_null())
+
+    single, repeated = split_repeated_keys(df, key)
+    in_place = spread(single, key).select(key, F.arrow_udf(look_up, "array<string>")(words).alias("lemmas"))
+    return in_place if repeated is None else in_place.union(_replaced(_tokens(repeated, key, words), key, lemmas))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewright.models import wide_logistic
 from tablewright.models.wide_logistic import WideLogistic
+from tablewright.operators.lemmas import strip_endings
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
 from tablewright.session import checkpoint
-from tests.support import AS_IF_HUGE, settings, spark_work
+from tests.support import AS_IF_HUGE, rows_of, settings, spark_work
 
 TEXTS, TEXT_WORDS = 400, 500
 
@@ -61,3 +62,28 @@ def test_term_vectors_are_built_without_a_shuffle(spark, counted):
     assert work["jobs"] and not work["shuffle_bytes"]
     for place, index, weight in weights.select("id", "weights.index", "weights.weight").collect():
         assert np.allclose(vectors[place].toArray(), np.bincount([*index, 600], [*weight, place]))
+
+
+@pytest.fixture(scope="module")
+def documents(spark, texts, tmp_path_factory) -> str:
+    """A data folder with the texts in a file per core."""
+    folder, rows = tmp_path_factory.mktemp("texts"), texts.selectExpr("id AS doc_id", "words")
+    rows = rows.withColumn("text", F.translate(F.array_join("words", " "), "0123456789", "abcdefghij"))
+    rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_endings_are_stripped_without_a_shuffle(spark, table, documents):
+    rows, dictionary = spark.read.parquet(f"{documents}/documents.parquet"), [("w1", "noun")]
+    plurals = F.transform("words", lambda word: F.concat(word, F.lit("s")))
+    lemmas = strip_endings(rows, "doc_id", plurals, table(dictionary, "word string, part string"))
+    with spark_work(spark) as work:
+        found = dict(lemmas.collect())
+    assert work["jobs"] and not work["shuffle_bytes"]
+    assert found == {row.doc_id: [word if word == "w1" else f"{word}s" for word in row.words] for row in rows.collect()}
+
+
+def test_rows_of_one_key_give_one_list_of_lemmas(table, any_size):
+    rows = table([(1, ["cats"]), (1, ["dogs"]), (2, None), (None, [None, "cats"])], "id int, words array<string>")
+    lemmas = strip_endings(rows, "id", F.col("words"), table([("cat", "noun")], "word string, part string"))
+    assert rows_of(lemmas) == [(1, ["cat", "dogs"]), (2, []), (None, ["cat"])]
