@@ -107,7 +107,11 @@ class Network:
 
     def losses(self, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """Each row's squared error or, for classes, its cross entropy."""
-        outputs = self.outputs(weights, x).astype(float)
+        return self.losses_of(self.outputs(weights, x), y)
+
+    def losses_of(self, outputs: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """The :meth:`losses` of outputs that are already at hand."""
+        outputs = outputs.astype(float)
         if self.classes:
             return -np.log(outputs[np.arange(len(y)), y.astype(int)] + 1e-12)
         return (outputs[:, 0] - y) ** 2

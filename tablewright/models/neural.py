@@ -139,8 +139,9 @@ def train_networks(
 
 def _measure(network: Network, weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The number of rows, their summed loss, and their summed absolute error or number of right classes."""
-    losses = network.losses(weights, x, y)
-    measures = network.outputs(weights, x).argmax(axis=1) == y if network.classes else np.sqrt(losses)
+    outputs = network.outputs(weights, x)
+    losses = network.losses_of(outputs, y)
+    measures = outputs.argmax(axis=1) == y if network.classes else np.sqrt(losses)
     return np.array([len(y), losses.sum(), measures.sum()])
 
 

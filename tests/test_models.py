@@ -22,7 +22,7 @@ from tablewright.models.candidates import (
 from tablewright.models.explain import shuffled_copies
 from tablewright.models.features import FEATURES, TREE_FEATURES, Encoder, training_table
 from tablewright.models.network import Design, Network
-from tablewright.models.neural import train_networks
+from tablewright.models.neural import _measure, train_networks
 from tablewright.models.registry import Registry
 from tablewright.models.search import RMSE, best_trial, fit_best, out_of_fold
 from tests.support import rows_of, spark_work
@@ -179,3 +179,11 @@ def test_an_epoch_shuffles_no_more_than_the_weights(spark):
     with spark_work(spark) as work:
         train_networks(rows, ["id"], "y", [network], seed=1, max_epochs=0)
     assert 0 < work["shuffle_bytes"] < 2 * 9 * network.initial_weights(seed=1).size
+
+
+def test_loss_and_accuracy_come_from_one_pass(monkeypatch):
+    network, forward, passes = Network(Design(), (2,), classes=2), Network.outputs, []
+    weights, x, y = network.initial_weights(seed=1), np.eye(2), np.array([0.0, 1.0])
+    expected = [2, network.losses(weights, x, y).sum(), (network.outputs(weights, x).argmax(axis=1) == y).sum()]
+    monkeypatch.setattr(Network, "outputs", lambda *arguments: passes.append(1) or forward(*arguments))
+    assert list(_measure(network, weights, x, y)) == expected and len(passes) == 1
