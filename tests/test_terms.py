@@ -10,6 +10,7 @@ from tablewright.models import wide_logistic
 from tablewright.models.wide_logistic import WideLogistic
 from tablewright.operators.lemmas import strip_endings
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
+from tablewright.plans.comments.texts import comments_tfidf
 from tablewright.session import checkpoint
 from tests.support import AS_IF_HUGE, rows_of, settings, spark_work
 
@@ -87,3 +88,11 @@ def test_rows_of_one_key_give_one_list_of_lemmas(table, any_size):
     rows = table([(1, ["cats"]), (1, ["dogs"]), (2, None), (None, [None, "cats"])], "id int, words array<string>")
     lemmas = strip_endings(rows, "id", F.col("words"), table([("cat", "noun")], "word string, part string"))
     assert rows_of(lemmas) == [(1, ["cat", "dogs"]), (2, []), (None, ["cat"])]
+
+
+def test_comments_are_weighted_without_shuffling_their_terms(spark, documents):
+    weights = comments_tfidf(spark, documents, max_terms=700)
+    with spark_work(spark) as work:
+        found = weights.toPandas()
+    assert work["jobs"] and not work["shuffle_bytes"]
+    assert found.term.nunique() == 700 and np.allclose((found.weight**2).groupby(found.doc_id).sum(), np.ones(TEXTS))
