@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.numbers import total
 from tablewright.functions.words import damped
-from tablewright.operators.joins import as_lookup
-from tablewright.session import spread
+from tablewright.operators.joins import fits_broadcast
+from tablewright.session import checkpoint, max_group_rows, spread
 
 
 def lexicon_from_labels(labelled: DataFrame, words: Column, label: str) -> DataFrame:
@@ -23,13 +23,30 @@ def score_with_lexicon(df: DataFrame, key: str, words: Column, lexicon: DataFram
 
     The sentiment lies in -1..1. A word that the lexicon lists several times has the mean of its weights.
     """
+    weights = checkpoint(lexicon.groupBy("word").agg(F.avg("weight").alias("weight")))
+    tokens = spread(df, key).select(key, F.explode_outer(words).alias("word"))
+    if fits_broadcast(weights):
+        sums = _sums(tokens.join(F.broadcast(weights), "word", "left"), key)
+    else:
+        sums = _sums_by_frequency(tokens, key, weights)
+    return sums.withColumn("sentiment", damped(F.col("positive") + F.col("negative")))
+
+
+def _sums(weighted: DataFrame, key: str) -> DataFrame:
     weight = F.col("weight")
-    weights = as_lookup(lexicon.groupBy("word").agg(F.avg(weight).alias("weight")))
-    tokens = spread(df, key).select(key, F.explode_outer(words).alias("word")).join(weights, "word", "left")
-    sums = tokens.groupBy(key).agg(
+    return weighted.groupBy(key).agg(
         F.count("word").alias("tokens"),
         F.count(weight).alias("matched"),
         total(F.when(weight > 0, weight)).alias("positive"),
         total(F.when(weight < 0, weight)).alias("negative"),
     )
-    return sums.withColumn("sentiment", damped(F.col("positive") + F.col("negative")))
+
+
+def _sums_by_frequency(tokens: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """The most frequent words are broadcast. That leaves few tokens to shuffle, and no word that crowds a task."""
+    ranked = tokens.groupBy("word").count().orderBy(F.desc("count"), "word")
+    frequent = ranked.limit(max_group_rows(tokens.sparkSession)).select("word").join(weights, "word", "left")
+    frequent = F.broadcast(checkpoint(frequent))
+    rare = tokens.join(frequent, "word", "anti").join(weights, "word", "left")
+    parts = _sums(tokens.join(frequent, "word"), key).union(_sums(rare, key))
+    return parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in parts.drop(key).columns))

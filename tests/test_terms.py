@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tablewright.models import wide_logistic
 from tablewright.models.wide_logistic import WideLogistic
 from tablewright.operators.lemmas import strip_endings
+from tablewright.operators.sentiment import score_with_lexicon
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
 from tablewright.plans.comments.texts import comments_tfidf
-from tablewright.session import checkpoint
+from tablewright.session import MAX_GROUP_ROWS, checkpoint
 from tests.support import AS_IF_HUGE, rows_of, settings, spark_work
 
 TEXTS, TEXT_WORDS = 400, 500
@@ -96,3 +97,12 @@ def test_comments_are_weighted_without_shuffling_their_terms(spark, documents):
         found = weights.toPandas()
     assert work["jobs"] and not work["shuffle_bytes"]
     assert found.term.nunique() == 700 and np.allclose((found.weight**2).groupby(found.doc_id).sum(), np.ones(TEXTS))
+
+
+def test_only_rare_tokens_are_shuffled_to_a_large_lexicon(spark, documents):
+    rows = spark.read.parquet(f"{documents}/documents.parquet")
+    lexicon = spark.range(0, 600, 2).selectExpr("concat('w', id) AS word", "id % 7 - 3.0D AS weight")
+    with settings(spark, {**AS_IF_HUGE, MAX_GROUP_ROWS: "590"}), spark_work(spark) as work:
+        scores = rows_of(score_with_lexicon(rows, "doc_id", F.col("words"), lexicon))
+    assert scores == rows_of(score_with_lexicon(rows, "doc_id", F.col("words"), lexicon))
+    assert 0 < work["shuffle_bytes"] < 2 * TEXTS * TEXT_WORDS
