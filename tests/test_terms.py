@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ from tablewright.operators.lemmas import strip_endings
 from tablewright.operators.sentiment import score_with_lexicon
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
 from tablewright.plans.comments.texts import comments_tfidf
-from tablewright.session import MAX_GROUP_ROWS, checkpoint
+from tablewright.session import MAX_GROUP_ROWS, checkpoint, shared_folder
 from tests.support import AS_IF_HUGE, rows_of, settings, spark_work
 
 TEXTS, TEXT_WORDS = 400, 500
@@ -106,3 +110,31 @@ def test_only_rare_tokens_are_shuffled_to_a_large_lexicon(spark, documents):
         scores = rows_of(score_with_lexicon(rows, "doc_id", F.col("words"), lexicon))
     assert scores == rows_of(score_with_lexicon(rows, "doc_id", F.col("words"), lexicon))
     assert 0 < work["shuffle_bytes"] < 2 * TEXTS * TEXT_WORDS
+
+
+def test_rare_terms_are_not_shuffled_to_find_the_frequent_ones(spark, texts):
+    own = F.transform("words", lambda _, place: F.hex(F.xxhash64("id", place)))
+    counted = count_terms(texts, "id", F.concat(own, F.lit(list("abcdefghij") * 5)))
+    with spark_work(spark) as work:
+        vocabulary = fit_vocabulary(counted, size=10)
+    assert rows_of(vocabulary.select("term", "df")) == [(term, TEXTS) for term in "abcdefghij"]
+    assert 0 < work["shuffle_bytes"] < 6 * TEXTS * TEXT_WORDS
+
+
+@pytest.mark.parametrize(("min_df", "max_share", "size"), [(1, 1.0, 5), (3, 0.5, 5), (1, 0.02, 5), (3, 0.9, 500)])
+def test_the_most_frequent_terms_are_exact(table, min_df, max_share, size):
+    rows = [(n, [f"w{step}" for step in range(1, 61) if n % step == 0] + [f"own{n}"] * 2) for n in range(1, 61)]
+    counted = count_terms(table(rows, "id int, words array<string>"), "id", F.col("words"))
+    occurrences, holders = (Counter(word for _, words in rows for word in kind(words)) for kind in (list, set))
+    eligible = [word for word, df in holders.items() if df >= min_df and df / len(rows) <= max_share]
+    wanted = sorted(eligible, key=lambda word: (-occurrences[word], word))[:size]
+    found = fit_vocabulary(counted, min_df, max_share, size).orderBy("index").select("term", "df").collect()
+    assert found == [(word, holders[word]) for word in wanted]
+
+
+def test_counted_terms_take_little_room(spark, texts):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("*"))
+    counted = count_terms(texts, "id", F.col("words"))
+    written = sum(path.stat().st_size for path in set(folder.rglob("*")) - before if path.is_file())
+    assert 0 < written < 3 * counted.select(F.inline("terms")).count()
