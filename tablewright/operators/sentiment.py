Spare comments_lexicon_sentiment a word count of all texts

Symptom: Once the lexicon was too large to broadcast, comments_lexicon_sentiment cost over twice the CPU per GB, and its shuffle rose from 17 MB at 0.10 GB to 924 MB at 0.51 GB.
Evidence: All texts were split and grouped by word only to pick the words to broadcast: 46 CPU seconds and 120 MB of shuffle at 0.51 GB. Another 563 MB is the input's join of texts to labels, which stays as it is.
Fix: A lexicon made from labels now says how many texts hold each word, and that picks the frequent words. The other tokens stream through a hash join instead of being sorted, so a word that is hot only in unlabelled texts takes no memory. Scores are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 809 -> 596 s, shuffle 2.60 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.95 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 3504 -> 2307 s, shuffle 2.25 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 17.72 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 512 -> 201 MB; with hot keys, at 1 GB of input CPU 221 -> 197 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -12,23 +12,30 @@ from tablewright.session import checkpoint, max_group_rows, spread
 
 
 def lexicon_from_labels(labelled: DataFrame, words: Column, label: str) -> DataFrame:
-    """Weight each word by how much rarer a label of 1 is among the texts that hold it than among all."""
-    overall = F.lit(labelled.agg(F.avg(label)).first()[0])
-    holders = spread(labelled).select(label, F.explode(F.array_distinct(words)).alias("word")).groupBy("word")
-    return holders.agg((overall - F.avg(label)).alias("weight"))
+    """Weight each word by how much rarer a label of 1 is among the texts that hold it than among all.
+
+    ``holders`` is the number of those texts.
+    """
+    overall, holders = F.lit(labelled.agg(F.avg(label)).first()[0]), F.count(label)
+    by_word = spread(labelled).select(label, F.explode(F.array_distinct(words)).alias("word")).groupBy("word")
+    share = F.try_divide(F.sum(F.col(label).cast("double")), holders)
+    return by_word.agg((overall - share).alias("weight"), holders.alias("holders"))
 
 
 def score_with_lexicon(df: DataFrame, key: str, words: Column, lexicon: DataFrame) -> DataFrame:
     """Each text's ``tokens``, those ``matched``, their ``positive`` and ``negative`` weights, and its ``sentiment``.
 
     The sentiment lies in -1..1. A word that the lexicon lists several times has the mean of its weights.
+    A column ``holders`` changes no score, but spares a large lexicon a pass over the texts to find frequent words.
     """
-    weights = checkpoint(lexicon.groupBy("word").agg(F.avg("weight").alias("weight")))
+    holders = [F.max("holders").alias("holders")] if "holders" in lexicon.columns else []
+    stored = checkpoint(lexicon.groupBy("word").agg(F.avg("weight").alias("weight"), *holders))
+    weights = stored.select("word", "weight")
     tokens = spread(df, key).select(key, F.explode_outer(words).alias("word"))
     if fits_broadcast(weights):
         sums = _sums(tokens.join(F.broadcast(weights), "word", "left"), key)
     else:
-        sums = _sums_by_frequency(tokens, key, weights)
+        sums = _sums_by_frequency(tokens, key, weights, _frequent_words(tokens, stored))
     return sums.withColumn("sentiment", damped(F.col("positive") + F.col("negative")))
 
 
@@ -42,11 +49,19 @@ def _sums(weighted: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _sums_by_frequency(tokens: DataFrame, key: str, weights: DataFrame) -> DataFrame:
-    """The most frequent words are broadcast. That leaves few tokens to shuffle, and no word that crowds a task."""
+def _frequent_words(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The most frequent words with their ``weight``. The tokens are counted only if the lexicon has no ``holders``."""
+    most = max_group_rows(tokens.sparkSession)
+    if "holders" in lexicon.columns:
+        return lexicon.orderBy(F.desc("holders"), "word").limit(most).select("word", "weight")
     ranked = tokens.groupBy("word").count().orderBy(F.desc("count"), "word")
-    frequent = ranked.limit(max_group_rows(tokens.sparkSession)).select("word").join(weights, "word", "left")
+    return ranked.limit(most).select("word").join(lexicon, "word", "left")
+
+
+def _sums_by_frequency(tokens: DataFrame, key: str, weights: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The frequent words are broadcast, which leaves few tokens to shuffle. Adaptive execution splits any hot one."""
     frequent = F.broadcast(checkpoint(frequent))
-    rare = tokens.join(frequent, "word", "anti").join(weights, "word", "left")
+    # A task holds only its even share of the lexicon. Tokens stream past unsorted, however often a word comes.
+    rare = tokens.join(frequent, "word", "anti").join(weights.hint("shuffle_hash"), "word", "left")
     parts = _sums(tokens.join(frequent, "word"), key).union(_sums(rare, key))
     return parts.groupBy(key).agg(*(F.sum(name).alias(name) for name in parts.drop(key).columns))

@@ -47,7 +47,7 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def spark_work(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, holds the ``jobs`` and ``tasks`` that it ran and the ``shuffle_bytes`` that they wrote."""
+    """After the block, holds the ``jobs`` and ``tasks`` that it ran, their ``rows_read`` and ``shuffle_bytes``."""
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -61,6 +61,7 @@ def spark_work(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         work.update(tasks=stage.numCompleteTasks(), shuffle_bytes=stage.shuffleWriteBytes())
+        work.update(rows_read=stage.inputRecords())
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tablewright.models import wide_logistic
 from tablewright.models.wide_logistic import WideLogistic
 from tablewright.operators.lemmas import strip_endings
-from tablewright.operators.sentiment import score_with_lexicon
+from tablewright.operators.sentiment import lexicon_from_labels, score_with_lexicon
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
 from tablewright.plans.comments.texts import comments_tfidf
 from tablewright.session import MAX_GROUP_ROWS, checkpoint, shared_folder
-from tests.support import AS_IF_HUGE, rows_of, settings, spark_work
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings, spark_work
 
 TEXTS, TEXT_WORDS = 400, 500
 
@@ -112,6 +112,50 @@ def test_only_rare_tokens_are_shuffled_to_a_large_lexicon(spark, documents):
     assert 0 < work["shuffle_bytes"] < 2 * TEXTS * TEXT_WORDS
 
 
+@pytest.mark.parametrize(("dropped", "passes"), [([], 2), (["holders"], 3)])
+def test_the_holders_of_a_large_lexicon_save_a_pass_over_the_texts(spark, documents, dropped, passes):
+    rows, words = spark.read.parquet(f"{documents}/documents.parquet"), F.col("words")
+    labelled = rows.where("doc_id < 5").withColumn("label", F.col("doc_id") % 2)
+    lexicon = checkpoint(lexicon_from_labels(labelled, words, "label").drop(*dropped))
+    with settings(spark, AS_IF_HUGE), spark_work(spark) as work:
+        scores = score_with_lexicon(rows, "doc_id", words, lexicon).toArrow()
+    assert_same_rows(scores, score_with_lexicon(rows, "doc_id", words, lexicon).toArrow())
+    assert work["rows_read"] == passes * TEXTS
+
+
+def test_a_hot_word_that_a_large_lexicon_lacks_is_not_sorted(spark, table):
+    rows = spark.range(3).withColumn("words", F.lit(["spam"] * 50 + ["good"]))
+    lexicon = table([("good", 2.0, 1)], "word string, weight double, holders int")
+    with settings(spark, AS_IF_HUGE):
+        scores = score_with_lexicon(rows, "id", F.col("words"), lexicon).drop("sentiment")
+        assert "Sort" not in scores._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(scores) == [(number, 51, 1, 2.0, 0.0) for number in range(3)]
+
+
+@pytest.mark.parametrize("dropped", [[], ["holders"]])
+def test_odd_rows_are_scored_alike_by_frequent_and_rare_words(table, any_size, dropped):
+    frequent = [("a", 1.0, 9), ("a", 3.0, 9), ("b", -1.0, 9), ("c", 0.0, 9), ("d", None, 9), (None, 5.0, 9)]
+    rare = [("w", 0.5, 1), ("x", -2.0, 1), ("y", 0.0, None), ("z", None, 1)]
+    lexicon = table(frequent + rare, "word string, weight double, holders int").drop(*dropped)
+    lists = [(1, list("aabww")), (1, list("wxq")), (None, list("cdyz")), (None, [None, "x", "x"]), (2, []), (3, None)]
+    rows = table(lists, "id int, words array<string>")
+    assert rows_of(score_with_lexicon(rows, "id", F.col("words"), lexicon).drop("sentiment")) == [
+        (1, 8, 7, 5.5, -3.0),
+        (2, 0, 0, 0.0, 0.0),
+        (3, 0, 0, 0.0, 0.0),
+        (None, 6, 4, 0.0, -4.0),
+    ]
+    assert score_with_lexicon(rows.limit(0), "id", F.col("words"), lexicon).isEmpty()
+    unmatched = score_with_lexicon(rows, "id", F.col("words"), lexicon.limit(0)).select("id", "tokens", "matched")
+    assert rows_of(unmatched) == [(1, 8, 0), (2, 0, 0), (3, 0, 0), (None, 6, 0)]
+
+
+def test_a_lexicon_counts_each_labelled_holder_once(table):
+    lists = [(1, list("aab")), (0, list("ac")), (0, []), (0, None), (None, list("ad"))]
+    lexicon = lexicon_from_labels(table(lists, "label int, words array<string>"), F.col("words"), "label")
+    assert rows_of(lexicon) == [("a", -0.25, 2), ("b", -0.75, 1), ("c", 0.25, 1), ("d", None, 0)]
+
+
 def test_rare_terms_are_not_shuffled_to_find_the_frequent_ones(spark, texts):
     own = F.transform("words", lambda _, place: F.hex(F.xxhash64("id", place)))
     counted = count_terms(texts, "id", F.concat(own, F.lit(list("abcdefghij") * 5)))
