@@ -19,6 +19,7 @@ from tablewright.functions.words import (
     words_and_ngrams,
 )
 from tablewright.jobs import job
+from tablewright.operators.joins import count_keys
 from tablewright.operators.lemmas import DICTIONARY, lemmatize, strip_endings
 from tablewright.operators.outliers import trim_in_turn
 from tablewright.operators.profile import describe
@@ -65,9 +66,10 @@ def words_and_pairs(stop_words: Sequence[str] = STOP_WORDS) -> Column:
 def term_weights(comments: DataFrame, terms: Column, max_terms: int = MAX_TERMS) -> DataFrame:
     """One row per comment and informative term, with ``tf``, ``df`` and its sublinear TF-IDF ``weight``."""
     counted = count_terms(comments, "doc_id", terms)
-    vocabulary = fit_vocabulary(counted, MIN_HOLDERS, MAX_HOLDER_SHARE, max_terms)
-    weights = tfidf_weights(counted, "doc_id", vocabulary, sublinear=True).select("doc_id", F.inline("weights"))
-    return weights.select("doc_id", "term", "tf", "df", "weight")
+    counts = count_keys(counted, "doc_id")
+    vocabulary = fit_vocabulary(counted, MIN_HOLDERS, MAX_HOLDER_SHARE, max_terms, documents=counts.rows)
+    weights = tfidf_weights(counted, "doc_id", vocabulary, sublinear=True, counts=counts)
+    return weights.select("doc_id", F.inline("weights")).select("doc_id", "term", "tf", "df", "weight")
 
 
 def lemma_weights(comments: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:

@@ -15,7 +15,7 @@ from tablewright.models.wide_logistic import WideLogistic
 from tablewright.operators.lemmas import strip_endings
 from tablewright.operators.sentiment import lexicon_from_labels, score_with_lexicon
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
-from tablewright.plans.comments.texts import comments_tfidf
+from tablewright.plans.comments.texts import comments_tfidf, term_weights
 from tablewright.session import MAX_GROUP_ROWS, checkpoint, shared_folder
 from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings, spark_work
 
@@ -103,6 +103,26 @@ def test_comments_are_weighted_without_shuffling_their_terms(spark, documents):
     assert found.term.nunique() == 700 and np.allclose((found.weight**2).groupby(found.doc_id).sum(), np.ones(TEXTS))
 
 
+def test_one_pass_counts_the_comments_and_their_ids(spark, documents):
+    with spark_work(spark) as work:
+        comments_tfidf(spark, documents).toArrow()
+    # The texts, the ids, two passes for the vocabulary and one for the weights.
+    assert work["rows_read"] == 5 * TEXTS
+
+
+@pytest.mark.parametrize("ids", [(1, 2, None, 4, 5, 6), (1, 1, None, None, 5, 5)])
+def test_every_row_counts_as_a_document_and_every_id_has_unit_length(table, any_size, ids):
+    rows = table(zip(ids, [["a", "b"]] * 3 + [["a"], [], None]), "doc_id bigint, words array<string>")
+    found = term_weights(rows, F.col("words")).toPandas()
+    assert sorted(zip(found.term, found.df)) == [("a", 4)] * 4 + [("b", 3)] * 3
+    raw = np.log(7 / (1 + found.df)) + 1
+    assert np.allclose(found.weight, raw / np.sqrt((raw**2).groupby(found.doc_id, dropna=False).transform("sum")))
+
+
+def test_no_comments_give_no_weights(table):
+    assert term_weights(table([], "doc_id bigint, words array<string>"), F.col("words")).isEmpty()
+
+
 def test_only_rare_tokens_are_shuffled_to_a_large_lexicon(spark, documents):
     rows = spark.read.parquet(f"{documents}/documents.parquet")
     lexicon = spark.range(0, 600, 2).selectExpr("concat('w', id) AS word", "id % 7 - 3.0D AS weight")
