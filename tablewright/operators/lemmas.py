@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.rules import first_match
 from tablewright.functions.words import in_context
-from tablewright.operators.joins import as_lookup, fits_broadcast, split_repeated_keys
+from tablewright.operators.joins import KeyCounts, as_lookup, fits_broadcast, split_repeated_keys
 from tablewright.session import checkpoint, spread, task_count
 from tablewright.sources.tables import literal_table
 
@@ -152,11 +152,14 @@ def lemmatize(
     return _replaced(tokens, key, lemmas, stop_words)
 
 
-def strip_endings(df: DataFrame, key: str, words: Column, dictionary: DataFrame) -> DataFrame:
+def strip_endings(
+    df: DataFrame, key: str, words: Column, dictionary: DataFrame, counts: KeyCounts | None = None
+) -> DataFrame:
     """The ``lemmas`` of each document's words by the dictionary alone, for text whose word order says little.
 
     A listed word stays. Any other loses the shortest regular ending that leaves a listed word of that part.
-    With a dictionary that can be broadcast, the words never leave their document's row.
+    With a dictionary that can be broadcast, the words never leave their document's row. The result has one row
+    per key. Known ``counts`` of the keys can save the search for repeated ones.
     """
     endings = first_match(((F.col("part") == part, F.lit(["", *own])) for part, own in ENDINGS.items()), F.lit([""]))
     forms = dictionary.select(F.col("word").alias("lemma"), F.explode(endings).alias("ending"))
@@ -172,6 +175,6 @@ def strip_endings(df: DataFrame, key: str, words: Column, dictionary: DataFrame)
         starts = np.searchsorted(owners[np.asarray(tokens.is_valid())], np.arange(len(lists) + 1)).astype("int32")
         return pa.ListArray.from_arrays(starts, pc.coalesce(listed.combine_chunks(), tokens).drop_null())
 
-    single, repeated = split_repeated_keys(df, key)
+    single, repeated = split_repeated_keys(df, key, counts)
     in_place = spread(single, key).select(key, F.arrow_udf(look_up, "array<string>")(words).alias("lemmas"))
     return in_place if repeated is None else in_place.union(_replaced(_tokens(repeated, key, words), key, lemmas))

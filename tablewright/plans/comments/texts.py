@@ -19,7 +19,7 @@ from tablewright.functions.words import (
     words_and_ngrams,
 )
 from tablewright.jobs import job
-from tablewright.operators.joins import count_keys
+from tablewright.operators.joins import KeyCounts, count_keys
 from tablewright.operators.lemmas import DICTIONARY, lemmatize, strip_endings
 from tablewright.operators.outliers import trim_in_turn
 from tablewright.operators.profile import describe
@@ -63,10 +63,15 @@ def words_and_pairs(stop_words: Sequence[str] = STOP_WORDS) -> Column:
     return words_and_ngrams(plain_words("text", stop_words), longest=2)
 
 
-def term_weights(comments: DataFrame, terms: Column, max_terms: int = MAX_TERMS) -> DataFrame:
-    """One row per comment and informative term, with ``tf``, ``df`` and its sublinear TF-IDF ``weight``."""
+def term_weights(
+    comments: DataFrame, terms: Column, max_terms: int = MAX_TERMS, counts: KeyCounts | None = None
+) -> DataFrame:
+    """One row per comment and informative term, with ``tf``, ``df`` and its sublinear TF-IDF ``weight``.
+
+    Known ``counts`` of the comments and their ids save a pass.
+    """
     counted = count_terms(comments, "doc_id", terms)
-    counts = count_keys(counted, "doc_id")
+    counts = count_keys(counted, "doc_id") if counts is None else counts
     vocabulary = fit_vocabulary(counted, MIN_HOLDERS, MAX_HOLDER_SHARE, max_terms, documents=counts.rows)
     weights = tfidf_weights(counted, "doc_id", vocabulary, sublinear=True, counts=counts)
     return weights.select("doc_id", F.inline("weights")).select("doc_id", "term", "tf", "df", "weight")
@@ -74,8 +79,10 @@ def term_weights(comments: DataFrame, terms: Column, max_terms: int = MAX_TERMS)
 
 def lemma_weights(comments: DataFrame, dictionary: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The :func:`term_weights` of lemmas and pairs of lemmas, by a dictionary table of ``word`` and ``part``."""
-    lemmas = strip_endings(comments, "doc_id", plain_words("text", stop_words), dictionary)
-    return term_weights(lemmas, words_and_ngrams(F.col("lemmas"), longest=2))
+    counts = count_keys(comments, "doc_id")
+    lemmas = strip_endings(comments, "doc_id", plain_words("text", stop_words), dictionary, counts)
+    one_per_id = KeyCounts(rows=counts.keys, keys=counts.keys)
+    return term_weights(lemmas, words_and_ngrams(F.col("lemmas"), longest=2), counts=one_per_id)
 
 
 @job

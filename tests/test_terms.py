@@ -15,7 +15,7 @@ from tablewright.models.wide_logistic import WideLogistic
 from tablewright.operators.lemmas import strip_endings
 from tablewright.operators.sentiment import lexicon_from_labels, score_with_lexicon
 from tablewright.operators.terms import count_terms, fit_vocabulary, tfidf_weights, with_term_vectors
-from tablewright.plans.comments.texts import comments_tfidf, term_weights
+from tablewright.plans.comments.texts import comments_tfidf, lemma_weights, term_weights
 from tablewright.session import MAX_GROUP_ROWS, checkpoint, shared_folder
 from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings, spark_work
 
@@ -123,6 +123,25 @@ def test_no_comments_give_no_weights(table):
     assert term_weights(table([], "doc_id bigint, words array<string>"), F.col("words")).isEmpty()
 
 
+def test_the_ids_of_lemmatised_comments_are_read_once(spark, table, documents):
+    rows = spark.read.parquet(f"{documents}/documents.parquet")
+    with spark_work(spark) as work:
+        lemma_weights(rows, table([("wb", "noun")], "word string, part string")).toArrow()
+    # The ids, the texts, two passes for the vocabulary and one for the weights.
+    assert work["rows_read"] == 5 * TEXTS
+
+
+def test_lemmatised_rows_of_one_id_count_as_one_document(table, any_size):
+    # The comments are made up for the test.
+    texts = [(1, "cats"), (1, "cat"), (None, "cats dog"), (None, None), (2, "dog cat"), (3, "cat dog"), (4, None)]
+    rows, dictionary = table(texts, "doc_id bigint, text string"), table([("cat", "noun")], "word string, part string")
+    found = lemma_weights(rows, dictionary).toPandas()
+    assert sorted(zip(found.term, found.tf, found.df)) == [("cat", 1, 4)] * 3 + [("cat", 2, 4)] + [("dog", 1, 3)] * 3
+    raw = (1 + np.log(found.tf)) * (np.log(6 / (1 + found.df)) + 1)
+    assert np.allclose(found.weight, raw / np.sqrt((raw**2).groupby(found.doc_id, dropna=False).transform("sum")))
+    assert lemma_weights(rows.limit(0), dictionary).isEmpty()
+
+
 def test_only_rare_tokens_are_shuffled_to_a_large_lexicon(spark, documents):
     rows = spark.read.parquet(f"{documents}/documents.parquet")
     lexicon = spark.range(0, 600, 2).selectExpr("concat('w', id) AS word", "id % 7 - 3.0D AS weight")
